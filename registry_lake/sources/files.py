@@ -1,0 +1,231 @@
+"""File access inside Spark tasks. This is the only Python that runs on executors.
+
+Spark's own ``binaryFile`` source leaves out empty files and names that start with ``_`` or ``.``,
+and treats keys as globs, so it cannot say what a bucket really holds.
+
+The module imports nothing from the package: it is shipped to executors by value.
+"""
+
+from __future__ import annotations
+
+import errno
+import itertools
+import os
+import posixpath
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
+from pyarrow import fs
+
+# Files are written here first and then renamed into place. Listings leave the folder out.
+STAGING_FOLDER = ".registry-lake-staging"
+
+# Requests that one task keeps in flight against a remote store, to hide their latency.
+CONCURRENT_REQUESTS = 16
+
+# A task hands rows back to Spark whenever it holds this many rows or bytes of content.
+BATCH_ROWS = 10_000
+BATCH_BYTES = 32 * 2**20
+
+_COMPARE_BYTES = 2**20
+
+# (key, is_folder, size, modification time in microseconds); the last two may be unknown.
+Entry = tuple[str, bool, int | None, int | None]
+
+
+class Files:
+    """The objects under one root URI, addressed by exact key."""
+
+    def __init__(self, root: str) -> None:
+        scheme, _, rest = root.partition("://")
+        authority, _, folder = rest.partition("/")
+        self.is_mounted = scheme == "file"
+        if self.is_mounted:
+            self.store, top = fs.LocalFileSystem(), "/"
+        else:
+            scheme = "s3" if scheme == "s3a" else scheme
+            self.store, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+        self.base = posixpath.join(top, folder).rstrip("/")
+        # An object store publishes an upload whole or not at all; a file system does not.
+        self.has_folders = scheme in ("file", "hdfs", "viewfs")
+        self._staging = f"{self.base}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
+        self._staging_made = False
+
+    def __enter__(self) -> Files:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._staging_made:
+            self.store.delete_dir(self._staging)
+
+    def path(self, key: str | None) -> str:
+        """The key's path. Keys that would name another object, or leave the root, are refused."""
+        if not is_storable(key):
+            raise OSError(f"not a usable key: {key!r}")
+        return f"{self.base}/{key}"
+
+    def children(self, folder: str) -> Iterator[Entry]:
+        """What lies directly in a folder, given as ``""`` or ``"a/b/"``."""
+        for entry in self._scan(folder) if self.is_mounted else self._list(folder):
+            if entry[0] != STAGING_FOLDER:
+                yield entry
+
+    def _scan(self, folder: str) -> Iterator[Entry]:
+        # Names are streamed, and sizes left to other tasks, as one folder may hold most keys.
+        with os.scandir(f"{self.base}/{folder}") as names:
+            for name in names:
+                yield folder + name.name, name.is_dir(follow_symlinks=False), None, None
+
+    def _list(self, folder: str) -> Iterator[Entry]:
+        for info in self.store.get_file_info(fs.FileSelector(f"{self.base}/{folder}".rstrip("/"))):
+            yield folder + info.base_name, not info.is_file, *_size_and_time(info)
+
+    def walk(self, folder: str) -> Iterator[Entry]:
+        """The files in a folder, at any depth."""
+        for entry in self.children(folder):
+            key, is_folder = entry[:2]
+            if is_folder:
+                yield from self.walk(f"{key}/")
+            else:
+                yield entry
+
+    def is_folder(self, key: str) -> bool:
+        """Whether the key names a folder."""
+        return self._info(key).type == fs.FileType.Directory
+
+    def stat(self, key: str | None) -> tuple[int | None, int | None]:
+        """An object's size and modification time; both ``None`` if there is no such object."""
+        return _size_and_time(self._info(key))
+
+    def _info(self, key: str | None) -> fs.FileInfo:
+        if is_storable(key):
+            try:
+                return self.store.get_file_info(self.path(key))
+            except OSError as error:
+                if error.errno != errno.ENAMETOOLONG:
+                    raise
+        return fs.FileInfo("", fs.FileType.NotFound)
+
+    def read(self, key: str | None) -> bytes | None:
+        """An object's bytes; ``None`` if there is no such object."""
+        try:
+            with self.store.open_input_file(self.path(key)) as source:
+                return source.read()
+        except OSError:
+            if self._info(key).is_file:
+                raise
+            return None
+
+    def write(self, key: str, content: bytes, content_type: str) -> int:
+        """Store the bytes at the key, whole or not at all, and return their number."""
+        if content is None:
+            raise OSError("no content")
+
+        def fill(path: str) -> None:
+            metadata = {"Content-Type": content_type}
+            with self.store.open_output_stream(path, compression=None, metadata=metadata) as sink:
+                sink.write(content)
+
+        self._place(key, fill)
+        return len(content)
+
+    def copy(self, source_key: str, target_key: str) -> str:
+        """Copy within the store, whole or not at all: ``copied``, or ``missing`` if no source."""
+        if not self._info(source_key).is_file:
+            return "missing"
+        self._place(target_key, lambda path: self.store.copy_file(self.path(source_key), path))
+        return "copied"
+
+    def compare(self, source_key: str, target_key: str) -> str:
+        """``missing`` if no source, ``same`` if the target has its bytes, else ``different``."""
+        source, target = self._info(source_key), self._info(target_key)
+        if not source.is_file:
+            return "missing"
+        if not target.is_file or source.size != target.size:
+            return "different"
+        opened = self.store.open_input_file
+        with opened(source.path) as left, opened(target.path) as right:
+            while block := left.read(_COMPARE_BYTES):
+                if block != right.read(len(block)):
+                    return "different"
+        return "same"
+
+    def _place(self, key: str, fill: Callable[[str], None]) -> None:
+        target = self.path(key)
+        if not self.has_folders:
+            fill(target)
+            return
+        if not self._staging_made:
+            self.store.create_dir(self._staging)
+            self._staging_made = True
+        draft = f"{self._staging}/{uuid.uuid4().hex}"
+        fill(draft)
+        self.store.create_dir(posixpath.dirname(target))
+        self.store.move(draft, target)
+
+
+def is_storable(key: str | None) -> bool:
+    """Whether a path can stand for exactly this key."""
+    return key is not None and "\0" not in key and {"", ".", ".."}.isdisjoint(key.split("/"))
+
+
+def _size_and_time(info: fs.FileInfo) -> tuple[int | None, int | None]:
+    return (info.size, info.mtime_ns // 1000) if info.is_file else (None, None)
+
+
+def expand_rows(
+    batches: Iterable[pa.RecordBatch],
+    *,
+    root: str,
+    expand: Callable[..., Iterable[tuple]],
+    schema: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row by the rows that ``expand(files, *row)`` yields. Errors fail the task."""
+    files = Files(root)
+    rows = (row for batch in batches for row in _rows(batch, batch.schema.names))
+    results = (result for row in rows for result in expand(files, *row))
+    while chunk := list(itertools.islice(results, BATCH_ROWS)):
+        yield pa.record_batch(_arrays(chunk, schema), schema=schema)
+
+
+def extend_rows(
+    batches: Iterable[pa.RecordBatch],
+    *,
+    root: str,
+    action: Callable[..., object],
+    arguments: list[str],
+    keep: list[str],
+    result: pa.Field,
+) -> Iterator[pa.RecordBatch]:
+    """Add to each row the result of ``action(files, *arguments)``, or the I/O error it raised."""
+    added = pa.schema([result, pa.field("error", pa.string())])
+    with Files(root) as files, ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+        run_all = map if files.is_mounted else pool.map
+
+        def attempt(row: tuple) -> tuple[object, str | None]:
+            try:
+                return action(files, *row), None
+            except OSError as error:
+                return None, f"{type(error).__name__}: {error}"
+
+        for batch in batches:
+            rows, kept = _rows(batch, arguments), batch.select(keep)
+            start, outcomes, held = 0, [], 0
+            while group := list(itertools.islice(rows, CONCURRENT_REQUESTS)):
+                for value, error in run_all(attempt, group):
+                    outcomes.append((value, error))
+                    held += len(value) if isinstance(value, bytes) else 0
+                if held >= BATCH_BYTES or start + len(outcomes) == batch.num_rows:
+                    columns = kept.slice(start, len(outcomes)).columns + _arrays(outcomes, added)
+                    yield pa.record_batch(columns, names=keep + added.names)
+                    start, outcomes, held = start + len(outcomes), [], 0
+
+
+def _rows(batch: pa.RecordBatch, names: list[str]) -> Iterator[tuple]:
+    return zip(*(batch.column(name).to_pylist() for name in names))
+
+
+def _arrays(rows: list[tuple], schema: pa.Schema) -> list[pa.Array]:
+    return [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)]
