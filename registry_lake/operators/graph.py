@@ -1,0 +1,243 @@
+"""Graph algorithms as repeated joins. A chain of any length takes a logarithmic number of passes.
+
+Every pass is written to the shared scratch folder, which keeps plans short and lets a job lose
+executors between passes. Joins are salted, because many nodes end up pointing at the same one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from registry_lake import scratch
+from registry_lake.operators.skew import hot_key_rows, hot_keys, lookup_join
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """The saved outcome of one pass, its number of rows, and the gauges taken of it."""
+
+    rows: DataFrame
+    size: int
+    gauges: tuple
+
+    @classmethod
+    def save(cls, rows: DataFrame, *gauges: Column) -> _Pass:
+        saved = scratch.stage(rows, "graph")
+        size, *values = saved.agg(F.count("*"), *gauges).first()
+        return cls(saved, size, tuple(values))
+
+    def hot(self, key: str) -> list[int]:
+        too_small = self.size < hot_key_rows(self.rows.sparkSession)
+        return [] if too_small else hot_keys(self.rows, [key])
+
+    def with_next(self, key: str, nodes: DataFrame) -> DataFrame:
+        """Add ``next``: the row of ``nodes`` that the ``key`` column points at, or null."""
+        lookup = nodes.select(F.col("node").alias(key), F.struct("*").alias("next"))
+        return lookup_join(self.rows, lookup, [key], hot=self.hot(key))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for each node that is tied to a lesser one, the least being the label.
+
+    ``edges`` has ``node`` and ``other``, in either order. This is the alternating large-star and
+    small-star method of Kiveris et al. (2014), under which the number of edges never grows.
+    """
+
+    def least_neighbours(ties: DataFrame) -> DataFrame:
+        return ties.groupBy("node").agg(F.min("lesser").alias("least"))
+
+    state = _Pass.save(
+        edges.where(F.col("node") != F.col("other"))
+        .select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("lesser"))
+        .distinct()
+    )
+    while True:
+        lifted = state.with_next("lesser", least_neighbours(state.rows)).select(
+            "node",
+            F.coalesce("next.least", "lesser").alias("lesser"),
+            F.col("next").isNotNull().alias("moved"),
+        )
+        is_spare = F.col("lesser") != F.col("least")
+        state = _Pass.save(
+            lookup_join(lifted, least_neighbours(lifted), ["node"], "inner", state.hot("node"))
+            .groupBy(
+                F.when(is_spare, F.col("lesser")).otherwise(F.col("node")).alias("node"),
+                F.col("least").alias("lesser"),
+            )
+            .agg(F.max(F.col("moved") | is_spare).alias("moved")),
+            F.count_if("moved"),
+        )
+        if state.gauges == (0,):
+            return state.rows.select("node", F.col("lesser").alias("component"))
+
+
+def nearest_roots(links: DataFrame) -> DataFrame:
+    """``(node, depth, root)`` for each node with links; both null if it reaches no root.
+
+    ``links`` has distinct ``node`` and ``parent``. A root is a node without links, and ties go to
+    the least. Each pass takes over the parents' best answers, and skips any parent that has only
+    one way on, so links never multiply. Only merges in series cost a pass each.
+    """
+    given = _Pass.save(links)
+    at_root = F.col("next").isNull()
+    one = F.lit(1).cast("long")
+    state = _Pass.save(
+        given.with_next("parent", given.rows.select("node").distinct()).select(
+            "node",
+            F.when(~at_root, F.col("parent")).alias("parent"),
+            one.alias("hops"),
+            F.when(at_root, _answer(one, F.col("parent"))).alias("best"),
+        )
+    )
+    while True:
+        state = _Pass.save(_advance(state, longest=given.size), F.count_if("improved"))
+        if state.gauges == (0,):
+            best = state.rows.groupBy("node").agg(F.min("best").alias("best"))
+            return best.select("node", "best.*")
+
+
+def _answer(depth: Column, root: Column) -> Column:
+    return F.when(root.isNotNull(), F.struct(depth.alias("depth"), root.alias("root")))
+
+
+def _advance(state: _Pass, longest: int) -> DataFrame:
+    """One pass of :func:`nearest_roots`. A link whose parent is null has nothing more to offer."""
+    way_on = F.when(F.col("parent").isNotNull(), F.struct("parent", "hops"))
+    nodes = state.rows.groupBy("node").agg(
+        F.min("best").alias("best"), F.count("parent").alias("ways"), F.min(way_on).alias("way")
+    )
+    offered = _answer(F.col("next.best.depth") + F.col("hops"), F.col("next.best.root"))
+    best = F.least("best", offered)
+    at_merge = F.col("next.ways") > 1
+    parent = F.when(at_merge, F.col("parent")).otherwise(F.col("next.way.parent"))
+    hops = F.col("hops") + F.when(at_merge, 0).otherwise(F.col("next.way.hops"))
+    is_no_circle = (parent != F.col("node")) & (hops <= longest)
+    return (
+        state.with_next("parent", nodes)
+        .groupBy("node", F.when(is_no_circle, parent).alias("parent"))
+        .agg(
+            F.min(hops).alias("hops"),
+            F.min(best).alias("best"),
+            F.max(~best.eqNullSafe(F.col("best"))).alias("improved"),
+        )
+    )
+
+
+def ancestor_totals(links: DataFrame, weights: DataFrame) -> DataFrame:
+    """For each node, the sums of the weights of its distinct ancestors other than itself.
+
+    ``links`` has distinct ``node`` and ``parent``, never equal. ``weights`` has one row for every
+    node: ``node`` and any integer columns, which the result has too.
+
+    Listing every node's ancestors would be quadratic in the length of a chain. But a node with one
+    parent just adds to that parent's total, so ancestors are listed only for *anchors*: the nodes
+    where lines merge, and one node of each circle. The rest are summed along their chains.
+    """
+    measures = [name for name in weights.columns if name != "node"]
+    links, weights = scratch.stage(links, "graph"), scratch.stage(weights, "graph")
+    degrees = links.groupBy("node").agg(F.count("*").alias("ways"), F.min("parent").alias("up"))
+    jumps = _jump_tables(degrees.where("ways = 1").select("node", "up"))
+    ends = jumps[-1].rows
+    anchors = degrees.where("ways > 1").select("node").union(ends.where("node = least")[["node"]])
+    reach = _ancestors_of(anchors, links, jumps)
+
+    own = anchors.select(F.col("node").alias("anchor"), "node")
+    anchor_totals = (
+        lookup_join(reach.rows.where("node != anchor").union(own), weights, ["node"], "inner",
+                    reach.hot("node"))
+        .groupBy(F.col("anchor").alias("node"))
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+    # A node that its own anchor stems from lies on a circle, and is in that anchor's total already.
+    circling = (
+        reach.with_next("node", ends)
+        .where(F.col("anchor").isin(F.col("next.up"), F.col("next.least")))
+        .select("node", F.lit(0).alias("factor"))
+        .distinct()
+    )
+    chained = (
+        weights.join(anchors, "node", "left_anti")
+        .join(jumps[0].rows, "node", "left")
+        .join(circling, "node", "left")
+        .select("node", "up", *((F.col(m) * F.nvl("factor", F.lit(1))).alias(m) for m in measures))
+    )
+    shares = chained.unionByName(anchor_totals, allowMissingColumns=True)
+    totals = _sum_along_chains(shares, measures, passes=len(jumps) - 1)
+    return totals.join(weights.select("node", F.struct("*").alias("own")), "node").select(
+        "node", *((F.col(name) - F.col("own")[name]).alias(name) for name in measures)
+    )
+
+
+def _jump_tables(steps: DataFrame) -> list[_Pass]:
+    """Tables of the node ``up`` to 1, 2, 4... steps up a chain, and the ``least`` one on the way.
+
+    The last table spans every chain to its end, or once around the circle that it leads into.
+    """
+    targets = F.count_distinct("up")
+    tables = [_Pass.save(steps.withColumn("least", F.col("up")), targets)]
+    while True:
+        last = tables[-1]
+        doubled = last.with_next("up", last.rows).select(
+            "node",
+            F.coalesce("next.up", "up").alias("up"),
+            F.least("least", "next.least").alias("least"),
+            (F.col("next.least") < F.col("least")).alias("lowered"),
+        )
+        tables.append(_Pass.save(doubled, targets, F.count_if("lowered")))
+        # Fewer and fewer nodes are pointed at, until only chain ends and circles are left.
+        if tables[-1].gauges == (last.gauges[0], 0):
+            return tables
+
+
+def _ancestors_of(anchors: DataFrame, links: DataFrame, jumps: Sequence[_Pass]) -> _Pass:
+    """``(anchor, node)`` for each ancestor of an anchor; the anchor itself only on a circle."""
+    entries = _Pass.save(links.join(anchors, "node", "left_semi"))
+    chain_ends = entries.with_next("parent", jumps[-1].rows).select(
+        "node", F.coalesce("next.up", "parent").alias("up")
+    )
+    merges_above = _closure(chain_ends).union(anchors.select("node", "node")).toDF("anchor", "node")
+    reach = _Pass.save(
+        lookup_join(merges_above, entries.rows, ["node"], "inner")
+        .select("anchor", F.col("parent").alias("node"))
+        .distinct()
+    )
+    # Longest jumps first, so that the pairs reach their full number only in the last pass.
+    for table in reversed(jumps[:-1]):
+        here_and_there = F.explode(F.array("node", F.coalesce("next.up", "node"))).alias("node")
+        reach = _Pass.save(
+            reach.with_next("node", table.rows).select("anchor", here_and_there).distinct()
+        )
+    return reach
+
+
+def _closure(steps: DataFrame) -> DataFrame:
+    """``(node, up)`` for everything reachable. Each pass extends only the longest known paths."""
+    span = 1
+    paths = _Pass.save(steps.distinct().withColumn("hops", F.lit(1).cast("long")), F.max("hops"))
+    while paths.gauges == (span,):
+        onward = paths.rows.toDF("up", "beyond", "more_hops")
+        longest = paths.rows.where(F.col("hops") == span)
+        extended = lookup_join(longest, onward, ["up"], "inner", paths.hot("up")).select(
+            "node", "beyond", F.col("hops") + F.col("more_hops")
+        )
+        shortest = paths.rows.union(extended).groupBy("node", "up").agg(F.min("hops").alias("hops"))
+        paths, span = _Pass.save(shortest, F.max("hops")), span * 2
+    return paths.rows.select("node", "up")
+
+
+def _sum_along_chains(shares: DataFrame, measures: Sequence[str], passes: int) -> DataFrame:
+    """Each node's measures plus those of all nodes ``up`` its chain, of at most 2**passes nodes."""
+    for _ in range(passes):
+        state = _Pass.save(shares, F.count("up"))
+        if state.gauges == (0,):
+            return state.rows
+        shares = state.with_next("up", state.rows).select(
+            "node",
+            "next.up",
+            *((F.col(m) + F.nvl(F.col("next")[m], F.lit(0))).alias(m) for m in measures),
+        )
+    return shares
