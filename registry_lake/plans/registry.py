@@ -1,0 +1,94 @@
+"""Analysts' questions about the stored records: their entries, pages, titles and origins."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from registry_lake import scratch
+from registry_lake.jobs import curate
+from registry_lake.operators import entries, holdings, lineage, pages
+from registry_lake.plans.clock import SNAPSHOT_TIME
+from registry_lake.sources.snapshot import Snapshot
+
+
+def export_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the entries as a flat, typed table laid out by year: its rows."""
+    fields = (f"asientos.{name}" for name in entries.FLAT_FIELDS)
+    records = Snapshot(spark, data_dir).records("oficina_registral", *fields)
+    return curate.export_entries(records, scratch.new_folder(spark, "entries")).read()
+
+
+def page_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page of every record, by the entry, card or leaf that it belongs to."""
+    return pages.index(Snapshot(spark, data_dir).records(*pages.INDEX_PATHS))
+
+
+def page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page ranges that a record claims to have and nothing in it lists."""
+    return pages.gaps(Snapshot(spark, data_dir).records())
+
+
+def first_nonempty_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's first non-empty page list among its entries, and among its cards."""
+    return pages.first_page_lists(Snapshot(spark, data_dir).records())
+
+
+def latest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's current standing: its latest entry under each rubric."""
+    return entries.latest_by_rubric(Snapshot(spark, data_dir).records())
+
+
+def open_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mortgages and other charges that no release has lifted."""
+    return entries.unlifted_charges(Snapshot(spark, data_dir).records())
+
+
+def monthly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per office and month, with the trailing year and the month a year before."""
+    return entries.registrations_by_month(Snapshot(spark, data_dir).records())
+
+
+def most_transferred_records(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+    """The records that changed hands most often in each office."""
+    return entries.most_transferred(Snapshot(spark, data_dir).records(), top)
+
+
+def act_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which act follows which in a record's life, how often and after how long."""
+    return entries.transitions(Snapshot(spark, data_dir).records())
+
+
+def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filed titles that were registered in more than one record."""
+    return entries.titles_in_several_records(Snapshot(spark, data_dir).records())
+
+
+def holdings_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and pages by office, area and source flag, with every subtotal."""
+    return holdings.cube(Snapshot(spark, data_dir).records())
+
+
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each search brought in, and when it ran."""
+    snapshot = Snapshot(spark, data_dir)
+    return holdings.by_search(snapshot.records(), snapshot.listing())
+
+
+def title_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of records that shared titles tie together, directly or through others."""
+    return lineage.title_groups(Snapshot(spark, data_dir).records())
+
+
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record traced back through splits and mergers to the one it originally stems from."""
+    return lineage.origins(Snapshot(spark, data_dir).records())
+
+
+def linked_ocr_closure(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Whether all that a record stems from is stored, with a PDF and a fresh linked output."""
+    snapshot = Snapshot(spark, data_dir)
+    return lineage.ancestor_readiness(snapshot.records(), snapshot.listing(), as_of)
