@@ -7,43 +7,35 @@ obvious over the fast, and exist to check the Spark queries against.
 from __future__ import annotations
 
 import re
-from importlib import resources
-
-_FOLDER = resources.files(__package__)
-
-# Views in shared/ that the statements may use, each listed after the ones that it needs.
-_SHARED = (
-    "entries",
-    "requests",
-    "legacy_folders",
-    "listed_documents",
-    "links",
-    "expected_types",
-    "texts",
-    "json_nodes",
-    "strict_texts",
-    "misfit_values",
-    "judged",
-    "normalized",
-    "valid_saves",
-    "valid_legacy",
-    "legacy_pdfs",
-    "top_keys",
-)
+from pathlib import Path
+
+_QUERIES = Path(__file__).parent
+_VIEWS = _QUERIES / "shared"
 
 
 def names() -> list[str]:
     """The queries that have a statement."""
-    files = (entry.name for entry in _FOLDER.iterdir())
-    return sorted(name.removesuffix(".sql") for name in files if name.endswith(".sql"))
+    return sorted(path.stem for path in _QUERIES.glob("*.sql"))
+
+
+def select(name: str) -> str:
+    """A query's own SQL, which may read the views in ``shared/``."""
+    return (_QUERIES / f"{name}.sql").read_text("utf-8")
+
+
+def shared_views(sql: str) -> dict[str, str]:
+    """The shared views that some SQL reads, each after those that it reads itself."""
+    views: dict[str, str] = {}
+    for name in re.findall(r"(?:FROM|JOIN) (\w+)", sql):
+        path = _VIEWS / f"{name}.sql"
+        if name not in views and path.exists():
+            text = path.read_text("utf-8")
+            views |= shared_views(text) | {name: text}
+    return views
 
 
 def statement(name: str) -> str:
-    """A query's statement, with the shared views that it uses put in front as one ``WITH``."""
-    body = _FOLDER.joinpath(f"{name}.sql").read_text("utf-8")
-    views: list[str] = []
-    for view in reversed(_SHARED):
-        if re.search(rf"(FROM|JOIN) {view}\b", "\n".join([body, *views])):
-            text = _FOLDER.joinpath("shared").joinpath(f"{view}.sql").read_text("utf-8")
-            views.insert(0, f"{view} AS MATERIALIZED (\n{text})")
-    return "WITH " + ",\n".join(views) + f"\nSELECT * FROM (\n{body})" if views else body
+    """A query as one statement that needs nothing but the snapshot's tables."""
+    body = select(name)
+    views = [f"{view} AS MATERIALIZED (\n{text})" for view, text in shared_views(body).items()]
+    return f"WITH {', '.join(views)}\nSELECT * FROM (\n{body})" if views else body
