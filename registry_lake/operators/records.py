@@ -61,17 +61,20 @@ def clustered_by_id(records: DataFrame) -> DataFrame:
     ]
 
 
-def lookup(records: DataFrame, ids: DataFrame | Sequence[str]) -> DataFrame:
-    """The current row of every requested id that is stored, with its reply decoded.
+def with_ids(records: DataFrame, ids: DataFrame | Sequence[str]) -> DataFrame:
+    """The stored rows of the requested ids.
 
     ``ids`` is a DataFrame with a ``partida`` column, or a few ids, which are pushed into the scan.
     """
     if isinstance(ids, DataFrame):
         wanted = ids.select(F.col("partida").alias(RECORD_ID)).distinct()
-        found = lookup_join(records, wanted, [RECORD_ID], "left_semi")
-    else:
-        found = records.where(F.col(RECORD_ID).isin([ids] if isinstance(ids, str) else list(ids)))
-    return with_decoded_reply(current_rows(found))
+        return lookup_join(records, wanted, [RECORD_ID], "left_semi")
+    return records.where(F.col(RECORD_ID).isin([ids] if isinstance(ids, str) else list(ids)))
+
+
+def lookup(records: DataFrame, ids: DataFrame | Sequence[str]) -> DataFrame:
+    """The current row of every requested id that is stored, with its reply decoded."""
+    return with_decoded_reply(current_rows(with_ids(records, ids)))
 
 
 def with_decoded_reply(records: DataFrame) -> DataFrame:

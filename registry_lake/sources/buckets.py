@@ -59,6 +59,9 @@ class ReadableBucket(Protocol):
     def folders(self) -> DataFrame:
         """``(folder)``: the distinct top-level folders that hold at least one object."""
 
+    def stat(self, requests: DataFrame) -> DataFrame:
+        """The listing of just those of the distinct ``object_key`` values that exist."""
+
     def read(self, requests: DataFrame, *, suffix: str = "") -> DataFrame:
         """Add ``content`` and ``error`` to rows of distinct ``object_key``.
 
@@ -126,7 +129,7 @@ class Bucket:
         return self._expand(candidates, if_occupied, _FOLDERS)
 
     def stat(self, requests: DataFrame) -> DataFrame:
-        """The listing of just those of the distinct ``object_key`` values that exist."""
+        """Look the keys up one by one, without listing anything."""
         wanted = _spread(requests.select("object_key"))
         return self._expand(wanted, lambda store, key: [(key, *store.stat(key))], LISTING).dropna()
 
@@ -249,6 +252,10 @@ class TableBucket:
         """The distinct top-level folders."""
         return top_folders(self._objects)
 
+    def stat(self, requests: DataFrame) -> DataFrame:
+        """The listing of the requested keys."""
+        return self.listing().join(requests, "object_key", "left_semi")
+
     def read(self, requests: DataFrame, *, suffix: str = "") -> DataFrame:
         """Add ``content`` and ``error``, which is always null."""
         candidates = self._objects.where(F.col("object_key").endswith(suffix))
