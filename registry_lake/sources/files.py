@@ -30,6 +30,7 @@ BATCH_ROWS = 10_000
 BATCH_BYTES = 32 * 2**20
 
 _COMPARE_BYTES = 2**20
+_NO_SUCH_OBJECT = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 # (key, is_folder, size, modification time in microseconds); the last two may be unknown.
 Entry = tuple[str, bool, int | None, int | None]
@@ -104,19 +105,21 @@ class Files:
             try:
                 return self.store.get_file_info(self.path(key))
             except OSError as error:
-                if error.errno != errno.ENAMETOOLONG:
+                if error.errno not in _NO_SUCH_OBJECT:
                     raise
         return fs.FileInfo("", fs.FileType.NotFound)
 
     def read(self, key: str | None) -> bytes | None:
         """An object's bytes; ``None`` if there is no such object."""
+        if not is_storable(key):
+            return None
         try:
             with self.store.open_input_file(self.path(key)) as source:
                 return source.read()
-        except OSError:
-            if self._info(key).is_file:
-                raise
-            return None
+        except OSError as error:
+            if error.errno in _NO_SUCH_OBJECT or self.is_folder(key):
+                return None
+            raise
 
     def write(self, key: str, content: bytes, content_type: str) -> int:
         """Store the bytes at the key, whole or not at all, and return their number."""

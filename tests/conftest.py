@@ -19,7 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "registry-lake-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can make a task fail and be retried.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -49,6 +50,12 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_snapshot(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two snapshots that have rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_at_scale(spark: SparkSession) -> Iterator[None]:
     """Take the paths of a large run: keys are hot and nothing is broadcast. Also leave UTC."""
