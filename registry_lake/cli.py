@@ -214,7 +214,8 @@ def _deliver(rows: DataFrame, arguments: Arguments) -> None:
 
 
 def _print_rows(few_rows: DataFrame) -> None:
-    for (line,) in few_rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect():
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    for (line,) in few_rows.select(as_json).collect():
         print(line)
 
 
@@ -226,13 +227,11 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     where = lake.add_mutually_exclusive_group(required=True)
     where.add_argument("--bucket", metavar="ROOT", help="the bucket's root, such as s3a://name")
-    where.add_argument("--snapshot", metavar="DIR", help="rehearse on a snapshot, which stays as is")
+    where.add_argument("--snapshot", metavar="DIR", help="rehearse on a copy of this snapshot")
     lake.add_argument("--inventory", metavar="PATH", help="a Parquet listing of the bucket to use")
 
     legacy = argparse.ArgumentParser(add_help=False, parents=[lake])
-    legacy.add_argument(
-        "--reserve", action="append", default=[], metavar="FOLDER", help="one more non-record folder"
-    )
+    legacy.add_argument("--reserve", action="append", default=[], help="a folder that is no record")
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", metavar="DIR", help="store all rows in this new folder")
@@ -280,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--database", default=catalog.DEFAULT_DATABASE)
     options.add_argument("--timeout", type=float, metavar="SECONDS")
     options = add(_query, output)
-    options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    names = sorted(named_queries())
+    options.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
     options.add_argument("--snapshot", required=True, metavar="DIR")
     return parser

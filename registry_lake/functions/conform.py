@@ -52,9 +52,9 @@ def normalized_columns(text: Column, parsed: Column, record_id: Column) -> list[
     return [value.alias(name) for name, value in values.items()]
 
 
-def reply_form(text: Column) -> Column:
-    """What a valid record's ``raw_response`` was: absent, null, string or object."""
-    return F.coalesce(json_values.json_type(_original(text, "raw_response")), F.lit("absent"))
+def has_reply_object(text: Column) -> Column:
+    """Whether a record's ``raw_response`` came as an object, which parsing has turned into text."""
+    return F.from_json(text, "raw_response struct<_: string>")["raw_response"].isNotNull()
 
 
 def _original(text: Column, key: str) -> Column:
@@ -71,6 +71,7 @@ def _search_id(text: Column, parsed: Column) -> Column:
 
 
 def _reply(text: Column, parsed: Column) -> Column:
+    # A reply that came as text stays as it is, escapes and all.
     return (
         F.when(~json_values.has_escaped_pairs(parsed), parsed)
         .when(json_values.members(_original(text, "raw_response")).isNull(), parsed)

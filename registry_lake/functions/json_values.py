@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import ColumnOrName, as_column, let
 
+_WHITE_SPACE = " \t\r\n"
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
@@ -39,12 +40,12 @@ def _seal_is_intact(sealed: Column, text: ColumnOrName) -> Column:
 
 def opens_object(text: ColumnOrName) -> Column:
     """Whether JSON text holds an object, judging by its first token."""
-    return as_column(text).rlike(r"\A\s*+\{")
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
 
 
 def opens_array(text: ColumnOrName) -> Column:
     """Whether JSON text holds an array, judging by its first token."""
-    return as_column(text).rlike(r"\A\s*+\[")
+    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("[")
 
 
 def member(value: ColumnOrName, path: str) -> Column:

@@ -43,20 +43,25 @@ def _expected_types(place: str, data_type: DataType) -> Iterator[tuple[str, str]
 _EXPECTED = dict(_expected_types("$", RECORD))
 _LEVELS = 1 + max(place.count(".") + place.count("[") for place in _EXPECTED)
 
+# No key has different types in different places.
+_KEY_TYPES = {place.rpartition(".")[2]: due for place, due in _EXPECTED.items() if place != _REPLY}
+_TEXT_KEYS = [key for key, due in _KEY_TYPES.items() if due == "string"]
+_OTHER_KEYS = [key for key, due in _KEY_TYPES.items() if due != "string"]
+
 
 def may_hold_non_text(text: ColumnOrName) -> Column:
     """False only if every text field of a strict JSON record certainly holds a string or null.
 
     This is the one kind of misfit that ``from_json`` hides, by turning the value into text.
     """
-    places = (place for place, due in _EXPECTED.items() if due == "string" and place != _REPLY)
-    text_keys = "|".join(sorted({place.rpartition(".")[2] for place in places}))
+    text_keys = "|".join(_TEXT_KEYS)
     non_text_value = rf"""(?x)
         :(?!\s*+["n])                             # a value that is no string and not null,
         (?: (?<="(?:{text_keys})"\s?:)            # after the key of a text field,
           | (?<="raw_response"\s?:)(?!\s*+\{{)    # or after the reply's key, and no object,
           | (?<=\s\s:) )                          # or too far from its key to tell
     """
+    # Such a letter could hide a key from the first pattern.
     escaped_letter = r"\\u00[4-7]"
     return as_column(text).rlike(non_text_value) | as_column(text).rlike(escaped_letter)
 
@@ -89,7 +94,7 @@ def misfits(document: Column) -> Column:
 
         children = (
             F.when(due.isNull() | F.is_variant_null(value), F.array())
-            .when(due == "object", F.transform(members(value), of_member))
+            .when(due == "object", F.transform(F.filter(members(value), _is_doubtful), of_member))
             .when(due == "array", F.transform(elements(value), of_element))
             .when(_scalar_fits(value, due, place), F.array())
         )
@@ -110,6 +115,12 @@ def misfits(document: Column) -> Column:
     )
 
 
+def _is_doubtful(pair: Column) -> Column:
+    """False for the bulk of the members, nulls and harmless strings, which need no closer look."""
+    is_text = ~pair["key"].isin(_OTHER_KEYS) & (F.schema_of_variant(pair["value"]) == "STRING")
+    return ~(F.is_variant_null(pair["value"]) | is_text)
+
+
 def _scalar_fits(value: Column, due: Column, place: Column) -> Column:
     found = F.schema_of_variant(value)
     return (

@@ -147,7 +147,7 @@ def history(saves: DataFrame) -> DataFrame:
 
 
 def replay_lookups(requests: DataFrame, saves: DataFrame, records: DataFrame) -> DataFrame:
-    """Answer each request from the last ``save`` made by then, else the ``table``, else ``none``."""
+    """Answer each request from the last ``save`` by then, else the ``table``, else ``none``."""
     answer = F.struct("save_seq", "total_pages").alias("answer")
     saved = scratch.checkpoint(
         payloads.valid_saves(saves)

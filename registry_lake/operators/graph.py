@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from registry_lake import scratch
 from registry_lake.operators.skew import hot_key_rows, hot_keys, lookup_join
 
+# A checkpoint is quicker than a table, but keeps the optimizer's size estimate, which every
+# self-join squares. A table every few passes resets that, before planning itself gets slow.
+_PASSES_PER_TABLE = 4
+
 
 @dataclass(frozen=True)
 class _Pass:
@@ -23,12 +27,17 @@ class _Pass:
     rows: DataFrame
     size: int
     gauges: tuple
+    number: int
 
     @classmethod
-    def save(cls, rows: DataFrame, *gauges: Column) -> _Pass:
-        saved = scratch.stage(rows, "graph")
+    def save(cls, rows: DataFrame, *gauges: Column, number: int = 1) -> _Pass:
+        as_table = number % _PASSES_PER_TABLE == 0
+        saved = scratch.stage(rows, "graph") if as_table else scratch.checkpoint(rows)
         size, *values = saved.agg(F.count("*"), *gauges).first()
-        return cls(saved, size, tuple(values))
+        return cls(saved, size, tuple(values), number)
+
+    def then(self, rows: DataFrame, *gauges: Column) -> _Pass:
+        return self.save(rows, *gauges, number=self.number + 1)
 
     def hot(self, key: str) -> list[int]:
         too_small = self.size < hot_key_rows(self.rows.sparkSession)
@@ -62,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("next").isNotNull().alias("moved"),
         )
         is_spare = F.col("lesser") != F.col("least")
-        state = _Pass.save(
+        state = state.then(
             lookup_join(lifted, least_neighbours(lifted), ["node"], "inner", state.hot("node"))
             .groupBy(
                 F.when(is_spare, F.col("lesser")).otherwise(F.col("node")).alias("node"),
@@ -94,7 +103,7 @@ def nearest_roots(links: DataFrame) -> DataFrame:
         )
     )
     while True:
-        state = _Pass.save(_advance(state, longest=given.size), F.count_if("improved"))
+        state = state.then(_advance(state, longest=given.size), F.count_if("improved"))
         if state.gauges == (0,):
             best = state.rows.groupBy("node").agg(F.min("best").alias("best"))
             return best.select("node", "best.*")
@@ -130,25 +139,26 @@ def _advance(state: _Pass, longest: int) -> DataFrame:
 def ancestor_totals(links: DataFrame, weights: DataFrame) -> DataFrame:
     """For each node, the sums of the weights of its distinct ancestors other than itself.
 
-    ``links`` has distinct ``node`` and ``parent``, never equal. ``weights`` has one row for every
-    node: ``node`` and any integer columns, which the result has too.
+    ``links`` has distinct ``node`` and ``parent``, never equal, and is read several times.
+    ``weights`` has one row for every node: ``node`` and any integer columns, as has the result.
 
     Listing every node's ancestors would be quadratic in the length of a chain. But a node with one
     parent just adds to that parent's total, so ancestors are listed only for *anchors*: the nodes
     where lines merge, and one node of each circle. The rest are summed along their chains.
     """
     measures = [name for name in weights.columns if name != "node"]
-    links, weights = scratch.stage(links, "graph"), scratch.stage(weights, "graph")
+    weights = scratch.checkpoint(weights)
     degrees = links.groupBy("node").agg(F.count("*").alias("ways"), F.min("parent").alias("up"))
     jumps = _jump_tables(degrees.where("ways = 1").select("node", "up"))
     ends = jumps[-1].rows
-    anchors = degrees.where("ways > 1").select("node").union(ends.where("node = least")[["node"]])
+    merges, circle_heads = degrees.where("ways > 1"), ends.where("node = least")
+    anchors = scratch.checkpoint(merges.select("node").union(circle_heads.select("node")))
     reach = _ancestors_of(anchors, links, jumps)
 
     own = anchors.select(F.col("node").alias("anchor"), "node")
+    counted = reach.rows.where("node != anchor").union(own)
     anchor_totals = (
-        lookup_join(reach.rows.where("node != anchor").union(own), weights, ["node"], "inner",
-                    reach.hot("node"))
+        lookup_join(counted, weights, ["node"], "inner", reach.hot("node"))
         .groupBy(F.col("anchor").alias("node"))
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
@@ -166,7 +176,7 @@ def ancestor_totals(links: DataFrame, weights: DataFrame) -> DataFrame:
         .select("node", "up", *((F.col(m) * F.nvl("factor", F.lit(1))).alias(m) for m in measures))
     )
     shares = chained.unionByName(anchor_totals, allowMissingColumns=True)
-    totals = _sum_along_chains(shares, measures, passes=len(jumps) - 1)
+    totals = _sum_along_chains(shares, measures)
     return totals.join(weights.select("node", F.struct("*").alias("own")), "node").select(
         "node", *((F.col(name) - F.col("own")[name]).alias(name) for name in measures)
     )
@@ -187,7 +197,7 @@ def _jump_tables(steps: DataFrame) -> list[_Pass]:
             F.least("least", "next.least").alias("least"),
             (F.col("next.least") < F.col("least")).alias("lowered"),
         )
-        tables.append(_Pass.save(doubled, targets, F.count_if("lowered")))
+        tables.append(last.then(doubled, targets, F.count_if("lowered")))
         # Fewer and fewer nodes are pointed at, until only chain ends and circles are left.
         if tables[-1].gauges == (last.gauges[0], 0):
             return tables
@@ -208,7 +218,7 @@ def _ancestors_of(anchors: DataFrame, links: DataFrame, jumps: Sequence[_Pass])
     # Longest jumps first, so that the pairs reach their full number only in the last pass.
     for table in reversed(jumps[:-1]):
         here_and_there = F.explode(F.array("node", F.coalesce("next.up", "node"))).alias("node")
-        reach = _Pass.save(
+        reach = reach.then(
             reach.with_next("node", table.rows).select("anchor", here_and_there).distinct()
         )
     return reach
@@ -225,19 +235,18 @@ def _closure(steps: DataFrame) -> DataFrame:
             "node", "beyond", F.col("hops") + F.col("more_hops")
         )
         shortest = paths.rows.union(extended).groupBy("node", "up").agg(F.min("hops").alias("hops"))
-        paths, span = _Pass.save(shortest, F.max("hops")), span * 2
+        paths, span = paths.then(shortest, F.max("hops")), span * 2
     return paths.rows.select("node", "up")
 
 
-def _sum_along_chains(shares: DataFrame, measures: Sequence[str], passes: int) -> DataFrame:
-    """Each node's measures plus those of all nodes ``up`` its chain, of at most 2**passes nodes."""
-    for _ in range(passes):
-        state = _Pass.save(shares, F.count("up"))
-        if state.gauges == (0,):
-            return state.rows
-        shares = state.with_next("up", state.rows).select(
+def _sum_along_chains(shares: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each node's measures plus those of all the nodes ``up`` its chain, which must end."""
+    state = _Pass.save(shares, F.count("up"))
+    while state.gauges != (0,):
+        doubled = state.with_next("up", state.rows).select(
             "node",
             "next.up",
             *((F.col(m) + F.nvl(F.col("next")[m], F.lit(0))).alias(m) for m in measures),
         )
-    return shares
+        state = state.then(doubled, F.count("up"))
+    return state.rows

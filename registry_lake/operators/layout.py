@@ -35,10 +35,11 @@ def document_ids(listing: DataFrame) -> DataFrame:
 
 def first_ids(ids: DataFrame, limit: int | None, offset: int = 0) -> DataFrame:
     """``limit`` ids in listing order, after skipping ``offset``; all the rest without a limit."""
-    if limit is None and not offset:
-        return ids
-    rest = ids.orderBy(keys.listing_order("partida")).offset(offset)
-    return rest if limit is None else rest.limit(limit)
+    in_order = ids.orderBy(keys.listing_order("partida"))
+    if limit is not None:
+        return in_order.offset(offset).limit(limit)
+    # A bare offset would send all the remaining ids through one task.
+    return ids.join(in_order.limit(offset), "partida", "left_anti") if offset else ids
 
 
 def numbered(first: DataFrame, offset: int = 0) -> DataFrame:

@@ -77,7 +77,7 @@ def ancestor_readiness(
     records: DataFrame, listing: DataFrame, as_of: datetime, ttl_seconds: int = times.YEAR
 ) -> DataFrame:
     """Per record: its ancestors, and how many lack a row, a PDF or a fresh linked OCR output."""
-    stems_from = scratch.stage(links(records), "links")
+    stems_from = scratch.checkpoint(links(records))
     linked = stems_from.select(F.explode(F.array("node", "parent")).alias("partida")).distinct()
     lacking = {
         "no_metadata": "has_metadata",

@@ -96,8 +96,10 @@ def cache_hits(requests: DataFrame, uploads: DataFrame, listing: DataFrame) -> D
 
     A request sees the listed object and the uploads made until its own time.
     """
-    asked = probes.with_output_key(requests.dropna(subset="partida")).select(
-        "request_id", "object_key", "output_prefix", "ttl_seconds", F.col("requested_at").alias("at")
+    asked = (
+        probes.with_output_key(requests.dropna(subset="partida"))
+        .select("request_id", "object_key", "output_prefix", "ttl_seconds", "requested_at")
+        .withColumnRenamed("requested_at", "at")
     )
     uploaded = uploads.dropna(subset="body").select(
         keys.output_key("output_prefix", "partida").alias("object_key"),

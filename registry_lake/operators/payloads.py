@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +36,20 @@ def unreadable_because(payload: Column) -> Column:
     )
 
 
-def inspect(rows: DataFrame, payload: str, record_id: str = "partida") -> DataFrame:
+def inspect(rows: DataFrame, payload: str) -> DataFrame:
     """Judge the JSON text or bytes in the ``payload`` column. Needs no shuffle; works on streams.
 
     Adds ``verdict``; ``misfits``, null for an unreadable payload; ``detail``, the paths of the
-    misfits; and ``record``, the twelve columns under the row's id, null unless the verdict is ok.
+    misfits; and ``record``, the twelve columns under the row's ``partida``, if the verdict is ok.
     """
+    judged = with_column_once(rows, "_findings", _findings(payload))
+    return judged.withColumns(_conclusions(payload)).drop("_findings")
+
+
+# These two expressions take half a second to build, and a stream needs them for every batch.
+@cache
+def _findings(payload: str) -> Column:
+    """Everything that takes reading the payload: a ``problem``, or else its ``content``."""
     text = F.col(payload).cast("string")
 
     def with_misfits(parsed: Column) -> Column:
@@ -47,26 +57,29 @@ def inspect(rows: DataFrame, payload: str, record_id: str = "partida") -> DataFr
         found = F.when(suspect, misfits(F.try_parse_json(text))).otherwise(F.array())
         return F.struct(parsed.alias("parsed"), found.alias("misfits"))
 
-    def findings(problem: Column) -> Column:
+    def with_content(problem: Column) -> Column:
         content = F.when(problem.isNull(), let(conform.parse_record(text), with_misfits))
         return F.struct(problem.alias("problem"), content.alias("content"))
 
+    return let(unreadable_because(text), with_content)
+
+
+@cache
+def _conclusions(payload: str) -> dict[str, Column]:
+    text, partida = F.col(payload).cast("string"), F.col("partida")
     found = F.col("_findings.content.misfits")
     verdict = F.coalesce(
-        F.when(F.col(record_id).isNull(), NO_ID),
+        F.when(partida.isNull(), NO_ID),
         F.col("_findings.problem"),
         F.when(F.array_size(found) > 0, MISFIT).otherwise(OK),
     )
-    record = conform.normalized_columns(text, F.col("_findings.content.parsed"), F.col(record_id))
-    judged = with_column_once(rows, "_findings", let(unreadable_because(text), findings))
-    return judged.withColumns(
-        {
-            "verdict": verdict,
-            "misfits": found,
-            "detail": F.when(F.array_size(found) > 0, F.array_join(found["path"], ", ")),
-            "record": F.when(verdict == OK, F.struct(*record)),
-        }
-    ).drop("_findings")
+    record = conform.normalized_columns(text, F.col("_findings.content.parsed"), partida)
+    return {
+        "verdict": verdict,
+        "misfits": found,
+        "detail": F.when(F.array_size(found) > 0, F.array_join(found["path"], ", ")),
+        "record": F.when(verdict == OK, F.struct(*record)),
+    }
 
 
 def accepted(inspected: DataFrame, *carried: str | Column) -> DataFrame:
@@ -95,12 +108,18 @@ def normalize_saves(saves: DataFrame) -> DataFrame:
     ``raw_form`` says what the source's reply was, and ``dropped_keys`` counts the top-level keys
     that the schema has no column for.
     """
-    unknown_keys = F.array_except(F.json_object_keys("payload"), F.lit(RECORD.names))
+    keys = F.json_object_keys("payload")
+    raw_form = (
+        F.when(~F.array_contains(keys, "raw_response"), "absent")
+        .when(F.col("record.raw_response").isNull(), "null")
+        .when(conform.has_reply_object(F.col("payload")), "object")
+        .otherwise("string")
+    )
     return accepted(
         inspect(saves, "payload"),
         "save_seq",
-        conform.reply_form(F.col("payload")).alias("raw_form"),
-        F.array_size(unknown_keys).alias("dropped_keys"),
+        raw_form.alias("raw_form"),
+        F.array_size(F.array_except(keys, F.lit(RECORD.names))).alias("dropped_keys"),
     )
 
 

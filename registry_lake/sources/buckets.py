@@ -75,6 +75,13 @@ def top_folders(listing: DataFrame) -> DataFrame:
     return listing.select(keys.top_folder("object_key").alias("folder")).dropna().distinct()
 
 
+def raise_on_error(outcomes: DataFrame, done: str) -> None:
+    """Run a bulk operation that must succeed for every object, or else raise."""
+    failures, example = outcomes.agg(F.count("error"), F.min("error")).first()
+    if failures:
+        raise OSError(f"{failures} objects could not be {done}, such as: {example}")
+
+
 def _spread(rows: DataFrame, key: str = "object_key") -> DataFrame:
     # The number is explicit because keys are small: by size alone, Spark would merge millions of
     # requests into a few tasks.
@@ -215,10 +222,7 @@ class ScratchBucket(Bucket):
     def holding(cls, objects: DataFrame) -> ScratchBucket:
         """A scratch bucket with one file for each ``(object_key, content)``."""
         bucket = cls(objects.sparkSession)
-        written = bucket.write(objects.select("object_key", "content"))
-        failures, example = written.agg(F.count("error"), F.min("error")).first()
-        if failures:
-            raise OSError(f"{failures} objects could not be restored, such as: {example}")
+        raise_on_error(bucket.write(objects.select("object_key", "content")), "restored")
         return bucket
 
     def remove(self, doomed: DataFrame) -> DataFrame:
@@ -259,7 +263,8 @@ class TableBucket:
     def read(self, requests: DataFrame, *, suffix: str = "") -> DataFrame:
         """Add ``content`` and ``error``, which is always null."""
         candidates = self._objects.where(F.col("object_key").endswith(suffix))
+        # The semi-join keeps other content out of the shuffle when the requests are few.
+        contents = candidates.join(requests, "object_key", "left_semi")[["object_key", "content"]]
         # Content is never broadcast: it compresses so well that its stored size says little.
-        contents = candidates.select("object_key", "content").hint("merge")
-        found = _spread(requests).join(contents, "object_key", "left")
+        found = _spread(requests).join(contents.hint("merge"), "object_key", "left")
         return found.withColumn("error", F.lit(None).cast("string"))

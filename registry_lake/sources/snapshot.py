@@ -32,6 +32,8 @@ SCHEMAS = {
 
 # Below this many bytes per core, a table has too few row groups to keep all cores busy.
 _SMALL_BYTES_PER_CORE = 16 * 2**20
+# A stream commits its progress after about this many bytes per core.
+_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,9 @@ class Snapshot:
         """One table as a stream of its files, read in place."""
         # Only a pattern makes the file source accept a single file as well as a folder.
         pattern = locations.literal(self.location(name)).removesuffix("t") + "[t]"
-        rows = self.spark.readStream.schema(SCHEMAS[name]).parquet(pattern)
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        rows = reader.schema(SCHEMAS[name]).parquet(pattern)
         return self._spread(name, rows) if spread else rows
 
     def records(self, *paths: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from registry_lake import scratch
 from registry_lake.sources import locations
+from registry_lake.sources.buckets import Bucket, raise_on_error
 
 
 class MissingTableError(FileNotFoundError):
@@ -21,18 +23,22 @@ class MissingTableError(FileNotFoundError):
 class Table:
     """A folder of numbered versions, of which the highest finished one is the table.
 
-    Every write goes to a new folder, so a job can read the table that it replaces, and a failed
-    write leaves the previous version in force. Old versions are never removed here; expire those
-    that :meth:`versions` lists with the store's own lifecycle rules. One writer at a time.
+    Each version is a plain, complete Parquet folder. Every write goes to a new one, so a job can
+    read the table that it replaces, and a failed write leaves the previous version in force. Old
+    versions are never removed here; :meth:`versions` lists them. One writer at a time.
 
-    ``initial`` is a plain Parquet file or folder that stands in until the first version exists.
-    It is only ever read.
+    Attributes:
+        initial: A Parquet file or folder that stands in until the first version exists. It is
+            only ever read.
+        small_file_bytes: Files below this size are always rewritten by :meth:`rewrite`, which
+            merges them, so that frequent small updates do not litter the table.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     initial: str | None = None
+    small_file_bytes: int = 32 * 2**20
 
     def versions(self) -> list[str]:
         """Folders of all finished versions, oldest first."""
@@ -65,14 +71,42 @@ class Table:
         A null in a required column fails the write. A ``tag`` lets a restarted job ask
         :meth:`has_published` whether this very write got through.
         """
-        names = self._names()
-        number = int(names[-1].split("-")[0].removeprefix("v")) + 1 if names else 1
-        name = f"v{number:09d}-{uuid.uuid4().hex[:12]}" + (f"-{tag}" if tag else "")
-        folder = locations.join(self.location, name)
+        folder = locations.join(self.location, self._next_name(tag))
         writer = locations.parquet_writer(self._checked(rows))
         writer.save(folder, partitionBy=list(partition_by) or None)
         return folder
 
+    def rewrite(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], *, tag: str = ""
+    ) -> str:
+        """Publish a ``change`` that concerns only the rows with the given distinct ``keys``.
+
+        It is applied to the rows of the files that hold one of the keys. All other files are
+        copied into the new version within the store, without being decoded or shuffled. The table
+        must not be partitioned.
+        """
+        names = self._names()
+        source = locations.join(self.location, names[-1]) if names else None
+        if not source or locations.size_in_bytes(self.spark, source) < self.small_file_bytes:
+            return self.publish(change(self.read()), tag=tag)
+
+        files, target = self._files(source, keys), self._next_name(tag)
+        copies = files.where(~F.col("is_affected")).select(
+            F.concat(F.lit(f"{names[-1]}/"), "file").alias("source_key"),
+            F.concat(F.lit(f"{target}/"), "file").alias("target_key"),
+        )
+        copied = Bucket(self.spark, self.location).copy(copies)
+        failure = F.coalesce("error", F.nullif("status", F.lit("copied")))
+        raise_on_error(copied.select(failure.alias("error")), "carried over")
+
+        affected = files.where("is_affected").collect()
+        paths = (locations.join(source, row.file) for row in affected)
+        rows = change(locations.read_parquet(self.spark, self.schema, *paths))
+        # This write comes last, as its commit marker is what makes the version count.
+        folder = locations.join(self.location, target)
+        locations.parquet_writer(self._checked(rows)).mode("append").save(folder)
+        return folder
+
     def has_published(self, tag: str) -> bool:
         """Whether a finished version carries this tag."""
         return bool(locations.committed_folders(self.spark, self.location, f"v*-{tag}"))
@@ -80,6 +114,23 @@ class Table:
     def _names(self) -> list[str]:
         return locations.committed_folders(self.spark, self.location, "v[0-9]*-*")
 
+    def _next_name(self, tag: str) -> str:
+        names = self._names()
+        number = int(names[-1].split("-")[0].removeprefix("v")) + 1 if names else 1
+        return f"v{number:09d}-{uuid.uuid4().hex[:12]}" + (f"-{tag}" if tag else "")
+
+    def _files(self, version: str, keys: DataFrame) -> DataFrame:
+        """``(file, is_affected)`` for a version, from a scan of just the key columns."""
+        placed = locations.read_parquet(self.spark, self.schema, version).select(
+            *keys.columns,
+            F.col("_metadata.file_name").alias("file"),
+            (F.col("_metadata.file_size") < self.small_file_bytes).alias("is_small"),
+        )
+        # Both sides come straight from a scan, so adaptive execution splits a hot key.
+        marked = placed.join(keys.withColumn("is_hit", F.lit(True)), keys.columns, "left")
+        is_affected = F.max(F.col("is_small") | F.col("is_hit").isNotNull())
+        return scratch.checkpoint(marked.groupBy("file").agg(is_affected.alias("is_affected")))
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
         if rows.schema.simpleString() != self.schema.simpleString():

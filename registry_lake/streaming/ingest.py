@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_lake import scratch
-from registry_lake.jobs.curate import settle
+from registry_lake.jobs.curate import merge, settle
 from registry_lake.operators import layout, payloads
-from registry_lake.operators.records import upsert
 from registry_lake.schema import RECORD, RECORD_ID
 from registry_lake.sources.tables import Table
 from registry_lake.streaming.job import StreamJob
@@ -20,7 +19,7 @@ class RecordUpserts(StreamJob):
     """Keeps a curated table current from a stream of saves.
 
     The job remembers the ``save_seq`` it applied for each id, so a straggler or a copy never undoes
-    a later save. Every batch with a change rewrites the table: trigger it in minutes or hours.
+    a later save. Every batch with a change makes a new version: trigger it in minutes or hours.
     """
 
     OUTPUT = f"{RECORD_ID} string, applied_seq bigint"
@@ -46,16 +45,17 @@ class RecordUpserts(StreamJob):
     def _process(self, batch: DataFrame, batch_id: int) -> DataFrame:
         winners, rejects = settle(payloads.inspect(batch, "payload"), "save_seq")
         self._quarantine.append(rejects, batch_id)
-        applied = self._output.read()
-        is_stale = (winners[RECORD_ID] == applied[RECORD_ID]) & (
-            winners.save_seq <= applied.applied_seq
-        )
-        newer = winners.join(applied, is_stale, "left_anti")
+        newer = self._not_yet_outdone(winners) if batch_id else winners
         tag = f"{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}.{batch_id}"
         if not self.table.has_published(tag) and not newer.isEmpty():
-            self.table.publish(upsert(self.table.read(), newer), tag=tag)
+            merge(self.table, newer, tag=tag)
         return newer.select(RECORD_ID, F.col("save_seq").alias("applied_seq"))
 
+    def _not_yet_outdone(self, winners: DataFrame) -> DataFrame:
+        applied = self._output.read().join(winners.select(RECORD_ID, "save_seq"), RECORD_ID)
+        outdone = scratch.checkpoint(applied.where("applied_seq >= save_seq").select(RECORD_ID))
+        return winners.join(outdone, RECORD_ID, "left_anti")
+
 
 class LegacyIngest(StreamJob):
     """Appends each arriving legacy JSON file, once, to a table of records or to a quarantine.

@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -106,7 +107,7 @@ class StreamJob(ABC):
 
 
 class AggregatingJob(StreamJob):
-    """A streaming aggregation. Each batch logs the groups that it changed, with its ``batch_id``."""
+    """A streaming aggregation. Each batch logs the groups it changed, with its ``batch_id``."""
 
     _OUTPUT_MODE = "update"
 

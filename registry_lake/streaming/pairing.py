@@ -72,7 +72,8 @@ class SaveUploadMatch(StreamJob):
         )
 
     def _declare(self, saves: DataFrame, uploads: DataFrame) -> DataFrame:
-        saved = saves.dropna(subset="partida").select(F.lit(True), "save_seq", "partida", "saved_at")
+        with_id = saves.dropna(subset="partida")
+        saved = with_id.select(F.lit(True), "save_seq", "partida", "saved_at")
         uploaded = _usable(uploads).select(F.lit(False), "upload_seq", "partida", "uploaded_at")
         calls = saved.union(uploaded).toDF("is_save", "seq", "partida", "at")
         return calls.withColumn("cell", F.floor(F.unix_seconds("at") / self._limit_seconds))
@@ -88,16 +89,21 @@ class SaveUploadMatch(StreamJob):
         return matched.withColumn("upload", F.when(in_time, F.col("upload")))
 
     def _calls_near(self, arrived: DataFrame) -> DataFrame:
-        """The logged saves that new calls may affect, and all the uploads that those can match."""
-
-        def wanted(is_save: bool, *steps: int) -> list[Column]:
-            kind = F.lit(is_save).alias("is_save")
-            return [F.struct(kind, (F.col("cell") + step).alias("cell")) for step in steps]
-
-        around = F.when(F.col("is_save"), F.array(*wanted(True, 0), *wanted(False, 0, 1))).otherwise(
-            F.array(*wanted(True, -1, 0), *wanted(False, -1, 0, 1))
-        )
-        cells = arrived.select("partida", F.inline(around)).distinct()
+        """The logged saves that new calls may affect, and the uploads that may change a match."""
+
+        def near(saves: list[int], uploads: list[int]) -> Column:
+            steps = [(True, step) for step in saves] + [(False, step) for step in uploads]
+            return F.array(
+                *(
+                    F.struct(F.lit(is_save).alias("is_save"), (F.col("cell") + step).alias("cell"))
+                    for is_save, step in steps
+                )
+            )
+
+        for_save = near(saves=[0], uploads=[0, 1])
+        for_upload = near(saves=[-1, 0], uploads=[0])
+        wanted = F.when(F.col("is_save"), for_save).otherwise(for_upload)
+        cells = arrived.select("partida", F.inline(wanted)).distinct()
         # The range is pushed into the scan, which then skips the files of older batches.
         first, last = arrived.agg(F.min("cell") - 1, F.max("cell") + 1).first()
         recent = self._calls.read().where(F.col("cell").between(first, last))

@@ -44,12 +44,6 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
     return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """A snapshot whose tables have no rows."""
-    return write_snapshot(tmp_path_factory.mktemp("empty"), {})
-
-
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two snapshots that have rows."""

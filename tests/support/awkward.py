@@ -18,19 +18,22 @@ IDS = [f"{number:08d}" for number in range(24)]
 IDS += ["7P", "7P-", "7p", " 7P", "7P ", "7ñ", "7😀", "7￮", "a%20b", "[1]", "_7", "runs", "7\n8"]
 UNUSUAL_IDS = [None, "", "unknown", "x/partida_7P"]
 
-DATES = ["05/01/2020 10:00", "05/01/2020", "2020-01-05", "2020-12-31T23", "15/01/2021", "29/02/2020"]
-DATES += ["01/02/2021", "10/10/1582", "0001-01-01", "31/12/9999"]
+DATES = ["05/01/2020 10:00", "05/01/2020", "2020-01-05", "2020-12-31T23", "15/01/2021"]
+DATES += ["29/02/2020", "01/02/2021", "10/10/1582", "0001-01-01", "31/12/9999"]
 DATES += ["29/02/2021", "00/00/0000", "01/01/0000", "5/1/2020", " 05/01/2020", "2020-1-5", "", None]
 
 INSTANTS = ["2024-01-02T00:00:00Z", "2024-01-01T23:59:59.999999", "2024-01-01T19:00:00-05:00"]
 INSTANTS += ["2024-01-02T05:29:59.5+05:30", "2026-01-01T00:00:00Z", "2023-03-12T02:30:00"]
 INSTANTS += ["2023-02-29T00:00:00Z", "2023-01-01T24:00:00", "2023-01-01T00:00:60", "2023-01-01"]
-INSTANTS += ["2023-01-01T00:00:00.1234567Z", "2023-01-01T00:00:00Z\n", "2023-01-01 00:00:00", "", None]
+INSTANTS += ["2023-01-01T00:00:00.1234567Z", "2023-01-01T00:00:00Z\n"]
+INSTANTS += ["2023-01-01 00:00:00", "", None]
 
-PAGE_REFS = ["1", "2", "3", "4", "005", "7", "0", "-1", "999999999", "1000000000", "٣", "2\n", "", None]
+PAGE_REFS = ["1", "2", "3", "4", "005", "7", "0", "-1", "999999999"]
+PAGE_REFS += ["1000000000", "٣", "2\n", "", None]
 
-NOT_STRICT = ["", " ", "{", '{"a":1} x', '{"a":1}{}', "{}]", "1,2", "{'a':1}", '{"a":NaN}', "﻿{}"]
-NOT_STRICT += ['{"a":1,"a":1}', '{"x":[{"a":1,"\\u0061":2}]}', '{"a":[1,]}', '{"a":01}', "<p>error</p>"]
+NOT_STRICT = ["", " ", "{", '{"a":1} x', '{"a":1}{}', "{}]", "1,2", "{'a':1}", '{"a":NaN}']
+NOT_STRICT += ["\ufeff{}", '{"a":1,"a":1}', '{"x":[{"a":1,"\\u0061":2}]}', '{"a":[1,]}']
+NOT_STRICT += ['{"a":01}', "<p>error</p>"]
 NOT_OBJECTS = ["null", "[]", "[{}]", "7", '"{}"', " true "]
 
 REPLIES = [None, "{}", 'say "hi",\r\n  bye\\', *NOT_STRICT, *NOT_OBJECTS]
@@ -67,16 +70,21 @@ MISFITTING = [
     {"fichas": [{"listPag": ""}], "folios": [{"nsCade": 6.5}]},
 ]
 
-PDFS = [b"", b"<html>", b"%PDF-1 /Count 2", b"%PDF-\xff/Count 3 %%EOF\n", b"%PDF-\xfe/Count 3 %%EOF\n"]
+PDFS = [b"", b"<html>", b"%PDF-1 /Count 2"]
+PDFS += [b"%PDF-\xff/Count 3 %%EOF\n", b"%PDF-\xfe/Count 3 %%EOF\n"]
 PDFS += [b"%PDF- /Count x /Count 007 /Count 1 %%EOF", b"%PDF- /Count 1234567890 %%EOF"]
 PDFS += [b"%PDF-%%EOF" + b" " * 11, b"%PDF-%%EOF" + b" " * 12]
 
 STRAY_KEYS = ["root.txt", "_hidden", "curated/_SUCCESS", "athena-results/r.csv", "only/.lock"]
-STRAY_KEYS += ["documents/partida_.pdf", "documents/partida_x/partida_7P.pdf", "7P/old/metadata.json"]
+STRAY_KEYS += ["documents/partida_.pdf", "documents/partida_x/partida_7P.pdf"]
+STRAY_KEYS += ["7P/old/metadata.json"]
 STRAY_KEYS += ["documents/partida_7p.PDF", "documents/sub/partida_7p.pdf", "7P/a b*?#%2F:.txt"]
 STRAY_KEYS += ["linked/linked_ocr_.json", "linked/primary_ocr_7P.json", "other/other_ocr_7P.json"]
 STRAY_KEYS += ["documents/documents_ocr_7P.json", "linked/linked_ocr_a/b.json", "7P/scan.pdf.gz"]
 
+NO_KEYS = [None, "", "/", "documents", "documents/", "7P/*", "./root.txt", "7P/../root.txt"]
+NO_KEYS += ["root.txt/", "root.txt/x", "ROOT.TXT", "7P//metadata.json", "a\0", "x" * 300]
+
 AGES = [at(-YEAR), at(-YEAR, -1), at(-YEAR, 1), at(-2 * YEAR), at(-DAY), at(0, -1), at(40 * DAY)]
 TTLS = [None, 0, -HOUR, HOUR, DAY, YEAR, 2**63 - 1, -(2**63)]
 
@@ -84,7 +92,8 @@ TTLS = [None, 0, -HOUR, HOUR, DAY, YEAR, 2**63 - 1, -(2**63)]
 class _Draws(random.Random):
     def some(self, make, most: int = 4) -> list | None:
         """An array that may be null, empty, or hold nulls and all-null structs."""
-        items = [self.choices([make(), None, {}], [8, 1, 1])[0] for _ in range(self.randint(0, most))]
+        size = self.randint(0, most)
+        items = [self.choices([make(), None, {}], [8, 1, 1])[0] for _ in range(size)]
         return None if self.random() < 0.1 else items
 
     def caller_id(self) -> str | None:
@@ -204,9 +213,7 @@ def _logs(draw: _Draws, stored: dict[str, dict], keys: list[str]) -> dict[str, l
         return {"output_prefix": prefix, "body": body, "ttl_seconds": draw.choice(TTLS)}
 
     def key(_):
-        no_objects = [None, "", "/", "documents", "documents/", "7P/*", "./root.txt", "7P/../root.txt"]
-        no_objects += ["root.txt/", "root.txt/x", "ROOT.TXT", "7P//metadata.json", "a\0", "x" * 300]
-        wanted = draw.choice(draw.choice([keys, no_objects, keys[:1]]))
+        wanted = draw.choice(draw.choice([keys, NO_KEYS, keys[:1]]))
         return {"object_key": wanted, "ttl_seconds": draw.choice(TTLS)}
 
     def pdf(_):
@@ -225,12 +232,15 @@ def _typed_scrape(draw: _Draws, seq: int) -> dict:
     def number() -> int | None:
         return draw.choices([2**31 - 1, -(2**31), None, 2**31, -(2**31) - 1], [9, 9, 9, 1, 1])[0]
 
+    def entry() -> dict:
+        return {"codActo": "a", "listPag": draw.pages(), "numPag": number()}
+
     return {
         "export_seq": seq,
         "partida_registral": draw.choice(IDS[:12] + UNUSUAL_IDS),
         "busqueda_id": draw.choice([2**40, -1, None]),
         "total_pages": number(),
-        "asientos": draw.some(lambda: {"codActo": "a", "listPag": draw.pages(), "numPag": number()}),
+        "asientos": draw.some(entry),
         "fichas": draw.some(lambda: {"numPag": 1}),
         "raw_response": draw.choice([None, {}, {"estado": 'ñ😀"', "totalPag": 2**40}]),
     }

@@ -11,7 +11,10 @@ from tests.support.rows import settings
 
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan, with nothing cut short."""
-    unabridged = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}
+    unabridged = {
+        "spark.sql.maxMetadataStringLength": "9999",
+        "spark.sql.debug.maxToStringFields": "999",
+    }
     with settings(rows.sparkSession, unabridged), contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()

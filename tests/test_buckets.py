@@ -57,7 +57,8 @@ def test_an_inventory_stands_in_for_listing(spark, bucket, root):
 def test_stat_gives_the_modification_time_of_existing_keys(spark, bucket, root):
     found = bucket.stat(columns(spark, object_key=["a/1.txt", "a", None]))
     micros = (root / "a/1.txt").stat().st_mtime_ns // 1000
-    assert tuples(found.select("object_key", F.unix_micros("last_modified"))) == [("a/1.txt", micros)]
+    times = found.select("object_key", F.unix_micros("last_modified"))
+    assert tuples(times) == [("a/1.txt", micros)]
 
 
 def test_reading_tells_missing_from_empty_and_matches_keys_exactly(spark, bucket):

@@ -10,7 +10,8 @@ from registry_lake.sources import catalog
 from registry_lake.sources.tables import MissingTableError, Table
 from tests.support.rows import columns, frame, read_files, record, tuples
 
-TRICKY_TEXTS = [None, "", " ", "null", ' "a", b ', "a\r\nb", "\r", "\n", "\\", '\\"', "#", "\0", "ñ😀"]
+TRICKY_TEXTS = [None, "", " ", "null", ' "a", b ', "a\r\nb", "\r", "\n"]
+TRICKY_TEXTS += ["\\", '\\"', "#", "\0", "ñ😀"]
 
 
 @pytest.fixture

@@ -57,18 +57,21 @@ def test_saving_uploading_and_asking(spark, run, tmp_path, monkeypatch):
         pq.write_table(arrow_table(name, list(rows)), tmp_path / f"{name}.parquet")
         return tmp_path / f"{name}.parquet"
 
-    assert run("upsert", batch("record_saves", save(1, "a"), save(2, None)))[1][0]["quarantined"] == 1
+    saves = batch("record_saves", save(1, "a"), save(2, None))
+    assert run("upsert", saves)[1][0]["quarantined"] == 1
     assert run("load", batch("typed_scrapes", record("b", export_seq=1)))[1][0]["stored"] == 1
     assert run("compact")[1][0]["rows"] == 2
     run("store", "documents", batch("document_uploads", upload(1, "a")))
     run("store", "outputs", batch("ocr_uploads", upload(1, "b")))
-    found = {row["partida"]: (row["is_complete"], row["is_recent"]) for row in run("status", *"abc")[1]}
+    _, rows = run("status", "a", "b", "c")
+    found = {row["partida"]: (row["is_complete"], row["is_recent"]) for row in rows}
     assert found == {"a": (True, False), "b": (False, True), "c": (False, False)}
 
-    run("sql", "SELECT count(*) AS n, NULL AS x FROM partidas", "--csv", "--output", tmp_path / "sql")
+    run("sql", "SELECT count(*) n, NULL x FROM partidas", "--csv", "--output", tmp_path / "sql")
     assert [path.read_text() for path in (tmp_path / "sql").glob("*.csv")] == ["n,x\n2,\n"]
     run("list", "linked/", "--output", tmp_path / "keys")
-    assert pq.read_table(tmp_path / "keys")["object_key"].to_pylist() == ["linked/linked_ocr_b.json"]
+    listed = pq.read_table(tmp_path / "keys")["object_key"]
+    assert listed.to_pylist() == ["linked/linked_ocr_b.json"]
     monkeypatch.setenv("AWS_ACCESS_KEY_ID", "MADEUPID")
     monkeypatch.setenv("AWS_SECRET_ACCESS_KEY", "made-up-secret")
     run("presign", "--name", "lake", "--region", "us-east-1", "--output", tmp_path / "links")
@@ -77,5 +80,6 @@ def test_saving_uploading_and_asking(spark, run, tmp_path, monkeypatch):
 
 def test_a_named_query_is_stored_whole(spark, sample_dir, tmp_path):
     output = str(tmp_path / "rates")
-    assert main(["query", "column_fill_rates", "--snapshot", sample_dir, "--output", output], spark) == 0
+    words = ["query", "column_fill_rates", "--snapshot", sample_dir, "--output", output]
+    assert main(words, spark) == 0
     assert pq.read_table(output).num_rows == 51

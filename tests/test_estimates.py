@@ -27,8 +27,8 @@ def test_distinct_ids_per_day_and_week(spark, data_dir):
     }
     for row in result:
         week = set().union(*(ids[row.request_date - timedelta(days)] for days in range(7)))
-        for estimate, exact in [(row.ids_day, len(ids[row.request_date])), (row.ids_week, len(week))]:
-            assert abs(estimate - exact) <= 0.02 * exact
+        for estimate, exact in [(row.ids_day, ids[row.request_date]), (row.ids_week, week)]:
+            assert abs(estimate - len(exact)) <= 0.02 * len(exact)
 
 
 def test_size_quantiles_are_real_sizes_near_their_ranks(spark, data_dir):
@@ -67,7 +67,8 @@ def test_the_summary_is_small_and_rarely_wrong(spark, tmp_path):
 def test_the_invalid_share_is_exact_if_all_ids_are_drawn(spark, data_dir):
     exact = """
         SELECT count(*) AS legacy_count, count(*) AS sampled,
-               count(*) FILTER (verdict <> 'ok') AS sample_failed, sample_failed / sampled AS est_share
+               count(*) FILTER (verdict <> 'ok') AS sample_failed,
+               sample_failed / sampled AS est_share
         FROM judged WHERE save_seq IS NULL
     """
     duck.assert_same(quality.estimate_invalid_share(spark, data_dir), duck.answer(data_dir, exact))

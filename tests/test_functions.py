@@ -23,7 +23,8 @@ def check(spark):
 def test_ids_go_into_keys_unchanged_and_null_gives_null(check):
     check(keys.document_key, {" 07ñ": "documents/partida_ 07ñ.pdf", None: None})
     check(keys.legacy_pdf_key, {"7P-": "7P-/partida_7P-.pdf", None: None})
-    check(lambda x: keys.output_key(F.lit("linked"), x), {"": "linked/linked_ocr_.json", None: None})
+    linked = {"": "linked/linked_ocr_.json", None: None}
+    check(lambda partida: keys.output_key(F.lit("linked"), partida), linked)
 
 
 def test_only_unreserved_folders_are_legacy_ids(check):
@@ -80,7 +81,8 @@ def test_entry_dates(check):
 
 def test_days_are_those_of_utc_also_before_the_epoch(check):
     late = datetime(1969, 12, 31, 23, 59, 59, 999999, timezone.utc)
-    check(times.utc_date, {at(): date(2025, 1, 1), at(0, -1): date(2024, 12, 31), late: late.date()})
+    cases = {at(): date(2025, 1, 1), at(0, -1): date(2024, 12, 31), late: late.date()}
+    check(times.utc_date, cases)
 
 
 def test_strict_json_is_exactly_one_standard_value(check):

@@ -39,7 +39,8 @@ def test_the_callers_id_wins_and_unknown_keys_are_dropped_by_exact_name(spark):
 def test_a_search_id_of_any_type_becomes_text(spark):
     given_ids = [12, "1.5E3", True, 500000002.0, [1], None]
     rows = normalized(spark, *({"busqueda_id": value} for value in given_ids))
-    assert [row["busqueda_id"] for row in rows] == ["12", "1.5E3", "true", "500000002.0", "[1]", None]
+    texts = [row["busqueda_id"] for row in rows]
+    assert texts == ["12", "1.5E3", "true", "500000002.0", "[1]", None]
 
 
 def test_a_reply_object_keeps_order_nulls_and_characters_and_text_is_untouched(spark):
@@ -129,7 +130,8 @@ def test_misfits_agree_with_plain_recursion_on_generated_records(spark):
     gather()
     layouts = [(",", ":"), (" , ", " : "), (",\n", "\n\t:\n")]
     texts = [json.dumps(doc, separators=layouts[n % 3]) for n, doc in enumerate(documents)]
-    found = [sorted(paths) for _, paths in tuples(inspected(spark, *texts), "partida", "misfits.path")]
+    judged = tuples(inspected(spark, *texts), "partida", "misfits.path")
+    found = [sorted(paths) for _, paths in judged]
     expected = [sorted(misfit_paths(document, RECORD)) for document in documents]
     assert 100 < sum(map(bool, expected)) < len(expected) - 100
     assert found == expected

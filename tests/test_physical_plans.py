@@ -15,7 +15,8 @@ FIELDS_NEEDED = {
     "decode_raw_response": "partida_registral raw_response",
     "monthly_registrations": "partida_registral oficina_registral asientos fechaInscripcion",
     "shared_titles": "partida_registral asientos regPubId oficRegId aaTitu numTitu codActo",
-    "latest_entries": "partida_registral asientos letraRubro fechaInscripcion aaTitu numTitu codActo",
+    "latest_entries": "partida_registral asientos letraRubro fechaInscripcion"
+    " aaTitu numTitu codActo",
     "first_nonempty_pages": "partida_registral asientos fichas listPag pagina nroPagRef",
     "holdings_cube": "partida_registral oficina_registral area_registral is_sarp total_pages"
     " fichas numFicha folios nuFoja",

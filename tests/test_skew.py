@@ -38,7 +38,8 @@ def test_only_frequent_keys_are_hot(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = columns(spark, key=["hot", "hot", "1", None, "unused"], label=[1, 2, 3, 4, 5])
-    assert tuples(lookup_join(skewed, lookup, ["key"], how)) == tuples(skewed.join(lookup, "key", how))
+    salted = lookup_join(skewed, lookup, ["key"], how)
+    assert tuples(salted) == tuples(skewed.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_even_exact_copies(spark, skewed):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.plans import sql
 from registry_lake.plans.clock import LOGS_END
+from registry_lake.plans.streams import stream_retry_bursts
 from registry_lake.schema import RECORD, RECORD_ID
 from registry_lake.sources.buckets import Bucket
 from registry_lake.sources.snapshot import SCHEMAS, Snapshot
@@ -19,7 +20,7 @@ from registry_lake.streaming.job import BatchLog
 from registry_lake.streaming.monitors import RequestMisses, SaveQuality
 from registry_lake.streaming.pairing import RecordCompletion, SaveUploadMatch
 from tests.support import duck
-from tests.support.rows import arrow_table, at, save, tuples, upload, write_files
+from tests.support.rows import arrow_table, at, frame, save, tuples, upload, write_files
 
 
 class Landing:
@@ -87,6 +88,12 @@ def test_shuffled_rows_in_three_batches_with_restarts(spark, awkward_dir, tmp_pa
     duck.assert_same(result, duck.answer(awkward_dir, sql.select(name)))
 
 
+def test_a_snapshot_table_may_be_a_folder_of_files(spark, tmp_path):
+    saves = frame(spark, "record_saves", *(save(seq, "a") for seq in range(4)))
+    saves.repartition(2).write.parquet(str(tmp_path / "record_saves.parquet"))
+    assert tuples(stream_retry_bursts(spark, str(tmp_path)), "partida", "saves") == [("a", 4)]
+
+
 def test_a_straggler_never_undoes_a_later_save_and_a_crash_reapplies_none(spark, tmp_path):
     saves = Landing(spark, tmp_path, "record_saves")
     table = Table(spark, str(tmp_path / "table"), RECORD)
@@ -107,7 +114,8 @@ def test_a_straggler_never_undoes_a_later_save_and_a_crash_reapplies_none(spark,
 
 def test_announced_files_are_ingested_once_across_a_crash(spark, tmp_path):
     contents = {"a/metadata.json": b"{}", "b/metadata.json": b"", "c/metadata.json": b"{}"}
-    bucket = Bucket(spark, write_files(tmp_path / "bucket", contents | {"runs/metadata.json": b"{}"}))
+    contents["runs/metadata.json"] = b"{}"
+    bucket = Bucket(spark, write_files(tmp_path / "bucket", contents))
     notices = Landing(spark, tmp_path, "bucket_objects")
     arrivals = bucket.read(notices.stream.select("object_key"))
     job = LegacyIngest(spark, str(tmp_path / "job"))

@@ -1,5 +1,6 @@
 """Versioned tables, the scratch folder and the jobs that write the curated table."""
 
+import dataclasses
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from registry_lake.jobs import curate
 from registry_lake.operators import probes, records
 from registry_lake.schema import RECORD, RECORD_ID
 from registry_lake.sources.tables import MissingTableError, Table
-from tests.support.rows import arrow_table, columns, frame, record, save, tuples
+from tests.support.rows import arrow_table, columns, frame, read_files, record, save, tuples
 
 
 @pytest.fixture
@@ -89,6 +90,29 @@ def test_the_last_valid_save_replaces_all_rows_of_its_id_whole(spark, table, rep
         assert tuples(quarantine) == [(3, "a", "misfit", "total_pages"), (5, None, "no_id", None)]
 
 
+def test_a_merge_carries_unaffected_files_over_unchanged(spark, table):
+    table = dataclasses.replace(table, small_file_bytes=0)
+    rows = [record(partida, total_pages=1) for partida in "aabcdefg"]
+    first = table.publish(stored(spark, *rows).repartitionByRange(4, RECORD_ID))
+    curate.merge(table, stored(spark, record("a", total_pages=2), record("new", total_pages=2)))
+    assert tuples(table.read(), "total_pages", RECORD_ID) == [
+        *((1, partida) for partida in "bcdefg"),
+        (2, "a"),
+        (2, "new"),
+    ]
+    shared = read_files(first).items() & read_files(table.current()).items()
+    assert sum(name.endswith(".parquet") for name, _ in shared) == 3
+
+
+def test_a_merge_that_fails_after_carrying_files_over_publishes_nothing(spark, table):
+    table = dataclasses.replace(table, small_file_bytes=0)
+    first = table.publish(stored(spark, record("a")))
+    without_id = stored(spark, record("b")).withColumn(RECORD_ID, F.nullif(RECORD_ID, F.lit("b")))
+    with pytest.raises(Exception, match="partida_registral is null"):
+        curate.merge(table, without_id)
+    assert table.versions() == [first]
+
+
 def test_a_first_save_creates_the_table_and_can_be_looked_up(spark, table, reports):
     saves = [save(1, "a", {"raw_response": {"k": [1]}}), save(2, "b", {"raw_response": "<p>"})]
     curate.apply_saves(table, frame(spark, "record_saves", *saves), reports)
