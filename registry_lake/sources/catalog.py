@@ -33,11 +33,12 @@ def register_table(table: Table, database: str = DEFAULT_DATABASE, name: str = T
     Declaring again only points the table at the version that is current by then. It is never
     dropped, so no file is touched and running queries keep their table.
     """
-    spark, folder = table.spark, table.require()
+    spark = table.spark
+    folder = locations.qualified(spark, table.require())
     full_name = f"{_quoted(database)}.{_quoted(name)}"
     if not spark.catalog.databaseExists(_quoted(database)):
         # Its own empty folder, so that dropping the database cannot take the table's files along.
-        home = locations.join(table.location, f"_{database}.db")
+        home = locations.join(locations.qualified(spark, table.location), f"_{database}.db")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(home)}")
     if not spark.catalog.tableExists(full_name):
         spark.catalog.createTable(full_name, path=folder, source="parquet", schema=table.schema)

@@ -5,9 +5,10 @@ from collections import defaultdict
 
 import pytest
 
-from registry_lake import scratch
 from registry_lake.operators import graph
-from tests.support.rows import columns, tuples
+from registry_lake.operators.graph.passes import Pass
+from registry_lake.operators.skew import HOT_KEY_ROWS_OPTION
+from tests.support.rows import columns, settings, tuples
 
 
 def shapes(draw):
@@ -75,7 +76,7 @@ def test_the_nearest_root_wins_and_ties_go_to_the_least(spark, links):
     assert tuples(graph.nearest_roots(as_frame(spark, links))) == expected
 
 
-def test_each_ancestor_counts_once_and_never_the_node_itself(spark, links):
+def assert_ancestor_totals(spark, links):
     reached, draw = distances_from_each(links), random.Random(4)
     weight = {node: draw.randrange(10**6) for node in sorted(reached)}
     weights = columns(spark, node=list(weight), weight=list(weight.values()))
@@ -83,17 +84,39 @@ def test_each_ancestor_counts_once_and_never_the_node_itself(spark, links):
     assert tuples(graph.ancestor_totals(as_frame(spark, links), weights)) == expected
 
 
-def test_a_long_chain_takes_few_passes_of_linear_size(spark, monkeypatch):
-    length, sizes, stage = 1000, [], scratch.stage
+def test_each_ancestor_counts_once_and_never_the_node_itself(spark, links):
+    assert_ancestor_totals(spark, links)
+
+
+@pytest.fixture
+def pass_sizes(monkeypatch):
+    """The number of rows of every pass that is saved."""
+    sizes, save = [], Pass._save
 
-    def measured(rows, purpose):
-        saved = stage(rows, purpose)
-        sizes.append(saved.count())
+    def measured(*arguments, **named):
+        saved = save(*arguments, **named)
+        sizes.append(saved.gauges.size)
         return saved
 
-    monkeypatch.setattr(scratch, "stage", measured)
+    monkeypatch.setattr(Pass, "_save", staticmethod(measured))
+    return sizes
+
+
+def test_a_hubs_ancestors_are_not_listed_again_for_each_merge_below_it(spark, pass_sizes):
+    draw = random.Random(5)
+    above, below = [f"above {n}" for n in range(200)], [f"below {n}" for n in range(200)]
+    links = {("hub", node) for node in above} | {(node, "hub") for node in below[:150]}
+    links |= {(node, draw.choice(above + below + ["aside"])) for node in above[:30] + below}
+    links = sorted((child, parent) for child, parent in links if child != parent)
+    with settings(spark, {HOT_KEY_ROWS_OPTION: "100"}):
+        assert_ancestor_totals(spark, links)
+    assert max(pass_sizes) <= 2 * len(links)
+
+
+def test_a_long_chain_takes_few_passes_of_linear_size(spark, pass_sizes):
+    length = 1000
     chain = as_frame(spark, [(n, n - 1) for n in range(1, length + 1)])
     weights = spark.range(length + 1).selectExpr("id AS node", "1L AS one")
     assert tuples(graph.ancestor_totals(chain, weights)) == [(n, n) for n in range(length + 1)]
     assert tuples(graph.nearest_roots(chain)) == [(n, n, 0) for n in range(1, length + 1)]
-    assert len(sizes) < 60 and max(sizes) <= 2 * length
+    assert len(pass_sizes) < 60 and max(pass_sizes) <= 2 * length
