@@ -18,7 +18,7 @@ from registry_lake.functions import keys, times
 from registry_lake.jobs import cleanup, curate, uploads
 from registry_lake.jobs.migrate import InvalidRecordsError, MigrationOptions, migrate
 from registry_lake.lake import Lake
-from registry_lake.operators import layout, links, payloads, probes, records
+from registry_lake.operators import layout, links, payloads, probes, profiling, records
 from registry_lake.plans.index import named_queries
 from registry_lake.session import build_session
 from registry_lake.sources import catalog, locations
@@ -106,9 +106,18 @@ def _diagnose(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(payloads.diagnoses(_inspect_legacy(spark, arguments)), arguments)
 
 
-def _inspect_legacy(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _fields(spark: SparkSession, arguments: Arguments) -> None:
+    """Count the keys and value types that really occur in the legacy records."""
+    _deliver(profiling.key_types(_legacy_files(spark, arguments), "content"), arguments)
+
+
+def _legacy_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     bucket = _lake(spark, arguments, writes=False).bucket
-    return layout.inspect_legacy(bucket, layout.legacy_ids(bucket, _reserved(arguments)))
+    return layout.read_metadata(bucket, layout.legacy_ids(bucket, _reserved(arguments)))
+
+
+def _inspect_legacy(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return layout.inspect_files(_legacy_files(spark, arguments))
 
 
 def _upsert(spark: SparkSession, arguments: Arguments) -> None:
@@ -259,6 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_changeover, legacy)
     add(_validate, legacy, output)
     add(_diagnose, legacy, output)
+    add(_fields, legacy, output)
     add(_upsert, lake).add_argument("input")
     add(_load, lake).add_argument("input")
     add(_compact, lake)

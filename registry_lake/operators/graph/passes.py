@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from registry_lake import scratch
 from registry_lake.operators.skew import hot_key_rows, hot_keys, lookup_join
+from registry_lake.sources import locations
 
 # A checkpoint is quicker than a table, but keeps the optimizer's size estimate, which every
 # self-join squares. A table every few passes resets that, before planning itself gets slow.
@@ -34,8 +35,10 @@ class Pass:
 
     @classmethod
     def _save(cls, rows: DataFrame, gauges: dict[str, Column], number: int) -> Pass:
-        as_table = number % _PASSES_PER_TABLE == 0
-        saved = scratch.stage(rows, "graph") if as_table else scratch.checkpoint(rows)
+        if number % _PASSES_PER_TABLE:
+            saved = scratch.checkpoint(rows)
+        else:
+            saved = locations.save_parquet(rows, scratch.new_folder(rows.sparkSession, "graph"))
         named = (gauge.alias(name) for name, gauge in {"size": F.count("*"), **gauges}.items())
         return cls(saved, saved.agg(*named).first(), number)
 

@@ -89,4 +89,4 @@ def profile_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and empty values of every field of the table, nested ones included."""
-    return profiling.fill_rates(Snapshot(spark, data_dir).records())
+    return profiling.fill_rates(Snapshot(spark, data_dir).table("partidas", spread=True))

@@ -39,6 +39,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into Parquet. Meant for wide rows whose readers want few columns."""
-    return locations.save_parquet(rows, new_folder(rows.sparkSession, purpose))
+class Workspace:
+    """A new folder for one job's large intermediate tables, removed when its ``with`` block ends.
+
+    It takes no path: it names its own folder, so it can only remove what this run put there.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+
+    @property
+    def folder(self) -> str:
+        """Its location."""
+        return self._folder
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into Parquet, for wide rows whose readers want few columns."""
+        return locations.save_parquet(rows, locations.join(self._folder, uuid.uuid4().hex))
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, path = locations.resolve(self._spark, self._folder)
+        file_system.delete(path, True)

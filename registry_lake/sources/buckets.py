@@ -7,6 +7,7 @@ retried; save their result once, so that they are not repeated each time it is r
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from functools import partial
 from typing import Protocol
 
@@ -211,11 +212,13 @@ class ScratchBucket(Bucket):
     """A new, private bucket in the shared scratch folder, for rehearsing jobs on a copy.
 
     It is the only kind of bucket that can remove objects. It takes no root: it makes its own, so
-    whatever it removes was put there in this run.
+    whatever it removes was put there in this run. Used in a ``with`` block, it is discarded at the
+    end; save what you want to keep of it before.
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, scratch.new_folder(spark, "bucket"))
+        self._workspace = scratch.Workspace(spark, "bucket")
+        super().__init__(spark, self._workspace.folder)
         locations.make_folder(spark, self.root)
 
     @classmethod
@@ -225,6 +228,20 @@ class ScratchBucket(Bucket):
         raise_on_error(bucket.write(objects.select("object_key", "content")), "restored")
         return bucket
 
+    def __enter__(self) -> ScratchBucket:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        def remove_folder(store, key):
+            with suppress(FileNotFoundError):
+                store.file_system.delete_dir(store.path(key))
+            return []
+
+        with self._workspace:
+            # Tasks take the folders, which may be millions; the workspace takes what is left.
+            folders = self._first_level("").where("is_folder").select("object_key")
+            self._expand(folders, remove_folder, _FOLDERS).collect()
+
     def remove(self, doomed: DataFrame) -> DataFrame:
         """Remove each ``object_key``; adds ``removed`` and ``error``.
 
@@ -232,10 +249,8 @@ class ScratchBucket(Bucket):
         """
 
         def remove_file(store, key):
-            try:
-                store.store.delete_file(store.path(key))
-            except FileNotFoundError:
-                pass
+            with suppress(FileNotFoundError):
+                store.file_system.delete_file(store.path(key))
             return True
 
         rows = _spread(doomed)

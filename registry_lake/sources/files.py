@@ -44,10 +44,10 @@ class Files:
         authority, _, folder = rest.partition("/")
         self.is_mounted = scheme == "file"
         if self.is_mounted:
-            self.store, top = fs.LocalFileSystem(), "/"
+            self.file_system, top = fs.LocalFileSystem(), "/"
         else:
             scheme = "s3" if scheme == "s3a" else scheme
-            self.store, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+            self.file_system, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
         self.base = posixpath.join(top, folder).rstrip("/")
         # An object store publishes an upload whole or not at all; a file system does not.
         self.has_folders = scheme in ("file", "hdfs", "viewfs")
@@ -59,7 +59,7 @@ class Files:
 
     def __exit__(self, *_: object) -> None:
         if self._staging_made:
-            self.store.delete_dir(self._staging)
+            self.file_system.delete_dir(self._staging)
 
     def path(self, key: str | None) -> str:
         """The key's path. Keys that would name another object, or leave the root, are refused."""
@@ -80,7 +80,8 @@ class Files:
                 yield folder + name.name, name.is_dir(follow_symlinks=False), None, None
 
     def _list(self, folder: str) -> Iterator[Entry]:
-        for info in self.store.get_file_info(fs.FileSelector(f"{self.base}/{folder}".rstrip("/"))):
+        selector = fs.FileSelector(f"{self.base}/{folder}".rstrip("/"))
+        for info in self.file_system.get_file_info(selector):
             yield folder + info.base_name, not info.is_file, *_size_and_time(info)
 
     def walk(self, folder: str) -> Iterator[Entry]:
@@ -103,7 +104,7 @@ class Files:
     def _info(self, key: str | None) -> fs.FileInfo:
         if is_storable(key):
             try:
-                return self.store.get_file_info(self.path(key))
+                return self.file_system.get_file_info(self.path(key))
             except OSError as error:
                 if error.errno not in _NO_SUCH_OBJECT:
                     raise
@@ -114,7 +115,7 @@ class Files:
         if not is_storable(key):
             return None
         try:
-            with self.store.open_input_file(self.path(key)) as source:
+            with self.file_system.open_input_file(self.path(key)) as source:
                 return source.read()
         except OSError as error:
             if error.errno in _NO_SUCH_OBJECT or self.is_folder(key):
@@ -127,8 +128,8 @@ class Files:
             raise OSError("no content")
 
         def fill(path: str) -> None:
-            metadata = {"Content-Type": content_type}
-            with self.store.open_output_stream(path, compression=None, metadata=metadata) as sink:
+            options = {"compression": None, "metadata": {"Content-Type": content_type}}
+            with self.file_system.open_output_stream(path, **options) as sink:
                 sink.write(content)
 
         self._place(key, fill)
@@ -136,9 +137,10 @@ class Files:
 
     def copy(self, source_key: str, target_key: str) -> str:
         """Copy within the store, whole or not at all: ``copied``, or ``missing`` if no source."""
-        if not self._info(source_key).is_file:
+        source = self._info(source_key)
+        if not source.is_file:
             return "missing"
-        self._place(target_key, lambda path: self.store.copy_file(self.path(source_key), path))
+        self._place(target_key, lambda path: self.file_system.copy_file(source.path, path))
         return "copied"
 
     def compare(self, source_key: str, target_key: str) -> str:
@@ -148,7 +150,7 @@ class Files:
             return "missing"
         if not target.is_file or source.size != target.size:
             return "different"
-        opened = self.store.open_input_file
+        opened = self.file_system.open_input_file
         with opened(source.path) as left, opened(target.path) as right:
             while block := left.read(_COMPARE_BYTES):
                 if block != right.read(len(block)):
@@ -161,12 +163,12 @@ class Files:
             fill(target)
             return
         if not self._staging_made:
-            self.store.create_dir(self._staging)
+            self.file_system.create_dir(self._staging)
             self._staging_made = True
         draft = f"{self._staging}/{uuid.uuid4().hex}"
         fill(draft)
-        self.store.create_dir(posixpath.dirname(target))
-        self.store.move(draft, target)
+        self.file_system.create_dir(posixpath.dirname(target))
+        self.file_system.move(draft, target)
 
 
 def is_storable(key: str | None) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,32 +24,32 @@ def literal(location: str) -> str:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute ``scheme://authority/path``, not percent-encoded."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     uri = file_system.makeQualified(path).toUri()
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there. Errors other than "not found" are raised."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all the files below a folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 
 def committed_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """Sorted names of the folders in ``parent`` that match a glob and hold a finished write."""
-    file_system, markers = _resolve(spark, join(literal(parent), pattern, COMMIT_MARKER))
+    file_system, markers = resolve(spark, join(literal(parent), pattern, COMMIT_MARKER))
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 
@@ -76,6 +77,7 @@ def save_parquet(rows: DataFrame, location: str) -> DataFrame:
     return read_parquet(rows.sparkSession, rows.schema, location)
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

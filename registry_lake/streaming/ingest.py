@@ -7,12 +7,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake import scratch
 from registry_lake.jobs.curate import merge, settle
 from registry_lake.operators import layout, payloads
 from registry_lake.schema import RECORD, RECORD_ID
 from registry_lake.sources.tables import Table
-from registry_lake.streaming.job import StreamJob
+from registry_lake.streaming.job import Batch, StreamJob
 
 
 class RecordUpserts(StreamJob):
@@ -42,18 +41,18 @@ class RecordUpserts(StreamJob):
     def _declare(self, saves: DataFrame) -> DataFrame:
         return saves.select("save_seq", "partida", "payload")
 
-    def _process(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        winners, rejects = settle(payloads.inspect(batch, "payload"), "save_seq")
-        self._quarantine.append(rejects, batch_id)
-        newer = self._not_yet_outdone(winners) if batch_id else winners
-        tag = f"{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}.{batch_id}"
+    def _process(self, batch: Batch) -> DataFrame:
+        winners, rejects = settle(payloads.inspect(batch.rows, "payload"), "save_seq", batch.work)
+        self._quarantine.append(rejects, batch.id)
+        newer = self._not_yet_outdone(winners, batch) if batch.id else winners
+        tag = f"{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}.{batch.id}"
         if not self.table.has_published(tag) and not newer.isEmpty():
             merge(self.table, newer, tag=tag)
         return newer.select(RECORD_ID, F.col("save_seq").alias("applied_seq"))
 
-    def _not_yet_outdone(self, winners: DataFrame) -> DataFrame:
+    def _not_yet_outdone(self, winners: DataFrame, batch: Batch) -> DataFrame:
         applied = self._output.read().join(winners.select(RECORD_ID, "save_seq"), RECORD_ID)
-        outdone = scratch.checkpoint(applied.where("applied_seq >= save_seq").select(RECORD_ID))
+        outdone = batch.work.stage(applied.where("applied_seq >= save_seq").select(RECORD_ID))
         return winners.join(outdone, RECORD_ID, "left_anti")
 
 
@@ -81,7 +80,7 @@ class LegacyIngest(StreamJob):
     def _declare(self, objects: DataFrame) -> DataFrame:
         return layout.metadata_files(objects).dropDuplicates(["partida"])
 
-    def _process(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        inspected = scratch.stage(layout.inspect_files(batch).drop("misfits"), "legacy")
-        self._quarantine.append(payloads.rejected(inspected, "partida"), batch_id)
+    def _process(self, batch: Batch) -> DataFrame:
+        inspected = batch.work.stage(layout.inspect_files(batch.rows).drop("misfits"))
+        self._quarantine.append(payloads.rejected(inspected, "partida"), batch.id)
         return payloads.accepted(inspected)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from registry_lake.scratch import Workspace
 from registry_lake.session import parallelism
 from registry_lake.sources import locations
 
@@ -35,19 +36,32 @@ class BatchLog:
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been written in full."""
-        return bool(locations.committed_folders(self.spark, self.location, f"{batch_id:09d}-*"))
+        return bool(self._folders(f"{batch_id:09d}"))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows, unless an earlier attempt did."""
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch's rows, unless an earlier attempt did, and return them as written."""
+        number = f"{batch_id:09d}"
         if not self.has(batch_id):
-            folder = locations.join(self.location, f"{batch_id:09d}-{uuid.uuid4().hex[:12]}")
+            folder = locations.join(self.location, f"{number}-{uuid.uuid4().hex[:12]}")
             locations.parquet_writer(rows).save(folder)
+        return locations.read_parquet(self.spark, self.columns, *self._folders(number))
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        names = locations.committed_folders(self.spark, self.location, "*")
-        folders = [locations.join(self.location, name) for name in names]
-        return locations.read_parquet(self.spark, self.columns, *folders)
+        return locations.read_parquet(self.spark, self.columns, *self._folders("*"))
+
+    def _folders(self, number: str) -> list[str]:
+        names = locations.committed_folders(self.spark, self.location, f"{number}-*")
+        return [locations.join(self.location, name) for name in names]
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch: its rows, to be read only once, and a workspace that lasts as long as it."""
+
+    rows: DataFrame
+    id: int
+    work: Workspace
 
 
 class StreamJob(ABC):
@@ -91,16 +105,17 @@ class StreamJob(ABC):
     def _declare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    def _process(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _process(self, batch: Batch) -> DataFrame:
         """The output of one micro-batch."""
-        return batch
+        return batch.rows
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
         if self._output.has(batch_id):
             # The job stopped between output and checkpoint. Only the state has to catch up.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._output.append(self._process(batch, batch_id), batch_id)
+            rows.write.format("noop").mode("append").save()
+            return
+        with Workspace(self.spark, "batch") as work:
+            self._output.append(self._process(Batch(rows, batch_id, work)), batch_id)
 
     def _log(self, name: str, columns: str) -> BatchLog:
         return BatchLog(self.spark, locations.join(self.folder, name), columns)
@@ -111,8 +126,8 @@ class AggregatingJob(StreamJob):
 
     _OUTPUT_MODE = "update"
 
-    def _process(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    def _process(self, batch: Batch) -> DataFrame:
+        return batch.rows.withColumn("batch_id", F.lit(batch.id).cast("long"))
 
     def _groups(self, *keys: str) -> DataFrame:
         """Every group as last logged."""

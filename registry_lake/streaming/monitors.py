@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake import scratch
 from registry_lake.functions import times
 from registry_lake.functions.columns import total
 from registry_lake.operators import payloads, probes
-from registry_lake.streaming.job import AggregatingJob, StreamJob
+from registry_lake.streaming.job import AggregatingJob, Batch, StreamJob
 
 
 class SaveQuality(AggregatingJob):
@@ -75,8 +74,8 @@ class RequestMisses(StreamJob):
         asked = requests.dropna(subset="partida").select("request_id", "partida", step)
         return asked.dropDuplicates(["request_id"])
 
-    def _process(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        counted = scratch.checkpoint(batch.groupBy("partida", "step_start").count())
+    def _process(self, batch: Batch) -> DataFrame:
+        counted = batch.work.stage(batch.rows.groupBy("partida", "step_start").count())
         has_metadata, has_document = F.col("has_metadata"), F.col("has_document")
         kinds = {
             "requests": F.lit(True),

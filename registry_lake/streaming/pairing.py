@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_lake import scratch
 from registry_lake.functions import times
 from registry_lake.operators import payloads
 from registry_lake.operators.as_of import as_of_join
 from registry_lake.schema import RECORD_ID
-from registry_lake.streaming.job import AggregatingJob, StreamJob
+from registry_lake.streaming.job import AggregatingJob, Batch, StreamJob
 
 
 def _usable(uploads: DataFrame) -> DataFrame:
@@ -78,10 +77,9 @@ class SaveUploadMatch(StreamJob):
         calls = saved.union(uploaded).toDF("is_save", "seq", "partida", "at")
         return calls.withColumn("cell", F.floor(F.unix_seconds("at") / self._limit_seconds))
 
-    def _process(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrived = scratch.checkpoint(batch.distinct())
-        self._calls.append(arrived, batch_id)
-        nearby = scratch.checkpoint(self._calls_near(arrived))
+    def _process(self, batch: Batch) -> DataFrame:
+        arrived = self._calls.append(batch.rows.distinct(), batch.id)
+        nearby = batch.work.stage(self._calls_near(arrived))
         saves = nearby.where("is_save").select(F.col("seq").alias("save_seq"), "partida", "at")
         uploads = nearby.where(~F.col("is_save")).withColumn("upload", F.struct("at", "seq"))
         matched = as_of_join(saves, uploads, ["partida"], "at", "upload", forward=True)

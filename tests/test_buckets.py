@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from registry_lake.jobs import uploads
-from registry_lake.sources import files
+from registry_lake.sources import files, locations
 from registry_lake.sources.buckets import Bucket, ScratchBucket
 from tests.support.rows import columns, frame, read_files, tuples, upload, write_files
 
@@ -125,6 +125,15 @@ def test_only_a_scratch_bucket_can_remove_objects(spark, bucket):
     assert read_files(copy.root) == {"a/2": b""}
 
 
+def test_a_scratch_bucket_is_discarded_after_its_block_and_no_other(spark):
+    objects = columns(spark, object_key=[*CONTENTS], content=[*CONTENTS.values()])
+    kept = ScratchBucket.holding(objects)
+    with ScratchBucket.holding(objects) as copy:
+        assert read_files(copy.root) == CONTENTS
+    assert not locations.exists(spark, copy.root)
+    assert read_files(kept.root) == CONTENTS
+
+
 def test_a_remote_store_is_listed_with_sizes_and_written_in_place(root):
     store = files.Files(f"file://{root}")
     store.is_mounted = store.has_folders = False
@@ -150,6 +159,15 @@ def test_large_reads_are_handed_back_in_bounded_batches(root, monkeypatch):
     assert pa.Table.from_batches(batches)["n"].to_pylist() == list(range(40))
 
 
+def test_an_ocr_output_replaces_its_own_object_only(spark, bucket, root, tmp_path):
+    write_files(root, {"linked/linked_ocr_a.json": b"old"})
+    batch = frame(spark, "ocr_uploads", upload(1, "a", body="ñ"), upload(2, "a", body=None))
+    outcome = uploads.store_outputs(bucket, batch, str(tmp_path / "reports"))
+    assert read_files(root) == CONTENTS | {"linked/linked_ocr_a.json": "ñ".encode()}
+    assert tuples(outcome.stored, "upload_seq", "replaced", "size_bytes") == [(1, True, 2)]
+    assert tuples(outcome.failures) == [(2, "a", "no_body")]
+
+
 def test_the_last_accepted_upload_is_stored_and_the_rest_are_listed(spark, tmp_path):
     # The bytes are made-up stand-ins for PDFs.
     batch = frame(

@@ -50,6 +50,9 @@ def test_validation_fails_on_a_misfit_unless_its_folder_is_reserved(spark, run,
     assert run("validate", "--reserve", "drafts") == (0, [{"ok": 1}])
     run("diagnose", "--output", tmp_path / "misfits")
     assert tuples(spark.read.parquet(str(tmp_path / "misfits")), "json_path") == [("folios",)]
+    run("fields", "--reserve", "7", "--output", tmp_path / "fields")
+    fields = spark.read.parquet(str(tmp_path / "fields"))
+    assert tuples(fields) == [("record", "folios", "integer", 1, 1, True)]
 
 
 def test_saving_uploading_and_asking(spark, run, tmp_path, monkeypatch):

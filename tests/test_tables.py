@@ -154,6 +154,14 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert scratch.new_folder(spark, "test").startswith(f"file://{configured}/")
 
 
+def test_a_workspace_is_removed_even_if_its_job_fails(spark):
+    with pytest.raises(InterruptedError), scratch.Workspace(spark, "test") as work:
+        assert work.stage(spark.range(3)).count() == 3
+        assert read_files(work.folder)
+        raise InterruptedError
+    assert not read_files(work.folder)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
