@@ -232,6 +232,12 @@ def _print_totals(totals: dict[str, int], **more: object) -> None:
     print(json.dumps({**totals, **more}))
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"not a number from 0 up: {text}")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     where = lake.add_mutually_exclusive_group(required=True)
@@ -258,8 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     options = add(_migrate, legacy)
     options.add_argument("--dry-run", action="store_true", help="write only to the output folder")
     options.add_argument("--output-dir", metavar="DIR", help="for a dry run; scratch by default")
-    options.add_argument("--limit", type=int, metavar="N", help="take only the first N ids")
-    options.add_argument("--offset", type=int, default=0, metavar="N", help="skip N ids first")
+    options.add_argument("--limit", type=_count, metavar="N", help="take only the first N ids")
+    options.add_argument("--offset", type=_count, default=0, metavar="N", help="skip N ids first")
     options.add_argument("--skip-pdfs", action="store_true", help="migrate the records only")
     options.add_argument("--resume", action="store_true", help="skip PDFs that are copied already")
     options.add_argument("--strict", action="store_true", help="stop if any record is invalid")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from registry_lake.operators.skew import SplitWindow
 
+# The events of one key and instant, and then its probes, are dealt out over this many lanes.
+_LANES = 256
+
 
 def beginning_of_time() -> Column:
     """The time to give an event that every probe should see, such as a starting state."""
@@ -40,13 +43,13 @@ def as_of_join(
         return rows.withColumn("_position", -micros if forward else micros)
 
     usable = events.select(*keys, time, value).dropna(subset=[*keys, time])
-    timeline = placed(
-        probes.withColumn("_is_probe", F.lit(True)).unionByName(
-            usable.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
-        )
+    merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        usable.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
+    lane = F.pmod(F.xxhash64(*merged.columns), F.lit(_LANES))
+    timeline = placed(merged).withColumn("_lane", lane)
     guide = timeline if guide is None else placed(guide)
-    window = SplitWindow(guide, keys, ["_position", "_is_probe"])
+    window = SplitWindow(guide, keys, ["_position", "_is_probe", "_lane"])
     best_so_far = window.running_min if forward else window.running_max
     answered = best_so_far(timeline, "_best", F.col(value))
     return answered.where("_is_probe").select(*probes.columns, F.col("_best").alias(value))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.functions import json_values, times
 from registry_lake.functions.columns import with_column_once
-from registry_lake.operators.skew import lookup_join
+from registry_lake.operators.skew import in_ranges, lookup_join
 from registry_lake.schema import RECORD_ID
 
 
@@ -54,11 +54,7 @@ def current_rows(records: DataFrame) -> DataFrame:
 
 def clustered_by_id(records: DataFrame) -> DataFrame:
     """The rows in ranges of id, so that a lookup skips all but one of the written files."""
-    # The second sort key lets the copies of one id spill over into several ranges.
-    tagged = records.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(RECORD_ID, "_origin").sortWithinPartitions(RECORD_ID)[
-        records.columns
-    ]
+    return in_ranges(records, [RECORD_ID]).sortWithinPartitions(RECORD_ID)
 
 
 def with_ids(records: DataFrame, ids: DataFrame | Sequence[str]) -> DataFrame:

@@ -8,8 +8,10 @@ were found: without hot keys, the plans here are a plain join and a plain window
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ MAX_HOT_KEYS = 1000
 
 # Each hot key is cut into this many pieces per task, so that the pieces even out.
 PIECES_PER_TASK = 4
+MAX_PIECES = 4096
 
 _SALT = "_salt"
 _BLOCK = "_block"
@@ -70,8 +73,9 @@ class SplitWindow:
     """Running aggregates per key, in order, that never bring a hot key's rows into one task.
 
     A hot key's rows are cut into consecutive blocks at quantiles of the first order column, which
-    must be a number and never null. Each block gets its own window, and starts from the aggregate
-    of the blocks before it. Rows that tie in all order columns are taken in any order.
+    must be a number and never null. A value that is frequent enough to be a quantile itself is cut
+    further by the other order columns. Each block gets its own window, and starts from the
+    aggregate of the blocks before it. Rows that tie in all order columns are taken in any order.
     """
 
     def __init__(self, guide: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
@@ -125,9 +129,8 @@ class SplitWindow:
 
         if not self._cuts:
             return rows.withColumn(name, so_far(*self._keys))
-        # The keys go into one struct, in which nulls compare equal, as they do for a window.
-        blocks = rows.withColumn(_BLOCK, F.struct(F.struct(*self._keys).alias("key"), self._rank()))
-        earlier = Window.partitionBy(f"{_BLOCK}.key").orderBy(f"{_BLOCK}.rank")
+        blocks = rows.withColumn(_BLOCK, self._block())
+        earlier = Window.partitionBy(f"{_BLOCK}.key").orderBy(f"{_BLOCK}.place")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             blocks.where(self._is_hot())
@@ -145,19 +148,47 @@ class SplitWindow:
     def _is_hot(self) -> Column:
         return F.xxhash64(*self._keys).isin(*self.hot)
 
-    def _rank(self) -> Column:
-        """How many cuts lie at or below a hot row, by binary search; 0 for other rows."""
+    def _block(self) -> Column:
+        """A row's ``key`` and, if that is hot, its block's ``place`` among the key's blocks."""
         position = F.col(self._order[0]).cast("double")
-        cuts = F.from_json(F.lit(str(self._cuts)), "array<double>")
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<double>")
         strides = [2**bit for bit in reversed(range(len(self._cuts).bit_length()))]
 
-        def advance(rank: Column, stride: Column) -> Column:
-            reached = F.try_element_at(cuts, rank + stride) <= position
-            return F.when(reached, rank + stride).otherwise(rank)
+        def search(passed: Column, stride: Column) -> Column:
+            reached = F.get(cuts, passed + stride - 1) <= position
+            return F.when(reached, passed + stride).otherwise(passed)
 
-        rank = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return F.when(self._is_hot(), rank).otherwise(0).alias("rank")
+        def place(passed: Column) -> Column:
+            on_cut = F.get(cuts, passed - 1).eqNullSafe(position)
+            return F.struct(passed.alias("passed"), ~on_cut, F.when(on_cut, F.struct(*self._order)))
+
+        by_binary_search = F.aggregate(F.lit(strides), F.lit(0), search, place)
+        # Inside a struct, nulls compare equal in a join, as they do in a window.
+        return F.struct(
+            F.struct(*self._keys).alias("key"),
+            F.when(self._is_hot(), by_binary_search).alias("place"),
+        )
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Partition by ranges of ``order``, letting rows that tie spill over into several ranges."""
+    tagged = rows.withColumn(_SALT, F.spark_partition_id())
+    return tagged.repartitionByRange(*filter(None, [partitions]), *order, _SALT).drop(_SALT)
+
+
+def first_of_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, where rows that agree in ``key`` are copies. Scalar columns only.
+
+    A stream's de-duplication has no step before its shuffle, so every task thins out its own rows.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema.toNullable()).dropDuplicates([key])
 
 
 def _pieces(rows: DataFrame) -> int:
-    return PIECES_PER_TASK * parallelism(rows.sparkSession)
+    return min(PIECES_PER_TASK * parallelism(rows.sparkSession), MAX_PIECES)

@@ -1,4 +1,4 @@
-"""File access inside Spark tasks. This is the only Python that runs on executors.
+"""File access inside Spark tasks.
 
 Spark's own ``binaryFile`` source leaves out empty files and names that start with ``_`` or ``.``,
 and treats keys as globs, so it cannot say what a bucket really holds.

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registry_lake.functions import times
+from registry_lake.operators.skew import first_of_copies
 from registry_lake.streaming.job import AggregatingJob
 
 _CELL_COLUMNS = (
@@ -24,8 +25,7 @@ _CELL_COLUMNS = (
 
 def _cells(events: DataFrame, keys: list[str], seq: str, time: str, gap_seconds: int) -> DataFrame:
     return (
-        events.select(seq, time, *keys)
-        .dropDuplicates([seq])
+        first_of_copies(events.select(seq, time, *keys), seq)
         .groupBy(*keys, times.period_start(time, gap_seconds).alias("cell"))
         .agg(
             F.count("*").alias("events"),

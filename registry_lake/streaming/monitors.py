@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from registry_lake.functions import times
 from registry_lake.functions.columns import total
 from registry_lake.operators import payloads, probes
+from registry_lake.operators.skew import first_of_copies
 from registry_lake.streaming.job import AggregatingJob, Batch, StreamJob
 
 
@@ -29,7 +30,7 @@ class SaveQuality(AggregatingJob):
         return (
             payloads.inspect(saves, "payload")
             .select("save_seq", "saved_at", "logged_at", verdict)
-            .dropDuplicates(["save_seq"])
+            .transform(first_of_copies, "save_seq")
             .groupBy(times.period_start("saved_at", times.HOUR).alias("window_start"))
             .agg(
                 F.count("*").alias("saves"),
@@ -72,7 +73,7 @@ class RequestMisses(StreamJob):
     def _declare(self, requests: DataFrame) -> DataFrame:
         step = times.period_start("requested_at", self.STEP_SECONDS).alias("step_start")
         asked = requests.dropna(subset="partida").select("request_id", "partida", step)
-        return asked.dropDuplicates(["request_id"])
+        return first_of_copies(asked, "request_id")
 
     def _process(self, batch: Batch) -> DataFrame:
         counted = batch.work.stage(batch.rows.groupBy("partida", "step_start").count())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from registry_lake import scratch
+from registry_lake.operators.skew import in_ranges
 from registry_lake.session import parallelism
 from registry_lake.sources import locations
 
@@ -16,6 +17,6 @@ def replay(log: DataFrame, batches: int, *order: str) -> DataFrame:
     """
     spark = log.sparkSession
     folder, files_per_batch = scratch.new_folder(spark, "replay"), parallelism(spark)
-    locations.parquet_writer(log.repartitionByRange(batches * files_per_batch, *order)).save(folder)
+    locations.parquet_writer(in_ranges(log, order, batches * files_per_batch)).save(folder)
     reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(locations.literal(folder))

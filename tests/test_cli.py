@@ -81,6 +81,11 @@ def test_saving_uploading_and_asking(spark, run, tmp_path, monkeypatch):
     assert sorted(pq.read_table(tmp_path / "links")["method"].to_pylist()) == ["GET", "PUT", "PUT"]
 
 
+def test_a_negative_limit_is_wrong_use(run):
+    with pytest.raises(SystemExit, match="2"):
+        run("migrate", "--limit", -1)
+
+
 def test_a_named_query_is_stored_whole(spark, sample_dir, tmp_path):
     output = str(tmp_path / "rates")
     words = ["query", "column_fill_rates", "--snapshot", sample_dir, "--output", output]

@@ -7,7 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from registry_lake.operators.as_of import as_of_join
-from registry_lake.operators.skew import SplitWindow, hot_keys, lookup_join
+from registry_lake.operators.skew import (
+    SplitWindow,
+    first_of_copies,
+    hot_keys,
+    in_ranges,
+    lookup_join,
+)
 from tests.support.rows import at, columns, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
@@ -73,6 +79,23 @@ def test_a_split_window_spreads_a_hot_key(spark, skewed):
     assert largest_task_share(spark, running) < 0.3
 
 
+def test_ranges_split_a_hot_key(spark, skewed):
+    assert largest_task_share(spark, in_ranges(skewed.select("key"), ["key"], 8)) < 0.3
+
+
+def test_copies_are_thinned_out_to_one(skewed):
+    copies = skewed.select("key", F.timestamp_seconds(F.length("key")).alias("at"))
+    assert tuples(first_of_copies(copies, "key")) == tuples(copies.distinct())
+
+
+def test_an_as_of_join_spreads_probes_of_one_key_and_instant(spark):
+    probes = spark.range(ROWS).select("id", F.lit("hot").alias("key"), F.lit(at()).alias("at"))
+    events = columns(spark, key=["hot"] * 4, at=[at(-1), at(), at(), at(1)], value=[1, 3, 2, 4])
+    joined = as_of_join(probes, events, ["key"], "at", "value")
+    assert tuples(joined, "value") == [(3,)] * ROWS
+    assert largest_task_share(spark, joined) < 0.3
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_an_as_of_join_equals_a_search_through_all_events(spark, forward):
     draw = random.Random(1)
