@@ -63,6 +63,19 @@ def elements(value: ColumnOrName) -> Column:
     return as_column(value).try_cast("array<variant>")
 
 
+def variant_type(value: Column) -> Column:
+    """Spark's name for a variant's type, with a bare ``OBJECT`` or ``ARRAY`` for containers.
+
+    ``schema_of_variant`` alone would describe all that is inside them, which is slow, and on a
+    deeply nested value overflows the executor's stack.
+    """
+    return (
+        F.when(value.try_cast("struct<>").isNotNull(), "OBJECT")
+        .when(value.try_cast("array<struct<>>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )
+
+
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``integer``, ``float``, ``string``, ``array`` or ``object``.
 
@@ -72,10 +85,10 @@ def json_type(value: Column) -> Column:
     names = F.str_to_map(
         F.lit("STRING:string,VOID:null,BIGINT:integer,BOOLEAN:boolean,ARRAY:array,OBJECT:object")
     )
-    spark_type = F.schema_of_variant(value)
+    spark_type = variant_type(value)
     beyond_64_bits = spark_type.endswith(",0)") & value.try_cast("bigint").isNull()
     return F.coalesce(
-        F.try_element_at(names, F.substring_index(spark_type, "<", 1)),
+        F.try_element_at(names, spark_type),
         F.when(beyond_64_bits, "integer").when(value.isNotNull(), "float"),
     )
 
@@ -96,7 +109,7 @@ def number_at(value: ColumnOrName, path: str) -> Column:
 
 
 def _typed_at(value: ColumnOrName, path: str, target: str, *spark_types: str) -> Column:
-    found = F.substring_index(F.schema_of_variant(member(value, path)), "(", 1)
+    found = F.substring_index(variant_type(member(value, path)), "(", 1)
     return F.when(found.isin(*spark_types), F.try_variant_get(value, path, target))
 
 

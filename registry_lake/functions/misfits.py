@@ -3,7 +3,7 @@
 Nothing is coerced: ``"7"``, ``7.0`` and ``2147483648`` are all misfits for a 32-bit integer.
 Null fits everywhere and unknown keys are ignored, whatever they hold.
 
-Walking a document value by value costs ten times as much as parsing it, so callers screen first
+Walking a document value by value costs several times as much as parsing it, so callers screen first
 and walk only the few records that may hold a misfit. The screen may raise false alarms; the walk
 alone decides.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from registry_lake.functions.columns import ColumnOrName, as_column
-from registry_lake.functions.json_values import elements, members
+from registry_lake.functions.json_values import elements, members, variant_type
 from registry_lake.schema import RECORD, RECORD_ID
 
 # The caller's id replaces the first, and the second is turned into text, so any value will do.
@@ -117,14 +117,14 @@ def misfits(document: Column) -> Column:
 
 def _is_doubtful(pair: Column) -> Column:
     """False for the bulk of the members, nulls and harmless strings, which need no closer look."""
-    is_text = ~pair["key"].isin(_OTHER_KEYS) & (F.schema_of_variant(pair["value"]) == "STRING")
+    is_text = ~pair["key"].isin(_OTHER_KEYS) & (variant_type(pair["value"]) == "STRING")
     return ~(F.is_variant_null(pair["value"]) | is_text)
 
 
 def _scalar_fits(value: Column, due: Column, place: Column) -> Column:
-    found = F.schema_of_variant(value)
+    found = variant_type(value)
     return (
         F.when(due == "integer", (found == "BIGINT") & value.try_cast("int").isNotNull())
         .when(due == "boolean", found == "BOOLEAN")
-        .otherwise((found == "STRING") | ((place == _REPLY) & found.startswith("OBJECT")))
+        .otherwise((found == "STRING") | ((place == _REPLY) & (found == "OBJECT")))
     )

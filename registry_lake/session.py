@@ -27,7 +27,17 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to split work into: the configured shuffle width, at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(int(configured or 0), spark.sparkContext.defaultParallelism)
+    """How many tasks to split work into: the shuffle width, and at least one per core.
+
+    Spark's default width is too much for one machine. On a cluster it is the better guide, as
+    executors may still be on their way.
+    """
+    option = "spark.sql.shuffle.partitions"
+    width = spark.conf.get(option, "1") if is_local(spark) else spark.conf.get(option)
+    return max(int(width), spark.sparkContext.defaultParallelism)

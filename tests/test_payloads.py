@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
-from registry_lake.operators import payloads
+from registry_lake.operators import payloads, profiling
 from registry_lake.schema import ENTRY, RECORD, RECORD_ID, SECTIONS
 from tests.support.rows import columns, tuples
 
@@ -71,6 +71,17 @@ def test_diagnosis_points_at_each_misfit_but_not_into_it(spark):
     ]
 
 
+def test_deep_nesting_gets_a_verdict_instead_of_overflowing_the_stack(spark):
+    def nested(key, depth):
+        return f'{{"{key}":' + '{"a":' * depth + "1" + "}" * (depth + 1)
+
+    texts = [nested("raw_response", 990), nested("total_pages", 990), nested("x", 5000)]
+    judged = inspected(spark, *texts).repartition(1)
+    assert [row[1] for row in tuples(payloads.verdicts(judged))] == ["ok", "misfit", "bad_json"]
+    assert tuples(payloads.diagnoses(judged), "actual_type") == [("object",)]
+    assert tuples(profiling.key_types(judged, "payload"), "json_type") == [("object",)] * 2
+
+
 ANY_VALUE = st.sampled_from(
     [None, True, 0, 2**31, -(2**31) - 1, 1.0, 1e30, "", "7", [], [1], [{}], {}, {"codActo": 1}]
 )
