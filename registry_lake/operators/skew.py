@@ -129,20 +129,22 @@ class SplitWindow:
 
         if not self._cuts:
             return rows.withColumn(name, so_far(*self._keys))
-        blocks = rows.withColumn(_BLOCK, self._block())
+        # The hash adds nothing to the block's identity, but is far quicker to sort by.
+        blocks = rows.withColumn(_BLOCK, self._block()).withColumn("_hash", F.xxhash64(_BLOCK))
+        block = ["_hash", _BLOCK]
         earlier = Window.partitionBy(f"{_BLOCK}.key").orderBy(f"{_BLOCK}.place")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             blocks.where(self._is_hot())
-            .groupBy(_BLOCK)
+            .groupBy(*block)
             .agg(aggregate(value).alias("_total"))
-            .select(_BLOCK, aggregate("_total").over(earlier).alias("_carried"))
+            .select(*block, aggregate("_total").over(earlier).alias("_carried"))
         )
         return (
-            blocks.withColumn(name, so_far(_BLOCK))
-            .join(carried, _BLOCK, "left")
+            blocks.withColumn(name, so_far(*block))
+            .join(carried, block, "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop(_BLOCK, "_carried")
+            .drop(*block, "_carried")
         )
 
     def _is_hot(self) -> Column:
