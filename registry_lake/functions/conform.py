@@ -58,7 +58,7 @@ def has_reply_object(text: Column) -> Column:
 
 
 def _original(text: Column, key: str) -> Column:
-    return json_values.member(F.try_parse_json(text), f"$.{key}")
+    return json_values.member(json_values.checked_json(text), f"$.{key}")
 
 
 def _search_id(text: Column, parsed: Column) -> Column:

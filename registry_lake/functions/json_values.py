@@ -21,10 +21,27 @@ def is_strict_json(text: ColumnOrName) -> Column:
 
 def strict_json(text: ColumnOrName) -> Column:
     """The text as a variant, or null unless it is strict JSON."""
-    return let(
-        _parse_sealed(text),
-        lambda sealed: F.when(_seal_is_intact(sealed, text), member(sealed, "$[0]")),
-    )
+
+    def unsealed(safe: Column) -> Column:
+        return let(
+            _parse_sealed(safe),
+            lambda sealed: F.when(_seal_is_intact(sealed, safe), member(sealed, "$[0]")),
+        )
+
+    return let(_with_safe_keys(as_column(text)), unsealed)
+
+
+def checked_json(text: Column) -> Column:
+    """Text that is known to be strict JSON as a variant."""
+    return F.try_parse_json(_with_safe_keys(text))
+
+
+def _with_safe_keys(text: Column) -> Column:
+    # Spark stores half a surrogate pair as "?", and raises when two keys thereby become equal.
+    # In keys, such halves are reduced to their hex digits.
+    half_in_key = r'\\u(D[89A-F]\p{XDigit}{2})(?=(?:[^"\\]|\\.)*+"\s*+:)'
+    replaced = F.regexp_replace(text, rf"(?i)(\\\\|{_SURROGATE_PAIR})|{half_in_key}", "$1$2")
+    return F.when(text.contains("\\ud") | text.contains("\\uD"), replaced).otherwise(text)
 
 
 def _parse_sealed(text: ColumnOrName) -> Column:

@@ -54,7 +54,7 @@ def _findings(payload: str) -> Column:
 
     def with_misfits(parsed: Column) -> Column:
         suspect = parsed[conform.TYPE_ERROR].isNotNull() | may_hold_non_text(text)
-        found = F.when(suspect, misfits(F.try_parse_json(text))).otherwise(F.array())
+        found = F.when(suspect, misfits(json_values.checked_json(text))).otherwise(F.array())
         return F.struct(parsed.alias("parsed"), found.alias("misfits"))
 
     def with_content(problem: Column) -> Column:

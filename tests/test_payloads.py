@@ -82,6 +82,16 @@ def test_deep_nesting_gets_a_verdict_instead_of_overflowing_the_stack(spark):
     assert tuples(profiling.key_types(judged, "payload"), "json_type") == [("object",)] * 2
 
 
+def test_keys_that_are_half_a_character_stop_nothing(spark):
+    halves = r'"\ud800":1,"\uDC01":"\ud83d\ude00","\\ud800":2'
+    judged = inspected(spark, f'{{{halves},"is_sarp":0}}', f'{{"raw_response":{{{halves}}}}}')
+    assert tuples(judged, "verdict", "detail") == [("misfit", "is_sarp"), ("ok", None)]
+    reply = payloads.accepted(judged).first().raw_response
+    assert json.loads(reply) == json.loads(f"{{{halves}}}")
+    keys = [key for (key,) in tuples(profiling.key_types(judged, "payload"), "field_name")]
+    assert keys == ["DC01", "\\ud800", "d800", "is_sarp", "raw_response"]
+
+
 ANY_VALUE = st.sampled_from(
     [None, True, 0, 2**31, -(2**31) - 1, 1.0, 1e30, "", "7", [], [1], [{}], {}, {"codActo": 1}]
 )
