@@ -81,6 +81,13 @@ def test_saving_uploading_and_asking(spark, run, tmp_path, monkeypatch):
     assert sorted(pq.read_table(tmp_path / "links")["method"].to_pylist()) == ["GET", "PUT", "PUT"]
 
 
+def test_an_inventory_decides_which_folders_there_are(run, tmp_path):
+    listed = arrow_table("earlier_listing", [{"object_key": "7/x"}, {"object_key": "gone/x"}])
+    pq.write_table(listed, tmp_path / "inventory.parquet")
+    _, totals = run("validate", "--inventory", tmp_path / "inventory.parquet")
+    assert totals == [{"ok": 1, "missing": 1}]
+
+
 def test_a_negative_limit_is_wrong_use(run):
     with pytest.raises(SystemExit, match="2"):
         run("migrate", "--limit", -1)

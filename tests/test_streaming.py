@@ -94,6 +94,19 @@ def test_a_snapshot_table_may_be_a_folder_of_files(spark, tmp_path):
     assert tuples(stream_retry_bursts(spark, str(tmp_path)), "partida", "saves") == [("a", 4)]
 
 
+def test_a_running_job_can_be_read_between_batches(spark, tmp_path):
+    saves = Landing(spark, tmp_path, "record_saves")
+    saves.receive([save(seq, "a") for seq in range(3)])
+    job = RetryBursts(spark, str(tmp_path / "job"))
+    query = job.start(saves.stream, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert tuples(job.result(), "partida", "saves") == [("a", 3)]
+    finally:
+        query.stop()
+
+
 def test_a_straggler_never_undoes_a_later_save_and_a_crash_reapplies_none(spark, tmp_path):
     saves = Landing(spark, tmp_path, "record_saves")
     table = Table(spark, str(tmp_path / "table"), RECORD)
