@@ -5,14 +5,18 @@ Nothing is held on an executor's own disk or memory, so losing one never loses a
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registry_lake.session import is_local
+from registry_lake.session import is_local, overriding
 from registry_lake.sources import locations
 
+# Once a result is saved, the shuffle files that led to it only take up the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -22,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="registry-lake-")
+        temporary = tempfile.TemporaryDirectory(prefix="registry-lake-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -37,7 +43,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Meant for narrow rows that are read whole."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+        return rows.checkpoint()
 
 
 class Workspace:
@@ -57,7 +64,8 @@ class Workspace:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into Parquet, for wide rows whose readers want few columns."""
-        return locations.save_parquet(rows, locations.join(self._folder, uuid.uuid4().hex))
+        with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+            return locations.save_parquet(rows, locations.join(self._folder, uuid.uuid4().hex))
 
     def __enter__(self) -> Workspace:
         return self
