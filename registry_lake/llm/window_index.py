@@ -1,0 +1,141 @@
+"""Finds which segments of a corpus are worth comparing: those that share a window's hash.
+
+A segment is a fixed number of consecutive windows of one document, so that no later step depends
+on how long documents are. The index says nothing of where, or whether, two segments really match.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
+
+from registry_lake.functions.columns import total
+from registry_lake.llm.arrays import offsets_of, owners, split_words
+from registry_lake.llm.frames import limit_batches
+from registry_lake.session import parallelism
+
+# One bucket of hashes per this much text: some 600,000 entries in prose, and 2 million at most.
+_TEXT_BYTES_PER_BUCKET = 4 * 2**20
+# A task packs this many entries at a time into one parcel per bucket.
+_ENTRIES_AT_ONCE = 2**19
+# Odd, so that multiplying a hash by it loses nothing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+_LINKS = "id long, start long, source_id long, source_start long"
+_LINK_NAMES = ["id", "start", "source_id", "source_start"]
+
+
+class _Entries(NamedTuple):
+    """Windows: their hashes, and the document and first word of their segments."""
+
+    hashes: np.ndarray
+    ids: np.ndarray
+    starts: np.ndarray
+
+
+def segment_links(texts: DataFrame, window: int, segment_windows: int) -> DataFrame:
+    """Pairs each segment ``(id, start)`` with one that has an earlier copy of a window of it.
+
+    Every repeated window is covered by some pair. Hashes travel packed, at about nine bytes each.
+    Tasks settle the repeats within their own rows first, so a passage that a third of the corpus
+    shares reaches its buckets once per parcel, and not once per document.
+    """
+    size = texts.agg(total(F.octet_length("text"))).first()[0]
+    buckets = max(size // _TEXT_BYTES_PER_BUCKET, 2 * parallelism(texts.sparkSession))
+
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashed = (_windows(batch, window, segment_windows) for batch in batches)
+        for entries in _gathered(hashed):
+            firsts, links = _settle(entries)
+            yield _parcels(firsts, links, buckets)
+
+    def linked(parcels: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(parcels["hashes"].to_pylist()), np.uint64)
+        places = np.hstack([_unpack(data, 2) for data in parcels["places"].to_pylist()])
+        settled = [_unpack(data, 4) for data in parcels["links"].to_pylist()]
+        _, links = _settle(_Entries(hashes, *places))
+        return pa.table(list(np.hstack([links, *settled])), _LINK_NAMES)
+
+    limit_batches(texts.sparkSession)
+    parcels = texts.mapInArrow(dealt, "bucket long, hashes binary, places binary, links binary")
+    return parcels.groupBy("bucket").applyInArrow(linked, _LINKS).distinct()
+
+
+def _windows(batch: pa.RecordBatch, window: int, segment_windows: int) -> _Entries:
+    words = split_words(batch["text"])
+    vocabulary = words.vocabulary.cast(pa.large_binary()).to_pylist()
+    word_hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64)[words.codes]
+    hashes = np.zeros(max(len(word_hashes) - window + 1, 0), np.uint64)
+    for skip in range(window):
+        hashes *= _MULTIPLIER
+        hashes ^= word_hashes[skip : skip + len(hashes)]
+    offsets = offsets_of(np.maximum(np.diff(words.offsets) - window + 1, 0))
+    owner = owners(offsets)
+    numbers = np.arange(len(owner)) - offsets[owner]
+    starts = numbers // segment_windows * segment_windows
+    return _Entries(hashes[words.offsets[owner] + numbers], batch["id"].to_numpy()[owner], starts)
+
+
+def _gathered(parts: Iterable[_Entries]) -> Iterator[_Entries]:
+    held: list[_Entries] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(entries.hashes) for entries in held) >= _ENTRIES_AT_ONCE:
+            yield _Entries(*map(np.concatenate, zip(*held)))
+            held = []
+    if held:
+        yield _Entries(*map(np.concatenate, zip(*held)))
+
+
+def _settle(entries: _Entries) -> tuple[_Entries, np.ndarray]:
+    """The earliest entry of each hash, and the distinct links from all others to it, as columns."""
+    hashes, ids, starts = entries
+    by_hash = np.argsort(hashes)
+    tied = np.flatnonzero(np.diff(hashes[by_hash]) == 0)
+    is_shared = np.zeros(len(hashes), bool)
+    is_shared[by_hash[tied]] = is_shared[by_hash[tied + 1]] = True
+    shared = np.flatnonzero(is_shared)
+    shared = shared[np.lexsort((starts[shared], ids[shared]))]
+    _, firsts, which = np.unique(hashes[shared], return_index=True, return_inverse=True)
+    sources = shared[firsts[which]]
+    later, sources = shared[shared != sources], sources[shared != sources]
+
+    links = pa.table([ids[later], starts[later], ids[sources], starts[sources]], _LINK_NAMES)
+    links = links.group_by(_LINK_NAMES, use_threads=False).aggregate([])
+    earliest = _Entries(*(np.delete(column, later) for column in entries))
+    return earliest, np.stack([links[name].to_numpy() for name in _LINK_NAMES])
+
+
+def _parcels(entries: _Entries, links: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket. The links that are already settled ride along, evenly spread."""
+    bucket = (entries.hashes >> np.uint64(16)) % np.uint64(buckets)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    bucket = bucket[order].astype(np.int64)
+    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    hashes = np.split(entries.hashes[order], firsts)[1:]
+    places = np.hsplit(np.stack([entries.ids[order], entries.starts[order]]), firsts)[1:]
+    shares = np.array_split(links, len(firsts), axis=1) if len(firsts) else []
+    return pa.record_batch(
+        {
+            "bucket": bucket[firsts],
+            "hashes": pa.array([part.tobytes() for part in hashes], pa.binary()),
+            "places": pa.array(map(_pack, places), pa.binary()),
+            "links": pa.array(map(_pack, shares), pa.binary()),
+        }
+    )
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Rows of slowly changing integers, as their compressed differences."""
+    return zstandard.compress(np.diff(numbers, prepend=0).tobytes(), 1)
+
+
+def _unpack(data: bytes, rows: int) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.int64).reshape(rows, -1).cumsum(axis=1)
