@@ -37,10 +37,13 @@ HOMOGLYPHS = {
     "z": "Ζ",
 }
 # Characters that show nothing: the soft hyphen, zero-width spaces and joiners.
-INVISIBLE = "\xad​‌‍⁠﻿"
+INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
 # Digits and signs, by the letter that they stand in for. A 1 may also stand for l.
 STAND_INS = {"a": "4@", "b": "8", "e": "3", "g": "69", "i": "1!", "o": "0", "s": "5$", "t": "7"}
 
+# Ends a term that stands for every word which starts with it.
+WILDCARD = "*"
+
 # Harmless phrases that hold a word which is an insult on its own.
 EXCEPTION_PHRASES = (
     "circus clown",
@@ -86,13 +89,17 @@ def readings(text: str) -> list[list[str]]:
 
 
 class Matcher:
-    """One automaton for all ``terms`` and ``exceptions``, each one or more whole words."""
+    """One automaton for all ``terms`` and ``exceptions``.
+
+    Each is one or more whole words. If it ends with ``WILDCARD``, its last word may go on.
+    """
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str] = EXCEPTION_PHRASES) -> None:
         self._automaton = ahocorasick.Automaton()
         for phrase, term in {**{term: term for term in terms}, **dict.fromkeys(exceptions)}.items():
             if words := readings(phrase)[0]:
-                self._automaton.add_word(_spaced(words), (term, len(_spaced(words))))
+                pattern = _spaced(words)[: -1 if phrase.endswith(WILDCARD) else None]
+                self._automaton.add_word(pattern, (term, len(pattern)))
         self._automaton.make_automaton()
 
     def hits(self, text: str) -> tuple[Counter[str], int]:
@@ -108,7 +115,7 @@ class Matcher:
             counts |= Counter(
                 term
                 for end, (term, length) in matches
-                if not excused.issuperset(range(end - length + 1, end + 1))
+                if end not in excused or not excused.issuperset(range(end - length + 1, end))
             )
         return counts, min(map(len, all_readings))
 

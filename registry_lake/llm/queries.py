@@ -104,7 +104,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity score, whether it is toxic, and whether its label was held out."""
     docs, held_out = read_table(spark, sf_dir, "documents"), in_fold("doc_id", *TOXICITY_HOLDOUT)
     lexicon = toxicity.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out))
-    return _predictions(toxicity.score(docs, lexicon), held_out, 0.5)
+    return _predictions(toxicity.score(docs, lexicon), held_out, toxicity.THRESHOLD)
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,46 +1,66 @@
-"""Scores toxicity by the weight of the lexicon terms in a text, relative to its length."""
+"""Scores toxicity by the weight of the lexicon terms in a text, relative to its length.
+
+Each occurrence of a term is an independent chance that the text is toxic. So the score is
+``1 - exp(-density)``, where the density is the weight found per hundred words.
+"""
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.llm.frames import Columns, flat_mapped, whole_text, with_computed
-from registry_lake.llm.lexicon import EXCEPTION_PHRASES, Matcher, readings
+from registry_lake.llm.lexicon import EXCEPTION_PHRASES, WILDCARD, Matcher, readings
 from registry_lake.llm.training import MAX_TRAINING_ROWS, labelled_texts
 from registry_lake.scratch import Workspace
 
-MAX_TERMS = 50_000
+# A document is toxic from this score on.
+THRESHOLD = 0.5
 
 # Added to every text's length, so that one word does not make a short text extremely toxic.
-SMOOTHING_WORDS = 100
-# Unless it is learnt: a short text is toxic from about one sure term on.
-DEFAULT_PIVOT = 0.005
-
-# Assumed before any label is seen: the share of all words that are toxic, and the least share of
-# the texts with such a word that are labelled toxic.
-_PRIOR_SHARE = 1e-3
-_PRECISION = 0.9
-# Terms less likely than this to be toxic are left out.
-_MIN_WEIGHT = 0.02
+_SMOOTHING_WORDS = 100
+# The lengths of the beginnings of words that are tried as stems.
+_STEM_LENGTHS = range(4, 9)
+_MIN_WEIGHT = 0.01
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weighted words or phrases. A text whose density of weight equals ``pivot`` scores 0.5."""
+    """Weighted words, phrases and stems such as ``idiot*``, and phrases that excuse them.
+
+    One term of weight 1 makes a short text toxic; a long one needs such a term every 140 words.
+    """
 
     weights: Mapping[str, float]
-    pivot: float = DEFAULT_PIVOT
     exceptions: Sequence[str] = EXCEPTION_PHRASES
 
 
+@dataclass(frozen=True)
+class Learning:
+    """How to learn a lexicon.
+
+    Attributes:
+        max_rows: The most labelled documents that are read.
+        max_terms: The most terms that are weighed.
+        max_sightings: The most pairs of a term and a toxic example, which are all that is collected.
+        penalty: What a unit of weight costs. It drops the terms that others explain away.
+        steps: Steps of expectation maximisation.
+    """
+
+    max_rows: int = MAX_TRAINING_ROWS
+    max_terms: int = 2000
+    max_sightings: int = 4_000_000
+    penalty: float = 0.5
+    steps: int = 20
+
+
 def score(
     docs: DataFrame, lexicon: Lexicon, *, text: str = "text", into: str = "score"
 ) -> DataFrame:
@@ -50,9 +70,11 @@ def score(
     """
     matcher = Matcher(lexicon.weights, lexicon.exceptions)
 
+    def density(one: str) -> float:
+        return sum(lexicon.weights[term] * rate for term, rate in _rates(matcher, one))
+
     def scored(texts: pa.Array) -> Columns:
-        densities = np.array([_density(matcher, lexicon.weights, one) for one in texts.to_pylist()])
-        return {into: densities / (densities + lexicon.pivot)}
+        return {into: 1 - np.exp(-np.fromiter(map(density, texts.to_pylist()), float))}
 
     return with_computed(docs, scored, [whole_text(text)], f"`{into}` double")
 
@@ -60,102 +82,110 @@ def score(
 def fit(
     docs: DataFrame,
     labels: DataFrame,
+    options: Learning = Learning(),
     *,
     label: str = "toxic",
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
-    max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> Lexicon:
-    """Learn at most ``max_terms`` words from the texts of at most ``max_rows`` labelled documents.
+    """Learn words and stems, in any language, from the texts of labelled documents.
 
-    A word's weight is the probability that it is toxic, given the labels of the texts that have it.
-    The pivot is set on densities that leave each text's own label out of the weights, as new texts
-    will. Null labels are ignored, and repeated rows count once. Without both toxic and clean
-    examples the lexicon is empty.
+    Null labels are ignored, and repeated rows count once. Without both toxic and clean examples
+    the lexicon is empty.
     """
     with Workspace(docs.sparkSession, "lexicon") as workspace:
-        labelled = labelled_texts(docs, labels, label, max_rows, doc_id, text)
+        labelled = labelled_texts(docs, labels, label, options.max_rows, doc_id, text)
         examples = workspace.stage(labelled.distinct())
-        toxic_share = examples.agg(F.avg("label")).first()[0]
-        if toxic_share in (None, 0, 1):
-            return Lexicon({}, exceptions=exceptions)
-        odds = _TermOdds(toxic_share)
-        strength = odds.log_odds(F.col("toxic"), F.col("clean"))
-        is_candidate = odds.log_odds(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)))
-        counts = (
-            _document_counts(examples)
-            .where(is_candidate >= _logit(_MIN_WEIGHT))
-            .orderBy(strength.desc(), "term")
-            .take(max_terms)
-        )
-        without_own_label = (
-            {term: odds.weight(toxic, clean - 1) for term, toxic, clean in counts},
-            {term: odds.weight(toxic - 1, clean) for term, toxic, clean in counts},
-        )
-        pivot = _best_pivot(examples, without_own_label, exceptions)
-    weights = {term: weight for term, *found in counts if (weight := odds.weight(*found))}
-    return Lexicon(weights, pivot, exceptions)
-
-
-@dataclass(frozen=True)
-class _TermOdds:
-    """Weighs "texts with this word are nearly all toxic" against "they are like any others"."""
-
-    toxic_share: float
-
-    def log_odds(self, toxic: int | Column, clean: int | Column) -> float | Column:
-        precision = _PRECISION + (1 - _PRECISION) * self.toxic_share
-        evidence = toxic * math.log(precision / self.toxic_share) + clean * math.log(1 - _PRECISION)
-        return evidence + _logit(_PRIOR_SHARE)
-
-    def weight(self, toxic: int, clean: int) -> float:
-        probability = 0.5 + 0.5 * math.tanh(self.log_odds(toxic, clean) / 2)
-        return probability if probability >= _MIN_WEIGHT else 0.0
-
-
-def _document_counts(examples: DataFrame) -> DataFrame:
-    """``(term, toxic, clean)``: in how many texts of each label a word occurs."""
-
-    def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
-        counts: tuple[Counter[str], ...] = (Counter(), Counter())
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            counts[label].update(set().union(*readings(text)))
-        for label, terms in enumerate(counts):
-            yield {"term": list(terms), "label": [label] * len(terms), "n": list(terms.values())}
-
-    return (
-        flat_mapped(examples, counted, "term string, label int, n long")
-        .groupBy("term")
-        .agg(F.expr("sum(n * label) AS toxic"), F.expr("sum(n * (1 - label)) AS clean"))
-    )
-
-
-def _best_pivot(
-    examples: DataFrame, weights: Sequence[Mapping[str, float]], exceptions: Sequence[str]
-) -> float:
-    """The density that parts the labels with the fewest errors. ``weights`` is by label."""
-    matcher = Matcher(weights[0], exceptions)
-
-    def measured(texts: pa.Array, labels: pa.Array) -> Columns:
-        pairs = zip(texts.to_pylist(), labels.to_pylist())
-        return {"density": [_density(matcher, weights[label], text) for text, label in pairs]}
-
-    rows = with_computed(examples, measured, [F.col("text"), F.col("label")], "density double")
-    table = rows.groupBy("density").agg(F.expr("sum(2 * label - 1) AS balance")).toArrow()
-    table = table.sort_by("density")
-    densities, errors = table["density"].to_numpy(), np.cumsum(table["balance"].to_numpy())[:-1]
-    if not len(errors):
-        return DEFAULT_PIVOT
-    best = np.lexsort((-np.diff(densities), errors))[0]
-    return float(densities[best : best + 2].mean())
-
-
-def _density(matcher: Matcher, weights: Mapping[str, float], text: str) -> float:
+        count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        terms = _candidates(examples, toxic / count, options) if 0 < toxic < count else []
+        if not terms:
+            return Lexicon({}, exceptions)
+        sightings = workspace.stage(_sightings(examples, terms, exceptions))
+        # Summed as decimals, so that the weights do not depend on the order of the rows.
+        overall = sightings.groupBy("term").agg(F.sum(F.col("rate").cast("decimal(20, 9)")))
+        exposure = np.full(len(terms), options.penalty)
+        for term, rate in overall.collect():
+            exposure[term] += float(rate)
+        in_toxic = sightings.where(F.col("label") == 1).toArrow()
+    weights = _likeliest_weights(in_toxic, exposure, count, toxic, options.steps)
+    kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight >= _MIN_WEIGHT}
+    return Lexicon(kept, exceptions)
+
+
+def _rates(matcher: Matcher, text: str) -> list[tuple[str, float]]:
+    """Each term of a text, and its occurrences per hundred words."""
     hits, words = matcher.hits(text)
-    return sum(weights[term] * count for term, count in hits.items()) / (words + SMOOTHING_WORDS)
-
-
-def _logit(probability: float) -> float:
-    return math.log(probability / (1 - probability))
+    return [(term, 100 * count / (words + _SMOOTHING_WORDS)) for term, count in hits.items()]
+
+
+def _candidates(examples: DataFrame, toxic_share: float, options: Learning) -> list[str]:
+    """The terms whose texts are most clearly more often toxic than others."""
+    counts = flat_mapped(examples, _term_counts, "term string, texts long, toxic long")
+    excess = (F.col("toxic") - toxic_share * F.col("texts")) / F.sqrt(F.col("texts") + 1)
+    best = (
+        counts.groupBy("term")
+        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .where((F.col("toxic") > 1) & (excess > 0))
+        .orderBy(excess.desc(), "term")
+        .take(options.max_terms)
+    )
+    # A stem must find more toxic texts than any longer term that starts with it.
+    needless = {
+        (row.term[:length] + WILDCARD, row.toxic)
+        for row in best
+        for length in _STEM_LENGTHS
+        if row.term[:length] + WILDCARD != row.term
+    }
+    best = [row for row in best if (row.term, row.toxic) not in needless]
+    so_far = accumulate(row.toxic for row in best)
+    return [row.term for row, sightings in zip(best, so_far) if sightings <= options.max_sightings]
+
+
+def _term_counts(examples: pa.RecordBatch) -> Iterator[Columns]:
+    """For each word and stem of a batch, how many of its texts have it, and how many toxic ones."""
+    distinct = [list(set().union(*readings(text))) for text in examples["text"].to_pylist()]
+    lists = pa.array(distinct, pa.list_(pa.string()))
+    words, rows = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy()
+    codes, labels = words.indices.to_numpy(), examples["label"].to_numpy()
+    lengths = pc.utf8_length(words.dictionary).to_numpy()[codes]
+    for length in (0, *_STEM_LENGTHS):
+        starts = pc.utf8_slice_codeunits(words.dictionary, 0, length)
+        terms = pc.binary_join_element_wise(starts, WILDCARD, "") if length else words.dictionary
+        coded = terms.dictionary_encode()
+        pairs = (rows << 32 | coded.indices.to_numpy()[codes])[lengths >= length]
+        row, term = np.divmod(pc.unique(pairs).to_numpy(), 2**32)
+        texts, toxic = np.bincount(term), np.bincount(term, labels[row]).astype(np.int64)
+        seen = np.flatnonzero(texts)
+        yield {"term": coded.dictionary.take(seen), "texts": texts[seen], "toxic": toxic[seen]}
+
+
+def _sightings(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> DataFrame:
+    """``(example, label, term, rate)`` for each term, by its number, that an example has."""
+    matcher, numbers = Matcher(terms, exceptions), {term: n for n, term in enumerate(terms)}
+
+    def found(texts: pa.Array) -> Columns:
+        each = (_rates(matcher, text) for text in texts.to_pylist())
+        return {"found": [[(numbers[term], rate) for term, rate in rates] for rates in each]}
+
+    schema = "found array<struct<term: int, rate: double>>"
+    matched = with_computed(examples, found, [F.col("text")], schema)
+    return matched.select("example", "label", F.inline("found"))
+
+
+def _likeliest_weights(
+    in_toxic: pa.Table, exposure: np.ndarray, count: int, toxic: int, steps: int
+) -> np.ndarray:
+    """Share each toxic label among the terms of its text and a background, by their weights.
+
+    Then make each weight the blame that its term took, over the term's ``exposure`` in all texts.
+    """
+    in_toxic = in_toxic.sort_by([("example", "ascending"), ("term", "ascending")])
+    _, rows = np.unique(in_toxic["example"].to_numpy(), return_inverse=True)
+    terms, rates = in_toxic["term"].to_numpy(), in_toxic["rate"].to_numpy()
+    weights, background = np.ones(len(exposure)), 1 / count
+    for _ in range(steps):
+        surprise = -1 / np.expm1(-background - np.bincount(rows, weights[terms] * rates, toxic))
+        weights *= np.bincount(terms, rates * surprise[rows], len(weights)) / exposure
+        background = (background * surprise.sum() + 0.5) / (count + 1)
+    return weights

@@ -9,7 +9,7 @@ from registry_lake.llm.lexicon import Matcher
 from tests.llm.corpus import assert_extras_kept, documents, prose
 
 LABELS = "doc_id long, toxic int"
-MATCHER = Matcher(["idiot", "loser", "trash", "shut up"])
+MATCHER = Matcher(["idiot", "loser", "trash", "shut up", "moron*"])
 
 
 @pytest.mark.parametrize(
@@ -17,9 +17,10 @@ MATCHER = Matcher(["idiot", "loser", "trash", "shut up"])
     [
         ("You IDIOT, idiot!", {"idiot": 2}),
         ("1d10t!! and 1o$er", {"idiot": 1, "loser": 1}),
-        ("іdіоt ｌｏｓｅｒ tr​ash", {"idiot": 1, "loser": 1, "trash": 1}),
+        ("іdіоt ｌｏｓｅｒ tr\u200bash", {"idiot": 1, "loser": 1, "trash": 1}),
         ("idiot$$$ stop!loser trash99", {"idiot": 1, "loser": 1, "trash": 1}),
         ("shut,\n up", {"shut up": 1}),
+        ("m0r0nic oxymoron, Moron", {"moron*": 2}),
         ("closer idiots 10537", {}),
         ("the tr4sh can, you trash", {"trash": 1}),
     ],
@@ -55,11 +56,20 @@ def test_a_learnt_lexicon_finds_unseen_toxic_texts(spark):
     labels = [(n, int(n % 7 == 0)) for n in range(200)] + [(300, 0), (3, None), (None, 1)]
     docs = documents(spark, [*texts.items(), (300, None), (7, texts[7])])
     lexicon = toxicity.fit(docs, spark.createDataFrame(labels, LABELS))
-    assert all(lexicon.weights[insult] > 0.99 for insult in insults)
+    assert {term for term, weight in lexicon.weights.items() if weight > 0.5} == set(insults)
     flagged = {row.doc_id for row in toxicity.score(docs, lexicon).where("score >= 0.5").collect()}
     assert flagged == set(range(0, 300, 7))
 
 
+def test_a_learnt_stem_finds_a_form_that_no_label_has_shown(spark):
+    endings = [word.strip(".") for word in prose(0, 200).split() if len(word) > 3]
+    texts = [prose(n) + f" grumf{endings[n // 5]}" * 2 * (n % 5 == 0) for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)], LABELS)
+    lexicon = toxicity.fit(documents(spark, enumerate(texts)), labels)
+    unseen = documents(spark, enumerate([f"{prose(300)} grumfest GRUMF0X", "a grumpy grumble"]))
+    assert [row.score >= 0.5 for row in toxicity.score(unseen, lexicon).collect()] == [True, False]
+
+
 def test_empty_tables(spark):
     lexicon = toxicity.fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert toxicity.score(documents(spark, []), lexicon).collect() == []
