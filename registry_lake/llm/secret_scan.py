@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -28,7 +29,7 @@ PLACEHOLDER = "<SECRET>"
 # Per kind, a pattern whose first group is the secret, and the least length of that group.
 PATTERNS = {
     "assign": (
-        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
+        r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -37,7 +38,7 @@ PATTERNS = {
 RANDOM = "random"
 
 # Shorter tokens are too short both to be a strong key and to be tested.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 _TOKEN_PART = re.compile(r"[A-Za-z0-9]{20,}")
 
 # P-values are counted in this many steps per halving. Rounding them up errs towards suspicion.
@@ -63,24 +64,18 @@ class Scanner:
     cleared_up_to: Mapping[int, float]
     rate: float = FALSE_DISCOVERY_RATE
 
-    def spans(self, text: str) -> list[Span]:
-        """All secrets by start, then kind. A random token is added unless a span covers it."""
-        found = [
-            Span(kind, *match.span(1))
-            for kind, (pattern, least) in PATTERNS.items()
-            for match in re.finditer(pattern, text)
-            if len(match[1]) >= least
-        ]
-        for token in _tokens(text):
+    def spans(self, texts: pa.Array) -> list[list[Span]]:
+        """Each text's secrets by start, then kind. A random token is added unless one covers it."""
+        found: list[list[Span]] = [[] for _ in range(len(texts))]
+        for kind, (pattern, least) in PATTERNS.items():
+            for row, match in _matches(texts, pattern):
+                if len(match[1]) >= least:
+                    found[row].append(Span(kind, *match.span(1)))
+        for row, token in _tokens(texts):
             p_value = randomness(token[0]) or 0.0
             if p_value > self.cleared_up_to.get(length_class(len(token[0])), self.rate):
-                found.append(Span(RANDOM, *token.span()))
-        spans, covered = [], 0
-        for span in sorted(found, key=lambda span: span.start):
-            if span.kind != RANDOM or span.end > covered:
-                spans.append(span)
-                covered = max(covered, span.end)
-        return spans
+                found[row].append(Span(RANDOM, *token.span()))
+        return list(map(_in_order, found))
 
 
 def length_class(length: int) -> int:
@@ -94,7 +89,7 @@ def calibrate(
     """Set the bounds from all distinct long tokens. One number per length class is collected."""
 
     def tested(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tokens = list({token[0] for one in batch["text"].to_pylist() for token in _tokens(one)})
+        tokens = list({token[0] for _, token in _tokens(batch["text"])})
         yield {
             "token": [xxh3_64_intdigest(token.encode()) >> 1 for token in tokens],
             "length_class": [length_class(len(token)) for token in tokens],
@@ -126,7 +121,7 @@ def scan(docs: DataFrame, scanner: Scanner, *, text: str = "text") -> DataFrame:
     """
 
     def scanned(texts: pa.Array) -> Columns:
-        return {"secrets": list(map(scanner.spans, texts.to_pylist()))}
+        return {"secrets": scanner.spans(texts)}
 
     schema = "secrets array<struct<kind: string, start: long, end: long>>"
     return with_computed(docs, scanned, [whole_text(text)], schema)
@@ -138,18 +133,33 @@ def redact(
     """Replace each secret in ``text``, overlapping ones together. Other texts and nulls stay."""
 
     def redacted(texts: pa.Array) -> Columns:
-        plain = texts.to_pylist()
-        return {text: [one and _masked(one, scanner.spans(one), placeholder) for one in plain]}
+        found = zip(texts.to_pylist(), scanner.spans(texts))
+        return {text: [_masked(one, spans, placeholder) if spans else one for one, spans in found]}
 
     return with_computed(docs, redacted, [F.make_valid_utf8(text)], f"`{text}` string")
 
 
-def _tokens(text: str) -> Iterator[re.Match[str]]:
+def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match[str]]]:
+    """Each match and its text's row. Arrow's far quicker automaton first rules out most texts."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
+        yield from ((row, match) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
+
+
+def _tokens(texts: pa.Array) -> Iterator[tuple[int, re.Match[str]]]:
     """The long tokens and their long parts, as a key may follow a prefix or sit in a path."""
-    for token in _TOKEN.finditer(text):
-        yield token
+    for row, token in _matches(texts, _TOKEN):
+        yield row, token
         if not token[0].isalnum():
-            yield from _TOKEN_PART.finditer(text, *token.span())
+            yield from ((row, part) for part in _TOKEN_PART.finditer(token.string, *token.span()))
+
+
+def _in_order(found: list[Span]) -> list[Span]:
+    spans, covered = [], 0
+    for span in sorted(found, key=lambda span: span.start):
+        if span.kind != RANDOM or span.end > covered:
+            spans.append(span)
+            covered = max(covered, span.end)
+    return spans
 
 
 def _masked(text: str, spans: list[Span], placeholder: str) -> str:

@@ -2,8 +2,9 @@
 
 import random
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from registry_lake.llm import randomness, secret_scan
@@ -22,9 +23,10 @@ def identifier(seed: int) -> str:
     return "".join(word.strip(".").title() for word in prose(seed).split() if len(word) > 6)[:32]
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=20).map("".join))
 def test_pattern_spans_equal_their_plain_definition(text):
-    spans = [span for span in Scanner({}).spans(text) if span.kind != RANDOM]
+    spans = [span for span in Scanner({}).spans(pa.array([text]))[0] if span.kind != RANDOM]
     assert spans == brute_force.pattern_secrets(text)
 
 
@@ -50,7 +52,7 @@ def test_random_keys_are_rejected_about_as_often_as_the_level_says(encoding):
     ],
 )
 def test_orderly_tokens_are_cleared(token):
-    assert Scanner({}).spans(f"see {token} here") == []
+    assert Scanner({}).spans(pa.array([f"see {token} here"])) == [[]]
 
 
 def test_the_bounds_are_those_of_benjamini_and_hochberg(spark):
@@ -61,8 +63,8 @@ def test_the_bounds_are_those_of_benjamini_and_hochberg(spark):
     exact = max(p for rank, p in enumerate(p_values, 1) if p <= 0.01 * rank / len(p_values))
     assert scanner.cleared_up_to[secret_scan.length_class(32)] == pytest.approx(exact, rel=0.2)
     assert scanner.cleared_up_to[secret_scan.length_class(90)] == 0
-    assert sum(bool(scanner.spans(token)) for token in keys) >= 0.97 * len(keys)
-    assert sum(bool(scanner.spans(token)) for token in names) <= 0.03 * len(names)
+    assert sum(map(bool, scanner.spans(pa.array(keys)))) >= 0.97 * len(keys)
+    assert sum(map(bool, scanner.spans(pa.array(names)))) <= 0.03 * len(names)
 
 
 def test_odd_rows_are_scanned_and_redacted(spark):
