@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from registry_lake.session import is_local, overriding
 from registry_lake.sources import locations
 
-# Once a result is saved, the shuffle files that led to it only take up the executors' disks.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_SAVING = {
+    # Once a result is saved, the shuffle files that led to it only take up the executors' disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a skewed join even where that costs another shuffle, whoever built the session.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +47,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. Meant for narrow rows that are read whole."""
     shared_folder(rows.sparkSession)
-    with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+    with overriding(rows.sparkSession, _WHILE_SAVING):
         return rows.checkpoint()
 
 
@@ -64,7 +68,7 @@ class Workspace:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into Parquet, for wide rows whose readers want few columns."""
-        with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+        with overriding(rows.sparkSession, _WHILE_SAVING):
             return locations.save_parquet(rows, locations.join(self._folder, uuid.uuid4().hex))
 
     def __enter__(self) -> Workspace:
