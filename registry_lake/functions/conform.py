@@ -32,20 +32,23 @@ TYPE_ERROR = "_type_error"
 def parse_record(text: Column) -> Column:
     """A JSON object as a struct of the record's fields; unknown keys are dropped at every depth."""
     schema = StructType([*RECORD.fields, StructField(TYPE_ERROR, StringType())])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": TYPE_ERROR})
+    return json_values.typed(text, schema, columnNameOfCorruptRecord=TYPE_ERROR)
 
 
-def normalized_columns(text: Column, parsed: Column, record_id: Column) -> list[Column]:
+def normalized_columns(
+    text: Column, parsed: Column, rewritten: Column, record_id: Column
+) -> list[Column]:
     """The twelve record columns of a valid JSON record, stored under ``record_id``.
 
-    ``parsed`` is ``parse_record(text)``. The text is read again only in the rare cases that the
-    parsed value leaves open, such as whether a null field was absent.
+    ``parsed`` is ``parse_record(text)``, and ``rewritten`` the text within the parser's limits if it
+    is awkward, else null. The text is read again only in the rare cases that the parsed value
+    leaves open, such as whether a null field was absent.
     """
     values = {name: parsed[name] for name in RECORD.names}
     values[RECORD_ID] = record_id
-    values["busqueda_id"] = _search_id(text, values["busqueda_id"])
-    values["raw_response"] = _reply(text, values["raw_response"])
-    keys = F.json_object_keys(text)
+    values["busqueda_id"] = _search_id(text, values["busqueda_id"], rewritten.isNotNull())
+    values["raw_response"] = _reply(text, values["raw_response"], rewritten.isNotNull())
+    keys = F.json_object_keys(F.coalesce(rewritten, text))
     for name, default in DEFAULTS.items():
         if_absent = F.when(~F.array_contains(keys, name), F.lit(default))
         values[name] = F.coalesce(values[name], if_absent)
@@ -54,29 +57,23 @@ def normalized_columns(text: Column, parsed: Column, record_id: Column) -> list[
 
 def has_reply_object(text: Column) -> Column:
     """Whether a record's ``raw_response`` came as an object, which parsing has turned into text."""
-    return F.from_json(text, "raw_response struct<_: string>")["raw_response"].isNotNull()
+    return json_values.typed(text, "raw_response struct<_: string>")["raw_response"].isNotNull()
 
 
-def _original(text: Column, key: str) -> Column:
-    return json_values.member(json_values.checked_json(text), f"$.{key}")
-
-
-def _search_id(text: Column, parsed: Column) -> Column:
+def _search_id(text: Column, parsed: Column, is_awkward: Column) -> Column:
     # from_json rewrites 12345678.5 as 1.23456785E7.
-    def plain(value: Column) -> Column:
-        return F.when(json_values.json_type(value) == "float", json_values.json_text(value))
+    may_differ = is_awkward | parsed.rlike(r"\A-?\d\.\d+E")
+    return F.when(may_differ, json_values.member_text(text, "busqueda_id")).otherwise(parsed)
 
-    rewritten = parsed.rlike(r"\A-?\d\.\d+E")
-    return F.coalesce(F.when(rewritten, let(_original(text, "busqueda_id"), plain)), parsed)
 
+def _reply(text: Column, parsed: Column, is_awkward: Column) -> Column:
+    def spelt_out(reply: Column) -> Column:
+        # A reply that came as text stays as it is, escapes and all.
+        was_escaped = json_values.has_escaped_pairs(reply) & has_reply_object(text)
+        return F.when(was_escaped, json_values.unescape_pairs(reply)).otherwise(reply)
 
-def _reply(text: Column, parsed: Column) -> Column:
-    # A reply that came as text stays as it is, escapes and all.
-    return (
-        F.when(~json_values.has_escaped_pairs(parsed), parsed)
-        .when(json_values.members(_original(text, "raw_response")).isNull(), parsed)
-        .otherwise(json_values.unescape_pairs(parsed))
-    )
+    exact = F.when(is_awkward, json_values.member_text(text, "raw_response")).otherwise(parsed)
+    return let(exact, spelt_out)
 
 
 def as_json_text(value: Column, data_type: DataType) -> Column:

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from registry_lake.functions import json_limits
 from registry_lake.functions.columns import ColumnOrName, as_column, let
 
 _WHITE_SPACE = " \t\r\n"
@@ -15,12 +17,15 @@ _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
 def is_strict_json(text: ColumnOrName) -> Column:
-    """Whether the text is strict JSON of any type; false for null."""
+    """Whether text within the parser's limits is strict JSON of any type; false for null."""
     return _seal_is_intact(_parse_sealed(text), text)
 
 
-def strict_json(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is strict JSON."""
+def strict_json(text: ColumnOrName, digits: int = json_limits.DOUBLE_DIGITS) -> Column:
+    """The text as a variant, or null unless it is strict JSON.
+
+    What a variant cannot hold is replaced as in :func:`json_limits.within_limits`.
+    """
 
     def unsealed(safe: Column) -> Column:
         return let(
@@ -28,14 +33,53 @@ def strict_json(text: ColumnOrName) -> Column:
             lambda sealed: F.when(_seal_is_intact(sealed, safe), member(sealed, "$[0]")),
         )
 
-    return let(_with_safe_keys(as_column(text)), unsealed)
+    text = as_column(text)
+    rewritten = F.when(json_limits.is_awkward(text), json_limits.within_limits(text, digits))
+    return let(let(rewritten.otherwise(text), _with_safe_keys), unsealed)
+
+
+def outline(text: ColumnOrName) -> Column:
+    """Like :func:`strict_json`, with long numbers cut short so that each keeps its JSON type."""
+    return strict_json(text, json_limits.INTEGER_DIGITS)
 
 
 def checked_json(text: Column) -> Column:
-    """Text that is known to be strict JSON as a variant."""
+    """Strict JSON that is known to be within the parser's limits, as a variant."""
     return F.try_parse_json(_with_safe_keys(text))
 
 
+def typed(text: Column, schema: StructType | str, **options: str) -> Column:
+    """``from_json`` for strict JSON with strings, keys and numbers of any length."""
+    with_short_keys = json_limits.with_long_keys_as_values(text, json_limits.mark_for(text))
+    return F.from_json(with_short_keys, schema, json_limits.LIFTED | options)
+
+
+def member_text(text: Column, key: str) -> Column:
+    """An object's member: a string as it is, else as JSON, in order and with numbers as written."""
+
+    def extracted(mark: Column) -> Column:
+        with_short_keys = json_limits.with_long_keys_as_values(text, mark)
+        quoted = json_limits.with_quoted_numbers(with_short_keys, mark)
+        found = F.from_json(quoted, f"{key} string", json_limits.LIFTED)[key]
+        return json_limits.restored(found, mark)
+
+    return let(json_limits.mark_for(text), extracted)
+
+
+def texts_at(text: Column, paths: Column) -> Column:
+    """The values at paths such as ``a[0].b`` in strict JSON, as JSON with numbers as written."""
+
+    def extracted(mark: Column) -> Column:
+        def at_paths(document: Column) -> Column:
+            found = F.transform(paths, lambda path: member(document, F.concat(F.lit("$."), path)))
+            return F.transform(found, lambda value: json_limits.restored(F.to_json(value), mark))
+
+        quoted = json_limits.within_limits(json_limits.with_quoted_numbers(text, mark))
+        return let(let(quoted, checked_json), at_paths)
+
+    return let(json_limits.mark_for(text), extracted)
+
+
 def _with_safe_keys(text: Column) -> Column:
     # Spark stores half a surrogate pair as "?", and raises when two keys thereby become equal.
     # In keys, such halves are reduced to their hex digits.
@@ -65,7 +109,7 @@ def opens_array(text: ColumnOrName) -> Column:
     return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("[")
 
 
-def member(value: ColumnOrName, path: str) -> Column:
+def member(value: ColumnOrName, path: Column | str) -> Column:
     """The variant at a path such as ``$.a[0].b``; null if there is none."""
     return F.try_variant_get(value, path, "variant")
 
@@ -96,18 +140,14 @@ def variant_type(value: Column) -> Column:
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``integer``, ``float``, ``string``, ``array`` or ``object``.
 
-    A number is an integer if it was written without fraction or exponent. A variant forgets how
-    numbers beyond 64 bits were written: whole ones of up to 38 digits count as integers.
+    A number is an integer if it was written without fraction or exponent. A variant forgets that
+    of numbers beyond 64 bits, so the value must come from an :func:`outline`.
     """
     names = F.str_to_map(
         F.lit("STRING:string,VOID:null,BIGINT:integer,BOOLEAN:boolean,ARRAY:array,OBJECT:object")
     )
-    spark_type = variant_type(value)
-    beyond_64_bits = spark_type.endswith(",0)") & value.try_cast("bigint").isNull()
-    return F.coalesce(
-        F.try_element_at(names, spark_type),
-        F.when(beyond_64_bits, "integer").when(value.isNotNull(), "float"),
-    )
+    named = F.try_element_at(names, variant_type(value))
+    return F.coalesce(named, F.when(value.isNotNull(), "float"))
 
 
 def string_at(value: ColumnOrName, path: str) -> Column:
@@ -130,13 +170,6 @@ def _typed_at(value: ColumnOrName, path: str, target: str, *spark_types: str) ->
     return F.when(found.isin(*spark_types), F.try_variant_get(value, path, target))
 
 
-def json_text(value: Column) -> Column:
-    """A variant as JSON text in which a whole float, ``7.0``, still reads as a float."""
-    text = F.to_json(value)
-    lost_fraction = text.rlike(r"\A-?\d+\z") & (json_type(value) == "float")
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
-
-
 def has_escaped_pairs(text: Column) -> Column:
     """Whether JSON text written by Spark may hold something for :func:`unescape_pairs`."""
     return text.contains("\\uD")

@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.functions import conform, json_values
+from registry_lake.functions import conform, json_limits, json_values
 from registry_lake.functions.columns import let, with_column_once
 from registry_lake.functions.misfits import may_hold_non_text, misfits
 from registry_lake.schema import RECORD, RECORD_ID, SECTIONS
@@ -25,43 +25,51 @@ NO_ID = "no_id"
 READ_ERROR = "read_error"
 
 
-def unreadable_because(payload: Column) -> Column:
-    """Why text or bytes are not one strict UTF-8 JSON object; null if they are."""
-    text = payload.cast("string")
-    return (
-        F.when(text.isNull(), MISSING)
-        .when(~F.is_valid_utf8(text), BAD_UTF8)
-        .when(~json_values.is_strict_json(text), BAD_JSON)
-        .when(~json_values.opens_object(text), NOT_OBJECT)
-    )
-
-
 def inspect(rows: DataFrame, payload: str) -> DataFrame:
     """Judge the JSON text or bytes in the ``payload`` column. Needs no shuffle; works on streams.
 
     Adds ``verdict``; ``misfits``, null for an unreadable payload; ``detail``, the paths of the
-    misfits; and ``record``, the twelve columns under the row's ``partida``, if the verdict is ok.
+    misfits, or the parser's limit that a ``bad_json`` payload exceeds; and ``record``, the twelve
+    columns under the row's ``partida``, if the verdict is ok.
     """
-    judged = with_column_once(rows, "_findings", _findings(payload))
-    return judged.withColumns(_conclusions(payload)).drop("_findings")
+    return _judged(rows, payload).drop("_findings")
+
+
+def _judged(rows: DataFrame, payload: str) -> DataFrame:
+    return with_column_once(rows, "_findings", _findings(payload)).withColumns(_conclusions(payload))
 
 
 # These two expressions take half a second to build, and a stream needs them for every batch.
 @cache
 def _findings(payload: str) -> Column:
-    """Everything that takes reading the payload: a ``problem``, or else its ``content``."""
+    """Everything that takes reading the payload: a ``problem``, or else its ``content``.
+
+    An awkward payload is judged as ``rewritten`` within the parser's limits.
+    """
     text = F.col(payload).cast("string")
 
-    def with_misfits(parsed: Column) -> Column:
-        suspect = parsed[conform.TYPE_ERROR].isNotNull() | may_hold_non_text(text)
-        found = F.when(suspect, misfits(json_values.checked_json(text))).otherwise(F.array())
-        return F.struct(parsed.alias("parsed"), found.alias("misfits"))
+    def findings(rewritten: Column) -> Column:
+        bounded = F.coalesce(rewritten, text)
+
+        def with_misfits(parsed: Column) -> Column:
+            suspect = parsed[conform.TYPE_ERROR].isNotNull() | may_hold_non_text(bounded)
+            found = F.when(suspect, misfits(json_values.checked_json(bounded))).otherwise(F.array())
+            return F.struct(parsed.alias("parsed"), found.alias("misfits"))
+
+        def with_content(problem: Column) -> Column:
+            content = F.when(problem.isNull(), let(conform.parse_record(text), with_misfits))
+            parts = {"problem": problem, "content": content, "rewritten": rewritten}
+            return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-    def with_content(problem: Column) -> Column:
-        content = F.when(problem.isNull(), let(conform.parse_record(text), with_misfits))
-        return F.struct(problem.alias("problem"), content.alias("content"))
+        problem = (
+            F.when(text.isNull(), MISSING)
+            .when(~F.is_valid_utf8(text), BAD_UTF8)
+            .when(~json_values.is_strict_json(bounded), BAD_JSON)
+            .when(~json_values.opens_object(text), NOT_OBJECT)
+        )
+        return let(problem, with_content)
 
-    return let(unreadable_because(text), with_content)
+    return let(F.when(json_limits.is_awkward(text), json_limits.within_limits(text)), findings)
 
 
 @cache
@@ -73,11 +81,13 @@ def _conclusions(payload: str) -> dict[str, Column]:
         F.col("_findings.problem"),
         F.when(F.array_size(found) > 0, MISFIT).otherwise(OK),
     )
-    record = conform.normalized_columns(text, F.col("_findings.content.parsed"), partida)
+    parsed, rewritten = F.col("_findings.content.parsed"), F.col("_findings.rewritten")
+    record = conform.normalized_columns(text, parsed, rewritten, partida)
+    paths = F.when(F.array_size(found) > 0, F.array_join(found["path"], ", "))
     return {
         "verdict": verdict,
         "misfits": found,
-        "detail": F.when(F.array_size(found) > 0, F.array_join(found["path"], ", ")),
+        "detail": paths.when(verdict == BAD_JSON, json_limits.exceeded(F.nvl(rewritten, text))),
         "record": F.when(verdict == OK, F.struct(*record)),
     }
 
@@ -108,7 +118,7 @@ def normalize_saves(saves: DataFrame) -> DataFrame:
     ``raw_form`` says what the source's reply was, and ``dropped_keys`` counts the top-level keys
     that the schema has no column for.
     """
-    keys = F.json_object_keys("payload")
+    keys = F.json_object_keys(F.coalesce("_findings.rewritten", "payload"))
     raw_form = (
         F.when(~F.array_contains(keys, "raw_response"), "absent")
         .when(F.col("record.raw_response").isNull(), "null")
@@ -116,7 +126,7 @@ def normalize_saves(saves: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return accepted(
-        inspect(saves, "payload"),
+        _judged(saves, "payload"),
         "save_seq",
         raw_form.alias("raw_form"),
         F.array_size(F.array_except(keys, F.lit(RECORD.names))).alias("dropped_keys"),
@@ -133,15 +143,18 @@ def verdicts(inspected: DataFrame) -> DataFrame:
     )
 
 
-def diagnoses(inspected: DataFrame) -> DataFrame:
-    """One row per misfit: where it is, what was due there and what was found."""
-    return inspected.select("partida", F.inline("misfits")).select(
+def diagnoses(inspected: DataFrame, payload: str = "payload") -> DataFrame:
+    """One row per misfit: where it is, what was due there and what was found, as it was written."""
+    found = F.col("misfits")
+    written = json_values.texts_at(F.col(payload).cast("string"), found["path"])
+    quoted = F.zip_with(found, written, lambda misfit, text: misfit.withField("value_json", text))
+    return inspected.select("partida", F.inline(F.when(F.array_size(found) > 0, quoted))).select(
         "partida",
         F.col("path").alias("json_path"),
         F.substring_index("path", "[", 1).alias("column_name"),
         F.col("expected").alias("expected_type"),
         json_values.json_type(F.col("value")).alias("actual_type"),
-        json_values.json_text(F.col("value")).alias("value_json"),
+        "value_json",
     )
 
 

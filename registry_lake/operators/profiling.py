@@ -100,10 +100,10 @@ def _patterns(struct: Column, schema: StructType, holder: str) -> Column:
 
 
 def _with_object(rows: DataFrame, payload: str) -> DataFrame:
-    """The rows whose payload is one strict UTF-8 JSON object, with it as variant ``document``."""
+    """The rows whose payload is one strict UTF-8 JSON object, with its outline ``document``."""
     text = F.col(payload).cast("string")
     candidates = rows.where(F.is_valid_utf8(text) & json_values.opens_object(text))
-    parsed = with_column_once(candidates, "document", json_values.strict_json(text))
+    parsed = with_column_once(candidates, "document", json_values.outline(text))
     return parsed.where(F.col("document").isNotNull())
 
 

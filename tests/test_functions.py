@@ -95,7 +95,7 @@ def test_strict_json_is_exactly_one_standard_value(check):
 def test_json_types_go_by_how_a_number_is_written(check):
     cases = {"7": "integer", str(2**64): "integer", "7.0": "float", "7e0": "float", "null": "null"}
     cases |= {"[7]": "array", '{"a":7.0}': "object", "true": "boolean", '""': "string", "x": None}
-    check(lambda text: json_values.json_type(json_values.strict_json(text)), cases)
+    check(lambda text: json_values.json_type(json_values.outline(text)), cases)
 
 
 def test_page_count_is_the_first_one_in_the_bytes(check):

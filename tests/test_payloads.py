@@ -78,10 +78,42 @@ def test_deep_nesting_gets_a_verdict_instead_of_overflowing_the_stack(spark):
     texts = [nested("raw_response", 990), nested("total_pages", 990), nested("x", 5000)]
     judged = inspected(spark, *texts).repartition(1)
     assert [row[1] for row in tuples(payloads.verdicts(judged))] == ["ok", "misfit", "bad_json"]
+    assert tuples(judged, "partida", "detail")[2][1] == "over 999 levels"
     assert tuples(payloads.diagnoses(judged), "actual_type") == [("object",)]
     assert tuples(profiling.key_types(judged, "payload"), "json_type") == [("object",)] * 2
 
 
+def test_numbers_keep_their_type_and_value_as_written(spark):
+    numbers = {"1" + "0" * 39: "integer", "100000000000000000000.0": "float", "1e400": "float"}
+    numbers |= {"12345678901234567.89": "float", "-" + "7" * 2000: "integer"}
+    misfitting = inspected(spark, *(f'{{"total_pages": {number}}}' for number in numbers))
+    found = tuples(payloads.diagnoses(misfitting), "value_json", "actual_type")
+    assert dict(found) == numbers
+    types = tuples(profiling.key_types(misfitting, "payload"), "json_type", "records")
+    assert types == [("float", 3), ("integer", 2)]
+
+    reply = '{"z":[%s,"1e400 \\"7"],"a":true}'
+    texts = (f'{{"busqueda_id": {one}, "raw_response": {reply % one}}}' for one in numbers)
+    stored = tuples(payloads.accepted(inspected(spark, *texts)), "busqueda_id", "raw_response")
+    assert dict(stored) == {number: reply % number for number in numbers}
+
+
+def test_strings_and_keys_of_any_length_are_valid_and_stored_whole(spark):
+    key, long_reply = "k" * 60_000, "ñ" + "x" * 21_000_000
+    texts = [
+        json.dumps({"raw_response": long_reply}),
+        json.dumps({key: 1, "total_pages": 2, "raw_response": {key: [1.5], f"{key}2": "😀"}}),
+        json.dumps({key: 1, "total_pages": "2"}),
+        f'{{"{key}": 1, "\\u006b{key[1:]}" : 2}}',
+        f'{{"{key}\t": 1}}',
+    ]
+    judged = inspected(spark, *texts).select("verdict", "record").toArrow().to_pydict()
+    assert judged["verdict"] == ["ok", "ok", "misfit", "bad_json", "bad_json"]
+    first, second = judged["record"][:2]
+    assert first["raw_response"] == long_reply and first["folios"] == second["folios"] == []
+    assert second["raw_response"] == f'{{"{key}":[1.5],"{key}2":"😀"}}'
+
+
 def test_keys_that_are_half_a_character_stop_nothing(spark):
     halves = r'"\ud800":1,"\uDC01":"\ud83d\ude00","\\ud800":2'
     judged = inspected(spark, f'{{{halves},"is_sarp":0}}', f'{{"raw_response":{{{halves}}}}}')
