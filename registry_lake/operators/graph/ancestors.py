@@ -1,183 +1,100 @@
-"""Sums over each node's distinct ancestors, without listing every node's ancestors.
+"""Sums over each node's distinct ancestors, without listing them.
 
-That list would be quadratic in the length of a chain. But a node with one parent just adds to that
-parent's total, so ancestors are listed only for *anchors*: the nodes where lines merge, and one
-node of each circle. All other nodes are summed along their chains.
-
-One node may also be a *hub*, with so many parents that its ancestors must not be listed again for
-each anchor below it. They are summed once, and added to the total of whatever reaches the hub.
+This is the tree cover of Agrawal, Borgida and Jagadish (1989). Every node picks one child as its
+heir, which makes a forest in which a node's subtree consists of ancestors. Subtrees are intervals,
+so all the ancestors of a node are a few intervals, and their weight is a difference of prefix sums.
+A chain, a ladder of merges and the parents of a hub each need one or two, however large they are.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
+from itertools import cycle, zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake import scratch
-from registry_lake.functions.columns import flag
+from registry_lake.operators.graph.forests import jump_tables, subtree_spans
 from registry_lake.operators.graph.passes import Pass
-from registry_lake.operators.skew import hot_key_rows, lookup_join
-
-
-@dataclass(frozen=True)
-class _Ancestry:
-    """What the sums need to know about the links.
+from registry_lake.operators.skew import SplitWindow
 
-    Attributes:
-        jumps: For the nodes with one parent, tables of the node ``up`` to 1, 2, 4... steps up
-            the chain, and of the ``least`` one on the way. The last spans each chain to its end,
-            or once around the circle that it leads into.
-        anchors: Their ``node``.
-        reach: ``(anchor, node)`` for each anchor's ancestors; for itself only on a circle.
-    """
-
-    jumps: list[Pass]
-    anchors: DataFrame
-    reach: Pass
+_OWNER = ["node", "tree"]
 
 
 def ancestor_totals(links: DataFrame, weights: DataFrame) -> DataFrame:
     """For each node, the sums of the weights of its distinct ancestors other than itself.
 
-    ``links`` has distinct ``node`` and ``parent``, never equal, and is read several times.
-    ``weights`` has one row for every node: ``node`` and any integer columns, as has the result.
+    ``links`` has distinct ``node`` and ``parent``, never equal. ``weights`` has one row for every
+    node: ``node`` and any integer columns, as has the result.
     """
-    weights = scratch.checkpoint(weights)
-    degrees = Pass.first(
-        links.groupBy("node").agg(F.count("*").alias("ways"), F.min("parent").alias("up")),
-        widest=F.max(F.struct("ways", "node")),
-    )
-    widest = degrees.gauges.widest
-    if widest and widest.ways >= max(2, hot_key_rows(links.sparkSession)):
-        is_hub = F.col("node") == widest.node
-        totals = _totals_with_hub(_trace(links, degrees.rows, is_hub), weights, widest.node)
-    else:
-        totals = _totals(_trace(links, degrees.rows, F.lit(False)), weights)
-    return totals.join(weights.select("node", F.struct("*").alias("own")), "node").select(
-        "node", *((F.col(name) - F.col("own")[name]).alias(name) for name in _measures(weights))
-    )
-
-
-def _measures(weights: DataFrame) -> list[str]:
-    return [name for name in weights.columns if name != "node"]
-
-
-def _trace(links: DataFrame, degrees: DataFrame, is_hub: Column) -> _Ancestry:
-    """The ancestry, in which the hub's links are followed only for the hub itself."""
-    jumps = _jump_tables(degrees.where("ways = 1").select("node", "up"))
-    chain_ends = jumps[-1].rows
-    merges = degrees.where("ways > 1").select("node")
-    anchors = merges.union(chain_ends.where("node = least").select("node"))
-
-    parents = Pass.first(links.join(anchors, "node", "left_semi"))
-    above = parents.with_next("parent", chain_ends).select(
-        "node", F.coalesce("next.up", "parent").alias("up")
-    )
-    hot = parents.hot("parent") + jumps[-1].hot("up")
-    next_merges = lookup_join(above, merges.where(~is_hub).toDF("up"), ["up"], "left_semi", hot)
-    sources = _closure(next_merges).union(anchors.select("node", "node")).toDF("anchor", "node")
-    # Both sides come straight from saved rows, so adaptive execution splits whichever is skewed.
-    starts = sources.join(parents.rows, "node").select("anchor", F.col("parent").alias("node"))
-
-    reach = Pass.first(starts.distinct())
-    # Longest jumps first, so that the pairs reach their full number only in the last pass.
-    for table in reversed(jumps[:-1]):
-        here_and_there = F.explode(F.array("node", F.coalesce("next.up", "node"))).alias("node")
-        spread = reach.with_next("node", table.rows).select("anchor", here_and_there)
-        reach = reach.then(spread.distinct())
-    return _Ancestry(jumps, anchors, reach)
-
-
-def _jump_tables(steps: DataFrame) -> list[Pass]:
-    targets = F.count_distinct("up")
-    tables = [Pass.first(steps.withColumn("least", F.col("up")), targets=targets)]
-    while True:
-        last = tables[-1]
-        doubled = last.with_next("up", last.rows).select(
-            "node",
-            F.coalesce("next.up", "up").alias("up"),
-            F.least("least", "next.least").alias("least"),
-            (F.col("next.least") < F.col("least")).alias("lowered"),
-        )
-        table = last.then(doubled, targets=targets, lowered=F.count_if("lowered"))
-        tables.append(table)
-        # Fewer and fewer nodes are pointed at, until only chain ends and circles are left.
-        if table.gauges.targets == last.gauges.targets and not table.gauges.lowered:
-            return tables
-
-
-def _closure(steps: DataFrame) -> DataFrame:
-    """``(node, up)`` for everything reachable. Each pass extends only the longest known paths."""
-    span, longest = 1, F.max("hops")
-    paths = Pass.first(steps.distinct().withColumn("hops", F.lit(1).cast("long")), longest=longest)
-    while paths.gauges.longest == span:
-        known = paths.rows.select("node", "up", "hops")
-        onward = known.toDF("up", "beyond", "more_hops")
-        extended = lookup_join(
-            known.where(F.col("hops") == span), onward, ["up"], "inner", paths.hot("up")
-        ).select("node", "beyond", F.col("hops") + F.col("more_hops"))
-        shortest = known.union(extended).groupBy("node", "up").agg(F.min("hops").alias("hops"))
-        paths, span = paths.then(shortest, longest=longest), span * 2
-    return paths.rows.select("node", "up")
-
-
-def _totals(ancestry: _Ancestry, weights: DataFrame) -> DataFrame:
-    """The sums over each node and its ancestors."""
-    measures, anchors, reach = _measures(weights), ancestry.anchors, ancestry.reach
-    counted = reach.rows.where("node != anchor").union(anchors.select("node", "node"))
-    anchor_totals = (
-        lookup_join(counted, weights, ["node"], "inner", reach.hot("node"))
-        .groupBy(F.col("anchor").alias("node"))
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
-    # A node that its own anchor stems from lies on a circle, and is in that anchor's total already.
-    on_circles = (
-        reach.with_next("node", ancestry.jumps[-1].rows)
-        .where(F.col("anchor").isin(F.col("next.up"), F.col("next.least")))
-        .select("node", F.lit(True).alias("is_counted"))
-        .distinct()
-    )
-    chained = (
-        weights.join(anchors, "node", "left_anti")
-        .join(ancestry.jumps[0].rows, "node", "left")
-        .join(on_circles, "node", "left")
-        .select("node", "up", *(_unless("is_counted", name).alias(name) for name in measures))
-    )
-    return _sum_along_chains(chained.unionByName(anchor_totals, allowMissingColumns=True), measures)
-
-
-def _totals_with_hub(ancestry: _Ancestry, weights: DataFrame, hub: object) -> DataFrame:
-    """:func:`_totals`, taking the hub for a root and adding what lies above it afterwards."""
-    measures, reach = _measures(weights), ancestry.reach
-    is_hub, of_hub = F.col("node") == hub, F.col("anchor") == hub
-    above = reach.rows.where(of_hub).select("node", F.lit(True).alias("is_above"))
-    marked = weights.join(above, "node", "left").withColumn("is_above", flag("is_above") | is_hub)
-    hub_totals = marked.where("is_above").agg(*map(F.sum, measures)).first()
-    others = _Ancestry(
-        ancestry.jumps, ancestry.anchors.where(~is_hub), reach.then(reach.rows.where(~of_hub))
+    given, weights = Pass.first(links), scratch.checkpoint(weights)
+    ascents = jump_tables(_main_parents(given))
+    heirs = scratch.checkpoint(_heirs(given, ascents))
+    descents = jump_tables(heirs)
+    circles = descents[-1].where(F.col("node") == F.col("least"))
+    spans = subtree_spans(heirs.join(circles, "node", "left_anti"), weights)
+
+    # Pairs of a node and an ancestor of it: the links, with the jumps of one length.
+    up = (table.select("node", "to") for table in ascents[1:])
+    down = (table.select("to", "node") for table in descents[1:])
+    direct = given.rows.select("node", F.col("parent").alias("source"))
+    strides = [reduce(DataFrame.union, filter(None, both), direct) for both in zip_longest(up, down)]
+
+    measures = [name for name in weights.columns if name != "node"]
+    inside = (F.col("high")[name] - F.col("low")[name] for name in measures)
+    shares = weights.select("node", *((-F.col(name)).alias(name) for name in measures))
+    shares = shares.union(_inherited(spans, strides).select("node", *inside))
+    return shares.groupBy("node").agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _main_parents(links: Pass) -> DataFrame:
+    """``(node, to)``: a parent chosen by chance, but if possible one that has parents itself."""
+    marked = links.with_next("parent", links.rows.select("node").distinct())
+    preference = F.struct(F.col("next").isNotNull(), F.xxhash64("node", "parent"), "parent")
+    return marked.groupBy("node").agg(F.max(preference)["parent"].alias("to"))
+
+
+def _heirs(links: Pass, ascents: list[DataFrame]) -> DataFrame:
+    """``(node, to, rank)``: the child that seems to have the most descendants.
+
+    Any child gives the right sums; this one gives few intervals. The rank puts nodes with the same
+    heavy children side by side, so that two hubs can share their parents as one interval.
+    """
+    arrivals = (table.select("to", F.lit(2.0**level)) for level, table in enumerate(ascents))
+    below = reduce(DataFrame.union, arrivals).toDF("node", "stride").groupBy("node")
+    weighed = links.with_next("node", below.agg(F.sum("stride").alias("descendants")))
+    weight = F.nvl("next.descendants", F.lit(0.0)) + 1
+    return (
+        weighed.groupBy("parent")
+        .agg(F.max(F.struct(weight, "node"))["node"], F.sum(weight) + F.hash("parent") / 2**32)
+        .toDF("node", "to", "rank")
     )
-    beside_hub = (_unless("is_above", name).alias(f"{name}_beside") for name in measures)
-    meets_hub = is_hub.cast("long").alias("meets_hub")
-    totals = _totals(others, marked.select("node", *measures, *beside_hub, meets_hub))
-
-    def total(name: str, of_the_hub: int) -> Column:
-        with_hub = F.when(F.col("meets_hub") > 0, F.col(f"{name}_beside") + of_the_hub)
-        return with_hub.otherwise(F.col(name)).alias(name)
-
-    return totals.select("node", *map(total, measures, hub_totals))
 
 
-def _unless(condition: str, measure: str) -> Column:
-    return F.when(F.col(condition), 0).otherwise(F.col(measure))
+def _inherited(spans: DataFrame, strides: list[DataFrame]) -> DataFrame:
+    """Give each node the intervals of its sources, merged, until none gains an ancestor.
 
-
-def _sum_along_chains(shares: DataFrame, measures: list[str]) -> DataFrame:
-    """Each node's measures plus those of all the nodes ``up`` its chain, which must end."""
-    state = Pass.first(shares, unfinished=F.count("up"))
-    while state.gauges.unfinished:
-        sums = (F.col(name) + F.coalesce(F.col("next")[name], F.lit(0)) for name in measures)
-        doubled = state.with_next("up", state.rows).select("node", "next.up", *sums)
-        state = state.then(doubled.toDF("node", "up", *measures), unfinished=F.count("up"))
+    The links alone decide the result. The jumps only spare a pass per link of a long path.
+    """
+    start = F.col("low.position").alias("start")
+    covered = F.sum((F.col("high.position") - F.col("low.position")).cast("decimal(38, 0)"))
+    state = Pass.first(spans, covered=covered)
+
+    def handed_down(sources: DataFrame) -> DataFrame:
+        # Both sides come straight from saved rows, so adaptive execution splits whichever is skewed.
+        return sources.join(state.rows.withColumnRenamed("node", "source"), "source").drop("source")
+
+    guide = handed_down(reduce(DataFrame.union, strides)).select(*_OWNER, start)
+    window = SplitWindow(guide, _OWNER, ["start"])
+    opening = F.when(F.nvl(F.col("start") > F.col("reached"), F.lit(True)), F.col("low"))
+    for sources in cycle(strides):
+        gathered = state.rows.unionByName(handed_down(sources))
+        widest = gathered.groupBy(*_OWNER, "low").agg(F.max("high").alias("high")).select("*", start)
+        ordered = window.preceding_max(widest, "reached", F.col("high.position"))
+        merged = window.running_max(ordered, "opened", opening).groupBy(*_OWNER, "opened")
+        before = state.gauges.covered
+        state = state.then(merged.agg(F.max("high")).toDF(*spans.columns), covered=covered)
+        if state.gauges.covered == before:
+            break
     return state.rows

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from registry_lake import scratch
 from registry_lake.operators.skew import hot_key_rows, hot_keys, lookup_join
-from registry_lake.sources import locations
 
 # A checkpoint is quicker than a table, but keeps the optimizer's size estimate, which every
 # self-join squares. A table every few passes resets that, before planning itself gets slow.
@@ -38,7 +37,8 @@ class Pass:
         if number % _PASSES_PER_TABLE:
             saved = scratch.checkpoint(rows)
         else:
-            saved = locations.save_parquet(rows, scratch.new_folder(rows.sparkSession, "graph"))
+            with scratch.Workspace(rows.sparkSession, "graph") as work:
+                saved = scratch.checkpoint(work.stage(rows))
         named = (gauge.alias(name) for name, gauge in {"size": F.count("*"), **gauges}.items())
         return cls(saved, saved.agg(*named).first(), number)
 
@@ -49,5 +49,12 @@ class Pass:
 
     def with_next(self, key: str, nodes: DataFrame) -> DataFrame:
         """Add ``next``: the row of ``nodes`` that the ``key`` column points at, or null."""
-        lookup = nodes.select(F.col("node").alias(key), F.struct("*").alias("next"))
-        return lookup_join(self.rows, lookup, [key], hot=self.hot(key))
+        return with_row_of(self.rows, key, nodes, self.hot(key))
+
+
+def with_row_of(
+    rows: DataFrame, key: str, nodes: DataFrame, hot: list[int], name: str = "next"
+) -> DataFrame:
+    """Add the row of ``nodes`` that a ``key`` column with these ``hot`` values points at."""
+    lookup = nodes.select(F.col("node").alias(key), F.struct("*").alias(name))
+    return lookup_join(rows, lookup, [key], hot=hot)

@@ -1,19 +1,23 @@
-"""The nearest root of every node: shortest paths, with chains skipped by pointer jumping."""
+"""The nearest root of every node: shortest paths, found by bypassing ever more of the nodes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from registry_lake.operators.graph.passes import Pass
+from registry_lake.operators.graph.passes import Pass, with_row_of
+
+# A node with more open links than this is not bypassed, as that would multiply its children's.
+_MAX_WAYS = 16
 
 
 def nearest_roots(links: DataFrame) -> DataFrame:
     """``(node, depth, root)`` for each node with links; both null if it reaches no root.
 
     ``links`` has distinct ``node`` and ``parent``. A root is a node without links, and ties go to
-    the least. Each pass takes over the parents' best answers, and skips any parent that has only
-    one way on, so links never multiply. Only merges in series cost a pass each.
+    the least. Each pass takes over the parents' best answers, drops the links that can no longer
+    better one, and replaces a link to a bypassed node by that node's own links. A fixed share of
+    the nodes is bypassed, merges included, so ladders as well as chains take logarithmic passes.
     """
     given = Pass.first(links)
     at_root = F.col("next").isNull()
@@ -40,22 +44,43 @@ def _answer(depth: Column, root: Column) -> Column:
 
 def _advance(state: Pass, longest: int) -> DataFrame:
     """One pass over the links. A link whose parent is null has nothing more to offer."""
-    way_on = F.when(F.col("parent").isNotNull(), F.struct("parent", "hops"))
+    hot_nodes, hot_parents = state.hot("node"), state.hot("parent")
+    ways = F.count("parent")
+    turn = F.when(ways.between(2, _MAX_WAYS), F.struct(ways, F.hash("node", F.lit(state.number))))
     nodes = state.rows.groupBy("node").agg(
-        F.min("best").alias("best"), F.count("parent").alias("ways"), F.min(way_on).alias("way")
+        F.min("best").alias("best"), ways.alias("ways"), turn.alias("turn")
     )
+    links = with_row_of(state.rows, "node", nodes, hot_nodes, "own")
+    offers = _offers(with_row_of(links, "parent", nodes, hot_parents))
+
     offered = _answer(F.col("next.best.depth") + F.col("hops"), F.col("next.best.root"))
-    best = F.least("best", offered)
-    at_merge = F.col("next.ways") > 1
-    parent = F.when(at_merge, F.col("parent")).otherwise(F.col("next.way.parent"))
-    hops = F.col("hops") + F.when(at_merge, 0).otherwise(F.col("next.way.hops"))
-    is_no_circle = (parent != F.col("node")) & (hops <= longest)
-    return (
-        state.with_next("parent", nodes)
-        .groupBy("node", F.when(is_no_circle, parent).alias("parent"))
-        .agg(
-            F.min(hops).alias("hops"),
-            F.min(best).alias("best"),
-            F.max(~best.eqNullSafe(F.col("best"))).alias("improved"),
-        )
+    as_it_is = F.array(F.struct("parent", F.lit(0).cast("long").alias("hops")))
+    extended = with_row_of(links, "parent", offers, hot_parents).select(
+        "node",
+        "hops",
+        F.col("own.best").alias("known"),
+        F.least("own.best", offered).alias("best"),
+        F.explode_outer(F.coalesce("next.bypass", as_it_is)).alias("way"),
+    )
+    hops = F.col("hops") + F.col("way.hops")
+    is_open = (F.col("way.parent") != F.col("node")) & (hops < F.nvl("best.depth", F.lit(longest)))
+    return extended.groupBy("node", F.when(is_open, F.col("way.parent")).alias("parent")).agg(
+        F.min(hops).alias("hops"),
+        F.min("best").alias("best"),
+        F.max(~F.col("best").eqNullSafe(F.col("known"))).alias("improved"),
+    )
+
+
+def _offers(links: DataFrame) -> DataFrame:
+    """Each node's ``best`` answer and, if it is bypassed in this pass, its links as ``bypass``.
+
+    A node with one way on always is. A merge is if its turn, which goes by fewest ways and then by
+    chance, comes before that of every merge among its parents.
+    """
+    is_narrow = F.col("own.ways") <= _MAX_WAYS
+    is_first = F.coalesce(F.col("own.turn") < F.col("next.turn"), F.lit(True))
+    way = F.when(is_narrow & F.col("parent").isNotNull(), F.struct("parent", "hops"))
+    return links.groupBy("node").agg(
+        F.min("own.best").alias("best"),
+        F.when(F.every(is_narrow & is_first), F.collect_list(way)).alias("bypass"),
     )

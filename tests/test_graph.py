@@ -8,7 +8,8 @@ import pytest
 from registry_lake.operators import graph
 from registry_lake.operators.graph.passes import Pass
 from registry_lake.operators.skew import HOT_KEY_ROWS_OPTION
-from tests.support.rows import columns, settings, tuples
+from registry_lake.session import overriding
+from tests.support.rows import columns, tuples
 
 
 def shapes(draw):
@@ -102,15 +103,27 @@ def pass_sizes(monkeypatch):
     return sizes
 
 
-def test_a_hubs_ancestors_are_not_listed_again_for_each_merge_below_it(spark, pass_sizes):
+def test_the_ancestors_of_two_hubs_are_not_listed_again_for_each_merge_below(spark, pass_sizes):
     draw = random.Random(5)
-    above, below = [f"above {n}" for n in range(200)], [f"below {n}" for n in range(200)]
-    links = {("hub", node) for node in above} | {(node, "hub") for node in below[:150]}
+    above, below = [f"above {n}" for n in range(300)], [f"below {n}" for n in range(300)]
+    links = {("hub", node) for node in above[:200]} | {("twin", node) for node in above[100:]}
+    links |= {(node, "hub") for node in below[:200]} | {(node, "twin") for node in below[100:]}
     links |= {(node, draw.choice(above + below + ["aside"])) for node in above[:30] + below}
     links = sorted((child, parent) for child, parent in links if child != parent)
-    with settings(spark, {HOT_KEY_ROWS_OPTION: "100"}):
+    with overriding(spark, {HOT_KEY_ROWS_OPTION: "100"}):
         assert_ancestor_totals(spark, links)
-    assert max(pass_sizes) <= 2 * len(links)
+    assert max(pass_sizes) <= 3 * len(links)
+
+
+def test_a_ladder_of_merges_takes_few_passes_of_linear_size(spark, pass_sizes):
+    top = 2001
+    ladder = as_frame(spark, [(n, n - step) for n in range(2, top + 1) for step in (1, 2)])
+    assert tuples(graph.nearest_roots(ladder)) == [(n, n // 2, n % 2) for n in range(2, top + 1)]
+    assert len(pass_sizes) < 40
+    weights = spark.range(top + 1).selectExpr("id AS node", "1L AS one")
+    expected = [(0, 0), (1, 0), *((n, n) for n in range(2, top + 1))]
+    assert tuples(graph.ancestor_totals(ladder, weights)) == expected
+    assert len(pass_sizes) < 80 and max(pass_sizes) <= 5 * top
 
 
 def test_a_long_chain_takes_few_passes_of_linear_size(spark, pass_sizes):
@@ -119,4 +132,4 @@ def test_a_long_chain_takes_few_passes_of_linear_size(spark, pass_sizes):
     weights = spark.range(length + 1).selectExpr("id AS node", "1L AS one")
     assert tuples(graph.ancestor_totals(chain, weights)) == [(n, n) for n in range(length + 1)]
     assert tuples(graph.nearest_roots(chain)) == [(n, n, 0) for n in range(1, length + 1)]
-    assert len(pass_sizes) < 60 and max(pass_sizes) <= 2 * length
+    assert len(pass_sizes) < 60 and max(pass_sizes) <= 2 * (length + 1)
