@@ -55,15 +55,26 @@ def metadata_files(objects: DataFrame) -> DataFrame:
     return owned.where(F.col("object_key") == keys.metadata_key("partida"))
 
 
-def read_metadata(bucket: ReadableBucket, ids: DataFrame) -> DataFrame:
-    """The ``content`` of each id's legacy JSON file, or the ``error`` that reading it raised."""
+def read_metadata(
+    bucket: ReadableBucket,
+    ids: DataFrame | None = None,
+    reserved: Sequence[str] = keys.RESERVED_FOLDERS,
+) -> DataFrame:
+    """The ``content`` of the JSON file of the given legacy ids, or of all, or its read ``error``."""
+    if ids is None:
+        files = bucket.read_per_folder(keys.METADATA_SUFFIX).withColumnRenamed("folder", "partida")
+        return files.where(~F.col("partida").isin(*reserved))
     requests = ids.withColumn("object_key", keys.metadata_key("partida"))
     return bucket.read(requests, suffix=keys.METADATA_SUFFIX)
 
 
-def inspect_legacy(bucket: ReadableBucket, ids: DataFrame | None = None) -> DataFrame:
+def inspect_legacy(
+    bucket: ReadableBucket,
+    ids: DataFrame | None = None,
+    reserved: Sequence[str] = keys.RESERVED_FOLDERS,
+) -> DataFrame:
     """Read and judge the legacy record of the given ids, or of all."""
-    return inspect_files(read_metadata(bucket, legacy_ids(bucket) if ids is None else ids))
+    return inspect_files(read_metadata(bucket, ids, reserved))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -75,6 +86,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         F.coalesce(error, "detail").alias("detail"),
         "misfits",
         "record",
+        F.col("content").alias("payload"),
     )
 
 

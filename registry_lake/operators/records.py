@@ -33,9 +33,9 @@ def upsert(records: DataFrame, updates: DataFrame) -> DataFrame:
     """The table with each update in place of all the rows of its id. Fields never merge.
 
     ``updates`` has one row per id and is read twice, so stage it first. Only its ids meet the
-    table, which is not shuffled at all while Spark finds them small enough to broadcast.
+    table, and both sides come straight from a scan, so adaptive execution splits a hot id.
     """
-    untouched = lookup_join(records, updates.select(RECORD_ID), [RECORD_ID], "left_anti")
+    untouched = records.join(updates.select(RECORD_ID), RECORD_ID, "left_anti")
     return untouched.unionByName(updates.select(*records.columns))
 
 

@@ -12,7 +12,7 @@ from registry_lake.jobs import curate
 from registry_lake.lake import Lake
 from registry_lake.operators import records
 from registry_lake.operators.payloads import section_sizes
-from registry_lake.schema import RECORD, RECORD_ID
+from registry_lake.schema import RECORD, RECORD_ID, narrowed
 from registry_lake.sources import catalog
 from registry_lake.sources.snapshot import Snapshot
 from registry_lake.sources.tables import Table
@@ -20,13 +20,19 @@ from registry_lake.sources.tables import Table
 # Snapshot queries declare their table here, away from any real one in the default database.
 SNAPSHOT_DATABASE = "registry_snapshot"
 
+# A second SQL table over the same files, for questions that need two of an entry's 25 fields.
+ACTS_TABLE = "partida_acts"
+ACTS_SCHEMA = narrowed(
+    [RECORD_ID, "oficina_registral", "total_pages", "asientos.codActo", "asientos.numPag"]
+)
+
 ENTRIES_BY_OFFICE_AND_ACT = """
     SELECT oficina_registral,
            entry.codActo AS cod_acto,
            count(DISTINCT partida_registral) AS records,
            count(*) AS entries,
            coalesce(sum(entry.numPag), 0) AS pages
-    FROM partidas LATERAL VIEW explode(asientos) AS entry
+    FROM partida_acts LATERAL VIEW explode(asientos) AS entry
     WHERE entry IS NOT NULL
     GROUP BY oficina_registral, entry.codActo
 """
@@ -37,6 +43,16 @@ ROWS_BY_AREA = """
     GROUP BY area_registral
 """
 
+HOLDINGS_BY_OFFICE = """
+    SELECT oficina_registral,
+           count(*) AS row_count,
+           count(DISTINCT partida_registral) AS records,
+           coalesce(sum(array_size(array_compact(asientos))), 0) AS entries,
+           coalesce(sum(total_pages), 0) AS pages
+    FROM partida_acts
+    GROUP BY oficina_registral
+"""
+
 _HEADLINE = ("busqueda_id", "oficina_registral", "total_pages", "scraped_at")
 
 
@@ -50,6 +66,12 @@ def _table_of(rows: DataFrame) -> Table:
     return table
 
 
+def _declared(table: Table) -> Table:
+    catalog.register_table(table, SNAPSHOT_DATABASE)
+    catalog.register_table(table, SNAPSHOT_DATABASE, ACTS_TABLE, ACTS_SCHEMA)
+    return table
+
+
 def scan_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table and load it, then load a location without one: what each holds."""
 
@@ -83,7 +105,7 @@ def upsert_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the logged saves to the table, the last call replacing the whole record: its rows."""
     snapshot = Snapshot(spark, data_dir)
     lake = Lake.view_of(snapshot)
-    curate.apply_saves(lake.table, snapshot.table("record_saves", spread=True), lake.reports)
+    curate.apply_saves(lake.table, snapshot.table("record_saves"), lake.reports)
     return lake.table.read().select(RECORD_ID, *_HEADLINE, "is_sarp", *section_sizes())
 
 
@@ -146,11 +168,26 @@ def sql_query(
     spark: SparkSession, data_dir: str, *, sql: str = ENTRIES_BY_OFFICE_AND_ACT
 ) -> DataFrame:
     """Write and declare the table, then answer SQL: by default, entries per office and act."""
-    catalog.register_table(_table_of(Snapshot(spark, data_dir).records()), SNAPSHOT_DATABASE)
+    _declared(_table_of(Snapshot(spark, data_dir).records()))
     output = scratch.new_folder(spark, "results")
     return catalog.run_sql(spark, sql, database=SNAPSHOT_DATABASE, output=output)
 
 
+def sql_after_saves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the table once, and ask SQL what each office holds before and after the saves."""
+
+    def holdings(phase: str) -> DataFrame:
+        output = scratch.new_folder(spark, "results")
+        rows = catalog.run_sql(spark, HOLDINGS_BY_OFFICE, database=SNAPSHOT_DATABASE, output=output)
+        return rows.select(F.lit(phase).alias("phase"), "*")
+
+    snapshot = Snapshot(spark, data_dir)
+    table = _declared(_table_of(records.clustered_by_id(snapshot.records())))
+    before = holdings("before")
+    curate.apply_saves(table, snapshot.table("record_saves"), scratch.new_folder(spark, "reports"))
+    return before.union(holdings("after"))
+
+
 def stringify_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a query's result as CSV, with every cell as text and nulls kept: its rows read back."""
     columns = (RECORD_ID, "oficina_registral", "total_pages", "is_sarp", "raw_response", "folios")

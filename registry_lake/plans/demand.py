@@ -51,7 +51,7 @@ def scrape_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot.table("lookup_requests"),
         snapshot.records(),
         snapshot.listing(),
-        snapshot.table("record_saves", spread=True),
+        snapshot.table("record_saves"),
         snapshot.table("document_uploads"),
     )
 

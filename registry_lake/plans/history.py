@@ -11,23 +11,23 @@ from registry_lake.sources.snapshot import Snapshot
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that the saves amount to, and the columns affected."""
     snapshot = Snapshot(spark, data_dir)
-    return changes.change_feed(snapshot.records(), snapshot.table("record_saves", spread=True))
+    return changes.change_feed(snapshot.records(), snapshot.table("record_saves"))
 
 
 def new_entries_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registrations that rescrapes found and the table did not hold yet."""
     snapshot = Snapshot(spark, data_dir)
-    saves = snapshot.table("record_saves", spread=True)
+    saves = snapshot.table("record_saves")
     return changes.new_registrations(snapshot.records(), saves)
 
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One version per real change of a record, with its period of validity."""
-    return changes.history(Snapshot(spark, data_dir).table("record_saves", spread=True))
+    return changes.history(Snapshot(spark, data_dir).table("record_saves"))
 
 
 def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lookup replayed against the record as it stood at the time of the request."""
     snapshot = Snapshot(spark, data_dir)
-    saves = snapshot.table("record_saves", spread=True)
+    saves = snapshot.table("record_saves")
     return changes.replay_lookups(snapshot.table("lookup_requests"), saves, snapshot.records())

@@ -12,11 +12,11 @@ from registry_lake.sources.snapshot import Snapshot
 
 
 def _legacy_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout.metadata_files(Snapshot(spark, data_dir).table("bucket_objects", spread=True))
+    return layout.metadata_files(Snapshot(spark, data_dir).table("bucket_objects"))
 
 
 def _saves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).table("record_saves", spread=True)
+    return Snapshot(spark, data_dir).table("record_saves")
 
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def _folder(spark: SparkSession) -> str:
 def stream_upsert_records(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
     """Keep the table current from the saves, replayed in several batches: its final rows."""
     snapshot = Snapshot(spark, data_dir)
-    saves = replay(snapshot.table("record_saves"), batches, "logged_at", "save_seq")
-    table = RecordUpserts(snapshot.scratch_table(), _folder(spark)).catch_up(saves)
+    with replay(snapshot.table("record_saves"), batches, "logged_at", "save_seq") as saves:
+        table = RecordUpserts(snapshot.scratch_table(), _folder(spark)).catch_up(saves)
     scalars = ("busqueda_id", "oficina_registral", "total_pages", "scraped_at")
     return table.select(RECORD_ID, *scalars, *section_sizes("asientos"))
 
@@ -48,14 +48,14 @@ def stream_ingest_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_save_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves per hour: accepted, rejected by cause, and late."""
-    saves = Snapshot(spark, data_dir).stream("record_saves", spread=True)
+    saves = Snapshot(spark, data_dir).stream("record_saves")
     return SaveQuality(spark, _folder(spark)).catch_up(saves)
 
 
 def stream_record_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each record had both its metadata and its PDF."""
     snapshot = Snapshot(spark, data_dir)
-    saves = snapshot.stream("record_saves", spread=True)
+    saves = snapshot.stream("record_saves")
     job = RecordCompletion(spark, _folder(spark))
     return job.catch_up(saves, snapshot.stream("document_uploads"))
 

@@ -1,19 +1,18 @@
 """Buckets as DataFrames: list, read, write and copy objects in bulk, from Spark tasks.
 
-Every method is lazy. Writes and copies may be repeated safely, as they are when a task is
-retried; save their result once, so that they are not repeated each time it is read.
+A listing takes the names when it is asked for; everything else is lazy. Writes and copies may be
+repeated safely, as they are when a task is retried; save their result once, so that they are not
+repeated each time it is read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from contextlib import suppress
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import (
@@ -22,6 +21,7 @@ from pyspark.sql.types import (
     DataType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -29,9 +29,11 @@ from pyspark.sql.types import (
 from registry_lake import scratch
 from registry_lake.functions import keys
 from registry_lake.session import parallelism
-from registry_lake.sources import files, locations
-
-cloudpickle.register_pickle_by_value(files)
+from registry_lake.sources import locations
+from registry_lake.sources.stores import s3, tasks
+from registry_lake.sources.stores.base import Span, Store
+from registry_lake.sources.stores.folders import INTERNAL_FOLDER, FolderStore
+from registry_lake.sources.stores.scratch import ScratchFolders, ScratchS3
 
 DEFAULT_CONTENT_TYPE = "application/octet-stream"
 
@@ -41,18 +43,17 @@ LISTING = (
     .add("size_bytes", LongType())
     .add("last_modified", TimestampType())
 )
-_ENTRIES = (
-    StructType()
-    .add("object_key", StringType())
-    .add("is_folder", BooleanType())
-    .add("size_bytes", LongType())
-    .add("last_modified", TimestampType())
-)
+_SPANS = StructType([StructField(name, StringType()) for name in Span._fields])
+_FINDINGS = StructType([*LISTING.fields, StructField("span", _SPANS)])
 _FOLDERS = StructType().add("folder", StringType())
 
 
 class ReadableBucket(Protocol):
-    """What the jobs that change nothing need from a bucket."""
+    """What the jobs that change nothing need from a bucket.
+
+    ``content`` and ``error`` are both null if there is no such object; an empty object has empty
+    content.
+    """
 
     def listing(self, prefix: str = "") -> DataFrame:
         """``(object_key, size_bytes, last_modified)`` of the keys that start with plain text."""
@@ -66,10 +67,19 @@ class ReadableBucket(Protocol):
     def read(self, requests: DataFrame, *, suffix: str = "") -> DataFrame:
         """Add ``content`` and ``error`` to rows of distinct ``object_key``.
 
-        Both are null if there is no such object; an empty object has empty content. A ``suffix``
-        that all the keys share spares a bucket that must be scanned from moving other objects.
+        A ``suffix`` that all the keys share spares a bucket that must be scanned from moving other
+        objects.
         """
 
+    def read_where(self, condition: Column) -> DataFrame:
+        """The rows of the listing that meet a condition, with ``content`` and ``error``."""
+
+    def read_per_folder(self, suffix: str) -> DataFrame:
+        """Each top-level ``folder``, with ``content`` and ``error`` of its name plus ``suffix``."""
+
+    def live(self) -> ReadableBucket:
+        """The same bucket, listed as it is now and not as an inventory remembers it."""
+
 
 def top_folders(listing: DataFrame) -> DataFrame:
     """``(folder)``: the distinct top-level folders of a listing."""
@@ -83,79 +93,77 @@ def raise_on_error(outcomes: DataFrame, done: str) -> None:
         raise OSError(f"{failures} objects could not be {done}, such as: {example}")
 
 
-def _spread(rows: DataFrame, key: str = "object_key") -> DataFrame:
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
     # The number is explicit because keys are small: by size alone, Spark would merge millions of
     # requests into a few tasks.
-    return rows.repartition(parallelism(rows.sparkSession), key)
+    return rows.repartition(parallelism(rows.sparkSession), *(columns or ["object_key"]))
 
 
 class Bucket:
     """The objects under a root such as ``s3a://name`` or a folder that all executors mount.
 
-    A store lists one folder at a time, so the names in the largest folder pass through one task.
-    Beyond some tens of millions of keys, give the store's own ``inventory`` report as a listing;
-    it then answers :meth:`listing` and :meth:`folders`, as of the time it was taken.
+    ``root`` may also be a store that the caller has set up. An ``inventory``, a listing that the
+    store made earlier, answers in place of listing requests.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inventory: DataFrame | None = None) -> None:
-        self.spark = spark
-        self._root = locations.qualified(spark, root).rstrip("/")
-        self._inventory = inventory
+    def __init__(
+        self, spark: SparkSession, root: str | Store, inventory: DataFrame | None = None
+    ) -> None:
+        if not isinstance(root, Store):
+            uri = locations.qualified(spark, root)
+            root = s3.S3Store(uri) if uri.startswith(s3.SCHEMES) else FolderStore(uri)
+        self.spark, self._store, self._inventory = spark, root, inventory
 
     @property
     def root(self) -> str:
         """The URI that keys are relative to."""
-        return self._root
+        return self._store.root
+
+    def live(self) -> Bucket:
+        """The same bucket without its inventory."""
+        return Bucket(self.spark, self._store)
 
     def listing(self, prefix: str = "") -> DataFrame:
         """The keys that start with ``prefix``, hidden and empty files included.
 
         No content is read. Any error fails the job, as a partial list must never pass for whole.
         """
-        if self._inventory is not None:
-            return self._inventory.where(F.startswith("object_key", F.lit(prefix)))[LISTING.names]
-
-        def below(store, key, is_folder, *facts):
-            return store.walk(f"{key}/") if is_folder else [(key, False, *facts)]
-
-        def with_facts(store, key, _, size, modified):
-            return [(key, *store.stat(key))] if size is None else [(key, size, modified)]
-
-        names = self._expand(self._first_level(prefix), below, _ENTRIES)
-        return self._expand(_spread(names), with_facts, LISTING).dropna()
+        names, is_measured = self._names(prefix), F.col("size_bytes").isNotNull()
+        return names.where(is_measured).union(self.stat(names.where(~is_measured)))
 
     def folders(self) -> DataFrame:
-        """The top-level folders that hold an object. Each is walked only to its first file."""
-        if self._inventory is not None:
-            return top_folders(self._inventory)
-
-        def if_occupied(store, key):
-            occupied = not store.has_folders or any(store.walk(f"{key}/"))
-            return [(key,)] if occupied else []
-
-        candidates = self._first_level("").where("is_folder").select("object_key")
-        return self._expand(candidates, if_occupied, _FOLDERS)
+        """The top-level folders that hold an object."""
+        return top_folders(self._names(""))
 
     def stat(self, requests: DataFrame) -> DataFrame:
-        """Look the keys up one by one, without listing anything."""
+        """Look the keys up, without listing anything."""
         wanted = _spread(requests.select("object_key"))
-        return self._expand(wanted, lambda store, key: [(key, *store.stat(key))], LISTING).dropna()
+        return self._expand(wanted, lambda store, key: filter(None, [store.stat(key)]), LISTING)
 
     def read(self, requests: DataFrame, *, suffix: str = "") -> DataFrame:
         """Add ``content`` and ``error``; a key that names no object is no error."""
-        rows = _spread(requests)
-        return self._extend(rows, files.Files.read, ["object_key"], "content", BinaryType())
+        return self._extend(_spread(requests), "read", ["object_key"], "content", BinaryType())
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """List the bucket, and read the objects that meet the condition."""
+        return self.read(self.listing().where(condition))
+
+    def read_per_folder(self, suffix: str) -> DataFrame:
+        """Ask for the object in every folder."""
+        requests = self.folders().withColumn("object_key", F.concat("folder", F.lit(suffix)))
+        return self.read(requests).drop("object_key")
 
     def write(self, objects: DataFrame) -> DataFrame:
-        """Store ``content`` at each distinct ``object_key``, with ``content_type`` if given.
+        """Store ``content`` at each ``object_key``, with ``content_type`` if given.
 
         Returns the other columns, and ``size_bytes``, ``error`` and ``uri``. A failed write stops
-        no other. The rows stay in their partitions, as moving content is the costly part.
+        no other. The rows stay in their partitions, as moving content is the costly part. Rows of
+        one key must have the same content.
         """
         given = F.col("content_type") if "content_type" in objects.columns else F.lit(None)
         typed = objects.withColumn("content_type", F.coalesce(given, F.lit(DEFAULT_CONTENT_TYPE)))
         arguments = ["object_key", "content", "content_type"]
-        written = self._extend(typed, files.Files.write, arguments, "size_bytes", LongType())
+        written = self._extend(typed, "write", arguments, "size_bytes", LongType())
         return written.withColumn("uri", keys.object_uri(self.root, "object_key"))
 
     def copy(self, pairs: DataFrame) -> DataFrame:
@@ -163,43 +171,55 @@ class Bucket:
 
         Adds ``status``, which is ``copied`` or ``missing``, or null beside an ``error``.
         """
-        return self._per_pair(pairs, files.Files.copy)
+        return self._per_pair(pairs, "copy")
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """Compare the bytes at each ``source_key`` with those at its ``target_key``.
 
         Adds ``status``: ``same``, ``different`` or ``missing``, or null beside an ``error``.
         """
-        return self._per_pair(pairs, files.Files.compare)
+        return self._per_pair(pairs, "compare")
 
-    def _per_pair(self, pairs: DataFrame, action: Callable[..., str]) -> DataFrame:
+    def _per_pair(self, pairs: DataFrame, action: str) -> DataFrame:
         rows = _spread(pairs, "target_key")
         return self._extend(rows, action, ["source_key", "target_key"], "status", StringType())
 
-    def _first_level(self, prefix: str) -> DataFrame:
-        folder, slash, _ = prefix.rpartition("/")
+    def _names(self, prefix: str) -> DataFrame:
+        """A listing that may lack sizes and times.
+
+        It is taken in waves. Each scan lists the start of a span and splits the rest, so the number
+        of tasks at work multiplies with every wave.
+        """
+        if self._inventory is not None:
+            return self._inventory.where(F.startswith("object_key", F.lit(prefix)))[LISTING.names]
 
-        def matching(store, _):
-            if slash and not store.is_folder(folder):
-                return []
-            return (e for e in store.children(folder + slash) if e[0].startswith(prefix))
+        def scanned(store: Store, *span: str | None) -> Iterator[tuple]:
+            for found in store.scan(Span(*span)):
+                yield (None, None, None, found) if isinstance(found, Span) else (*found, None)
 
-        return _spread(self._expand(self.spark.range(1, numPartitions=1), matching, _ENTRIES))
+        first = [span._asdict() for span in self._store.spans(prefix)]
+        spans = self.spark.createDataFrame(pa.Table.from_pylist(first, to_arrow_schema(_SPANS)))
+        waves = []
+        while not waves or not spans.isEmpty():
+            dealt = _spread(spans, *Span._fields) if waves else spans
+            waves.append(scratch.checkpoint(self._expand(dealt, scanned, _FINDINGS)))
+            spans = waves[-1].dropna(subset="span").select("span.*")
+        return reduce(DataFrame.union, waves).dropna(subset="object_key").drop("span")
 
     def _expand(
         self, rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: StructType
     ) -> DataFrame:
         arrow_schema = to_arrow_schema(schema)
-        task = partial(files.expand_rows, root=self.root, expand=expand, schema=arrow_schema)
+        task = partial(tasks.expand_rows, store=self._store, expand=expand, schema=arrow_schema)
         return rows.mapInArrow(task, schema)
 
     def _extend(
-        self, rows: DataFrame, action: Callable, arguments: list[str], name: str, kind: DataType
+        self, rows: DataFrame, action: str, arguments: list[str], name: str, kind: DataType
     ) -> DataFrame:
         kept = [field for field in rows.schema if field.name not in ("content", name, "error")]
         task = partial(
-            files.extend_rows,
-            root=self.root,
+            tasks.extend_rows,
+            store=self._store,
             action=action,
             arguments=arguments,
             keep=[field.name for field in kept],
@@ -218,50 +238,47 @@ class ScratchBucket(Bucket):
 
     def __init__(self, spark: SparkSession) -> None:
         self._workspace = scratch.Workspace(spark, "bucket")
-        super().__init__(spark, self._workspace.folder)
+        in_s3 = self._workspace.folder.startswith(s3.SCHEMES)
+        super().__init__(spark, (ScratchS3 if in_s3 else ScratchFolders)(self._workspace))
         locations.make_folder(spark, self.root)
 
     @classmethod
     def holding(cls, objects: DataFrame) -> ScratchBucket:
-        """A scratch bucket with one file for each ``(object_key, content)``."""
+        """A scratch bucket with one object for each ``(object_key, content)``, whatever its key."""
         bucket = cls(objects.sparkSession)
-        raise_on_error(bucket.write(objects.select("object_key", "content")), "restored")
+        raise_on_error(bucket.write(_spread(objects.select("object_key", "content"))), "restored")
         return bucket
 
+    def private_folder(self, name: str) -> str:
+        """A location that goes with the bucket, but that no key reaches."""
+        return locations.join(self.root, INTERNAL_FOLDER, name)
+
+    def remove(self, doomed: DataFrame) -> DataFrame:
+        """Remove each ``object_key``; adds ``removed`` and ``error``."""
+        return self._extend(_spread(doomed), "remove", ["object_key"], "removed", BooleanType())
+
     def __enter__(self) -> ScratchBucket:
         return self
 
     def __exit__(self, *_: object) -> None:
-        def remove_folder(store, key):
-            with suppress(FileNotFoundError):
-                store.file_system.delete_dir(store.path(key))
-            return []
-
         with self._workspace:
-            # Tasks take the folders, which may be millions; the workspace takes what is left.
-            folders = self._first_level("").where("is_folder").select("object_key")
-            self._expand(folders, remove_folder, _FOLDERS).collect()
-
-    def remove(self, doomed: DataFrame) -> DataFrame:
-        """Remove each ``object_key``; adds ``removed`` and ``error``.
-
-        An object that is already gone counts as removed, so a retried task reports the same.
-        """
-
-        def remove_file(store, key):
-            with suppress(FileNotFoundError):
-                store.file_system.delete_file(store.path(key))
-            return True
-
-        rows = _spread(doomed)
-        return self._extend(rows, remove_file, ["object_key"], "removed", BooleanType())
+            if isinstance(self._store, ScratchFolders):
+                # Tasks take the folders, which may be millions; the workspace takes what is left.
+                seed = self.spark.range(1, numPartitions=1)
+                found = self._expand(seed, lambda store, _: zip(store.top_folders()), _FOLDERS)
+                folders = _spread(found, "folder")
+                self._extend(folders, "remove_folder", ["folder"], "gone", BooleanType()).count()
 
 
 class TableBucket:
     """A read-only view of a bucket that was exported to a table, one row per object."""
 
     def __init__(self, objects: DataFrame) -> None:
-        self._objects = objects
+        self._objects = objects.withColumn("error", F.lit(None).cast("string"))
+
+    def live(self) -> TableBucket:
+        """Itself: a table does not change."""
+        return self
 
     def listing(self, prefix: str = "") -> DataFrame:
         """The keys that start with ``prefix``."""
@@ -279,7 +296,20 @@ class TableBucket:
         """Add ``content`` and ``error``, which is always null."""
         candidates = self._objects.where(F.col("object_key").endswith(suffix))
         # The semi-join keeps other content out of the shuffle when the requests are few.
-        contents = candidates.join(requests, "object_key", "left_semi")[["object_key", "content"]]
+        found = candidates.join(requests, "object_key", "left_semi")
         # Content is never broadcast: it compresses so well that its stored size says little.
-        found = _spread(requests).join(contents.hint("merge"), "object_key", "left")
-        return found.withColumn("error", F.lit(None).cast("string"))
+        contents = found.select("object_key", "content", "error").hint("merge")
+        return _spread(requests).join(contents, "object_key", "left")
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """A filter on the scan."""
+        return self._objects.where(condition).select(*LISTING.names, "content", "error")
+
+    def read_per_folder(self, suffix: str) -> DataFrame:
+        """Contents come straight from the scan; only keys are shuffled, to find the absent ones."""
+        key, folder = F.col("object_key"), keys.top_folder("object_key")
+        is_wanted = key.endswith(suffix) & (key == F.concat(folder, F.lit(suffix)))
+        present = self.read_where(is_wanted).select(folder.alias("folder"), "content", "error")
+        found = self._objects.groupBy(folder.alias("folder")).agg(F.max(is_wanted).alias("found"))
+        absent = found.where(F.col("folder").isNotNull() & ~F.col("found")).select("folder")
+        return present.unionByName(absent, allowMissingColumns=True)

@@ -9,9 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from registry_lake.functions.conform import as_json_text
 from registry_lake.sources import locations
+from registry_lake.sources.declarations import declare, sql_name, sql_text
 from registry_lake.sources.tables import Table
 
 DEFAULT_DATABASE = "registry"
@@ -27,26 +29,25 @@ _CSV_DIALECT = {
 }
 
 
-def register_table(table: Table, database: str = DEFAULT_DATABASE, name: str = TABLE_NAME) -> str:
-    """Declare the table's current version as an external SQL table, and return its full name.
-
-    Declaring again only points the table at the version that is current by then. It is never
-    dropped, so no file is touched and running queries keep their table.
+def register_table(
+    table: Table,
+    database: str = DEFAULT_DATABASE,
+    name: str = TABLE_NAME,
+    schema: StructType | None = None,
+) -> str:
+    """Declare the table as an external SQL table that follows its writes; returns its full name.
+
+    Declaring again is safe: the SQL table is never dropped, so no file is touched and running
+    queries keep their rows. A narrower ``schema`` gives a table over the same files that reads only
+    those fields, even where a query tests whole elements and so defeats Spark's own pruning.
     """
-    spark = table.spark
-    folder = locations.qualified(spark, table.require())
-    full_name = f"{_quoted(database)}.{_quoted(name)}"
-    if not spark.catalog.databaseExists(_quoted(database)):
+    spark, files = table.spark, table.require()
+    if not spark.catalog.databaseExists(sql_name(database)):
         # Its own empty folder, so that dropping the database cannot take the table's files along.
         home = locations.join(locations.qualified(spark, table.location), f"_{database}.db")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(home)}")
-    if not spark.catalog.tableExists(full_name):
-        spark.catalog.createTable(full_name, path=folder, source="parquet", schema=table.schema)
-    elif spark.catalog.getTable(full_name).tableType == "EXTERNAL":
-        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_text(folder)}")
-        spark.catalog.refreshTable(full_name)
-    else:
-        raise ValueError(f"{full_name} exists and is not an external table")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {sql_text(home)}")
+    full_name = f"{sql_name(database)}.{sql_name(name)}"
+    declare(spark, full_name, schema or table.schema, table.location, files)
     return full_name
 
 
@@ -138,11 +139,3 @@ def _time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
     finally:
         finished.set()
         context.removeJobTag(tag)
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -41,17 +43,34 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all the files below a folder."""
-    file_system, path = resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a small folder; none if it is not there."""
+    file_system, pattern = resolve(spark, join(literal(folder), "*"))
+    return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or [])
 
 
 def committed_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
-    """Sorted names of the folders in ``parent`` that match a glob and hold a finished write."""
+    """The folders below ``parent`` that match a glob and hold a finished write, sorted."""
     file_system, markers = resolve(spark, join(literal(parent), pattern, COMMIT_MARKER))
     found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    return sorted(marker.getPath().getParent().toString() for marker in found)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The text of a small file."""
+    file_system, path = resolve(spark, location)
+    with closing(file_system.open(path)) as source:
+        return bytes(source.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file, whole or not at all. Raises if it exists already."""
+    file_system, path = resolve(spark, location)
+    _, draft = resolve(spark, f"{location}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as sink:
+        sink.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"another writer has created {location}")
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -30,8 +30,6 @@ SCHEMAS = {
     " requested_at timestamp",
 }
 
-# Below this many bytes per core, a table has too few row groups to keep all cores busy.
-_SMALL_BYTES_PER_CORE = 16 * 2**20
 # A stream commits its progress after about this many bytes per core.
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
@@ -47,20 +45,18 @@ class Snapshot:
         """Where a table's Parquet file or folder is."""
         return locations.join(self.folder, f"{name}.parquet")
 
-    def table(self, name: str, *, spread: bool = False) -> DataFrame:
-        """One table. Ask to ``spread`` it before work that is heavy per row, such as parsing."""
+    def table(self, name: str) -> DataFrame:
+        """One table."""
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        rows = reader.parquet(locations.literal(self.location(name)))
-        return self._spread(name, rows) if spread else rows
+        return reader.parquet(locations.literal(self.location(name)))
 
-    def stream(self, name: str, *, spread: bool = False) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """One table as a stream of its files, read in place."""
         # Only a pattern makes the file source accept a single file as well as a folder.
         pattern = locations.literal(self.location(name)).removesuffix("t") + "[t]"
         batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        rows = reader.schema(SCHEMAS[name]).parquet(pattern)
-        return self._spread(name, rows) if spread else rows
+        return reader.schema(SCHEMAS[name]).parquet(pattern)
 
     def records(self, *paths: str) -> DataFrame:
         """The curated rows: whole, or just their id and the given dotted field paths."""
@@ -77,14 +73,9 @@ class Snapshot:
 
     def scratch_bucket(self) -> ScratchBucket:
         """A copy of the bucket as real files, for jobs that list, copy, write or remove them."""
-        return ScratchBucket.holding(self.table("bucket_objects", spread=True))
+        return ScratchBucket.holding(self.table("bucket_objects"))
 
     def scratch_table(self) -> Table:
         """The curated table, with any new version going to scratch instead of the snapshot."""
         location = scratch.new_folder(self.spark, "curated")
         return Table(self.spark, location, RECORD, initial=self.location("partidas"))
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        cores = self.spark.sparkContext.defaultParallelism
-        size = locations.size_in_bytes(self.spark, self.location(name))
-        return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else rows

@@ -1,60 +1,72 @@
-"""Parquet tables that are replaced whole, without a moment in which readers see half of one."""
+"""Parquet tables that change without a moment in which readers see half of the change."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from registry_lake import scratch
-from registry_lake.sources import locations
-from registry_lake.sources.buckets import Bucket, raise_on_error
+from registry_lake.operators.skew import in_ranges
+from registry_lake.sources import declarations, locations
 
 
 class MissingTableError(FileNotFoundError):
     """A job that needs a stored table found none."""
 
 
+class Step(NamedTuple):
+    """A numbered write of a named writer, such as a stream's micro-batch."""
+
+    writer: str
+    number: int
+
+
+@dataclass(frozen=True)
+class _Version:
+    """The ``folder`` that a write filled, the earlier files it ``kept``, and writers' last steps."""
+
+    number: int = 0
+    folder: str = ""
+    kept: Sequence[str] = ()
+    steps: dict[str, int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A folder of numbered versions, of which the highest finished one is the table.
+    """A folder of numbered versions, of which the highest is the table.
 
-    Each version is a plain, complete Parquet folder. Every write goes to a new one, so a job can
-    read the table that it replaces, and a failed write leaves the previous version in force. Old
-    versions are never removed here; :meth:`versions` lists them. One writer at a time.
+    Every write fills a new folder, and counts once a small file in ``_versions`` names it. So a job
+    can read the table that it replaces, and a failed write leaves the previous version in force.
+    No file is ever changed or removed here. One writer at a time.
 
     Attributes:
         initial: A Parquet file or folder that stands in until the first version exists. It is
             only ever read.
-        small_file_bytes: Files below this size are always rewritten by :meth:`rewrite`, which
-            merges them, so that frequent small updates do not litter the table.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     initial: str | None = None
-    small_file_bytes: int = 32 * 2**20
 
     def versions(self) -> list[str]:
-        """Folders of all finished versions, oldest first."""
-        return [locations.join(self.location, name) for name in self._names()]
+        """The folder that each version wrote, oldest first."""
+        numbers = range(1, self._latest().number + 1)
+        return [locations.join(self.location, self._version(number).folder) for number in numbers]
 
     def current(self) -> str | None:
-        """Where the table's rows are now; ``None`` if there is no table."""
-        versions = self.versions()
-        if versions:
-            return versions[-1]
-        if self.initial and locations.exists(self.spark, self.initial):
-            return self.initial
-        return None
+        """A path or glob from which Spark reads the table as it is now; ``None`` without one."""
+        return self._pattern(self._latest())
 
     def require(self) -> str:
-        """Where the table's rows are now; raises if there is no table."""
+        """Like :meth:`current`, but raises if there is no table."""
         current = self.current()
         if current is None:
             raise MissingTableError(f"no table at {self.location}")
@@ -63,73 +75,95 @@ class Table:
     def read(self, *, required: bool = False) -> DataFrame:
         """The current version. A missing table reads as empty unless it is ``required``."""
         current = self.require() if required else self.current()
-        return locations.read_parquet(self.spark, self.schema, *filter(None, [current]))
+        if current is None:
+            return locations.read_parquet(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(current)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The rows from the least to the greatest of a column of keys. Other files are skipped."""
+        (key,) = keys.columns
+        least, greatest = keys.agg(F.min(key), F.max(key)).first()
+        return self.read().where(F.col(key).between(least, greatest))
 
-    def publish(self, rows: DataFrame, *, partition_by: Sequence[str] = (), tag: str = "") -> str:
-        """Make ``rows`` the table's content, and return the new version's folder.
+    def publish(self, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> str:
+        """Make ``rows`` the table's content, and return the new folder, which holds all of them.
 
-        A null in a required column fails the write. A ``tag`` lets a restarted job ask
-        :meth:`has_published` whether this very write got through.
+        A null in a required column fails the write.
         """
-        folder = locations.join(self.location, self._next_name(tag))
-        writer = locations.parquet_writer(self._checked(rows))
-        writer.save(folder, partitionBy=list(partition_by) or None)
-        return folder
+        return self._commit(self._latest(), rows, partition_by=partition_by)
 
     def rewrite(
-        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], *, tag: str = ""
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], step: Step | None = None
     ) -> str:
-        """Publish a ``change`` that concerns only the rows with the given distinct ``keys``.
+        """Publish a ``change`` that concerns only the rows with one of a column of ``keys``.
 
-        It is applied to the rows of the files that hold one of the keys. All other files are
-        copied into the new version within the store, without being decoded or shuffled. The table
-        must not be partitioned.
+        It is applied to the files that hold such a row, and the result is written in ranges of the
+        key. All other files stay where they are. The table must not be partitioned. A ``step`` lets
+        a restarted job ask :meth:`has_published` whether this very write got through.
         """
-        names = self._names()
-        source = locations.join(self.location, names[-1]) if names else None
-        if not source or locations.size_in_bytes(self.spark, source) < self.small_file_bytes:
-            return self.publish(change(self.read()), tag=tag)
-
-        files, target = self._files(source, keys), self._next_name(tag)
-        copies = files.where(~F.col("is_affected")).select(
-            F.concat(F.lit(f"{names[-1]}/"), "file").alias("source_key"),
-            F.concat(F.lit(f"{target}/"), "file").alias("target_key"),
-        )
-        copied = Bucket(self.spark, self.location).copy(copies)
-        failure = F.coalesce("error", F.nullif("status", F.lit("copied")))
-        raise_on_error(copied.select(failure.alias("error")), "carried over")
-
-        affected = files.where("is_affected").collect()
-        paths = (locations.join(source, row.file) for row in affected)
-        rows = change(locations.read_parquet(self.spark, self.schema, *paths))
-        # This write comes last, as its commit marker is what makes the version count.
-        folder = locations.join(self.location, target)
-        locations.parquet_writer(self._checked(rows)).mode("append").save(folder)
-        return folder
+        latest = self._latest()
+        rows, kept = self._divided(keys) if latest.number else (self.read(), [])
+        clustered = in_ranges(change(rows), keys.columns).sortWithinPartitions(*keys.columns)
+        return self._commit(latest, clustered, kept=kept, step=step)
 
-    def has_published(self, tag: str) -> bool:
-        """Whether a finished version carries this tag."""
-        return bool(locations.committed_folders(self.spark, self.location, f"v*-{tag}"))
+    def has_published(self, step: Step) -> bool:
+        """Whether the table holds this step of its writer, or a later one."""
+        return self._latest().steps.get(step.writer, -1) >= step.number
 
-    def _names(self) -> list[str]:
-        return locations.committed_folders(self.spark, self.location, "v[0-9]*-*")
+    def _divided(self, keys: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows of the files to rewrite, found from the key column alone, and the other files.
 
-    def _next_name(self, tag: str) -> str:
-        names = self._names()
-        number = int(names[-1].split("-")[0].removeprefix("v")) + 1 if names else 1
-        return f"v{number:09d}-{uuid.uuid4().hex[:12]}" + (f"-{tag}" if tag else "")
+        Keys that are all new go into the newest file, so that small inserts add no small files.
+        """
+        placed = self.read_around(keys).select(*keys.columns, "_metadata.file_name")
+        holding = placed.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+        names = {name for (name,) in holding.collect()}
+        files = sorted("/".join(uri.split("/")[-2:]) for uri in self.read().inputFiles())
+        affected = {file for file in files if file.partition("/")[2] in names} or set(files[-1:])
+        paths = (locations.join(self.location, file) for file in affected)
+        rows = locations.read_parquet(self.spark, self.schema, *paths)
+        return rows, [file for file in files if file not in affected]
+
+    def _commit(
+        self,
+        latest: _Version,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        kept: Sequence[str] = (),
+        step: Step | None = None,
+    ) -> str:
+        number, steps = latest.number + 1, latest.steps | dict([step] if step else [])
+        version = _Version(number, f"v{number:09d}-{uuid.uuid4().hex[:12]}", kept, steps)
+        folder = locations.join(self.location, version.folder)
+        writer = locations.parquet_writer(self._checked(rows))
+        writer.save(folder, partitionBy=list(partition_by) or None)
+        locations.create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
+        declarations.repoint(self.spark, self.location, self._pattern(version))
+        return folder
 
-    def _files(self, version: str, keys: DataFrame) -> DataFrame:
-        """``(file, is_affected)`` for a version, from a scan of just the key columns."""
-        placed = locations.read_parquet(self.spark, self.schema, version).select(
-            *keys.columns,
-            F.col("_metadata.file_name").alias("file"),
-            (F.col("_metadata.file_size") < self.small_file_bytes).alias("is_small"),
-        )
-        # Both sides come straight from a scan, so adaptive execution splits a hot key.
-        marked = placed.join(keys.withColumn("is_hit", F.lit(True)), keys.columns, "left")
-        is_affected = F.max(F.col("is_small") | F.col("is_hit").isNotNull())
-        return scratch.checkpoint(marked.groupBy("file").agg(is_affected.alias("is_affected")))
+    def _pattern(self, version: _Version) -> str | None:
+        if not version.number:
+            is_there = self.initial and locations.exists(self.spark, self.initial)
+            return locations.literal(self.initial) if is_there else None
+        by_folder = groupby((file.split("/") for file in version.kept), key=lambda file: file[0])
+        kept = [f"{name}/{_either([file for _, file in files])}" for name, files in by_folder]
+        return locations.join(locations.literal(self.location), _either([*kept, version.folder]))
+
+    def _latest(self) -> _Version:
+        """Versions are numbered without gaps, so a binary search finds the last without listing."""
+        number, stride, growing = 0, 1, True
+        while stride:
+            found = locations.exists(self.spark, self._version_file(number + stride))
+            number, growing = number + found * stride, growing and found
+            stride = stride * 2 if growing else stride // 2
+        return self._version(number) if number else _Version()
+
+    def _version(self, number: int) -> _Version:
+        return _Version(**json.loads(locations.read_text(self.spark, self._version_file(number))))
+
+    def _version_file(self, number: int) -> str:
+        return locations.join(self.location, "_versions", f"{number:09d}.json")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
@@ -139,3 +173,7 @@ class Table:
         return rows.withColumns(
             {name: F.coalesce(name, F.raise_error(f"{name} is null")) for name in required}
         )
+
+
+def _either(patterns: Sequence[str]) -> str:
+    return patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"

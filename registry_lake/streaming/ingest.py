@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from registry_lake.jobs.curate import merge, settle
 from registry_lake.operators import layout, payloads
+from registry_lake.operators.records import last_per_key
 from registry_lake.schema import RECORD, RECORD_ID
-from registry_lake.sources.tables import Table
+from registry_lake.sources.tables import Step, Table
 from registry_lake.streaming.job import Batch, StreamJob
 
 
@@ -26,6 +27,7 @@ class RecordUpserts(StreamJob):
     def __init__(self, table: Table, folder: str) -> None:
         super().__init__(table.spark, folder)
         self.table = table
+        self._applied = self._memory("applied", self.OUTPUT)
         self._quarantine = self._log(
             "quarantine", "save_seq bigint, partida string, reason string, detail string"
         )
@@ -45,13 +47,18 @@ class RecordUpserts(StreamJob):
         winners, rejects = settle(payloads.inspect(batch.rows, "payload"), "save_seq", batch.work)
         self._quarantine.append(rejects, batch.id)
         newer = self._not_yet_outdone(winners, batch) if batch.id else winners
-        tag = f"{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}.{batch.id}"
-        if not self.table.has_published(tag) and not newer.isEmpty():
-            merge(self.table, newer, tag=tag)
-        return newer.select(RECORD_ID, F.col("save_seq").alias("applied_seq"))
+        applied = newer.select(RECORD_ID, F.col("save_seq").alias("applied_seq"))
+        step = Step(hashlib.sha256(self.folder.encode()).hexdigest()[:12], batch.id)
+        if not applied.isEmpty():
+            if not self.table.has_published(step):
+                merge(self.table, newer, step)
+            # This comes second: if the job stops in between, the batch finds the same saves new.
+            merge(self._applied, applied)
+        return applied
 
     def _not_yet_outdone(self, winners: DataFrame, batch: Batch) -> DataFrame:
-        applied = self._output.read().join(winners.select(RECORD_ID, "save_seq"), RECORD_ID)
+        known = self._applied.read_around(winners.select(RECORD_ID))
+        applied = known.join(winners.select(RECORD_ID, "save_seq"), RECORD_ID)
         outdone = batch.work.stage(applied.where("applied_seq >= save_seq").select(RECORD_ID))
         return winners.join(outdone, RECORD_ID, "left_anti")
 
@@ -60,7 +67,8 @@ class LegacyIngest(StreamJob):
     """Appends each arriving legacy JSON file, once, to a table of records or to a quarantine.
 
     The stream has ``object_key`` and ``content``. For a stream of keys alone, such as a bucket's
-    notifications, pass ``bucket.read(keys)``. Objects that are no legacy record are ignored.
+    notifications, pass ``bucket.read(keys)``. Objects that are no legacy record are ignored. A
+    file that could not be read does not count as seen, so its next notice is taken up.
     """
 
     OUTPUT = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RECORD)
@@ -74,13 +82,17 @@ class LegacyIngest(StreamJob):
         return self._output.read()
 
     def quarantine(self) -> DataFrame:
-        """The files that were no valid record, with the reason."""
-        return self._quarantine.read()
+        """The files that were no valid record, with the reason, unless read well since."""
+        is_verdict = ~F.col("reason").isin(payloads.READ_ERROR, payloads.MISSING)
+        rejects = last_per_key(self._quarantine.read(), "partida", is_verdict)
+        stored = self.result().select(F.col(RECORD_ID).alias("partida"))
+        return rejects.join(stored, "partida", "left_anti")
 
     def _declare(self, objects: DataFrame) -> DataFrame:
-        return layout.metadata_files(objects).dropDuplicates(["partida"])
+        files = layout.metadata_files(objects).withColumn("was_read", F.col("content").isNotNull())
+        return files.dropDuplicates(["partida", "was_read"])
 
     def _process(self, batch: Batch) -> DataFrame:
-        inspected = batch.work.stage(layout.inspect_files(batch.rows).drop("misfits"))
+        inspected = batch.work.stage(layout.inspect_files(batch.rows).drop("misfits", "payload"))
         self._quarantine.append(payloads.rejected(inspected, "partida"), batch.id)
         return payloads.accepted(inspected)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from registry_lake.scratch import Workspace
-from registry_lake.session import parallelism
+from registry_lake.session import overriding, parallelism
 from registry_lake.sources import locations
+from registry_lake.sources.tables import Table
 
 # State grows with the keys seen, so it belongs on disk, with only its changes uploaded per batch.
 _STATE_SETTINGS = {
@@ -35,24 +35,22 @@ class BatchLog:
     columns: str
 
     def has(self, batch_id: int) -> bool:
-        """Whether the batch has been written in full."""
-        return bool(self._folders(f"{batch_id:09d}"))
+        """Whether the batch has been written in full. Only its own folder is looked at."""
+        return bool(locations.committed_folders(self.spark, self._folder(batch_id), "*"))
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a batch's rows, unless an earlier attempt did, and return them as written."""
-        number = f"{batch_id:09d}"
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows, unless an earlier attempt did."""
         if not self.has(batch_id):
-            folder = locations.join(self.location, f"{number}-{uuid.uuid4().hex[:12]}")
-            locations.parquet_writer(rows).save(folder)
-        return locations.read_parquet(self.spark, self.columns, *self._folders(number))
+            attempt = locations.join(self._folder(batch_id), uuid.uuid4().hex[:12])
+            locations.parquet_writer(rows).save(attempt)
 
     def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return locations.read_parquet(self.spark, self.columns, *self._folders("*"))
+        """The rows of all finished batches. A job's own batches never call this."""
+        finished = locations.committed_folders(self.spark, self.location, "*/*")
+        return locations.read_parquet(self.spark, self.columns, *finished)
 
-    def _folders(self, number: str) -> list[str]:
-        names = locations.committed_folders(self.spark, self.location, f"{number}-*")
-        return [locations.join(self.location, name) for name in names]
+    def _folder(self, batch_id: int) -> str:
+        return locations.join(self.location, f"{batch_id:09d}")
 
 
 @dataclass(frozen=True)
@@ -89,7 +87,10 @@ class StreamJob(ABC):
             .foreachBatch(self._commit)
         )
         width = {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with _defaults(self.spark, {**_STATE_SETTINGS, **width}):
+        defaults = {**_STATE_SETTINGS, **width}.items()
+        unset = {name: value for name, value in defaults if self.spark.conf.get(name, None) is None}
+        # A query copies the session's options when it starts.
+        with overriding(self.spark, unset):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -120,6 +121,10 @@ class StreamJob(ABC):
     def _log(self, name: str, columns: str) -> BatchLog:
         return BatchLog(self.spark, locations.join(self.folder, name), columns)
 
+    def _memory(self, name: str, columns: str) -> Table:
+        """A table for what later batches look up, whose size does not depend on their number."""
+        return Table(self.spark, locations.join(self.folder, name), StructType.fromDDL(columns))
+
 
 class AggregatingJob(StreamJob):
     """A streaming aggregation. Each batch logs the groups it changed, with its ``batch_id``."""
@@ -134,16 +139,3 @@ class AggregatingJob(StreamJob):
         logged = self._output.read()
         values = [name for name in logged.columns if name not in (*keys, "batch_id")]
         return logged.groupBy(*keys).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the options that the caller left unset. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

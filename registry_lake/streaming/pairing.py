@@ -45,7 +45,7 @@ class SaveUploadMatch(StreamJob):
     """Matches each save with the first upload of its record that follows within a time limit.
 
     A stream-to-stream join would pair every save of a record with every upload near it, and needs
-    a watermark to report the unmatched. Instead, calls are logged by cell, a stretch of time as
+    a watermark to report the unmatched. Instead, calls are stored by cell, a stretch of time as
     long as the limit, and each batch matches again only the cells whose answers it can change.
     """
 
@@ -55,7 +55,7 @@ class SaveUploadMatch(StreamJob):
         """``limit_seconds`` must stay the same across restarts."""
         super().__init__(spark, folder)
         self._limit_seconds = limit_seconds
-        self._calls = self._log(
+        self._calls = self._memory(
             "calls", "is_save boolean, seq bigint, partida string, at timestamp, cell bigint"
         )
 
@@ -78,7 +78,9 @@ class SaveUploadMatch(StreamJob):
         return calls.withColumn("cell", F.floor(F.unix_seconds("at") / self._limit_seconds))
 
     def _process(self, batch: Batch) -> DataFrame:
-        arrived = self._calls.append(batch.rows.distinct(), batch.id)
+        arrived = batch.work.stage(batch.rows.distinct())
+        cells = arrived.select("cell").distinct()
+        self._calls.rewrite(cells, lambda calls: calls.unionByName(arrived).distinct())
         nearby = batch.work.stage(self._calls_near(arrived))
         saves = nearby.where("is_save").select(F.col("seq").alias("save_seq"), "partida", "at")
         uploads = nearby.where(~F.col("is_save")).withColumn("upload", F.struct("at", "seq"))
@@ -102,7 +104,7 @@ class SaveUploadMatch(StreamJob):
         for_upload = near(saves=[-1, 0], uploads=[0])
         wanted = F.when(F.col("is_save"), for_save).otherwise(for_upload)
         cells = arrived.select("partida", F.inline(wanted)).distinct()
-        # The range is pushed into the scan, which then skips the files of older batches.
+        # The range is pushed into the scan, which then skips the files of other times.
         first, last = arrived.agg(F.min("cell") - 1, F.max("cell") + 1).first()
         recent = self._calls.read().where(F.col("cell").between(first, last))
         return recent.join(cells, cells.columns, "left_semi")

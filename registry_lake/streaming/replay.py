@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from registry_lake import scratch
 from registry_lake.operators.skew import in_ranges
+from registry_lake.scratch import Workspace
 from registry_lake.session import parallelism
 from registry_lake.sources import locations
 
 
-def replay(log: DataFrame, batches: int, *order: str) -> DataFrame:
+@contextmanager
+def replay(log: DataFrame, batches: int, *order: str) -> Iterator[DataFrame]:
     """The log's rows, unchanged, as a stream of about that many equally large batches.
 
     Each file holds one range of the ``order`` columns, but files arrive in no particular order.
+    The files last as long as the ``with`` block.
     """
     spark = log.sparkSession
-    folder, files_per_batch = scratch.new_folder(spark, "replay"), parallelism(spark)
-    locations.parquet_writer(in_ranges(log, order, batches * files_per_batch)).save(folder)
-    reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(locations.literal(folder))
+    files_per_batch = parallelism(spark)
+    with Workspace(spark, "replay") as work:
+        locations.parquet_writer(in_ranges(log, order, batches * files_per_batch)).save(work.folder)
+        reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", files_per_batch)
+        yield reader.parquet(locations.literal(work.folder))

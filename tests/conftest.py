@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from registry_lake.operators.skew import HOT_KEY_ROWS_OPTION
-from registry_lake.session import build_session
+from registry_lake.session import build_session, overriding
 from tests.support.awkward import awkward_tables
-from tests.support.rows import settings, write_snapshot
+from tests.support.rows import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample snapshot."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -58,5 +60,5 @@ def as_at_scale(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    with settings(spark, options):
+    with overriding(spark, options):
         yield

@@ -81,6 +81,7 @@ STRAY_KEYS += ["7P/old/metadata.json"]
 STRAY_KEYS += ["documents/partida_7p.PDF", "documents/sub/partida_7p.pdf", "7P/a b*?#%2F:.txt"]
 STRAY_KEYS += ["linked/linked_ocr_.json", "linked/primary_ocr_7P.json", "other/other_ocr_7P.json"]
 STRAY_KEYS += ["documents/documents_ocr_7P.json", "linked/linked_ocr_a/b.json", "7P/scan.pdf.gz"]
+STRAY_KEYS += ["7P/", "7P//scan", "twice", "twice/named", "curated", "linked/"]
 
 NO_KEYS = [None, "", "/", "documents", "documents/", "7P/*", "./root.txt", "7P/../root.txt"]
 NO_KEYS += ["root.txt/", "root.txt/x", "ROOT.TXT", "7P//metadata.json", "a\0", "x" * 300]
@@ -184,7 +185,7 @@ def _objects(draw: _Draws, stored: dict[str, dict]) -> list[dict]:
         contents[f"{partida}/metadata.json"] = draw.choices([metadata, b'{"a":"\xe9"}'], [12, 1])[0]
         contents[f"{partida}/partida_{partida}.pdf"] = pdf = draw.choice(PDFS)
         contents[f"documents/partida_{partida}.pdf"] = draw.choice([pdf, draw.choice(PDFS)])
-        contents[f"linked/linked_ocr_{partida}.json"] = b"{}"
+        contents[f"linked/linked_ocr_{partida}.json"] = b'{"texto":"x"}' if pdf else b"{}"
         contents[f"primary/primary_ocr_{partida}.json"] = b""
     kept = {key: content for key, content in contents.items() if draw.random() < 0.8}
     kept |= {key: draw.choice(PDFS) for key in STRAY_KEYS}

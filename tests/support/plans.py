@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tests.support.rows import settings
+from registry_lake.session import overriding
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -15,7 +15,8 @@ def plan_of(rows: DataFrame) -> str:
         "spark.sql.maxMetadataStringLength": "9999",
         "spark.sql.debug.maxToStringFields": "999",
     }
-    with settings(rows.sparkSession, unabridged), contextlib.redirect_stdout(io.StringIO()) as text:
+    text = io.StringIO()
+    with overriding(rows.sparkSession, unabridged), contextlib.redirect_stdout(text):
         rows.explain("formatted")
     return text.getvalue()
 
@@ -24,3 +25,8 @@ def fields_read(rows: DataFrame) -> set[str]:
     """The names of all the fields, at any depth, that the plan's scans read."""
     schemas = re.findall(r"^ReadSchema: (.*)$", plan_of(rows), re.MULTILINE)
     return set(re.findall(r"(\w+):", " ".join(schemas)))
+
+
+def steps(rows: DataFrame, kind: str) -> list[str]:
+    """The descriptions of the plan's steps of one kind, such as ``Exchange``."""
+    return [step for step in plan_of(rows).split("\n\n") if re.match(rf"\s*\(\d+\) {kind}\b", step)]

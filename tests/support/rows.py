@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -56,6 +55,17 @@ def upload(seq: int, partida: str | None, seconds: float = 0, **fields: object)
     return {"upload_seq": seq, "partida": partida, **times, **content, **fields}
 
 
+def request(number: int, partida: str | None = None, seconds: float = 0, **fields: object) -> dict:
+    """A logged question about a record."""
+    return {"request_id": number, "partida": partida, "requested_at": at(seconds), **fields}
+
+
+def stored_object(key: str, content: bytes = b"x", seconds: float = 0) -> dict:
+    """An object of an exported bucket."""
+    facts = {"size_bytes": len(content), "last_modified": at(seconds)}
+    return {"object_key": key, "content": content, **facts}
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in the schema of the snapshot table of that name."""
     schema = ALL_SCHEMAS[name]
@@ -100,19 +110,3 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     """The named columns, or all, as sorted tuples with nulls first."""
     collected = (rows.select(*names) if names else rows).collect()
     return sorted(map(tuple, collected), key=lambda row: [(v is not None, v) for v in row])
-
-
-@contextmanager
-def settings(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Run with other session options."""
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

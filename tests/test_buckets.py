@@ -1,12 +1,11 @@
 """Listing, reading, writing and copying real files."""
 
-import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from registry_lake.jobs import uploads
-from registry_lake.sources import files, locations
+from registry_lake.sources import locations
 from registry_lake.sources.buckets import Bucket, ScratchBucket
 from tests.support.rows import columns, frame, read_files, tuples, upload, write_files
 
@@ -114,14 +113,14 @@ def test_comparing_goes_by_bytes_and_copying_reports_missing_sources(spark, buck
 
 def test_a_scratch_copy_is_whole_or_fails(spark):
     with pytest.raises(OSError, match="1 objects could not be restored"):
-        ScratchBucket.holding(columns(spark, object_key=["a", "../b"], content=[b"", b""]))
+        ScratchBucket.holding(columns(spark, object_key=["a", "b"], content=[b"", None]))
 
 
 def test_only_a_scratch_bucket_can_remove_objects(spark, bucket):
     assert not hasattr(bucket, "remove")
     copy = ScratchBucket.holding(columns(spark, object_key=["a/1", "a/2"], content=[b"", b""]))
     removals = copy.remove(columns(spark, object_key=["a/1", "a/gone", "a", "../x"]))
-    assert tuples(removals.where("removed"), "object_key") == [("a/1",), ("a/gone",)]
+    assert tuples(removals, "removed", "error") == [(True, None)] * 4
     assert read_files(copy.root) == {"a/2": b""}
 
 
@@ -134,31 +133,6 @@ def test_a_scratch_bucket_is_discarded_after_its_block_and_no_other(spark):
     assert read_files(kept.root) == CONTENTS
 
 
-def test_a_remote_store_is_listed_with_sizes_and_written_in_place(root):
-    store = files.Files(f"file://{root}")
-    store.is_mounted = store.has_folders = False
-    store.write("a/2.txt", b"two", "text/plain")
-    sizes = {key: size for key, _, size, _ in store.walk("")}
-    assert sizes == {key: len(data) for key, data in CONTENTS.items()} | {"a/2.txt": 3}
-
-
-def test_large_reads_are_handed_back_in_bounded_batches(root, monkeypatch):
-    monkeypatch.setattr(files, "BATCH_BYTES", 10)
-    requests = pa.record_batch({"object_key": ["a/1.txt"] * 40, "n": range(40)})
-    batches = list(
-        files.extend_rows(
-            [requests],
-            root=f"file://{root}",
-            action=files.Files.read,
-            arguments=["object_key"],
-            keep=["n"],
-            result=pa.field("content", pa.binary()),
-        )
-    )
-    assert max(batch.num_rows for batch in batches) <= files.CONCURRENT_REQUESTS
-    assert pa.Table.from_batches(batches)["n"].to_pylist() == list(range(40))
-
-
 def test_an_ocr_output_replaces_its_own_object_only(spark, bucket, root, tmp_path):
     write_files(root, {"linked/linked_ocr_a.json": b"old"})
     batch = frame(spark, "ocr_uploads", upload(1, "a", body="ñ"), upload(2, "a", body=None))
@@ -181,15 +155,15 @@ def test_the_last_accepted_upload_is_stored_and_the_rest_are_listed(spark, tmp_p
         upload(6, "x/../../../y"),
     )
     bucket = ScratchBucket(spark)
-    for is_repeat in (False, True):
+    for _ in range(2):
         outcome = uploads.store_documents(bucket, batch, str(tmp_path))
         assert read_files(bucket.root) == {
             "documents/partida_a.pdf": b"",
             "documents/partida_ A.pdf": b"other",
         }
-        assert tuples(outcome.stored, "upload_seq", "uploads", "replaced", "size_bytes", "uri") == [
-            (2, 2, is_repeat, 0, f"{bucket.root}/documents/partida_a.pdf"),
-            (5, 1, is_repeat, 5, f"{bucket.root}/documents/partida_ A.pdf"),
+        assert tuples(outcome.stored, "upload_seq", "uploads", "size_bytes", "uri") == [
+            (2, 2, 0, f"{bucket.root}/documents/partida_a.pdf"),
+            (5, 1, 5, f"{bucket.root}/documents/partida_ A.pdf"),
         ]
         reasons = outcome.failures.select("upload_seq", F.substring_index("reason", ":", 1))
         assert tuples(reasons) == [(3, "no_pdf_bytes"), (4, "no_partida"), (6, "OSError")]

@@ -4,8 +4,10 @@ import itertools
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from registry_lake.schema import RECORD
+from registry_lake.jobs import curate
+from registry_lake.schema import RECORD, RECORD_ID
 from registry_lake.sources import catalog
 from registry_lake.sources.tables import MissingTableError, Table
 from tests.support.rows import columns, frame, read_files, record, tuples
@@ -16,7 +18,7 @@ TRICKY_TEXTS += ["\\", '\\"', "#", "\0", "ñ😀"]
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "it's 100% here"), RECORD)
+    return Table(spark, str(tmp_path / "it's [100%] here"), RECORD)
 
 
 @pytest.fixture
@@ -40,6 +42,29 @@ def test_declaring_again_follows_the_current_version_and_keeps_the_files(spark,
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_sql_sees_each_save_and_no_failed_one_until_its_name_is_taken(spark, table, database):
+    def ids():
+        return "".join(partida for (partida,) in tuples(spark.table(name), RECORD_ID))
+
+    def saved(*ids):
+        return frame(spark, "partidas", *map(record, ids))
+
+    table.publish(saved(*"abc").repartitionByRange(3, RECORD_ID))
+    name = catalog.register_table(table, database)
+    assert ids() == "abc"
+    curate.merge(table, saved(*"cd"))
+    assert ids() == "abcd"
+    with pytest.raises(Exception, match="partida_registral is null"):
+        curate.merge(table, saved("e").withColumn(RECORD_ID, F.nullif(RECORD_ID, F.lit("e"))))
+    assert ids() == "abcd"
+
+    other = Table(spark, f"{table.location} too", RECORD)
+    other.publish(saved("z"))
+    catalog.register_table(other, database)
+    table.publish(saved("y"))
+    assert ids() == "z"
+
+
 def test_a_missing_table_cannot_be_declared(table, database):
     with pytest.raises(MissingTableError):
         catalog.register_table(table, database)

@@ -2,10 +2,13 @@
 
 import pytest
 
+from registry_lake.jobs import uploads
 from registry_lake.operators import payloads, records
+from registry_lake.plans import curated
 from registry_lake.plans.index import named_queries
+from registry_lake.sources import catalog
 from registry_lake.sources.snapshot import Snapshot
-from tests.support.plans import fields_read, plan_of
+from tests.support.plans import fields_read, plan_of, steps
 
 FIELDS_NEEDED = {
     "record_complete": "request_id partida partida_registral object_key",
@@ -33,11 +36,30 @@ def test_a_lookup_pushes_its_ids_into_the_scan(spark, sample_dir):
     assert "PushedFilters: [In(partida_registral, [1,2])]" in plan_of(found)
 
 
-def test_document_checks_push_the_key_prefix_and_shuffle_no_content(spark, sample_dir, as_at_scale):
+def test_document_checks_push_the_key_prefix(spark, sample_dir):
     plan = plan_of(named_queries()["document_integrity"](spark, sample_dir))
     assert "StringStartsWith(object_key,documents/partida_)" in plan
-    exchanges = [step for step in plan.split("\n\n")[1:] if ") Exchange" in step]
-    assert exchanges and not any("content#" in step for step in exchanges)
+
+
+@pytest.mark.parametrize(
+    "name", ["document_integrity", "validate_records", "ingest_legacy_json", "verify_record_contents"]
+)
+def test_no_content_is_shuffled(spark, sample_dir, as_at_scale, name):
+    exchanges = steps(named_queries()[name](spark, sample_dir), "Exchange")
+    assert exchanges and not any("content#" in step or "payload#" in step for step in exchanges)
+
+
+def test_the_report_by_act_reads_two_fields_of_an_entry(spark, sample_dir):
+    curated.sql_query(spark, sample_dir)
+    sql, database = curated.ENTRIES_BY_OFFICE_AND_ACT, curated.SNAPSHOT_DATABASE
+    needed = {"partida_registral", "oficina_registral", "asientos", "codActo", "numPag"}
+    assert fields_read(catalog.run_sql(spark, sql, database=database)) == needed
+
+
+def test_no_uploaded_body_is_sorted(spark, sample_dir):
+    bodies = Snapshot(spark, sample_dir).table("ocr_uploads").withColumnRenamed("body", "content")
+    chosen = uploads.winning_bodies(bodies, spark.range(9).toDF("upload_seq"))
+    assert steps(chosen, "ShuffledHashJoin") and not steps(chosen, "Sort")
 
 
 def test_validation_parses_once_in_the_jvm_without_a_shuffle(spark, sample_dir):

@@ -7,14 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from registry_lake.operators.as_of import as_of_join
-from registry_lake.operators.skew import (
-    SplitWindow,
-    first_of_copies,
-    hot_keys,
-    in_ranges,
-    lookup_join,
-)
-from tests.support.rows import at, columns, settings, tuples
+from registry_lake.operators.skew import SplitWindow, hot_keys, in_ranges, lookup_join
+from registry_lake.session import overriding
+from tests.support.rows import at, columns, tuples
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -32,7 +27,7 @@ def skewed(spark):
 
 
 def largest_task_share(spark, rows):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"]
     return max(entry["counts"].as_py() for entry in tasks.value_counts()) / ROWS
 
@@ -83,11 +78,6 @@ def test_ranges_split_a_hot_key(spark, skewed):
     assert largest_task_share(spark, in_ranges(skewed.select("key"), ["key"], 8)) < 0.3
 
 
-def test_copies_are_thinned_out_to_one(skewed):
-    copies = skewed.select("key", F.timestamp_seconds(F.length("key")).alias("at"))
-    assert tuples(first_of_copies(copies, "key")) == tuples(copies.distinct())
-
-
 def test_an_as_of_join_spreads_probes_of_one_key_and_instant(spark):
     probes = spark.range(ROWS).select("id", F.lit("hot").alias("key"), F.lit(at()).alias("at"))
     events = columns(spark, key=["hot"] * 4, at=[at(-1), at(), at(), at(1)], value=[1, 3, 2, 4])

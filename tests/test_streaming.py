@@ -118,7 +118,10 @@ def test_a_straggler_never_undoes_a_later_save_and_a_crash_reapplies_none(spark,
     assert tuples(job.catch_up(saves.stream), RECORD_ID, "total_pages") == [("a", 5), ("b", 1)]
     assert len(table.versions()) == 1
     saves.receive([save(4, "a", {"total_pages": 4}), save(2, "b", {"total_pages": 2}), broken])
-    assert tuples(job.catch_up(saves.stream), RECORD_ID, "total_pages") == [("a", 5), ("b", 2)]
+    with pytest.MonkeyPatch.context() as patch:
+        # A batch must not read the logs of the batches before it.
+        patch.delattr(BatchLog, "read")
+        assert tuples(job.catch_up(saves.stream), RECORD_ID, "total_pages") == [("a", 5), ("b", 2)]
     saves.receive([save(5, "a", {"total_pages": 5})])
     job.catch_up(saves.stream)
     assert len(table.versions()) == 2
@@ -141,6 +144,24 @@ def test_announced_files_are_ingested_once_across_a_crash(spark, tmp_path):
     assert tuples(job.quarantine()) == [("b", "bad_json", None)]
 
 
+def test_a_file_that_could_not_be_read_is_stored_once_at_its_next_notice(spark, tmp_path):
+    path = tmp_path / "bucket" / "a" / "metadata.json"
+    path.parent.mkdir(parents=True)
+    path.symlink_to(path)
+    notices = Landing(spark, tmp_path, "bucket_objects")
+    arrivals = Bucket(spark, str(tmp_path / "bucket")).read(notices.stream.select("object_key"))
+
+    def after_a_notice():
+        notices.receive([{"object_key": "a/metadata.json"}])
+        job = LegacyIngest(spark, str(tmp_path / "job"))
+        return tuples(job.catch_up(arrivals), RECORD_ID), tuples(job.quarantine(), "reason")
+
+    assert after_a_notice() == ([], [("read_error",)])
+    path.unlink()
+    path.write_text("{}")
+    assert after_a_notice() == after_a_notice() == ([("a",)], [])
+
+
 def test_a_late_upload_improves_a_match_made_in_an_earlier_batch(spark, tmp_path):
     saves, pdfs = (Landing(spark, tmp_path, log) for log in ("record_saves", "document_uploads"))
     job = SaveUploadMatch(spark, str(tmp_path / "job"))

@@ -1,6 +1,5 @@
 """Versioned tables, the scratch folder and the jobs that write the curated table."""
 
-import dataclasses
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,6 +11,8 @@ from registry_lake import scratch
 from registry_lake.jobs import curate
 from registry_lake.operators import probes, records
 from registry_lake.schema import RECORD, RECORD_ID
+from registry_lake.session import overriding
+from registry_lake.sources import locations
 from registry_lake.sources.tables import MissingTableError, Table
 from tests.support.rows import arrow_table, columns, frame, read_files, record, save, tuples
 
@@ -90,22 +91,40 @@ def test_the_last_valid_save_replaces_all_rows_of_its_id_whole(spark, table, rep
         assert tuples(quarantine) == [(3, "a", "misfit", "total_pages"), (5, None, "no_id", None)]
 
 
-def test_a_merge_carries_unaffected_files_over_unchanged(spark, table):
-    table = dataclasses.replace(table, small_file_bytes=0)
-    rows = [record(partida, total_pages=1) for partida in "aabcdefg"]
-    first = table.publish(stored(spark, *rows).repartitionByRange(4, RECORD_ID))
-    curate.merge(table, stored(spark, record("a", total_pages=2), record("new", total_pages=2)))
-    assert tuples(table.read(), "total_pages", RECORD_ID) == [
-        *((1, partida) for partida in "bcdefg"),
-        (2, "a"),
-        (2, "new"),
-    ]
-    shared = read_files(first).items() & read_files(table.current()).items()
-    assert sum(name.endswith(".parquet") for name, _ in shared) == 3
+def test_saving_neighbouring_ids_rewrites_their_files_and_copies_none(spark, table):
+    rows = stored(spark, *(record(f"{number:04d}", total_pages=1) for number in range(640)))
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    with overriding(spark, {"spark.sql.shuffle.partitions": "32", coalescing: "false"}):
+        curate.merge(table, rows)
+    before = set(table.read().inputFiles())
+    saved = [*(f"{number:04d}" for number in range(315, 325)), "0320-new"]
+    curate.merge(table, stored(spark, *(record(partida, total_pages=2) for partida in saved)))
+
+    assert len(before) == 32 and len(before - set(table.read().inputFiles())) <= 2
+    assert pq.read_table(table.versions()[-1]).num_rows <= 2 * 20 + 1
+    assert tuples(table.read().where("total_pages = 2"), RECORD_ID) == sorted(zip(saved))
+    assert table.read().count() == 641
+
+
+def test_small_inserts_add_no_files_and_no_listing_of_versions(spark, table, monkeypatch):
+    for partida in "abcdefg":
+        curate.merge(table, stored(spark, record(partida)))
+    assert len(table.versions()) == table.read().count() == 7
+    assert len(table.read().inputFiles()) == 1
+
+    probes = []
+
+    def among_a_million(_, location):
+        probes.append(int(Path(location).stem))
+        return probes[-1] <= 10**6
+
+    monkeypatch.setattr(locations, "exists", among_a_million)
+    with pytest.raises(Exception, match="001000000.json"):
+        table.current()
+    assert len(probes) <= 40
 
 
-def test_a_merge_that_fails_after_carrying_files_over_publishes_nothing(spark, table):
-    table = dataclasses.replace(table, small_file_bytes=0)
+def test_a_merge_that_fails_publishes_nothing(spark, table):
     first = table.publish(stored(spark, record("a")))
     without_id = stored(spark, record("b")).withColumn(RECORD_ID, F.nullif(RECORD_ID, F.lit("b")))
     with pytest.raises(Exception, match="partida_registral is null"):
