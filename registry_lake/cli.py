@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import os
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from registry_lake import scratch
 from registry_lake.functions import keys, times
-from registry_lake.jobs import cleanup, curate, uploads
+from registry_lake.jobs import cleanup, curate, ocr, uploads
 from registry_lake.jobs.migrate import InvalidRecordsError, MigrationOptions, migrate
-from registry_lake.lake import Lake
+from registry_lake.lake import Lake, Run
 from registry_lake.operators import layout, links, payloads, probes, profiling, records
 from registry_lake.plans.index import named_queries
 from registry_lake.session import build_session
@@ -28,6 +29,7 @@ from registry_lake.sources.tables import MissingTableError
 Arguments = argparse.Namespace
 
 SUCCESS, CHECK_FAILED = 0, 1
+PREVIEW_ROWS, PREVIEW_WIDTH = 10, 60
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -46,7 +48,7 @@ def _migrate(spark: SparkSession, arguments: Arguments) -> None:
     """Move legacy folders' records into the curated table, and copy their PDFs."""
     options = MigrationOptions(
         dry_run=arguments.dry_run,
-        output_dir=arguments.output_dir or scratch.new_folder(spark, "dry-run"),
+        output_dir=arguments.output_dir or _result_folder(spark, "dry-run"),
         limit=arguments.limit,
         offset=arguments.offset,
         skip_pdfs=arguments.skip_pdfs,
@@ -69,9 +71,9 @@ def _verify(spark: SparkSession, arguments: Arguments) -> int:
 
 def _cleanup(spark: SparkSession, arguments: Arguments) -> int:
     """Verify, then plan the deletion of all legacy folders; on a snapshot's copy, carry it out."""
-    lake = _lake(spark, arguments)
-    remove = None if arguments.dry_run else _remover(lake, arguments)
-    return _report_cleanup(cleanup.clean_up(lake, remove, _reserved(arguments)))
+    lake, reserved = _lake(spark, arguments), _reserved(arguments)
+    remove = _remover(lake, arguments)
+    return _report_cleanup(cleanup.clean_up(lake, remove, reserved, dry_run=arguments.dry_run))
 
 
 def _changeover(spark: SparkSession, arguments: Arguments) -> int:
@@ -86,10 +88,12 @@ def _remover(lake: Lake, arguments: Arguments) -> cleanup.Remover | None:
     return lake.bucket.remove if arguments.snapshot else None
 
 
-def _report_cleanup(outcome: cleanup.Cleanup) -> int:
-    _print_rows(outcome.verification.checks)
-    _print_totals(outcome.totals, delete_plan=outcome.plan, reports=outcome.reports)
-    return SUCCESS if outcome.verification.passed and not outcome.totals["failed"] else CHECK_FAILED
+def _report_cleanup(done: cleanup.Cleanup) -> int:
+    _print_rows(done.verification.checks)
+    _print_totals(done.totals, outcome=done.outcome, delete_plan=done.plan, reports=done.reports)
+    if done.outcome == cleanup.PLANNED_ONLY:
+        print(f"Nothing was deleted. The keys to delete are in {done.plan}", file=sys.stderr)
+    return SUCCESS if done.verification.passed and not done.totals["failed"] else CHECK_FAILED
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> int:
@@ -113,7 +117,7 @@ def _fields(spark: SparkSession, arguments: Arguments) -> None:
 
 def _legacy_files(spark: SparkSession, arguments: Arguments) -> DataFrame:
     bucket = _lake(spark, arguments, writes=False).bucket
-    return layout.read_metadata(bucket, layout.legacy_ids(bucket, _reserved(arguments)))
+    return layout.read_metadata(bucket, reserved=_reserved(arguments))
 
 
 def _inspect_legacy(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -163,41 +167,68 @@ def _status(spark: SparkSession, arguments: Arguments) -> None:
     """Tell whether some ids have metadata, a PDF and a recent OCR output."""
     lake = _lake(spark, arguments, writes=False)
     ids = spark.createDataFrame([(partida,) for partida in arguments.ids], "partida string")
-    now = datetime.now(timezone.utc)
-    stored = records.with_ids(lake.table.read(), arguments.ids)
+    stored, now = records.with_ids(lake.table.read(), arguments.ids), arguments.as_of
     _print_rows(probes.status(ids, stored, lake.bucket, now, arguments.prefix, arguments.ttl))
 
 
 def _presign(spark: SparkSession, arguments: Arguments) -> None:
     """Sign download and upload links, with the keys in the standard AWS_* variables."""
+    lake, signer = _lake(spark, arguments, writes=False), _signer(arguments)
+    if arguments.ids:
+        stored = records.with_ids(lake.table.read(), arguments.ids)
+        wanted = records.stored_ids(stored).select(keys.document_key("partida").alias("object_key"))
+        documents = lake.bucket.stat(wanted)
+    else:
+        stored, documents = lake.table.read(), lake.bucket.listing(keys.DOCUMENT_PREFIX)
+    validity = (arguments.download_seconds, arguments.upload_seconds)
+    signed = links.work_links(stored, documents, signer, keys.OUTPUT_PREFIXES, *validity)
+    _deliver(signed, arguments)
+
+
+def _dispatch(spark: SparkSession, arguments: Arguments) -> None:
+    """Answer a Parquet table of OCR requests, writing signed work orders for those that are due."""
+    lake, requests = _lake(spark, arguments, writes=False), spark.read.parquet(arguments.input)
+    served = ocr.dispatch(lake, requests, _signer(arguments), arguments.seconds)
+    _print_totals(dict(served.answers.groupBy("outcome").count().collect()), reports=served.reports)
+
+
+def _signer(arguments: Arguments) -> links.Signer:
     try:
         key_id, secret = os.environ["AWS_ACCESS_KEY_ID"], os.environ["AWS_SECRET_ACCESS_KEY"]
     except KeyError as missing:
         raise SystemExit(f"error: {missing.args[0]} is not set") from None
     now, token = datetime.now(timezone.utc), os.environ.get("AWS_SESSION_TOKEN")
-    signer = links.Signer(arguments.name, arguments.region, key_id, secret, now, token)
+    return links.Signer(arguments.name, arguments.region, key_id, secret, now, token)
+
+
+def _load_texts(spark: SparkSession, arguments: Arguments) -> None:
+    """Gather the texts of all OCR outputs into a table, and quarantine the broken outputs."""
     lake = _lake(spark, arguments, writes=False)
-    documents = lake.bucket.listing(keys.DOCUMENT_PREFIX)
-    _deliver(links.work_links(lake.table.read(), documents, signer), arguments)
+    loaded = ocr.load_texts(lake, arguments.location, arguments.ttl, arguments.as_of)
+    for table in (loaded.texts, loaded.quarantine):
+        _print_totals({"rows": table.read().count()}, output=table.current())
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Declare the curated table as `partidas`, and run Spark SQL."""
     catalog.register_table(_lake(spark, arguments, writes=False).table, arguments.database)
+    output = arguments.output or _result_folder(spark, "sql")
     result = catalog.run_sql(
         spark,
         arguments.text,
         database=arguments.database,
-        output=arguments.output or scratch.new_folder(spark, "results"),
+        output=output,
         as_csv=arguments.csv,
         timeout_seconds=arguments.timeout,
     )
-    result.show(truncate=False)
+    _announce(result, output)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a named query on a snapshot."""
-    _deliver(named_queries()[arguments.name](spark, arguments.snapshot), arguments)
+    query = named_queries()[arguments.name]
+    clock = {"as_of": arguments.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    _deliver(query(spark, arguments.snapshot, **clock), arguments)
 
 
 def _lake(spark: SparkSession, arguments: Arguments, *, writes: bool = True) -> Lake:
@@ -213,13 +244,22 @@ def _reserved(arguments: Arguments) -> tuple[str, ...]:
     return (*keys.RESERVED_FOLDERS, *arguments.reserve)
 
 
+def _result_folder(spark: SparkSession, name: str) -> str:
+    """A new folder in the warehouse, which executors share and which outlasts the session."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return Run.start(locations.join(warehouse, "registry-lake-results"), name).folder
+
+
 def _deliver(rows: DataFrame, arguments: Arguments) -> None:
-    if not arguments.output:
-        rows.show(truncate=False)
-    elif arguments.csv:
-        catalog.save_csv(rows, arguments.output)
-    else:
-        locations.save_parquet(rows, arguments.output)
+    output = arguments.output or _result_folder(rows.sparkSession, "rows")
+    save = catalog.save_csv if arguments.csv else locations.save_parquet
+    _announce(save(rows, output), output)
+
+
+def _announce(stored: DataFrame, output: str) -> None:
+    """Preview a result that is stored whole, and say where it is."""
+    stored.show(PREVIEW_ROWS, truncate=PREVIEW_WIDTH)
+    _print_totals({"rows": stored.count()}, output=output)
 
 
 def _print_rows(few_rows: DataFrame) -> None:
@@ -238,6 +278,16 @@ def _count(text: str) -> int:
     return int(text)
 
 
+def _validity(text: str) -> int:
+    if not 1 <= _count(text) <= links.LONGEST_VALIDITY:
+        raise argparse.ArgumentTypeError(f"not from 1 to {links.LONGEST_VALIDITY} seconds: {text}")
+    return int(text)
+
+
+def _instant(text: str) -> datetime:
+    return times.as_utc(datetime.fromisoformat(text.replace("Z", "+00:00")))
+
+
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     where = lake.add_mutually_exclusive_group(required=True)
@@ -249,28 +299,39 @@ def _parser() -> argparse.ArgumentParser:
     legacy.add_argument("--reserve", action="append", default=[], help="a folder that is no record")
 
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", metavar="DIR", help="store all rows in this new folder")
+    output.add_argument("--output", metavar="DIR", help="a new folder for all the rows")
     output.add_argument("--csv", action="store_true", help="store CSV text instead of Parquet")
 
+    clock = argparse.ArgumentParser(add_help=False)
+    now = datetime.now(timezone.utc)
+    clock.add_argument("--as-of", type=_instant, default=now, help="judge age then; default now")
+
+    freshness = argparse.ArgumentParser(add_help=False, parents=[clock])
+    freshness.add_argument("--ttl", type=int, default=times.YEAR, metavar="SECONDS")
+
+    signing = argparse.ArgumentParser(add_help=False)
+    signing.add_argument("--name", required=True, help="the S3 bucket's name")
+    signing.add_argument("--region", required=True)
+
     parser = argparse.ArgumentParser(prog="registry-lake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        name, purpose = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(command=command)
         return added
 
     options = add(_migrate, legacy)
     options.add_argument("--dry-run", action="store_true", help="write only to the output folder")
-    options.add_argument("--output-dir", metavar="DIR", help="for a dry run; scratch by default")
+    options.add_argument("--output-dir", metavar="DIR", help="where a dry run writes")
     options.add_argument("--limit", type=_count, metavar="N", help="take only the first N ids")
     options.add_argument("--offset", type=_count, default=0, metavar="N", help="skip N ids first")
     options.add_argument("--skip-pdfs", action="store_true", help="migrate the records only")
     options.add_argument("--resume", action="store_true", help="skip PDFs that are copied already")
     options.add_argument("--strict", action="store_true", help="stop if any record is invalid")
     add(_verify, legacy)
-    add(_cleanup, legacy).add_argument("--dry-run", action="store_true", help="delete nothing")
+    add(_cleanup, legacy).add_argument("--dry-run", action="store_true", help="only verify")
     add(_changeover, legacy)
     add(_validate, legacy, output)
     add(_diagnose, legacy, output)
@@ -283,18 +344,22 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("input")
     add(_list, lake, output).add_argument("prefix", nargs="?", default="")
     add(_lookup, lake).add_argument("ids", nargs="+")
-    options = add(_status, lake)
+    options = add(_status, lake, freshness)
     options.add_argument("ids", nargs="+")
     options.add_argument("--prefix", default=keys.LINKED, help="the kind of OCR output")
-    options.add_argument("--ttl", type=int, default=times.YEAR, metavar="SECONDS")
-    options = add(_presign, lake, output)
-    options.add_argument("--name", required=True, help="the S3 bucket's name")
-    options.add_argument("--region", required=True)
+    options = add(_presign, lake, output, signing)
+    options.add_argument("ids", nargs="*", help="all stored records by default")
+    options.add_argument("--download-seconds", type=_validity, default=links.DOWNLOAD_SECONDS)
+    options.add_argument("--upload-seconds", type=_validity, default=links.UPLOAD_SECONDS)
+    options = add(_dispatch, lake, signing)
+    options.add_argument("input")
+    options.add_argument("--seconds", type=_validity, default=links.UPLOAD_SECONDS)
+    add(_load_texts, lake, freshness).add_argument("location")
     options = add(_sql, lake, output)
     options.add_argument("text")
     options.add_argument("--database", default=catalog.DEFAULT_DATABASE)
     options.add_argument("--timeout", type=float, metavar="SECONDS")
-    options = add(_query, output)
+    options = add(_query, output, clock)
     names = sorted(named_queries())
     options.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
     options.add_argument("--snapshot", required=True, metavar="DIR")

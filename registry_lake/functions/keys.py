@@ -113,6 +113,11 @@ def output_id(key: ColumnOrName) -> Column:
     return _between(as_column(key), F.concat(folder, F.lit("/"), folder, F.lit("_ocr_")), ".json")
 
 
+def is_output_key(key: ColumnOrName) -> Column:
+    """Whether a key is that of an OCR output of any kind, with a well-formed id."""
+    return (top_folder(key) != "") & is_well_formed_id(output_id(key))
+
+
 def is_well_formed_id(partida: ColumnOrName) -> Column:
     """Whether an id taken from a key names a file directly inside its folder."""
     return (as_column(partida) != "") & ~as_column(partida).contains("/")

@@ -6,6 +6,7 @@ import hmac
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import partial
 from urllib.parse import quote, urlencode
 
 import pyarrow as pa
@@ -18,18 +19,53 @@ from registry_lake.operators.records import stored_ids
 
 DOWNLOAD_SECONDS = times.WEEK
 UPLOAD_SECONDS = times.DAY
+LONGEST_VALIDITY = times.WEEK
 
 _ALGORITHM = "AWS4-HMAC-SHA256"
-_LONGEST_VALIDITY = times.WEEK
+_AS_PDF = {"response-content-type": keys.PDF_TYPE}
+
+# Stand for the signing time in text that is put together before that is known.
+_DAY, _CLOCK = "~day~", "~clock~"
+_STAMP = f"{_DAY}T{_CLOCK}Z"
 
 # HMAC (RFC 2104): the hash's block size, and the bytes that the key is combined with.
 _HMAC_BLOCK = 64
 _HMAC_PADS = (0x36, 0x5C)
 
 
+@dataclass(frozen=True)
+class SigningTimes:
+    """The ``moment`` at which each row's link is signed, and all the UTC ``days`` that occur."""
+
+    moment: Column
+    days: Sequence[str] = ()
+
+    @classmethod
+    def fixed(cls, moment: datetime) -> SigningTimes:
+        """One time for all rows."""
+        return cls(times.instant(moment), [f"{times.as_utc(moment):%Y%m%d}"])
+
+    @classmethod
+    def of(cls, rows: DataFrame, name: str) -> SigningTimes:
+        """The times in a column. Each day has its own key, so the distinct days are collected."""
+        days = rows.select(cls(F.col(name)).day()).dropna().distinct().collect()
+        return cls(F.col(name), [day for (day,) in days])
+
+    def day(self) -> Column:
+        """Each row's day, as ``yyyyMMdd``."""
+        return F.replace(times.utc_date(self.moment).cast("string"), F.lit("-"))
+
+    def written_into(self, text: Column) -> Column:
+        """Text with each row's signing time in place of what stands for it."""
+        time_of_day = F.pmod(F.unix_seconds(self.moment), F.lit(times.DAY))
+        parts = (F.floor(time_of_day / unit) % 60 for unit in (times.HOUR, 60, 1))
+        dated = F.replace(text, F.lit(_DAY), self.day())
+        return F.replace(dated, F.lit(_CLOCK), F.format_string("%02d%02d%02d", *parts))
+
+
 @dataclass(frozen=True)
 class Signer:
-    """Signs links to one bucket, as of ``signed_at``, without calling the store."""
+    """Signs links to one bucket, by default as of ``signed_at``, without calling the store."""
 
     bucket: str
     region: str
@@ -48,53 +84,55 @@ class Signer:
         *,
         content_type: str | None = None,
         parameters: Mapping[str, str] | None = None,
+        at: SigningTimes | None = None,
     ) -> Column:
         """The signed URL of each key. A signed ``content_type`` must be sent with the request."""
-        if not 1 <= valid_seconds <= _LONGEST_VALIDITY:
-            raise ValueError(f"a link is valid for 1 to {_LONGEST_VALIDITY} seconds")
+        if not 1 <= valid_seconds <= LONGEST_VALIDITY:
+            raise ValueError(f"a link is valid for 1 to {LONGEST_VALIDITY} seconds")
+        at = at or SigningTimes.fixed(self.signed_at)
         host = self.host or f"{self.bucket}.s3.{self.region}.amazonaws.com"
-        stamp = times.as_utc(self.signed_at).strftime("%Y%m%dT%H%M%SZ")
-        scope = f"{stamp[:8]}/{self.region}/s3/aws4_request"
+        scope = f"{_DAY}/{self.region}/s3/aws4_request"
         headers = {"content-type": content_type, "host": host} if content_type else {"host": host}
         arguments = {
             "X-Amz-Algorithm": _ALGORITHM,
             "X-Amz-Credential": f"{self.access_key_id}/{scope}",
-            "X-Amz-Date": stamp,
+            "X-Amz-Date": _STAMP,
             "X-Amz-Expires": str(valid_seconds),
             "X-Amz-SignedHeaders": ";".join(headers),
             **({"X-Amz-Security-Token": self.session_token} if self.session_token else {}),
             **(parameters or {}),
         }
-        query = urlencode(sorted(arguments.items()), quote_via=quote)
+        secrets = self._secrets(spark, at.days, urlencode(sorted(arguments.items()), quote_via=quote))
+        query, day_key = at.written_into(secrets["query"]), secrets["day_keys"][at.day()]
         header_lines = "".join(f"{name}:{value}\n" for name, value in headers.items())
-        secrets = self._secrets(spark, scope, query)
 
         path = _encoded_path(key)
-        request = F.concat(
-            F.lit(f"{method}\n"),
-            path,
-            F.lit("\n"),
-            secrets["query"],
-            F.lit(f"\n{header_lines}\n{';'.join(headers)}\nUNSIGNED-PAYLOAD"),
-        )
-        message = F.concat(F.lit(f"{_ALGORITHM}\n{stamp}\n{scope}\n"), F.sha2(request, 256))
-        inner = F.unhex(F.sha2(F.concat(secrets["inner_key"], message.cast("binary")), 256))
-        signature = F.sha2(F.concat(secrets["outer_key"], inner), 256)
-        address = F.concat(F.lit(f"https://{host}"), path, F.lit("?"), secrets["query"])
+        rest = f"\n{header_lines}\n{';'.join(headers)}\nUNSIGNED-PAYLOAD"
+        request = F.concat(F.lit(f"{method}\n"), path, F.lit("\n"), query, F.lit(rest))
+        preamble = at.written_into(F.lit(f"{_ALGORITHM}\n{_STAMP}\n{scope}\n"))
+        message = F.concat(preamble, F.sha2(request, 256))
+        inner = F.unhex(F.sha2(F.concat(day_key[0], message.cast("binary")), 256))
+        signature = F.sha2(F.concat(day_key[1], inner), 256)
+        address = F.concat(F.lit(f"https://{host}"), path, F.lit("?"), query)
         return F.concat(address, F.lit("&X-Amz-Signature="), signature)
 
     def expiry(self, valid_seconds: int) -> Column:
         """When a link signed for that long stops working."""
         return times.instant(times.as_utc(self.signed_at) + timedelta(seconds=valid_seconds))
 
-    def _secrets(self, spark: SparkSession, scope: str, query: str) -> Column:
-        """The signing key and the query, as one row of data: literals would be printed in plans."""
+    def _secrets(self, spark: SparkSession, days: Sequence[str], query: str) -> Column:
+        """The days' keys and the query, as one row of data: literals would be printed in plans."""
+        by_day = pa.map_(pa.string(), pa.list_(pa.binary()))
+        day_keys = pa.array([[(day, self._padded_keys(day)) for day in days]], by_day)
+        row = spark.createDataFrame(pa.table({"day_keys": day_keys, "query": [query]}))
+        return row.agg(F.first(F.struct("*"))).scalar()
+
+    def _padded_keys(self, day: str) -> list[bytes]:
+        """The inner and the outer HMAC key of a day."""
         key = f"AWS4{self.secret_access_key}".encode()
-        for part in scope.split("/"):
+        for part in (day, self.region, "s3", "aws4_request"):
             key = hmac.digest(key, part.encode(), "sha256")
-        padded = [bytes(byte ^ pad for byte in key.ljust(_HMAC_BLOCK, b"\0")) for pad in _HMAC_PADS]
-        row = pa.table({"inner_key": padded[:1], "outer_key": padded[1:], "query": [query]})
-        return spark.createDataFrame(row).agg(F.first(F.struct("*"))).scalar()
+        return [bytes(byte ^ pad for byte in key.ljust(_HMAC_BLOCK, b"\0")) for pad in _HMAC_PADS]
 
 
 def _encoded_path(key: Column) -> Column:
@@ -118,8 +156,7 @@ def work_links(
     complete = inventory.documents(listing).join(stored_ids(records), "partida", "left_semi")
     wanted = F.array("object_key", *(keys.output_key(F.lit(p), "partida") for p in prefixes))
     key, is_download = F.col("object_key"), F.col("pos") == 0
-    as_pdf = {"response-content-type": keys.PDF_TYPE}
-    download = signer.url(spark, key, "GET", download_seconds, parameters=as_pdf)
+    download = signer.url(spark, key, "GET", download_seconds, parameters=_AS_PDF)
     upload = signer.url(spark, key, "PUT", upload_seconds, content_type=keys.JSON_TYPE)
 
     def either(for_download: Column | str, for_upload: Column | str) -> Column:
@@ -133,3 +170,12 @@ def work_links(
         either(signer.expiry(download_seconds), signer.expiry(upload_seconds)).alias("expires_at"),
         either(download, upload).alias("url"),
     )
+
+
+def with_order_links(orders: DataFrame, signer: Signer, valid_seconds: int) -> DataFrame:
+    """Add links to get each order's PDF and to put its ``output_key``, as of its ``signed_at``."""
+    at = SigningTimes.of(orders, "signed_at")
+    sign = partial(signer.url, orders.sparkSession, valid_seconds=valid_seconds, at=at)
+    download = sign(keys.document_key("partida"), "GET", parameters=_AS_PDF)
+    upload = sign(F.col("output_key"), "PUT", content_type=keys.JSON_TYPE)
+    return orders.withColumns({"download_url": download, "upload_url": upload})

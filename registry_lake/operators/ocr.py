@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_lake.functions import keys, times
+from registry_lake.functions import json_values, keys, times
+from registry_lake.functions.columns import let
 from registry_lake.operators import inventory, probes
 from registry_lake.operators.as_of import as_of_join, beginning_of_time
 from registry_lake.operators.records import stored_ids
@@ -131,3 +132,28 @@ def cache_hits(requests: DataFrame, uploads: DataFrame, listing: DataFrame) -> D
         )
         .withColumn("hit_rate", F.col("fresh") / F.col("requests"))
     )
+
+
+def texts(outputs: DataFrame) -> DataFrame:
+    """The ``ocr_text`` of each OCR output that was read, or the ``reason`` that it has none.
+
+    It is ``unreadable`` unless it is one strict UTF-8 JSON object, and has ``no_text`` unless its
+    member ``texto`` is a string.
+    """
+    body = F.try_validate_utf8(F.col("content").cast("string"))
+
+    def reason(document: Column) -> Column:
+        is_unreadable = document.isNull() | ~json_values.opens_object(body)
+        lacks_text = json_values.string_at(document, "$.texto").isNull()
+        return F.when(is_unreadable, "unreadable").when(lacks_text, "no_text")
+
+    text = json_values.typed(body, "texto string")["texto"]
+    return outputs.withColumn("reason", let(json_values.outline(body), reason)).select(
+        keys.top_folder("object_key").alias("output_prefix"),
+        keys.output_id("object_key").alias("partida"),
+        "object_key",
+        "last_modified",
+        F.when(F.col("reason").isNull(), text).alias("ocr_text"),
+        "reason",
+        F.col("error").alias("detail"),
+    )

@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registry_lake import scratch
-from registry_lake.operators import ocr, records
+from registry_lake.jobs.ocr import load_texts
+from registry_lake.lake import Lake
+from registry_lake.operators import ocr, probes, records
 from registry_lake.plans.clock import SNAPSHOT_TIME
 from registry_lake.sources import locations
 from registry_lake.sources.snapshot import Snapshot
@@ -34,6 +37,20 @@ def ocr_cache_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return ocr.cache_hits(requests, uploads, snapshot.listing())
 
 
+def load_ocr_texts(
+    spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Gather the OCR outputs into a table: each one's text, or why a fresh one has none."""
+    lake = Lake.view_of(Snapshot(spark, data_dir))
+    loaded = load_texts(lake, scratch.new_folder(spark, "ocr-texts"), as_of=as_of)
+    outputs = loaded.texts.read().unionByName(loaded.quarantine.read(), allowMissingColumns=True)
+    outcome = F.coalesce("reason", F.lit("loaded")).alias("outcome")
+    has_record = F.col("has_metadata").alias("has_record")
+    return probes.with_has_metadata(outputs, lake.table.read()).select(
+        "output_prefix", "partida", outcome, "ocr_text", has_record, "is_fresh"
+    )
+
+
 def coverage_by_office(
     spark: SparkSession, data_dir: str, *, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

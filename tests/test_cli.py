@@ -6,7 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from registry_lake.cli import main
-from tests.support.rows import arrow_table, read_files, record, save, tuples, upload, write_files
+from registry_lake.lake import Lake
+from tests.support.rows import (
+    arrow_table,
+    frame,
+    read_files,
+    record,
+    request,
+    save,
+    tuples,
+    upload,
+    write_files,
+    write_snapshot,
+)
 
 LEGACY = {"7/metadata.json": b'{"raw_response": {"estado": "OK"}}', "7/partida_7.pdf": b"pdf"}
 
@@ -39,6 +51,7 @@ def test_from_rehearsal_to_a_delete_plan(run, root, tmp_path):
     assert run("cleanup")[0] == 1
     status, lines = run("changeover")
     assert (status, lines[-1]["deleted"], lines[-1]["remaining"]) == (0, 0, 2)
+    assert lines[-1]["outcome"] == "planned only"
     assert lines[-1]["delete_plan"].startswith(f"file://{root}/runs/")
     assert LEGACY.items() <= read_files(root).items()
     assert run("lookup", "7", "8")[1][0]["reply"] == {"estado": "OK"}
@@ -46,8 +59,10 @@ def test_from_rehearsal_to_a_delete_plan(run, root, tmp_path):
 
 def test_validation_fails_on_a_misfit_unless_its_folder_is_reserved(spark, run, root, tmp_path):
     write_files(root, {"drafts/metadata.json": b'{"folios": 1}'})
-    assert run("validate") == (1, [{"ok": 1, "misfit": 1}])
-    assert run("validate", "--reserve", "drafts") == (0, [{"ok": 1}])
+    status, (invalid, counts) = run("validate")
+    assert (status, invalid["rows"], counts) == (1, 1, {"ok": 1, "misfit": 1})
+    status, (invalid, counts) = run("validate", "--reserve", "drafts")
+    assert (status, invalid["rows"], counts) == (0, 0, {"ok": 1})
     run("diagnose", "--output", tmp_path / "misfits")
     assert tuples(spark.read.parquet(str(tmp_path / "misfits")), "json_path") == [("folios",)]
     run("fields", "--reserve", "7", "--output", tmp_path / "fields")
@@ -79,13 +94,37 @@ def test_saving_uploading_and_asking(spark, run, tmp_path, monkeypatch):
     monkeypatch.setenv("AWS_SECRET_ACCESS_KEY", "made-up-secret")
     run("presign", "--name", "lake", "--region", "us-east-1", "--output", tmp_path / "links")
     assert sorted(pq.read_table(tmp_path / "links")["method"].to_pylist()) == ["GET", "PUT", "PUT"]
+    signing = ("--name", "lake", "--region", "us-east-1")
+    assert run("presign", "b", *signing)[1][0]["rows"] == 0
+    run("presign", "a", *signing, "--download-seconds", 60, "--output", tmp_path / "chosen")
+    urls = pq.read_table(tmp_path / "chosen").sort_by("method")["url"].to_pylist()
+    assert ["X-Amz-Expires=60&" in url for url in urls] == [True, False, False]
+
+    asked = batch("lookup_requests", request(1, "a"), request(2, "a"))
+    assert run("dispatch", asked, *signing)[1][0].items() >= {("dispatched", 1), ("pending", 1)}
+    assert [table["rows"] for table in run("load-texts", tmp_path / "texts")[1]] == [0, 1]
+
+
+def test_every_row_is_delivered_without_an_output_folder(spark, run, root):
+    write_files(root, {f"scans/{number}": b"" for number in range(100)})
+    Lake.at(spark, str(root)).table.publish(frame(spark, "partidas"))
+    for words in (["list", "scans/"], ["sql", "SELECT * FROM range(100)"]):
+        _, (delivery,) = run(*words)
+        assert delivery["rows"] == spark.read.parquet(delivery["output"]).count() == 100
+
+
+def test_a_query_judges_age_at_the_given_time_or_now(spark, tmp_path, capsys):
+    snapshot = write_snapshot(tmp_path, {"partidas": [record("a", scraped_at="2024-06-01T00:00:00")]})
+    for clock, due in ((["--as-of", "2025-06-01T00:00:00Z"], 0), ([], 1)):
+        main(["query", "rescrape_due", "--snapshot", snapshot, *clock], spark)
+        assert json.loads(capsys.readouterr().out.splitlines()[-1])["rows"] == due
 
 
 def test_an_inventory_decides_which_folders_there_are(run, tmp_path):
     listed = arrow_table("earlier_listing", [{"object_key": "7/x"}, {"object_key": "gone/x"}])
     pq.write_table(listed, tmp_path / "inventory.parquet")
     _, totals = run("validate", "--inventory", tmp_path / "inventory.parquet")
-    assert totals == [{"ok": 1, "missing": 1}]
+    assert totals[-1] == {"ok": 1, "missing": 1}
 
 
 def test_a_negative_limit_is_wrong_use(run):
