@@ -215,11 +215,22 @@ def _rounded(rates: DataFrame, workspace: Workspace) -> DataFrame:
     best = (
         summed.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_OFFSETS - 1))))
         .groupBy("source", "offset")
-        .agg(F.abs(_exact_sum((extra - owed) * F.col("size"))).alias("miss"))
+        .agg(_exact_sum((extra - owed) * F.col("size")).alias("surplus"))
         .groupBy("source")
-        .agg(F.min(F.struct("miss", "offset"))["offset"].alias("offset"))
+        .agg(F.min(F.struct(F.abs("surplus"), "offset", "surplus")).alias("best"))
+        .select("source", "best.offset", "best.surplus")
     )
-    return summed.join(best, "source").withColumn("extra", extra)
+    return _trimmed(summed.join(best, "source").withColumn("extra", extra))
+
+
+def _trimmed(classes: DataFrame) -> DataFrame:
+    """Round one document of each source the other way: that which best cancels its ``surplus``."""
+    extra, surplus = F.col("extra"), F.col("surplus")
+    step = F.when(surplus > 0, -1).otherwise(1)
+    is_possible = (extra + step).between(0, F.col("docs")) & (F.col("rate") > F.floor("rate"))
+    gain = F.when(is_possible, F.abs(surplus) - F.abs(surplus + step * F.col("size")))
+    is_best = F.row_number().over(Window.partitionBy("source").orderBy(gain.desc(), "size")) == 1
+    return classes.withColumn("extra", F.when(is_best & (gain > 0), extra + step).otherwise(extra))
 
 
 def _lane_quotas(cells: DataFrame, classes: DataFrame) -> DataFrame:

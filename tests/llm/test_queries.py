@@ -90,7 +90,7 @@ def test_each_source_is_taken_near_its_target(spark, sample_dir, texts):
         sizes[sources[key]] += found[key].size
         taken[sources[key]] += found[key].taken
     targets = brute_force.mix_targets(sizes)
-    assert taken == pytest.approx(targets, rel=0.01)
+    assert taken == pytest.approx(targets, rel=0.005)
     for key, source in sources.items():
         assert found[key].source_size == sizes[source]
         assert found[key].target == pytest.approx(targets[source])
