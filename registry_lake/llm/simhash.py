@@ -68,14 +68,16 @@ def drop_near_duplicates(
     docs: DataFrame, options: SimHash = SimHash(), *, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One whole row of each group: that with the least id, and only once if it is repeated."""
-    groups = _grouped(docs, options, doc_id, text)
-    kept = groups.where(F.col("member") == F.col("least")).select("member")
-    repeats = Window.partitionBy("member").orderBy(F.xxhash64(F.to_json("row")))
+    # With a plain key, the window and the join share the one shuffle of the rows.
+    key = F.to_json("member").alias("key")
+    kept = _grouped(docs, options, doc_id, text).where(F.col("member") == F.col("least"))
+    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row")))
     return (
         _members(docs, doc_id, text)
+        .select(key, "row")
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
-        .join(kept, "member", "left_semi")
+        .join(kept.select(key), "key", "left_semi")
         .select("row.*")
     )
 

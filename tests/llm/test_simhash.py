@@ -11,6 +11,7 @@ from registry_lake.llm.simhash import SimHash
 from registry_lake.scratch import Workspace
 from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, documents, prose
+from tests.support.plans import steps
 
 
 def distance(one: int, other: int) -> int:
@@ -75,6 +76,7 @@ def test_groups_equal_brute_force_and_one_row_of_each_stays(spark, as_at_scale):
     assert sorted(ids, key=repr) == sorted({*least.values(), None}, key=repr)
     assert kept.columns == docs.columns
     assert_extras_kept(kept)
+    assert sum("row#" in step for step in steps(kept.select("*"), "Exchange")) == 1
 
 
 def test_an_empty_table(spark):
