@@ -154,7 +154,7 @@ def test_the_last_accepted_upload_is_stored_and_the_rest_are_listed(spark, tmp_p
         upload(5, " A", pdf_bytes=b"other"),
         upload(6, "x/../../../y"),
     )
-    bucket = ScratchBucket(spark)
+    bucket = Bucket(spark, str(tmp_path / "bucket"))
     for _ in range(2):
         outcome = uploads.store_documents(bucket, batch, str(tmp_path))
         assert read_files(bucket.root) == {

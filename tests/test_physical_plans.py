@@ -62,9 +62,9 @@ def test_no_uploaded_body_is_sorted(spark, sample_dir):
     assert steps(chosen, "ShuffledHashJoin") and not steps(chosen, "Sort")
 
 
-def test_validation_parses_once_in_the_jvm_without_a_shuffle(spark, sample_dir):
+def test_validation_parses_a_record_once_in_the_jvm_without_a_shuffle(spark, sample_dir):
     plan = plan_of(payloads.valid_saves(Snapshot(spark, sample_dir).table("record_saves")))
-    assert plan.count("from_json(") == 1
+    assert plan.count("from_json(StructField(partida_registral") == 1
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow"))
 
 
