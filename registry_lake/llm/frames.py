@@ -41,6 +41,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark needs it if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unpacked(rows: DataFrame, struct: str) -> DataFrame:
     """Replace a struct column by its fields."""
     fields = rows.schema[struct].dataType.names

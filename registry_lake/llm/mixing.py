@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import ColumnOrName, total
-from registry_lake.llm.frames import constant, numbered, spare_name, whole_text
+from registry_lake.llm.frames import constant, numbered, quoted, spare_name, whole_text
 from registry_lake.scratch import Workspace, checkpoint
 from registry_lake.session import parallelism
 
@@ -73,13 +73,14 @@ def with_copies(
     A null source is a source like any other. A null or empty text has size 0 and gets no copy.
     Repeated rows and rows with null ids each count as a document.
     """
-    group, size = F.struct(F.col(source).alias("name")), word_count(text)
+    # As JSON, a source of any type is a plain key that is never null.
+    group, size = F.to_json(F.array(source)), word_count(text)
     draw = F.xxhash64(doc_id, text, F.lit(options.seed))
     # Lanes are ranges of the draw, so ranking within them needs no window over a whole source.
     lane = F.shiftright(draw, 64 - parallelism(docs.sparkSession).bit_length())
-    cell = F.struct(group.alias("source"), size.alias("size"), lane.alias("lane"))
+    cell = {"source": group, "size": size, "lane": lane}
     with Workspace(docs.sparkSession, "mix") as workspace:
-        cells = workspace.stage(docs.groupBy(cell.alias("cell")).count().select("cell.*", "count"))
+        cells = workspace.stage(docs.groupBy(*cell.values()).count().toDF(*cell, "count"))
         classes = workspace.stage(cells.groupBy("source", "size").agg(F.sum("count").alias("docs")))
         weighed = weights.groupBy(group.alias("source")).agg(F.max("weight").alias("weight"))
         targets = _targets(classes, weighed, options, workspace)
@@ -87,16 +88,18 @@ def with_copies(
         rates = rates.withColumn("rate", _rate(options))
         quotas = checkpoint(_lane_quotas(cells, _rounded(rates, workspace)))
 
-    key, quota = spare_name(docs, "_cell"), spare_name(docs, "_quota")
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(draw, doc_id))
+    # The join and the ranking share one shuffle, which the text takes only if the caller keeps it.
+    *keys, lot, quota = (spare_name(docs, f"_{name}") for name in (*cell, "draw", "quota"))
+    keyed = docs.withColumns({**dict(zip(keys, cell.values())), lot: draw})
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(lot, doc_id))
     plan = F.col(quota)
     mix = F.struct(
-        F.col(key)["size"].alias("size"),
+        F.col(keys[1]).alias("size"),
         *(plan[name].alias(name) for name in ("source_size", "target", "rate")),
         (F.floor(plan["rate"]) + (rank <= plan["extra"]).cast("long")).alias("copies"),
     )
-    joined = docs.withColumn(key, cell).join(quotas.toDF(key, quota), key, "left")
-    return joined.withColumn(into, mix).drop(key, quota)
+    joined = keyed.join(quotas.toDF(*keys, quota), keys, "left")
+    return joined.withColumn(into, mix).select(*map(quoted, dict.fromkeys([*docs.columns, into])))
 
 
 def mixed(
@@ -238,6 +241,8 @@ def _lane_quotas(cells: DataFrame, classes: DataFrame) -> DataFrame:
     lanes = Window.partitionBy("source", "size").orderBy("lane")
     left = F.col("extra") - (F.sum("count").over(lanes) - F.col("count"))
     return cells.join(classes, ["source", "size"]).select(
-        F.struct("source", "size", "lane").alias("cell"),
+        "source",
+        "size",
+        "lane",
         F.struct("source_size", "target", "rate", left.alias("extra")).alias("quota"),
     )

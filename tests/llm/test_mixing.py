@@ -7,7 +7,7 @@ import pytest
 from registry_lake.llm import mixing
 from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, documents
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, steps
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,14 @@ def test_no_python_runs_in_the_plan(planned):
     assert not any(word in plan_of(planned) for word in ("EvalPython", "InArrow", "InPandas"))
 
 
+def test_texts_are_shuffled_once_and_only_if_they_are_kept(planned, as_at_scale):
+    def shuffles_of_text(rows):
+        return sum("text#" in step for step in steps(rows, "Exchange"))
+
+    assert shuffles_of_text(planned.select("text", "mix")) == 1
+    assert shuffles_of_text(planned.select("doc_id", "mix")) == 0
+
+
 def test_a_rerun_on_other_partitions_gives_the_same_copies(spark, planned, rows, as_at_scale):
     docs = documents(spark, reversed(rows)).repartition(5)
     mixed = mixing.mixed(docs, mixing.cycled_weights(docs, (1, 2, 3)))
