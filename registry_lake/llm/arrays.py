@@ -30,6 +30,12 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
 def lists_of(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """One list per part."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -4,8 +4,8 @@ The reference is the text that something later may repeat. It is cut into shards
 and each shard is compiled into a suffix automaton. Documents are streamed through the automata
 for their matching statistics, and the maximal matches of at least a window are removed.
 
-Streaming every document through every shard would take quadratic time. So documents travel in
-segments, and a segment visits only the shards that ``window_index`` says can match it.
+Streaming every document through every shard would take quadratic time. So a document travels as
+its ``passages`` that may hold a repeat, and each visits only the shards that can match it.
 """
 
 from __future__ import annotations
@@ -18,36 +18,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_lake.functions.columns import total
-from registry_lake.llm.frames import (
-    Columns,
-    flat_mapped,
-    numbered,
-    spare_name,
-    whole_text,
-    with_computed,
-)
-from registry_lake.llm.suffix_automaton import SuffixAutomaton, compile_automaton
-from registry_lake.llm.window_index import segment_links
-from registry_lake.operators.skew import lookup_join
+from registry_lake.llm.frames import Columns, flat_mapped, spare_name, whole_text, with_computed
+from registry_lake.llm.passages import earlier_sources, suspect_passages
+from registry_lake.llm.suffix_automaton import BYTES_PER_WORD, SuffixAutomaton, compile_automaton
 from registry_lake.scratch import Workspace, checkpoint
-
-_SOURCE = ["source_id", "source_start"]
+from registry_lake.session import parallelism
 
 
 @dataclass(frozen=True)
 class Repeats:
     """A repeat is ``window`` words or longer. The other options steer the work, never the result.
 
-    A shard indexes ``shard_segments`` segments. Segments are streamed through it in bundles of
-    about ``bundle_segments``, so a popular shard serves many tasks. The automata are broadcast if
-    they measure at most ``broadcast_bytes``; otherwise each is sent only to its own bundles.
+    A shard indexes at most ``shard_passages`` passages. Passages are streamed through it in bundles
+    of about ``bundle_passages``, so a popular shard serves many tasks. The automata are broadcast
+    if they cannot exceed ``broadcast_bytes``; otherwise each is sent only to its own bundles.
     """
 
     window: int = 20
-    segment_windows: int = 256
-    shard_segments: int = 256
-    bundle_segments: int = 1024
-    broadcast_bytes: int = 32 * 2**20
+    passage_windows: int = 256
+    shard_passages: int = 256
+    bundle_passages: int = 1024
+    broadcast_bytes: int = 64 * 2**20
 
 
 def remove_repeats(
@@ -59,8 +50,9 @@ def remove_repeats(
     id, or under the same id at an earlier word. ``removed`` lists the maximal spans by word number,
     ends excluded, and ``kept_text`` joins the other words by single spaces.
 
-    Null and empty texts have no words. Repeated rows are one document, and all get its result. A
-    row with a null id has no place in the order: it loses nothing, and makes nothing else go.
+    Null and empty texts have no words. Repeated rows are one document, and all get its result;
+    different texts under one id follow each other in the order of their hashes. A row with a null id
+    has no place in the order: it loses nothing, and makes nothing else go.
     """
 
     def cut(texts: pa.Array, spans: pa.Array) -> Columns:
@@ -85,83 +77,57 @@ def remove_repeats(
 def _repeated_spans(texts: DataFrame, options: Repeats) -> DataFrame:
     """``(id, digest, spans)`` for each text with a repeat. Spans may still overlap."""
     with Workspace(texts.sparkSession, "substrings") as workspace:
-        links = workspace.stage(segment_links(texts, options.window, options.segment_windows))
-        segments = workspace.stage(_segments(texts, _routes(links, options, workspace), options))
-        automata = workspace.stage(_automata(segments.where("is_reference"), options.window))
-        if automata.agg(total("size")).first()[0] <= options.broadcast_bytes:
-            automata = F.broadcast(automata)
-        bundles = _bundles(segments.where(~F.col("is_reference")), options, workspace)
-        spans = flat_mapped(
-            bundles.join(automata, "shard"), _stream, "id long, digest long, start long, end long"
-        )
+        passages = suspect_passages(texts, options.window, options.passage_windows, workspace)
+        shard = F.expr(f"source div {options.shard_passages:d}")
+        links = earlier_sources(passages, workspace).withColumn("shard", shard)
+        demand = F.ceil(F.count_distinct("passage") / options.bundle_passages).alias("bundles")
+        links = links.join(workspace.stage(links.groupBy("shard").agg(demand)), "shard")
+
+        sources = links.select(F.col("source").alias("passage"), "shard", "bundles").distinct()
+        references = passages.join(sources, "passage")
+        visits = _with_automata(_bundles(links, passages), references, options)
+        spans = flat_mapped(visits, _stream, "id long, digest long, start long, end long")
         gathered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         return checkpoint(spans.groupBy("id", "digest").agg(gathered))
 
 
-def _routes(links: DataFrame, options: Repeats, workspace: Workspace) -> DataFrame:
-    """Per document, where its segments go: into a shard as reference, or through one."""
-    references = numbered(links.select(_SOURCE).distinct(), _SOURCE, workspace).select(
-        *_SOURCE, F.expr(f"position div {options.shard_segments:d}").alias("shard")
-    )
-    indexed = references.toDF("id", "start", "shard").withColumn("is_reference", F.lit(True))
-    streamed = lookup_join(links, references, _SOURCE, "inner").select(
-        "id", "start", "shard", F.lit(False)
-    )
-    route = F.struct("start", "shard", "is_reference")
-    return indexed.union(streamed).groupBy("id").agg(F.collect_set(route).alias("routes"))
-
-
-def _segments(texts: DataFrame, routes: DataFrame, options: Repeats) -> DataFrame:
-    """One row per route, with the segment's ``words``."""
-    length = options.segment_windows + options.window - 1
-    names = ("id", "digest", "start", "shard", "is_reference", "words")
-
-    def cut_out(batch: pa.RecordBatch) -> Iterator[Columns]:
-        rows = []
-        for doc in batch.to_pylist():
-            words = doc["text"].split()
-            for start, shard, is_reference in map(dict.values, doc["routes"]):
-                segment = b" ".join(words[start : start + length]).decode()
-                rows.append((doc["id"], doc["digest"], start, shard, is_reference, segment))
-        yield dict(zip(names, map(list, zip(*rows))))
-
-    routed = texts.join(routes, "id").select(
-        "id", F.xxhash64("text").alias("digest"), F.col("text").cast("binary"), "routes"
-    )
-    schema = "id long, digest long, start long, shard long, is_reference boolean, words string"
-    return flat_mapped(routed, cut_out, schema)
+def _bundles(links: DataFrame, passages: DataFrame) -> DataFrame:
+    """The passages for each shard, in as many lists as it takes to keep each one short."""
+    bundle = F.pmod(F.xxhash64("passage"), F.col("bundles")).alias("bundle")
+    visitors = links.select("passage", "shard", bundle).distinct().join(passages, "passage")
+    listed = F.collect_list(F.struct("passage", "id", "digest", "start", "words"))
+    return visitors.groupBy("shard", "bundle").agg(listed.alias("passages"))
+
 
+def _with_automata(bundles: DataFrame, references: DataFrame, options: Repeats) -> DataFrame:
+    """Compile each shard's references once, and give the ``automaton`` to each of its bundles."""
 
-def _automata(references: DataFrame, window: int) -> DataFrame:
     def compiled(shard: pa.Table) -> pa.Table:
-        rows = shard.to_pylist()
-        passages = (((row["id"], row["start"]), row["words"].encode().split()) for row in rows)
-        data = compile_automaton(passages, window)
-        return pa.table({"shard": [rows[0]["shard"]], "automaton": [data], "size": [len(data)]})
-
-    shards = references.select("shard", "id", "start", "words").distinct().groupBy("shard")
-    return shards.applyInArrow(compiled, "shard long, automaton binary, size long")
-
-
-def _bundles(streamed: DataFrame, options: Repeats, workspace: Workspace) -> DataFrame:
-    """The segments for each shard, in as many lists as it takes to keep each one short."""
-    demand = F.ceil(F.count("*") / options.bundle_segments).alias("bundles")
-    shards = workspace.stage(streamed.groupBy("shard").agg(demand))
-    bundle = F.pmod(F.xxhash64("id", "digest", "start"), F.col("bundles"))
-    return (
-        lookup_join(streamed, shards, ["shard"], "inner")
-        .groupBy("shard", bundle.alias("bundle"))
-        .agg(F.collect_set(F.struct("id", "digest", "start", "words")).alias("segments"))
+        words = (text.encode().split() for text in shard["words"].to_pylist())
+        data = compile_automaton(dict(zip(shard["passage"].to_pylist(), words)), options.window)
+        return shard.select(["shard", "bundles"])[:1].append_column("automaton", pa.array([data]))
+
+    # The number of tasks is explicit: by the size of their input alone, Spark would use too few.
+    automata = (
+        references.select("shard", "bundles", "passage", "words")
+        .repartition(parallelism(references.sparkSession), "shard")
+        .groupBy("shard")
+        .applyInArrow(compiled, "shard long, bundles long, automaton binary")
     )
+    most_bytes = (F.col("size") + 2) * BYTES_PER_WORD + F.octet_length("words")
+    if references.agg(total(most_bytes)).first()[0] <= options.broadcast_bytes:
+        return bundles.join(F.broadcast(automata), "shard")
+    each_bundle = F.explode(F.sequence(F.lit(0), F.col("bundles") - 1))
+    return bundles.join(automata.withColumn("bundle", each_bundle), ["shard", "bundle"])
 
 
 def _stream(batch: pa.RecordBatch) -> Iterator[Columns]:
-    for compiled, segments in zip(batch["automaton"], batch["segments"]):
+    for compiled, passages in zip(batch["automaton"], batch["passages"]):
         automaton = SuffixAutomaton(compiled.as_py())
         rows = [
             (doc_id, digest, start + begin, start + end)
-            for doc_id, digest, start, words in map(dict.values, segments.as_py())
-            for begin, end in automaton.repeated_spans((doc_id, start), words.encode().split())
+            for number, doc_id, digest, start, words in map(dict.values, passages.as_py())
+            for begin, end in automaton.repeated_spans(number, words.encode().split())
         ]
         if rows:
             yield dict(zip(("id", "digest", "start", "end"), map(list, zip(*rows))))

@@ -4,33 +4,32 @@ from __future__ import annotations
 
 import io
 from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain, repeat
 
 import numpy as np
 
 from registry_lake.llm.arrays import offsets_of, owners
 
-# Where a passage starts: its document's id, and its first word's number there.
-Place = tuple[int, int]
+# Beside its letters, a word adds at most two states of 20 bytes and three arcs of 8.
+BYTES_PER_WORD = 64
 
 _ROOT = 0
 _SEPARATOR = b""
 
 
-def compile_automaton(passages: Iterable[tuple[Place, Sequence[bytes]]], window: int) -> bytes:
+def compile_automaton(passages: Mapping[int, Sequence[bytes]], window: int) -> bytes:
     """The automaton of some passages, knowing where each sequence of ``window`` words first ends.
 
-    Passages of one document may overlap, but not by a whole window.
+    Passages are numbered in the order of the corpus. Two may overlap, but not by a whole window.
     """
-    passages = list(passages)
-    places = sorted({place for place, _ in passages})
-    stride = max(len(words) for _, words in passages) + 1
+    numbers = sorted(passages)
+    stride = max(map(len, passages.values())) + 1
     vocabulary = {_SEPARATOR: 0}
     symbols, ranks = [], []
-    for place, words in passages:
+    for rank, words in enumerate(map(passages.get, numbers)):
         symbols += [vocabulary.setdefault(word, len(vocabulary)) for word in (*words, _SEPARATOR)]
-        ranks.append(bisect_left(places, place) * stride + np.arange(len(words) + 1))
+        ranks.append(rank * stride + np.arange(len(words) + 1))
     arcs, links, depths, prefixes = _construct(symbols)
 
     # A state's window state is the one on its chain of suffix links that holds its last `window`
@@ -39,21 +38,21 @@ def compile_automaton(passages: Iterable[tuple[Place, Sequence[bytes]]], window:
     window_states = np.where(depths[np.maximum(links, 0)] >= window, links, np.arange(len(links)))
     while not np.array_equal(higher := window_states[window_states], window_states):
         window_states = higher
-    first_ends = np.full(len(links), len(places) * stride)
+    first_ends = np.full(len(links), len(numbers) * stride)
     np.minimum.at(first_ends, window_states[prefixes], np.concatenate(ranks))
 
     packed = io.BytesIO()
     np.savez(
         packed,
         sizes=np.array([window, stride]),
-        places=np.array(places, np.int64),
+        numbers=np.array(numbers, np.int64),
         vocabulary=np.frombuffer(b" ".join(vocabulary), np.uint8),
         arc_counts=np.array([len(out) for out in arcs], np.int32),
         arc_symbols=np.fromiter(chain.from_iterable(arcs), np.int32),
         arc_targets=np.fromiter(chain.from_iterable(map(dict.values, arcs)), np.int32),
         links=links,
         depths=depths,
-        first_ends=first_ends[window_states].astype(np.min_scalar_type(len(places) * stride)),
+        first_ends=first_ends[window_states].astype(np.min_scalar_type(len(numbers) * stride)),
     )
     return packed.getvalue()
 
@@ -64,7 +63,7 @@ class SuffixAutomaton:
     def __init__(self, compiled: bytes) -> None:
         arrays = np.load(io.BytesIO(compiled))
         self._window, self._stride = arrays["sizes"].tolist()
-        self._places = list(map(tuple, arrays["places"].tolist()))
+        self._numbers = arrays["numbers"].tolist()
         self._links, self._depths = arrays["links"].tolist(), arrays["depths"].tolist()
         self._first_ends = arrays["first_ends"].astype(np.int64)
         # An arc's key is its word's multiple of the number of states, plus its state.
@@ -89,11 +88,11 @@ class SuffixAutomaton:
             states.append(state)
         return lengths, states
 
-    def repeated_spans(self, place: Place, words: Sequence[bytes]) -> list[tuple[int, int]]:
+    def repeated_spans(self, number: int, words: Sequence[bytes]) -> list[tuple[int, int]]:
         """The maximal spans of a passage that are covered by windows which also start earlier."""
         lengths, states = self.matching_statistics(words)
-        rank = bisect_left(self._places, place)
-        is_indexed = self._places[rank : rank + 1] == [place]
+        rank = bisect_left(self._numbers, number)
+        is_indexed = self._numbers[rank : rank + 1] == [number]
         own_ends = rank * self._stride + is_indexed * np.arange(len(words))
         is_repeat = (np.array(lengths) >= self._window) & (self._first_ends[states] < own_ends)
         ends = np.flatnonzero(is_repeat) + 1

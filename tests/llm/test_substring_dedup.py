@@ -14,8 +14,8 @@ LETTERS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=25)
 
 @given(st.lists(LETTERS, min_size=1, max_size=3), LETTERS)
 def test_matching_statistics_are_the_longest_matches(passages, probe):
-    placed = [((number, 0), words) for number, words in enumerate(passages)]
-    lengths, _ = SuffixAutomaton(compile_automaton(placed, 3)).matching_statistics(probe)
+    compiled = compile_automaton(dict(enumerate(passages)), 3)
+    lengths, _ = SuffixAutomaton(compiled).matching_statistics(probe)
     reference, text = b" ".join(map(b"".join, passages)), b"".join(probe)
     assert lengths == [
         max(size for size in range(end + 1) if text[end - size : end] in reference)
@@ -51,6 +51,22 @@ def test_planted_passages_and_odd_texts(spark):
     assert_equals_brute_force(spark, texts, Repeats())
 
 
+def test_near_copies_lose_exactly_the_windows_that_any_earlier_copy_has(spark):
+    chance, words = random.Random(2), prose(5, 400).split()
+
+    def near_copy():
+        edited = [word if chance.random() > 0.04 else chance.choice("xy") for word in words]
+        return " ".join(edited[chance.randrange(90) :])
+
+    texts = {number: near_copy() for number in range(60)}
+    assert_equals_brute_force(spark, texts, Repeats(passage_windows=30, shard_passages=3))
+
+
+def test_texts_under_one_id_lose_a_shared_passage_in_one_of_them(spark):
+    rows = [(1, f"{prose(6, 70)} x {prose(7, 25)}"), (1, f"y {prose(7, 25)}")]
+    assert sorted(row.n_removed for row in remove_repeats(documents(spark, rows)).collect()) == [0, 25]
+
+
 def test_repeated_rows_are_one_document_and_null_ids_take_no_part(spark):
     text = prose(4, 30)
     result = remove_repeats(documents(spark, [(None, text), (1, text), (1, text), (2, text)] * 2))
