@@ -34,9 +34,9 @@ def suspect_passages(
 ) -> DataFrame:
     """The stretches of ``(id, text)`` that hold every window which occurs more than once.
 
-    Each has up to about ``max_windows`` windows, a ``passage`` number in the order of the corpus, its
-    text's ``id`` and ``digest``, its ``start`` there, its ``size`` in ``words``, and ``keys``. If a
-    window of one passage is also in another, they share a key that stands for that window.
+    Each has up to about ``max_windows`` windows, a ``passage`` number in the order of the corpus,
+    its text's ``id`` and ``digest``, its ``start`` there, its ``size`` in ``words``, and ``keys``.
+    If a window of one passage is also in another, they share a key that stands for that window.
     """
 
     def cut_out(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -61,7 +61,7 @@ def earlier_sources(passages: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def _shared_runs(texts: DataFrame, window: int, workspace: Workspace) -> DataFrame:
-    """Per ``id``, its ``runs`` whose anchor recurs, and whether the runs of that anchor ``vary``."""
+    """Per ``id``, its ``runs`` whose anchor recurs, and whether that anchor's runs ``vary``."""
 
     def indexed(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield _runs(batch["id"].to_numpy(), _Windows(batch["text"], window))
@@ -92,7 +92,7 @@ class _Windows:
         self.hashes = self._stretch_hashes(width)[self.first_word]
 
     def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each run's first window, number of windows and anchor. Ties go to the leftmost stretch."""
+        """Each run's first window, number of windows and anchor. Ties go to the leftmost."""
         length = max(1, int(self.width * _ANCHOR_SHARE))
         hashes = self._stretch_hashes(length)
         ranked = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
@@ -129,7 +129,7 @@ def _runs(ids: np.ndarray, windows: _Windows) -> Columns:
 
 
 def _passages(batch: pa.RecordBatch, windows: _Windows, max_windows: int) -> Columns:
-    """Join adjacent runs, never cutting one. Unless it varies, a run's first window stands for it."""
+    """Join adjacent runs, never cutting one. One window stands for a run that never varies."""
     heads, lengths, _ = windows.runs()
     marks, owner = batch["runs"].flatten(), pc.list_parent_indices(batch["runs"]).to_numpy()
     marked = windows.offsets[owner] + marks.field("start").to_numpy()

@@ -18,6 +18,7 @@ from registry_lake.llm import (
     quality,
     secret_scan,
     simhash,
+    spotsigs,
     substring_dedup,
     toxicity,
     url_filter,
@@ -133,6 +134,11 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def spotsig_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies by spot signatures, named by its least id."""
+    return spotsigs.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
 def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id of its group of near copies."""
     groups = simhash.near_duplicates(read_table(spark, sf_dir, "documents"))

@@ -16,14 +16,16 @@ WITH texts AS (
     WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), repeats AS (
     SELECT doc_id, place, word,
-           size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS again
+           size = 20
+               AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS again
     FROM windows
 ), judged AS (
     SELECT *, bool_or(again) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

@@ -51,8 +51,8 @@ def remove_repeats(
     ends excluded, and ``kept_text`` joins the other words by single spaces.
 
     Null and empty texts have no words. Repeated rows are one document, and all get its result;
-    different texts under one id follow each other in the order of their hashes. A row with a null id
-    has no place in the order: it loses nothing, and makes nothing else go.
+    different texts under one id follow each other in the order of their hashes. A row with a null
+    id has no place in the order: it loses nothing, and makes nothing else go.
     """
 
     def cut(texts: pa.Array, spans: pa.Array) -> Columns:

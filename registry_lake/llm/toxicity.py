@@ -49,7 +49,7 @@ class Learning:
     Attributes:
         max_rows: The most labelled documents that are read.
         max_terms: The most terms that are weighed.
-        max_sightings: The most pairs of a term and a toxic example, which are all that is collected.
+        max_sightings: The most pairs of a term and a toxic example that are collected.
         penalty: What a unit of weight costs. It drops the terms that others explain away.
         steps: Steps of expectation maximisation.
     """

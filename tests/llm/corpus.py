@@ -26,7 +26,7 @@ def prose(seed: int, words: int = 120) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A table from ``(doc_id, text)`` or ``(doc_id, text, source)``, with clashing extra columns."""
+    """Rows of ``(doc_id, text)`` or ``(doc_id, text, source)``, with clashing extra columns."""
     full = [(*row, "web")[:3] for row in rows]
     table = spark.createDataFrame(full, "doc_id long, text string, source string").coalesce(2)
     extra = {name: F.lit("mine") for name in CLASHING_NAMES}

@@ -65,7 +65,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(tokenizer, library, texts
 
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
-    rows = [(1, None), (2, ""), (None, "x"), (3, prose(1, 100_000)), (4, "=" * 9000), (4, "=" * 9000)]
+    rows = [(1, None), (2, ""), (None, "x"), (3, prose(1, 100_000)), *[(4, "=" * 9000)] * 2]
     result = bpe.decode(bpe.encode(documents(spark, rows), tokenizer), tokenizer)
     found = result.collect()
     assert [row.token_ids for row in found] == [library.encode(text or "").ids for _, text in rows]

@@ -27,7 +27,7 @@ def test_the_recursion_skips_distant_intervals_and_no_pair():
 @pytest.mark.parametrize("options", [GridJoin(), GridJoin(axes=2, block_rows=5)])
 def test_links_and_groups_equal_brute_force(spark, as_at_scale, options):
     chance = np.random.default_rng(3)
-    vectors = [(row.tolist(), number % 2) for number, row in enumerate(chance.normal(size=(330, 3)))]
+    vectors = [(row.tolist(), n % 2) for n, row in enumerate(chance.normal(size=(330, 3)))]
     vectors += [(on_circle(0.19 * step), 0) for step in range(25)]
     vectors += [([1.0, 2.0, 3.0], 0)] * 60 + [([1.0, 2.0, 3.0], None)] * 2
     vectors += [([1e300, 2e300, 3e300], 0), ([1e-300, 2e-300, 3e-300], 0)]

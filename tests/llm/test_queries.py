@@ -13,6 +13,7 @@ import pytest
 import tokenizers
 
 from registry_lake.llm import bpe, queries, sql
+from registry_lake.llm.__main__ import main
 from tests.llm import brute_force
 from tests.support import duck
 
@@ -96,8 +97,9 @@ def test_each_source_is_taken_near_its_target(spark, sample_dir, texts):
         assert found[key].target == pytest.approx(targets[source])
 
 
-def test_the_longest_rule_that_fits_a_url_decides(spark, sample_dir):
-    found = keyed(queries.url_verdicts(spark, sample_dir))
+def test_the_command_line_stores_the_longest_rule_for_each_url(spark, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, str(tmp_path / "verdicts")], spark)
+    found = keyed(spark.read.parquet(str(tmp_path / "verdicts")))
     for key, url in by_id(sample_dir, "pages", "url").items():
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
         fitting = [

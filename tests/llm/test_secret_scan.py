@@ -30,7 +30,9 @@ def test_pattern_spans_equal_their_plain_definition(text):
     assert spans == brute_force.pattern_secrets(text)
 
 
-@pytest.mark.parametrize("statistic, freedom", [(3.841, 1), (15.507, 8), (24.996, 15), (82.529, 63)])
+@pytest.mark.parametrize(
+    "statistic, freedom", [(3.841, 1), (15.507, 8), (24.996, 15), (82.529, 63)]
+)
 def test_chi_squared_tails_equal_the_printed_tables(statistic, freedom):
     assert randomness.chi_squared_tail(statistic, freedom) == pytest.approx(0.05, abs=1e-4)
 

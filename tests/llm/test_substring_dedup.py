@@ -64,7 +64,8 @@ def test_near_copies_lose_exactly_the_windows_that_any_earlier_copy_has(spark):
 
 def test_texts_under_one_id_lose_a_shared_passage_in_one_of_them(spark):
     rows = [(1, f"{prose(6, 70)} x {prose(7, 25)}"), (1, f"y {prose(7, 25)}")]
-    assert sorted(row.n_removed for row in remove_repeats(documents(spark, rows)).collect()) == [0, 25]
+    found = remove_repeats(documents(spark, rows)).collect()
+    assert sorted(row.n_removed for row in found) == [0, 25]
 
 
 def test_repeated_rows_are_one_document_and_null_ids_take_no_part(spark):

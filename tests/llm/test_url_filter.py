@@ -60,7 +60,8 @@ def test_blocks_spread_to_aliases_unless_one_is_allowed(spark, as_at_scale):
     aliases = [(f"http://hop.test/{n}", f"https://hop.test/{n + 1}#x") for n in range(40)]
     aliases += [(f"http://fan.test/{n}", "http://hop.test/40") for n in range(40)]
     aliases += [("http://hop.test/40", "http://bad.test/never-crawled"), (None, "http://bad.test/")]
-    aliases += [("http://both.test/", "http://bad.test/"), ("http://good.test/", "http://both.test")]
+    aliases += [("http://both.test/", "http://bad.test/")]
+    aliases += [("http://good.test/", "http://both.test")]
     aliases += [("http://ring.test/a", "http://ring.test/b")] * 2
     aliases += [("http://ring.test/b", "http://ring.test/a"), ("junk", "http://bad.test/j")]
     expected = [
