@@ -40,8 +40,8 @@ def normalized_columns(
 ) -> list[Column]:
     """The twelve record columns of a valid JSON record, stored under ``record_id``.
 
-    ``parsed`` is ``parse_record(text)``, and ``rewritten`` the text within the parser's limits if it
-    is awkward, else null. The text is read again only in the rare cases that the parsed value
+    ``parsed`` is ``parse_record(text)``, and ``rewritten`` the text within the parser's limits if
+    it is awkward, else null. The text is read again only in the rare cases that the parsed value
     leaves open, such as whether a null field was absent.
     """
     values = {name: parsed[name] for name in RECORD.names}

@@ -39,7 +39,8 @@ def ancestor_totals(links: DataFrame, weights: DataFrame) -> DataFrame:
     up = (table.select("node", "to") for table in ascents[1:])
     down = (table.select("to", "node") for table in descents[1:])
     direct = given.rows.select("node", F.col("parent").alias("source"))
-    strides = [reduce(DataFrame.union, filter(None, both), direct) for both in zip_longest(up, down)]
+    levels = (filter(None, both) for both in zip_longest(up, down))
+    strides = [reduce(DataFrame.union, jumps, direct) for jumps in levels]
 
     measures = [name for name in weights.columns if name != "node"]
     inside = (F.col("high")[name] - F.col("low")[name] for name in measures)
@@ -82,7 +83,7 @@ def _inherited(spans: DataFrame, strides: list[DataFrame]) -> DataFrame:
     state = Pass.first(spans, covered=covered)
 
     def handed_down(sources: DataFrame) -> DataFrame:
-        # Both sides come straight from saved rows, so adaptive execution splits whichever is skewed.
+        # Both sides come straight from saved rows, so adaptive execution can split either.
         return sources.join(state.rows.withColumnRenamed("node", "source"), "source").drop("source")
 
     guide = handed_down(reduce(DataFrame.union, strides)).select(*_OWNER, start)
@@ -90,8 +91,8 @@ def _inherited(spans: DataFrame, strides: list[DataFrame]) -> DataFrame:
     opening = F.when(F.nvl(F.col("start") > F.col("reached"), F.lit(True)), F.col("low"))
     for sources in cycle(strides):
         gathered = state.rows.unionByName(handed_down(sources))
-        widest = gathered.groupBy(*_OWNER, "low").agg(F.max("high").alias("high")).select("*", start)
-        ordered = window.preceding_max(widest, "reached", F.col("high.position"))
+        widest = gathered.groupBy(*_OWNER, "low").agg(F.max("high").alias("high"))
+        ordered = window.preceding_max(widest.select("*", start), "reached", F.col("high.position"))
         merged = window.running_max(ordered, "opened", opening).groupBy(*_OWNER, "opened")
         before = state.gauges.covered
         state = state.then(merged.agg(F.max("high")).toDF(*spans.columns), covered=covered)

@@ -43,7 +43,8 @@ def subtree_spans(branches: DataFrame, weights: DataFrame) -> DataFrame:
     branches = scratch.checkpoint(branches)
     siblings = SplitWindow(branches, ["to"], ["rank", "node"]).previous(branches, "sibling")
     youngest = branches.groupBy("to").agg(F.max(F.struct("rank", "node"))["node"])
-    family = weights.join(siblings, "node", "left").join(youngest.toDF("node", "last"), "node", "left")
+    family = weights.join(siblings, "node", "left")
+    family = family.join(youngest.toDF("node", "last"), "node", "left")
 
     def visit(node: str, leaving: bool) -> Column:
         place = F.struct(F.col(node).alias("node"), F.lit(leaving).alias("leaving"))

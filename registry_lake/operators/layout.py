@@ -60,7 +60,7 @@ def read_metadata(
     ids: DataFrame | None = None,
     reserved: Sequence[str] = keys.RESERVED_FOLDERS,
 ) -> DataFrame:
-    """The ``content`` of the JSON file of the given legacy ids, or of all, or its read ``error``."""
+    """For the given legacy ids, or all: the JSON file's ``content``, or its read ``error``."""
     if ids is None:
         files = bucket.read_per_folder(keys.METADATA_SUFFIX).withColumnRenamed("folder", "partida")
         return files.where(~F.col("partida").isin(*reserved))

@@ -102,7 +102,8 @@ class Signer:
             **({"X-Amz-Security-Token": self.session_token} if self.session_token else {}),
             **(parameters or {}),
         }
-        secrets = self._secrets(spark, at.days, urlencode(sorted(arguments.items()), quote_via=quote))
+        template = urlencode(sorted(arguments.items()), quote_via=quote)
+        secrets = self._secrets(spark, at.days, template)
         query, day_key = at.written_into(secrets["query"]), secrets["day_keys"][at.day()]
         header_lines = "".join(f"{name}:{value}\n" for name, value in headers.items())
 

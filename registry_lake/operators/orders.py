@@ -16,7 +16,7 @@ from registry_lake.operators.skew import hot_keys, lookup_join
 
 
 def triaged(requests: DataFrame, records: DataFrame, listing: DataFrame) -> DataFrame:
-    """Each request once, with the ``outcome`` ``cached`` or ``incomplete``, or null if it is due."""
+    """Each request once, with its ``outcome``: ``cached``, ``incomplete``, or null if due."""
     asked = probes.with_output_key(requests)
     outputs = listing.select("object_key", "last_modified")
     complete = inventory.documents(listing).join(stored_ids(records), "partida", "left_semi")
@@ -27,7 +27,8 @@ def triaged(requests: DataFrame, records: DataFrame, listing: DataFrame) -> Data
     is_fresh = times.within_ttl("last_modified", "requested_at", F.col("ttl_seconds"))
     outcome = F.when(is_fresh, "cached").when(F.col("is_complete").isNull(), "incomplete")
     output_key = F.col("object_key").alias("output_key")
-    return known.select("request_id", "partida", output_key, "requested_at", outcome.alias("outcome"))
+    judged = known.withColumn("outcome", outcome)
+    return judged.select("request_id", "partida", output_key, "requested_at", "outcome")
 
 
 def opened(due: DataFrame, valid_seconds: int) -> DataFrame:

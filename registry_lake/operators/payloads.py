@@ -36,7 +36,8 @@ def inspect(rows: DataFrame, payload: str) -> DataFrame:
 
 
 def _judged(rows: DataFrame, payload: str) -> DataFrame:
-    return with_column_once(rows, "_findings", _findings(payload)).withColumns(_conclusions(payload))
+    read = with_column_once(rows, "_findings", _findings(payload))
+    return read.withColumns(_conclusions(payload))
 
 
 # These two expressions take half a second to build, and a stream needs them for every batch.

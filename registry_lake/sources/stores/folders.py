@@ -109,7 +109,7 @@ class FolderStore(Store):
             if path:
                 return self._files.open_input_file(path)
         except OSError as error:
-            if error.errno not in _NO_SUCH_OBJECT and self._info(path).type != fs.FileType.Directory:
+            if error.errno not in _NO_SUCH_OBJECT and not self._is_folder(key):
                 raise
         raise FileNotFoundError(key)
 

@@ -30,7 +30,7 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class _Version:
-    """The ``folder`` that a write filled, the earlier files it ``kept``, and writers' last steps."""
+    """A write's new ``folder``, the earlier files that it ``kept``, and writers' last steps."""
 
     number: int = 0
     folder: str = ""

@@ -114,7 +114,8 @@ def test_every_row_is_delivered_without_an_output_folder(spark, run, root):
 
 
 def test_a_query_judges_age_at_the_given_time_or_now(spark, tmp_path, capsys):
-    snapshot = write_snapshot(tmp_path, {"partidas": [record("a", scraped_at="2024-06-01T00:00:00")]})
+    scraped = record("a", scraped_at="2024-06-01T00:00:00")
+    snapshot = write_snapshot(tmp_path, {"partidas": [scraped]})
     for clock, due in ((["--as-of", "2025-06-01T00:00:00Z"], 0), ([], 1)):
         main(["query", "rescrape_due", "--snapshot", snapshot, *clock], spark)
         assert json.loads(capsys.readouterr().out.splitlines()[-1])["rows"] == due

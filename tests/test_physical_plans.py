@@ -42,7 +42,8 @@ def test_document_checks_push_the_key_prefix(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["document_integrity", "validate_records", "ingest_legacy_json", "verify_record_contents"]
+    "name",
+    ["document_integrity", "validate_records", "ingest_legacy_json", "verify_record_contents"],
 )
 def test_no_content_is_shuffled(spark, sample_dir, as_at_scale, name):
     exchanges = steps(named_queries()[name](spark, sample_dir), "Exchange")

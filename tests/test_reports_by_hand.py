@@ -187,7 +187,7 @@ def test_feeds_compare_saves_with_every_stored_row(check):
 def test_a_lookup_sees_the_greatest_save_made_by_then(check):
     check(
         history.lookup_as_of,
-        [(1, "table", None, 4), (2, "save", 2, None), (3, "save", 2, None), (4, "none", None, None)],
+        [(1, "table", None, 4), *((n, "save", 2, None) for n in (2, 3)), (4, "none", None, None)],
         partidas=[record("a", total_pages=3), record("a", total_pages=4)],
         record_saves=[save(1, "a", {"total_pages": 9}, 20), save(2, "a", {}, 10)],
         lookup_requests=[request(1, "a", 9), request(2, "a", 10), request(3, "a", 30), request(4)],
@@ -284,9 +284,9 @@ def test_an_overwrite_of_the_same_size_is_a_change(check):
 
 
 def test_verifying_a_migration_by_name_and_by_content(check):
-    files = [stored_object("a/partida_a.pdf", b"1"), stored_object(PDF_A, b"2"), stored_object(PDF_B)]
+    files = [stored_object("a/partida_a.pdf", b"1"), stored_object(PDF_A, b"2")]
     files += [legacy("a", {}), legacy("b", {"is_sarp": True, "folios": None}), legacy("c", {})]
-    files.append(stored_object("documents/partida_x/partida_y.pdf"))
+    files += [stored_object(PDF_B), stored_object("documents/partida_x/partida_y.pdf")]
     rows = [record(partida, asientos=[], fichas=[], folios=[]) for partida in "ab"]
     tables = {"partidas": rows, "bucket_objects": files}
     ids = [("a", True, True, True, False), ("b", True, True, True, False)]
@@ -300,7 +300,8 @@ def test_verifying_a_migration_by_name_and_by_content(check):
 
 def test_profiles_and_replies_keep_null_and_empty_apart(check):
     reply = '{"estado":7,"totalPag":2,"sitio":{"v\\u00eda":"x","áreaM2":3}}'
-    rows = [record("a", raw_response=reply, asientos=[None], fichas=[]), record("b", raw_response="😀")]
+    rows = [record("a", raw_response=reply, asientos=[None], fichas=[])]
+    rows.append(record("b", raw_response="😀"))
     nulls = (None,) * 7
     profiles = [("a", *nulls, len(reply), 1, 0, None, 8), ("b", *nulls, 1, None, None, None, 10)]
     check(quality.profile_records, profiles, partidas=rows)
