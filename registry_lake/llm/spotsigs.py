@@ -78,7 +78,7 @@ def signatures(text: ColumnOrName, spots: Spots = Spots()) -> Column:
 
         def unanchored(place: Column, nth: Column) -> Column:
             first = place + 1 - nth + spots.max_gap
-            last = F.coalesce(F.get(anchors, nth + 1), F.size(words)) - nth - 1
+            last = F.coalesce(F.get(anchors, nth + 1), F.size(words)) - nth
             chains = F.transform(F.sequence(first, last), lambda at: signature(content[at - 1], at))
             return F.when(first <= last, chains)
 
