@@ -59,9 +59,10 @@ def judge(
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``alias_rule``.
 
     ``aliases`` has ``url`` and ``target``: a crawl's redirects, ``declared_aliases``, or both. The
-    longest ``rule`` that fits a page's own URL decides. Without one, the page is blocked if a rule
-    blocks one of its aliases and no rule allows any; ``alias_rule`` names the rule that decided.
-    An alias need not have been crawled. Every other page is allowed.
+    longest ``rule`` that fits a page's URL as written decides, or else that for its normal form.
+    Without either, the page is blocked if a rule blocks one of its aliases and no rule allows any;
+    an alias need not have been crawled. ``alias_rule`` names a rule that decided in place of
+    ``rule``. Every other page is allowed.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is allowed. Aliases with
     such a URL are ignored. Repeated rows get the same verdict.
@@ -84,7 +85,7 @@ def judge(
     schema = f"host string, path string, rule {_RULING}, alias_rule {_RULING}, {address} string"
     ruled = with_computed(pages, judged, [whole_text(url)], schema)
     by_class = _class_rulings(aliases, book).toDF(address, inherited)
-    own, by_alias = F.col("rule"), F.coalesce(inherited, "alias_rule")
+    own, by_alias = F.col("rule"), F.coalesce("alias_rule", inherited)
     verdicts = {
         "rule": own["name"],
         "alias_rule": F.when(own.isNull(), by_alias["name"]),
