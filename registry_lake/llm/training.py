@@ -10,6 +10,9 @@ from registry_lake.llm.frames import whole_text
 
 MAX_TRAINING_ROWS = 200_000
 
+# Labels drawn per example wanted, as some belong to copies or to no document.
+_OVERSAMPLING = 4
+
 
 def in_fold(doc_id: ColumnOrName, fold: int, folds: int) -> Column:
     """Whether the CRC-32 of an id's text leaves the remainder ``fold``. A null id is in no fold."""
@@ -28,8 +31,11 @@ def labelled_texts(
     texts = docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
     texts = texts.withColumn("digest", F.xxhash64("text"))
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    known = known.where(F.col("label").isin(0, 1)).distinct()
+    # Thinned first, so that the task which makes the final cut does not grow with the labels.
+    stride = max(known.count() // (_OVERSAMPLING * max_rows), 1)
     chosen = (
-        texts.join(known.where(F.col("label").isin(0, 1)).distinct(), "id")
+        texts.join(known.where(F.xxhash64("id") % stride == 0), "id")
         .groupBy("digest", "label")
         .agg(F.min("id").alias("id"))
         .orderBy("digest", "label")
