@@ -28,7 +28,7 @@ from pyspark.sql.types import (
 
 from registry_lake import scratch
 from registry_lake.functions import keys
-from registry_lake.session import parallelism
+from registry_lake.session import is_local, parallelism
 from registry_lake.sources import locations
 from registry_lake.sources.stores import s3, tasks
 from registry_lake.sources.stores.base import Span, Store
@@ -113,6 +113,9 @@ class Bucket:
             uri = locations.qualified(spark, root)
             root = s3.S3Store(uri) if uri.startswith(s3.SCHEMES) else FolderStore(uri)
         self.spark, self._store, self._inventory = spark, root, inventory
+        if is_local(spark) and self.root.startswith("file:"):
+            # One machine's own disk has no latency for threads to hide.
+            self._store.concurrency = 1
 
     @property
     def root(self) -> str:
