@@ -86,6 +86,16 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids: str = "token_ids") ->
     return with_computed(rows, decoded, [F.col(ids)], "decoded string")
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task where the two would need two."""
+
+    def both(texts: pa.Array) -> Columns:
+        paths = tokenizer.encode(texts)
+        return {"token_ids": paths, "decoded": tokenizer.decode(paths)}
+
+    return with_computed(docs, both, [whole_text(text)], "token_ids array<int>, decoded string")
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     added = definition["added_tokens"]

@@ -63,7 +63,7 @@ def with_round_trip(docs: DataFrame) -> DataFrame:
         "ids_sha256": F.sha2(joined_ids, 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).withColumns(digests).drop("decoded")
+    return bpe.round_trip(docs, tokenizer).withColumns(digests).drop("decoded")
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
