@@ -87,7 +87,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, ids: str = "token_ids") ->
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text") -> DataFrame:
-    """``encode`` and then ``decode``, in one Python worker per task where the two would need two."""
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
 
     def both(texts: pa.Array) -> Columns:
         paths = tokenizer.encode(texts)

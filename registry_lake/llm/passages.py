@@ -9,7 +9,6 @@ has words, and a run whose anchor occurs once is ruled out. Hashes never decide
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from registry_lake.llm.arrays import lists_of, offsets_of, owners, ranges, split_words
+from registry_lake.llm.arrays import Pieces, lists_of, offsets_of, owners, ranges, split_words
 from registry_lake.llm.frames import Columns, flat_mapped, numbered
 from registry_lake.scratch import Workspace
 
@@ -27,6 +26,7 @@ _ANCHOR_SHARE = 0.4
 # Odd, so that multiplying a hash by it loses nothing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = np.uint64(2**32 - 1)
+_NO_WINDOW = -1
 
 
 def suspect_passages(
@@ -40,12 +40,14 @@ def suspect_passages(
     """
 
     def cut_out(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield _passages(batch, _Windows(batch["text"], window), max_windows)
+        yield _passages(batch, _Runs(batch["text"], window), max_windows)
 
-    marked = texts.join(_shared_runs(texts, window, workspace), "id")
     schema = "id long, digest long, start long, size long, words string, keys array<long>"
-    passages = flat_mapped(marked.withColumn("digest", F.xxhash64("text")), cut_out, schema)
-    in_order = numbered(passages.distinct(), ["id", "digest", "start"], workspace)
+    with Workspace(texts.sparkSession, "passages") as drafts:
+        marked = texts.join(_shared_runs(texts, window, drafts), "id")
+        passages = flat_mapped(marked.withColumn("digest", F.xxhash64("text")), cut_out, schema)
+        # Saved first, so that the shuffle of the texts is off the disks before the next one.
+        in_order = numbered(drafts.stage(passages).distinct(), ["id", "digest", "start"], workspace)
     return in_order.withColumnRenamed("position", "passage")
 
 
@@ -64,7 +66,7 @@ def _shared_runs(texts: DataFrame, window: int, workspace: Workspace) -> DataFra
     """Per ``id``, its ``runs`` whose anchor recurs, and whether that anchor's runs ``vary``."""
 
     def indexed(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield _runs(batch["id"].to_numpy(), _Windows(batch["text"], window))
+        yield _index_entries(batch["id"].to_numpy(), _Runs(batch["text"], window))
 
     with Workspace(texts.sparkSession, "anchors") as index:
         schema = "id long, start long, anchor long, content long"
@@ -78,80 +80,95 @@ def _shared_runs(texts: DataFrame, window: int, workspace: Workspace) -> DataFra
         return workspace.stage(found.agg(listed))
 
 
-class _Windows:
-    """All windows of a batch: each one's text as ``owner``, its ``start`` there, and its hash."""
-
-    def __init__(self, texts: pa.Array, width: int) -> None:
-        self.width, self.words = width, split_words(texts)
-        vocabulary = self.words.vocabulary.cast(pa.large_binary()).to_pylist()
-        self._word_hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64)
-        self.offsets = offsets_of(np.maximum(np.diff(self.words.offsets) - width + 1, 0))
-        self.owner = owners(self.offsets)
-        self.start = np.arange(len(self.owner)) - self.offsets[self.owner]
-        self.first_word = self.words.offsets[self.owner] + self.start
-        self.hashes = self._stretch_hashes(width)[self.first_word]
-
-    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each run's first window, number of windows and anchor. Ties go to the leftmost."""
-        length = max(1, int(self.width * _ANCHOR_SHARE))
-        hashes = self._stretch_hashes(length)
-        ranked = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-        least = reduce(np.minimum, _shifts(ranked, self.width - length + 1))
-        places = (least[self.first_word] & _LOW_HALF).view(np.int64)
-        heads = np.flatnonzero(np.diff(places, prepend=-1))
-        return heads, np.diff(heads, append=len(places)), hashes[places[heads]]
-
-    def _stretch_hashes(self, length: int) -> np.ndarray:
-        first, *others = _shifts(self._word_hashes[self.words.codes], length)
-        hashes = first.copy()
-        for following in others:
-            hashes *= _MULTIPLIER
-            hashes ^= following
-        return hashes
-
-
-def _shifts(values: np.ndarray, count: int) -> list[np.ndarray]:
+class _Runs:
+    """A batch's runs of windows with one anchor. A window goes by its first word's place there.
+
+    Each run has its first window in ``heads``, its number of them in ``lengths``, its text in
+    ``owners``, and its place in that text in ``starts``.
+    """
+
+    def __init__(self, texts: pa.Array, window: int) -> None:
+        self.window, self.words = window, split_words(texts)
+        self._span = max(1, int(window * _ANCHOR_SHARE))
+        self._hashes = _stretch_hashes(self.words, self._span)
+        places = _least_places(self._hashes, window - self._span + 1, len(self.words.codes))
+        tails = np.minimum(np.diff(self.words.offsets), window - 1)
+        places[ranges(self.words.offsets[1:] - tails, tails)] = _NO_WINDOW
+
+        bounds = np.flatnonzero(np.diff(places, prepend=_NO_WINDOW))
+        are_runs = np.flatnonzero(places[bounds] != _NO_WINDOW)
+        self.heads, self.lengths = bounds[are_runs], np.diff(bounds)[are_runs]
+        self.anchors = self._hashes[places[self.heads]].view(np.int64)
+        self.owners = owners(np.searchsorted(self.heads, self.words.offsets))
+        self.starts = self.heads - self.words.offsets[self.owners]
+
+    def hashes_of(self, windows: np.ndarray) -> np.ndarray:
+        """The hashes of some windows, from those of the stretches that cover each."""
+        skips = (*range(0, self.window - self._span, self._span), self.window - self._span)
+        return _chained(self._hashes[windows + skip] for skip in skips)
+
+
+def _stretch_hashes(words: Pieces, length: int) -> np.ndarray:
+    vocabulary = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    each = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+    return _chained(_shifts(each[words.codes], length))
+
+
+def _least_places(hashes: np.ndarray, count: int, size: int) -> np.ndarray:
+    """Where the leftmost least of every ``count`` hashes is, padded to ``size`` places."""
+    ranked = hashes & ~_LOW_HALF
+    ranked |= np.arange(len(hashes), dtype=np.uint64)
+    places = np.full(size, ~np.uint64(0))
+    for shifted in _shifts(ranked, count):
+        np.minimum(places[: len(shifted)], shifted, out=places[: len(shifted)])
+    places &= _LOW_HALF
+    return places.view(np.int64)
+
+
+def _chained(parts: Iterator[np.ndarray]) -> np.ndarray:
+    hashes = next(parts).copy()
+    for following in parts:
+        hashes *= _MULTIPLIER
+        hashes ^= following
+    return hashes
+
+
+def _shifts(values: np.ndarray, count: int) -> Iterator[np.ndarray]:
     """The first, second and further members of every ``count`` consecutive values."""
     stretches = max(len(values) - count + 1, 0)
-    return [values[skip : skip + stretches] for skip in range(count)]
+    return (values[skip : skip + stretches] for skip in range(count))
 
 
-def _runs(ids: np.ndarray, windows: _Windows) -> Columns:
-    heads, lengths, anchors = windows.runs()
+def _index_entries(ids: np.ndarray, runs: _Runs) -> Columns:
     # A run's first and last window overlap, so the two and its length fix all its words.
-    first, last = windows.hashes[heads], windows.hashes[heads + lengths - 1]
-    return {
-        "id": ids[windows.owner[heads]],
-        "start": windows.start[heads],
-        "anchor": anchors.view(np.int64),
-        "content": (first * _MULTIPLIER + last).view(np.int64) + lengths,
-    }
+    first, last = runs.hashes_of(runs.heads), runs.hashes_of(runs.heads + runs.lengths - 1)
+    content = (first * _MULTIPLIER + last).view(np.int64) + runs.lengths
+    place = {"id": ids[runs.owners], "start": runs.starts}
+    return place | {"anchor": runs.anchors, "content": content}
 
 
-def _passages(batch: pa.RecordBatch, windows: _Windows, max_windows: int) -> Columns:
+def _passages(batch: pa.RecordBatch, runs: _Runs, max_windows: int) -> Columns:
     """Join adjacent runs, never cutting one. One window stands for a run that never varies."""
-    heads, lengths, _ = windows.runs()
-    marks, owner = batch["runs"].flatten(), pc.list_parent_indices(batch["runs"]).to_numpy()
-    marked = windows.offsets[owner] + marks.field("start").to_numpy()
+    marks, rows = batch["runs"].flatten(), pc.list_parent_indices(batch["runs"]).to_numpy()
+    marked = runs.words.offsets[rows] + marks.field("start").to_numpy()
     # Texts that share an id get each other's marks, which at worst make more runs suspect.
+    suspects = np.flatnonzero(np.isin(runs.heads, marked))
+    heads, lengths = runs.heads[suspects], runs.lengths[suspects]
     varies = np.isin(heads, marked[marks.field("vary").to_numpy(zero_copy_only=False)])
-    is_suspect = np.isin(heads, marked)
-    heads, lengths, varies = heads[is_suspect], lengths[is_suspect], varies[is_suspect]
-
-    first_words, blocks = windows.first_word[heads], windows.start[heads] // max_windows
-    follows_gap = first_words != np.append(-1, first_words + lengths)[:-1]
-    is_new_text = np.diff(windows.owner[heads], prepend=-1) != 0
-    openings = np.flatnonzero(follows_gap | is_new_text | (np.diff(blocks, prepend=-1) != 0))
-    firsts, bounds = heads[openings], np.append(openings, len(heads))
-    sizes = np.diff(offsets_of(lengths)[bounds]) + windows.width - 1
-    codes = windows.words.codes[ranges(first_words[openings], sizes)]
-    words = lists_of(windows.words.vocabulary.cast(pa.string()).take(codes), offsets_of(sizes))
+
+    follows_gap = heads != np.append(-1, heads + lengths)[:-1]
+    starts_block = np.diff(runs.starts[suspects] // max_windows, prepend=-1) != 0
+    openings = np.flatnonzero(follows_gap | starts_block)
+    firsts, bounds = suspects[openings], np.append(openings, len(heads))
+    sizes = np.diff(offsets_of(lengths)[bounds]) + runs.window - 1
+    codes = runs.words.codes[ranges(heads[openings], sizes)]
+    words = lists_of(runs.words.vocabulary.cast(pa.string()).take(codes), offsets_of(sizes))
     keyed = np.where(varies, lengths, 1)
-    keys = windows.hashes[ranges(heads, keyed)].view(np.int64)
+    keys = runs.hashes_of(ranges(heads, keyed)).view(np.int64)
     return {
-        "id": batch["id"].take(windows.owner[firsts]),
-        "digest": batch["digest"].take(windows.owner[firsts]),
-        "start": windows.start[firsts],
+        "id": batch["id"].take(runs.owners[firsts]),
+        "digest": batch["digest"].take(runs.owners[firsts]),
+        "start": runs.starts[firsts],
         "size": sizes,
         "words": pc.binary_join(words, " "),
         "keys": lists_of(keys, offsets_of(keyed)[bounds]),

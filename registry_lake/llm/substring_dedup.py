@@ -77,26 +77,32 @@ def remove_repeats(
 def _repeated_spans(texts: DataFrame, options: Repeats) -> DataFrame:
     """``(id, digest, spans)`` for each text with a repeat. Spans may still overlap."""
     with Workspace(texts.sparkSession, "substrings") as workspace:
-        passages = suspect_passages(texts, options.window, options.passage_windows, workspace)
-        shard = F.expr(f"source div {options.shard_passages:d}")
-        links = earlier_sources(passages, workspace).withColumn("shard", shard)
-        demand = F.ceil(F.count_distinct("passage") / options.bundle_passages).alias("bundles")
-        links = links.join(workspace.stage(links.groupBy("shard").agg(demand)), "shard")
-
-        sources = links.select(F.col("source").alias("passage"), "shard", "bundles").distinct()
-        references = passages.join(sources, "passage")
-        visits = _with_automata(_bundles(links, passages), references, options)
+        routed = _routed(texts, options, workspace)
+        visitors, references = routed.dropna(subset="bundle"), routed.where("bundle IS NULL")
+        listed = F.collect_list(F.struct("passage", "id", "digest", "start", "words"))
+        bundles = visitors.groupBy("shard", "bundle").agg(listed.alias("passages"))
+        visits = _with_automata(bundles, references, options)
         spans = flat_mapped(visits, _stream, "id long, digest long, start long, end long")
         gathered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         return checkpoint(spans.groupBy("id", "digest").agg(gathered))
 
 
-def _bundles(links: DataFrame, passages: DataFrame) -> DataFrame:
-    """The passages for each shard, in as many lists as it takes to keep each one short."""
-    bundle = F.pmod(F.xxhash64("passage"), F.col("bundles")).alias("bundle")
-    visitors = links.select("passage", "shard", bundle).distinct().join(passages, "passage")
-    listed = F.collect_list(F.struct("passage", "id", "digest", "start", "words"))
-    return visitors.groupBy("shard", "bundle").agg(listed.alias("passages"))
+def _routed(texts: DataFrame, options: Repeats, workspace: Workspace) -> DataFrame:
+    """Each passage with each ``shard`` that it visits in a ``bundle``, or is a reference of.
+
+    A shard has as many ``bundles`` as it takes to keep each one short.
+    """
+    with Workspace(texts.sparkSession, "routes") as index:
+        passages = suspect_passages(texts, options.window, options.passage_windows, index)
+        shard = F.expr(f"source div {options.shard_passages:d}")
+        links = earlier_sources(passages, index).withColumn("shard", shard)
+        demand = F.ceil(F.count_distinct("passage") / options.bundle_passages).alias("bundles")
+        links = links.join(index.stage(links.groupBy("shard").agg(demand)), "shard")
+
+        visit = F.struct("passage", F.pmod(F.xxhash64("passage"), F.col("bundles")).alias("bundle"))
+        reference = F.struct(F.col("source").alias("passage"), F.lit(None).alias("bundle"))
+        routes = links.select("shard", "bundles", F.inline(F.array(visit, reference))).distinct()
+        return workspace.stage(passages.drop("keys").join(routes, "passage"))
 
 
 def _with_automata(bundles: DataFrame, references: DataFrame, options: Repeats) -> DataFrame:

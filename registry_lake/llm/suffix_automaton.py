@@ -8,11 +8,12 @@ from collections.abc import Mapping, Sequence
 from itertools import chain, repeat
 
 import numpy as np
+import zstandard
 
 from registry_lake.llm.arrays import offsets_of, owners
 
-# Beside its letters, a word adds at most two states of 20 bytes and three arcs of 8.
-BYTES_PER_WORD = 64
+# Beside its letters, a word adds at most two states of 32 bytes and three arcs of 16.
+BYTES_PER_WORD = 112
 
 _ROOT = 0
 _SEPARATOR = b""
@@ -41,35 +42,32 @@ def compile_automaton(passages: Mapping[int, Sequence[bytes]], window: int) -> b
     first_ends = np.full(len(links), len(numbers) * stride)
     np.minimum.at(first_ends, window_states[prefixes], np.concatenate(ranks))
 
-    packed = io.BytesIO()
-    np.savez(
-        packed,
-        sizes=np.array([window, stride]),
-        numbers=np.array(numbers, np.int64),
-        vocabulary=np.frombuffer(b" ".join(vocabulary), np.uint8),
-        arc_counts=np.array([len(out) for out in arcs], np.int32),
-        arc_symbols=np.fromiter(chain.from_iterable(arcs), np.int32),
-        arc_targets=np.fromiter(chain.from_iterable(map(dict.values, arcs)), np.int32),
+    return _packed(
+        b" ".join(vocabulary),
+        sizes=[window, stride],
+        numbers=numbers,
+        arc_counts=list(map(len, arcs)),
+        arc_symbols=list(chain.from_iterable(arcs)),
+        arc_targets=list(chain.from_iterable(map(dict.values, arcs))),
         links=links,
         depths=depths,
-        first_ends=first_ends[window_states].astype(np.min_scalar_type(len(numbers) * stride)),
+        first_ends=first_ends[window_states],
     )
-    return packed.getvalue()
 
 
 class SuffixAutomaton:
     """A compiled automaton, ready to have passages streamed through it."""
 
     def __init__(self, compiled: bytes) -> None:
-        arrays = np.load(io.BytesIO(compiled))
+        vocabulary, arrays = _unpacked(compiled)
         self._window, self._stride = arrays["sizes"].tolist()
         self._numbers = arrays["numbers"].tolist()
         self._links, self._depths = arrays["links"].tolist(), arrays["depths"].tolist()
-        self._first_ends = arrays["first_ends"].astype(np.int64)
+        self._first_ends = arrays["first_ends"].tolist()
         # An arc's key is its word's multiple of the number of states, plus its state.
-        states, words = len(self._links), arrays["vocabulary"].tobytes().split(b" ")
+        states, words = len(self._links), vocabulary.split(b" ")
         self._symbols = dict(zip(words, range(0, len(words) * states, states)))
-        keys = arrays["arc_symbols"].astype(np.int64) * states
+        keys = arrays["arc_symbols"] * states
         keys += owners(offsets_of(arrays["arc_counts"]))
         self._arcs = dict(zip(keys.tolist(), arrays["arc_targets"].tolist()))
 
@@ -88,16 +86,34 @@ class SuffixAutomaton:
             states.append(state)
         return lengths, states
 
-    def repeated_spans(self, number: int, words: Sequence[bytes]) -> list[tuple[int, int]]:
+    def repeated_spans(self, number: int, words: Sequence[bytes]) -> list[list[int]]:
         """The maximal spans of a passage that are covered by windows which also start earlier."""
         lengths, states = self.matching_statistics(words)
         rank = bisect_left(self._numbers, number)
         is_indexed = self._numbers[rank : rank + 1] == [number]
-        own_ends = rank * self._stride + is_indexed * np.arange(len(words))
-        is_repeat = (np.array(lengths) >= self._window) & (self._first_ends[states] < own_ends)
-        ends = np.flatnonzero(is_repeat) + 1
-        runs = np.split(ends, np.flatnonzero(np.diff(ends) > self._window) + 1)
-        return [(int(run[0]) - self._window, int(run[-1])) for run in runs if len(run)]
+        window, first_ends, own_start = self._window, self._first_ends, rank * self._stride
+        spans: list[list[int]] = []
+        for last, (length, state) in enumerate(zip(*self.matching_statistics(words))):
+            if length >= window and first_ends[state] < own_start + is_indexed * last:
+                if spans and spans[-1][1] + window > last:
+                    spans[-1][1] = last + 1
+                else:
+                    spans.append([last + 1 - window, last + 1])
+        return spans
+
+
+def _packed(vocabulary: bytes, **arrays: Sequence[int]) -> bytes:
+    """Most of the arrays count up nearly by one, so their differences compress to little."""
+    steps = {name: np.diff(np.array(one, np.int64), prepend=0) for name, one in arrays.items()}
+    packed = io.BytesIO()
+    np.savez(packed, vocabulary=np.frombuffer(vocabulary, np.uint8), **steps)
+    return zstandard.compress(packed.getvalue(), 1)
+
+
+def _unpacked(compiled: bytes) -> tuple[bytes, dict[str, np.ndarray]]:
+    steps = dict(np.load(io.BytesIO(zstandard.decompress(compiled))))
+    vocabulary = steps.pop("vocabulary").tobytes()
+    return vocabulary, {name: values.cumsum() for name, values in steps.items()}
 
 
 def _construct(symbols: list[int]) -> tuple[list[dict[int, int]], list[int], list[int], list[int]]:
