@@ -99,7 +99,8 @@ def with_copies(
         (F.floor(plan["rate"]) + (rank <= plan["extra"]).cast("long")).alias("copies"),
     )
     joined = keyed.join(quotas.toDF(*keys, quota), keys, "left")
-    return joined.withColumn(into, mix).select(*map(quoted, dict.fromkeys([*docs.columns, into])))
+    others = (quoted(name) for name in docs.columns if name.lower() != into.lower())
+    return joined.select(*others, mix.alias(into))
 
 
 def mixed(

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use along the way, and one that is awkward to quote.
-CLASHING_NAMES = ("id", "row", "count", "node", "digest", "_computed", "_key", "_size", "a.b")
+CLASHING_NAMES = (
+    *("id", "row", "count", "node", "digest", "label", "key", "size", "fingerprint", "position"),
+    *("_computed", "_key", "_size", "_MIX", "a.b"),
+)
 
 
 def prose(seed: int, words: int = 120) -> str:

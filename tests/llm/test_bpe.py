@@ -56,7 +56,7 @@ def test_the_automaton_accepts_exactly_what_merging_produces(seed):
     assert automaton.encode(pa.array(words)).to_pylist() == expected
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=3)).map("".join), min_size=1))
 def test_ids_equal_the_librarys_and_decode_to_the_text(tokenizer, library, texts):
     encoded = tokenizer.encode(pa.array(texts))

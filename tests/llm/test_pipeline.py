@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from registry_lake.llm import bpe
 from tests.llm.corpus import assert_extras_kept, documents, prose
@@ -54,6 +56,21 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert_extras_kept(docs)
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.drop_near_duplicates, [1, 3]),
+        (corpus_pipeline.redact_secrets, [None, 1, 2, 3, 3]),
+        (corpus_pipeline.mix_sources, [3, 3]),
+        (corpus_pipeline.tokenize, [None, 1, 2, 3, 3]),
+    ],
+)
+def test_a_later_stage_takes_what_the_first_would_have_dropped(spark, tmp_path, stage, kept):
+    docs = documents(spark, [(None, None, None), (1, None), (2, ""), *[(3, "two words", None)] * 2])
+    result = stage(spark, docs, str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
 def test_an_empty_corpus_gives_an_empty_table_of_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, corpus(spark, tmp_path, []))
     assert "token_ids" in result.columns and result.isEmpty()
