@@ -1,8 +1,9 @@
 """From raw documents to a deduplicated, redacted, balanced and tokenized training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and all but the
-last return the columns that they were given. Null and empty texts go at the first stage, but every
-stage accepts them, as well as repeated rows and empty tables.
+last return the columns that they were given, whatever their names. Texts of any length are read
+whole. Null and empty texts go at the first stage, but every stage accepts them, as well as null ids
+and repeated rows. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,12 +25,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    A repeated row stays once, a null id comes last, and texts without words form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and bring ``n_chars`` of those texts up to date."""
+    """Replace credentials by a placeholder, and bring ``n_chars`` of those texts up to date.
+
+    Every row stays, and one without a credential, a null text included, is unchanged.
+    """
     before = spare_name(docs, "digest")
     marked = docs.withColumn(before, F.xxhash64("text"))
     redacted = secret_scan.redact(marked, secret_scan.calibrate(docs))
@@ -39,12 +46,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share. Copies keep their ``doc_id``."""
+    """Drop or repeat documents until each source has its share. Copies keep their ``doc_id``.
+
+    A null source is a source, each repeated row is a document, and texts without words go.
+    """
     return mixing.mixed(docs, mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, with their number and digests of the round trip."""
+    """Replace each text by its ``token_ids``, with their number and digests of the round trip.
+
+    Every row stays; a null or empty text has no tokens.
+    """
     return queries.with_round_trip(docs).drop("text")
 
 
