@@ -99,6 +99,13 @@ def _spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *(columns or ["object_key"]))
 
 
+def _tuned(spark: SparkSession, store: Store) -> Store:
+    if is_local(spark) and store.root.startswith("file:"):
+        # One machine's own disk has no latency for threads to hide.
+        store.concurrency = 1
+    return store
+
+
 class Bucket:
     """The objects under a root such as ``s3a://name`` or a folder that all executors mount.
 
@@ -111,11 +118,8 @@ class Bucket:
     ) -> None:
         if not isinstance(root, Store):
             uri = locations.qualified(spark, root)
-            root = s3.S3Store(uri) if uri.startswith(s3.SCHEMES) else FolderStore(uri)
+            root = _tuned(spark, (s3.S3Store if uri.startswith(s3.SCHEMES) else FolderStore)(uri))
         self.spark, self._store, self._inventory = spark, root, inventory
-        if is_local(spark) and self.root.startswith("file:"):
-            # One machine's own disk has no latency for threads to hide.
-            self._store.concurrency = 1
 
     @property
     def root(self) -> str:
@@ -242,7 +246,8 @@ class ScratchBucket(Bucket):
     def __init__(self, spark: SparkSession) -> None:
         self._workspace = scratch.Workspace(spark, "bucket")
         in_s3 = self._workspace.folder.startswith(s3.SCHEMES)
-        super().__init__(spark, (ScratchS3 if in_s3 else ScratchFolders)(self._workspace))
+        store = (ScratchS3 if in_s3 else ScratchFolders)(self._workspace)
+        super().__init__(spark, _tuned(spark, store))
         locations.make_folder(spark, self.root)
 
     @classmethod

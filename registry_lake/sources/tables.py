@@ -144,12 +144,18 @@ class Table:
 
     def _pattern(self, version: _Version) -> str | None:
         if not version.number:
-            is_there = self.initial and locations.exists(self.spark, self.initial)
-            return locations.literal(self.initial) if is_there else None
+            return self._unversioned()
         by_folder = groupby((file.split("/") for file in version.kept), key=lambda file: file[0])
         kept = [f"{name}/{_either([file for _, file in files])}" for name, files in by_folder]
         return locations.join(locations.literal(self.location), _either([*kept, version.folder]))
 
+    def _unversioned(self) -> str | None:
+        """Until a version file exists, the last finished folder is a whole table by itself."""
+        whole = locations.committed_folders(self.spark, self.location, "v[0-9]*-*")
+        if not whole and self.initial and locations.exists(self.spark, self.initial):
+            whole = [self.initial]
+        return locations.literal(whole[-1]) if whole else None
+
     def _latest(self) -> _Version:
         """Versions are numbered without gaps, so a binary search finds the last without listing."""
         number, stride, growing = 0, 1, True

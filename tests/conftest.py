@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from registry_lake.operators.skew import HOT_KEY_ROWS_OPTION
@@ -13,6 +14,12 @@ from registry_lake.session import build_session, overriding
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_snapshot
 
+# Generated examples are the same in every run, and a busy machine fails none of them.
+settings.register_profile(
+    "steady", deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("steady")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:

@@ -59,6 +59,13 @@ def test_versions_are_zstd_parquet_and_supersede_the_initial_file(spark, tmp_pat
     assert pq.read_metadata(initial).num_rows == 1
 
 
+def test_a_table_of_whole_folders_without_version_files_is_carried_on(spark, table):
+    for number, partida in ((1, "older"), (2, "newer")):
+        stored(spark, record(partida)).write.parquet(f"{table.location}/v{number:09d}-0")
+    curate.merge(table, stored(spark, record("saved")))
+    assert tuples(table.read(), RECORD_ID) == [("newer",), ("saved",)]
+
+
 def test_a_failed_write_leaves_the_previous_version_in_force(spark, table):
     first = table.publish(stored(spark, record("a")))
     with pytest.raises(Exception, match="partida_registral is null"):
