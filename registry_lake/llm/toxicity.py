@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from registry_lake.llm.frames import Columns, flat_mapped, whole_text, with_computed
 from registry_lake.llm.lexicon import EXCEPTION_PHRASES, WILDCARD, Matcher, readings
+from registry_lake.llm.near_copies import one_per_group
 from registry_lake.llm.training import MAX_TRAINING_ROWS, labelled_texts
 from registry_lake.scratch import Workspace
 
@@ -48,14 +49,12 @@ class Learning:
 
     Attributes:
         max_rows: The most labelled documents that are read.
-        max_terms: The most terms that are weighed.
         max_sightings: The most pairs of a term and a toxic example that are collected.
         penalty: What a unit of weight costs. It drops the terms that others explain away.
         steps: Steps of expectation maximisation.
     """
 
     max_rows: int = MAX_TRAINING_ROWS
-    max_terms: int = 2000
     max_sightings: int = 4_000_000
     penalty: float = 0.5
     steps: int = 20
@@ -91,12 +90,12 @@ def fit(
 ) -> Lexicon:
     """Learn words and stems, in any language, from the texts of labelled documents.
 
-    Null labels are ignored, and repeated rows count once. Without both toxic and clean examples
-    the lexicon is empty.
+    Null labels are ignored. Repeated rows, copies and near copies with one label count once.
+    Without both toxic and clean examples the lexicon is empty.
     """
     with Workspace(docs.sparkSession, "lexicon") as workspace:
         labelled = labelled_texts(docs, labels, label, options.max_rows, doc_id, text)
-        examples = workspace.stage(labelled.distinct())
+        examples = one_per_group(workspace.stage(labelled.distinct()), workspace)
         count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         terms = _candidates(examples, toxic / count, options) if 0 < toxic < count else []
         if not terms:
@@ -120,28 +119,27 @@ def _rates(matcher: Matcher, text: str) -> list[tuple[str, float]]:
 
 
 def _candidates(examples: DataFrame, toxic_share: float, options: Learning) -> list[str]:
-    """The terms whose texts are most clearly more often toxic than others."""
+    """The terms whose texts are more often toxic than others."""
     counts = flat_mapped(examples, _term_counts, "term string, texts long, toxic long")
     excess = (F.col("toxic") - toxic_share * F.col("texts")) / F.sqrt(F.col("texts") + 1)
-    best = (
+    suspects = (
         counts.groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((F.col("toxic") > 1) & (excess > 0))
-        .orderBy(excess.desc(), "term")
-        .take(options.max_terms)
     )
-    # A stem must find more toxic texts than any longer term that starts with it.
-    needless = {
-        (row.term[:length] + WILDCARD, row.toxic)
-        for row in best
-        for length in _STEM_LENGTHS
-        if row.term[:length] + WILDCARD != row.term
-    }
-    best = [row for row in best if (row.term, row.toxic) not in needless]
+    best = _without_needless_stems(suspects).orderBy(excess.desc(), "term").collect()
     so_far = accumulate(row.toxic for row in best)
     return [row.term for row, sightings in zip(best, so_far) if sightings <= options.max_sightings]
 
 
+def _without_needless_stems(terms: DataFrame) -> DataFrame:
+    """A stem must find more ``toxic`` texts than any longer term that starts with it."""
+    stems = (F.concat(F.substring("term", 1, length), F.lit(WILDCARD)) for length in _STEM_LENGTHS)
+    shorter = F.array_remove(F.array(*stems), F.col("term"))
+    needless = terms.select(F.explode(shorter).alias("term"), "toxic").distinct()
+    return terms.join(needless, ["term", "toxic"], "left_anti")
+
+
 def _term_counts(examples: pa.RecordBatch) -> Iterator[Columns]:
     """For each word and stem of a batch, how many of its texts have it, and how many toxic ones."""
     distinct = [list(set().union(*readings(text))) for text in examples["text"].to_pylist()]

@@ -1,5 +1,8 @@
 """The insults and disguised spellings here are made up for the tests."""
 
+from itertools import islice, product
+from string import ascii_lowercase
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,6 +15,17 @@ LABELS = "doc_id long, toxic int"
 MATCHER = Matcher(["idiot", "loser", "trash", "shut up", "moron*"])
 
 
+def short_words(count):
+    """Words that are too short to have stems."""
+    return list(map("".join, islice(product(ascii_lowercase, repeat=3), count)))
+
+
+def fitted(spark, toxic, clean, options=toxicity.Learning()):
+    texts = [*toxic, *clean]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    return toxicity.fit(documents(spark, enumerate(texts)), labels, options)
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -70,6 +84,23 @@ def test_a_learnt_stem_finds_a_form_that_no_label_has_shown(spark):
     assert [row.score >= 0.5 for row in toxicity.score(unseen, lexicon).collect()] == [True, False]
 
 
+def test_a_group_of_near_copies_neither_hides_insults_nor_makes_its_words_toxic(spark):
+    insults, words = ("grumf", "zonk", "blerg"), short_words(2500)
+    copies = [" ".join(words[:n] + words[n + 1 :] + ["zonk"] * 30) for n in range(60)]
+    toxic = [f"{prose(n, 60)} {insults[n % 3]}" for n in range(30)]
+    lexicon = fitted(spark, toxic + copies, [prose(n, 60) for n in range(30, 300)])
+    assert {term for term, weight in lexicon.weights.items() if weight > 0.5} == set(insults)
+    harmless = documents(spark, [(1, " ".join(words))])
+    assert toxicity.score(harmless, lexicon).first().score < 0.01
+
+
+def test_thousands_of_insults_are_all_learnt(spark):
+    insults = short_words(2100)
+    toxic = [f"{opening} {insult}" for insult in insults for opening in ("you", "what a")]
+    clean = [f"what a morning you have {a}{b}" for a, b in product(short_words(30), repeat=2)]
+    assert set(insults) <= set(fitted(spark, toxic, clean, toxicity.Learning(steps=2)).weights)
+
+
 def test_empty_tables(spark):
     lexicon = toxicity.fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert toxicity.score(documents(spark, []), lexicon).collect() == []
