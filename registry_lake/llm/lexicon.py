@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import accumulate
 
 import ahocorasick
 
@@ -119,6 +121,17 @@ class Matcher:
             )
         return counts, min(map(len, all_readings))
 
+    def excused(self, words: list[str]) -> dict[int, int]:
+        """For the place of each word in an exception, that phrase's length from the word on."""
+        matches = self._automaton.iter(_spaced(words)) if len(self._automaton) else ()
+        phrases = [(end - length + 1, end) for end, (term, length) in matches if term is None]
+        spaces = list(accumulate((len(word) + 1 for word in words), initial=0)) if phrases else []
+        return {
+            place: end - spaces[place]
+            for start, end in phrases
+            for place in range(bisect_left(spaces, start), bisect_left(spaces, end))
+        }
+
 
 def _substituted(text: str, table: Mapping[int, str]) -> str:
     """Resolve the stand-ins that touch a letter. Exclamation marks that end a word stay."""

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registry_lake.llm.arrays import offsets_of, owners
 from registry_lake.llm.frames import Columns, flat_mapped, whole_text, with_computed
 from registry_lake.llm.lexicon import EXCEPTION_PHRASES, WILDCARD, Matcher, readings
 from registry_lake.llm.near_copies import one_per_group
@@ -30,6 +31,10 @@ _SMOOTHING_WORDS = 100
 # The lengths of the beginnings of words that are tried as stems.
 _STEM_LENGTHS = range(4, 9)
 _MIN_WEIGHT = 0.01
+# Sums are taken in whole units, so that the weights do not depend on the order of the rows.
+_UNIT = 2.0**-32
+# The number of a term that every text has once. It takes the blame that no word explains.
+_BACKGROUND = -1
 
 
 @dataclass(frozen=True)
@@ -49,13 +54,11 @@ class Learning:
 
     Attributes:
         max_rows: The most labelled documents that are read.
-        max_sightings: The most pairs of a term and a toxic example that are collected.
         penalty: What a unit of weight costs. It drops the terms that others explain away.
         steps: Steps of expectation maximisation.
     """
 
     max_rows: int = MAX_TRAINING_ROWS
-    max_sightings: int = 4_000_000
     penalty: float = 0.5
     steps: int = 20
 
@@ -97,19 +100,14 @@ def fit(
         labelled = labelled_texts(docs, labels, label, options.max_rows, doc_id, text)
         examples = one_per_group(workspace.stage(labelled.distinct()), workspace)
         count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        terms = _candidates(examples, toxic / count, options) if 0 < toxic < count else []
-        if not terms:
+        if not 0 < toxic < count:
             return Lexicon({}, exceptions)
-        sightings = workspace.stage(_sightings(examples, terms, exceptions))
-        # Summed as decimals, so that the weights do not depend on the order of the rows.
-        overall = sightings.groupBy("term").agg(F.sum(F.col("rate").cast("decimal(20, 9)")))
-        exposure = np.full(len(terms), options.penalty)
-        for term, rate in overall.collect():
-            exposure[term] += float(rate)
-        in_toxic = sightings.where(F.col("label") == 1).toArrow()
-    weights = _likeliest_weights(in_toxic, exposure, count, toxic, options.steps)
-    kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight >= _MIN_WEIGHT}
-    return Lexicon(kept, exceptions)
+        excuses = Matcher((), exceptions)
+        terms = _candidates(examples, excuses, toxic / count, workspace)
+        sightings = workspace.stage(_sightings(examples.where(F.col("label") == 1), excuses, terms))
+        weights = _likeliest_weights(sightings, terms, count, options, workspace)
+        kept = terms.join(weights.where(F.col("weight") >= _MIN_WEIGHT), "number")
+        return Lexicon(dict(sorted(kept.select("term", "weight").collect())), exceptions)
 
 
 def _rates(matcher: Matcher, text: str) -> list[tuple[str, float]]:
@@ -118,18 +116,34 @@ def _rates(matcher: Matcher, text: str) -> list[tuple[str, float]]:
     return [(term, 100 * count / (words + _SMOOTHING_WORDS)) for term, count in hits.items()]
 
 
-def _candidates(examples: DataFrame, toxic_share: float, options: Learning) -> list[str]:
-    """The terms whose texts are more often toxic than others."""
-    counts = flat_mapped(examples, _term_counts, "term string, texts long, toxic long")
-    excess = (F.col("toxic") - toxic_share * F.col("texts")) / F.sqrt(F.col("texts") + 1)
-    suspects = (
-        counts.groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((F.col("toxic") > 1) & (excess > 0))
+def _candidates(
+    examples: DataFrame, excuses: Matcher, toxic_share: float, workspace: Workspace
+) -> DataFrame:
+    """``(number, term, exposure)`` for every term whose texts are more often toxic than others.
+
+    It must be in more than one toxic text. Its exposure is the sum of its rates in all texts.
+    """
+
+    def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
+        labels = batch["label"].to_numpy().astype(np.int64)
+        for names, terms, rows, rates in _all_rates(batch["text"], excuses):
+            firsts = _run_starts(terms)
+            yield {
+                "term": names.take(terms[firsts]),
+                "texts": np.diff(firsts, append=len(terms)),
+                "toxic": np.add.reduceat(labels[rows], firsts),
+                "units": np.add.reduceat(np.ceil(rates / _UNIT).astype(np.int64), firsts),
+            }
+
+    suspects = workspace.stage(
+        flat_mapped(examples, counted, "term string, texts long, toxic long, units long")
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "units")))
+        .where((F.col("toxic") > 1) & (F.col("toxic") > toxic_share * F.col("texts")))
     )
-    best = _without_needless_stems(suspects).orderBy(excess.desc(), "term").collect()
-    so_far = accumulate(row.toxic for row in best)
-    return [row.term for row, sightings in zip(best, so_far) if sightings <= options.max_sightings]
+    number, exposure = F.monotonically_increasing_id(), F.col("units") * _UNIT
+    terms = _without_needless_stems(suspects)
+    return workspace.stage(terms.select(number.alias("number"), "term", exposure.alias("exposure")))
 
 
 def _without_needless_stems(terms: DataFrame) -> DataFrame:
@@ -140,50 +154,85 @@ def _without_needless_stems(terms: DataFrame) -> DataFrame:
     return terms.join(needless, ["term", "toxic"], "left_anti")
 
 
-def _term_counts(examples: pa.RecordBatch) -> Iterator[Columns]:
-    """For each word and stem of a batch, how many of its texts have it, and how many toxic ones."""
-    distinct = [list(set().union(*readings(text))) for text in examples["text"].to_pylist()]
-    lists = pa.array(distinct, pa.list_(pa.string()))
-    words, rows = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists).to_numpy()
-    codes, labels = words.indices.to_numpy(), examples["label"].to_numpy()
+def _all_rates(
+    texts: pa.Array, excuses: Matcher
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """What ``_rates`` gives for a lexicon of all words and stems, without needing that lexicon.
+
+    Yields the ``names`` of some terms, then ``terms``, ``rows`` and ``rates`` of their sightings,
+    in order of term. A term that a text has only in exception phrases has the rate 0 there.
+    """
+    each = [readings(text) for text in texts.to_pylist()]
+    sizes = np.array([min(map(len, spellings)) for spellings in each]) + _SMOOTHING_WORDS
+    row_of = owners(offsets_of(np.array([len(spellings) for spellings in each])))
+    lists = pa.array(list(chain.from_iterable(each)), pa.list_(pa.string()))
+    words, offsets = lists.flatten().dictionary_encode(), lists.offsets.to_numpy()
+    codes, reading_of = words.indices.to_numpy(), owners(offsets)
     lengths = pc.utf8_length(words.dictionary).to_numpy()[codes]
+    excused = np.zeros(len(codes), np.int32)
+    for offset, spelling in zip(offsets, chain.from_iterable(each)):
+        for place, reach in excuses.excused(spelling).items():
+            excused[offset + place] = reach
     for length in (0, *_STEM_LENGTHS):
         starts = pc.utf8_slice_codeunits(words.dictionary, 0, length)
-        terms = pc.binary_join_element_wise(starts, WILDCARD, "") if length else words.dictionary
-        coded = terms.dictionary_encode()
-        pairs = (rows << 32 | coded.indices.to_numpy()[codes])[lengths >= length]
-        row, term = np.divmod(pc.unique(pairs).to_numpy(), 2**32)
-        texts, toxic = np.bincount(term), np.bincount(term, labels[row]).astype(np.int64)
-        seen = np.flatnonzero(texts)
-        yield {"term": coded.dictionary.take(seen), "texts": texts[seen], "toxic": toxic[seen]}
-
-
-def _sightings(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> DataFrame:
-    """``(example, label, term, rate)`` for each term, by its number, that an example has."""
-    matcher, numbers = Matcher(terms, exceptions), {term: n for n, term in enumerate(terms)}
-
-    def found(texts: pa.Array) -> Columns:
-        each = (_rates(matcher, text) for text in texts.to_pylist())
-        return {"found": [[(numbers[term], rate) for term, rate in rates] for rates in each]}
-
-    schema = "found array<struct<term: int, rate: double>>"
-    matched = with_computed(examples, found, [F.col("text")], schema)
-    return matched.select("example", "label", F.inline("found"))
+        names = pc.binary_join_element_wise(starts, WILDCARD, "") if length else words.dictionary
+        coded = names.dictionary_encode()
+        is_hit = excused < (length or lengths + 1)
+        keys = coded.indices.to_numpy().astype(np.int64)[codes] << 32 | reading_of << 1 | is_hit
+        keys, counts = np.unique(keys[lengths >= length], return_counts=True)
+        terms, rows = keys >> 32, row_of[keys % 2**32 >> 1]
+        firsts = _run_starts(terms << 32 | rows)
+        hits = np.maximum.reduceat(counts * (keys & 1), firsts)
+        yield coded.dictionary, terms[firsts], rows[firsts], 100 * hits / sizes[rows[firsts]]
+
+
+def _run_starts(numbers: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(numbers, prepend=-1))
+
+
+def _sightings(examples: DataFrame, excuses: Matcher, terms: DataFrame) -> DataFrame:
+    """``(example, number, rate)`` for the background and each term that an example has."""
+
+    def found(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for names, codes, rows, rates in _all_rates(batch["text"], excuses):
+            yield {"example": batch["example"].take(rows), "term": names.take(codes), "rate": rates}
+
+    return (
+        flat_mapped(examples, found, "example long, term string, rate double")
+        .where(F.col("rate") > 0)
+        .join(terms, "term")
+        .select("example", "number", "rate")
+        .union(examples.select("example", F.lit(_BACKGROUND), F.lit(1.0)))
+    )
 
 
 def _likeliest_weights(
-    in_toxic: pa.Table, exposure: np.ndarray, count: int, toxic: int, steps: int
-) -> np.ndarray:
+    sightings: DataFrame, terms: DataFrame, count: int, options: Learning, workspace: Workspace
+) -> DataFrame:
     """Share each toxic label among the terms of its text and a background, by their weights.
 
     Then make each weight the blame that its term took, over the term's ``exposure`` in all texts.
     """
-    in_toxic = in_toxic.sort_by([("example", "ascending"), ("term", "ascending")])
-    _, rows = np.unique(in_toxic["example"].to_numpy(), return_inverse=True)
-    terms, rates = in_toxic["term"].to_numpy(), in_toxic["rate"].to_numpy()
-    weights, background = np.ones(len(exposure)), 1 / count
-    for _ in range(steps):
-        surprise = -1 / np.expm1(-background - np.bincount(rows, weights[terms] * rates, toxic))
-        weights *= np.bincount(terms, rates * surprise[rows], len(weights)) / exposure
-        background = (background * surprise.sum() + 0.5) / (count + 1)
+    background = terms.sparkSession.range(1, numPartitions=1).select(
+        F.lit(_BACKGROUND), F.lit(1 / count), F.lit(count + 1)
+    )
+    exposure = (F.col("exposure") + options.penalty).alias("exposure")
+    weights = terms.select("number", F.lit(1.0).alias("weight"), exposure).union(background)
+    density = F.col("weight") * F.col("rate")
+    prior = F.when(F.col("number") == _BACKGROUND, 0.5).otherwise(0)
+    blame = _steady_sum(density * F.col("surprise")) + prior
+    for _ in range(options.steps):
+        weighed = sightings.join(weights, "number")
+        surprises = weighed.groupBy("example").agg(
+            (-1 / F.expm1(-_steady_sum(density))).alias("surprise")
+        )
+        weights = workspace.stage(
+            weighed.join(surprises, "example")
+            .groupBy("number", "exposure")
+            .agg((blame / F.col("exposure")).alias("weight"))
+        )
     return weights
+
+
+def _steady_sum(values: Column) -> Column:
+    return F.sum(F.ceil(values / _UNIT)) * _UNIT

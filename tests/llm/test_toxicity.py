@@ -1,14 +1,16 @@
 """The insults and disguised spellings here are made up for the tests."""
 
+import random
 from itertools import islice, product
 from string import ascii_lowercase
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from registry_lake.llm import toxicity
-from registry_lake.llm.lexicon import Matcher
+from registry_lake.llm.lexicon import Matcher, readings
 from tests.llm.corpus import assert_extras_kept, documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -52,6 +54,23 @@ def test_hits_equal_a_word_by_word_count(words):
     assert length == len(words)
 
 
+WORDS = ["trash", "tr4sh", "can", "cannon", "Idiot", "1diotically", "proof", "1oser", "!"]
+
+
+@given(st.lists(st.lists(st.sampled_from(WORDS)).map(" ".join), min_size=1))
+def test_learning_sees_the_rates_that_scoring_does(texts):
+    exceptions = ["trash can", "can trash", "proof idiot*", "loser"]
+    seen = [{} for _ in texts]
+    for names, terms, rows, rates in toxicity._all_rates(pa.array(texts), Matcher((), exceptions)):
+        for term, row, rate in zip(names.take(terms).to_pylist(), rows, rates):
+            seen[row][term] = rate
+    for text, rates in zip(texts, seen):
+        words = set().union(*readings(text))
+        stems = {f"{word[:n]}*" for word in words for n in range(4, min(len(word), 8) + 1)}
+        expected = dict(toxicity._rates(Matcher(words | stems, exceptions), text))
+        assert {term: rate for term, rate in rates.items() if rate} == expected
+
+
 def test_scores_grow_with_weight_and_fall_with_length(spark):
     lexicon = toxicity.Lexicon({"idiot": 1.0, "trash": 0.3})
     texts = ["idiot", "idiot", "trash", f"{prose(0, 200_000)} idiot", prose(0), "", None]
@@ -101,6 +120,14 @@ def test_thousands_of_insults_are_all_learnt(spark):
     assert set(insults) <= set(fitted(spark, toxic, clean, toxicity.Learning(steps=2)).weights)
 
 
+def test_a_rare_insult_is_learnt_beside_millions_of_sightings_of_other_terms(spark):
+    words = short_words(1500)
+    shuffled = [" ".join(random.Random(n).sample(words, len(words))) for n in range(2700)]
+    rare = [f"{prose(n, 20)} zonk" for n in range(10)]
+    clean = [prose(n, 20) for n in range(10, 500)]
+    assert fitted(spark, shuffled + rare, clean, toxicity.Learning(steps=2)).weights["zonk"] > 0.5
+
+
 def test_empty_tables(spark):
     lexicon = toxicity.fit(documents(spark, []), spark.createDataFrame([], LABELS))
     assert toxicity.score(documents(spark, []), lexicon).collect() == []
