@@ -64,13 +64,16 @@ class Scanner:
     cleared_up_to: Mapping[int, float]
     rate: float = FALSE_DISCOVERY_RATE
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """Each text's secrets by start, then kind. A random token is added unless one covers it."""
+    def spans(self, texts: pa.Array, *, whole_matches: bool = False) -> list[list[Span]]:
+        """Each text's secrets by start, then kind. A random token is added unless one covers it.
+
+        An assignment's span is its value, or with ``whole_matches`` all of it from its name on.
+        """
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for kind, (pattern, least) in PATTERNS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[1]) >= least:
-                    found[row].append(Span(kind, *match.span(1)))
+                    found[row].append(Span(kind, *match.span(0 if whole_matches else 1)))
         for row, token in _tokens(texts):
             p_value = randomness(token[0]) or 0.0
             if p_value > self.cleared_up_to.get(length_class(len(token[0])), self.rate):
@@ -114,14 +117,17 @@ def calibrate(
     return Scanner(dict(bounds.collect()), rate)
 
 
-def scan(docs: DataFrame, scanner: Scanner, *, text: str = "text") -> DataFrame:
+def scan(
+    docs: DataFrame, scanner: Scanner, *, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``(kind, start, end)`` of each secret in the whole text, in order.
 
-    Null and empty texts have none. Spans of different kinds may overlap.
+    Null and empty texts have none. Spans of different kinds may overlap. With ``whole_matches``,
+    an assignment's span starts at its name and not at its value.
     """
 
     def scanned(texts: pa.Array) -> Columns:
-        return {"secrets": scanner.spans(texts)}
+        return {"secrets": scanner.spans(texts, whole_matches=whole_matches)}
 
     schema = "secrets array<struct<kind: string, start: long, end: long>>"
     return with_computed(docs, scanned, [whole_text(text)], schema)

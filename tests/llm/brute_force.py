@@ -73,7 +73,7 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     return targets
 
 
-def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     names = "(password|passwd|secret|token|api_?key)"
     assign = names + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (
@@ -82,7 +82,7 @@ def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     )
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

@@ -115,7 +115,7 @@ def test_the_command_line_stores_the_longest_rule_for_each_url(spark, sample_dir
 def test_pattern_secrets_are_counted_and_stay_among_the_spans(spark, sample_dir, texts):
     found = keyed(queries.secret_spans(spark, sample_dir))
     for key, text in texts.items():
-        base = brute_force.pattern_secrets(text)
+        base = brute_force.pattern_secrets(text, whole_matches=True)
         kinds, listed = Counter(span[0] for span in base), ["%s:%d:%d" % span for span in base]
         counts = (kinds["assign"], kinds["access"], kinds["hex"])
         assert found[key][1:5] == (*counts, digest(",".join(listed)))

@@ -1,5 +1,6 @@
 """Every credential here is made up for the tests, and opens nothing."""
 
+import hashlib
 import random
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from registry_lake.llm import randomness, secret_scan
+from registry_lake.llm import queries, randomness, secret_scan
 from registry_lake.llm.secret_scan import RANDOM, Scanner
 from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, documents, prose
@@ -87,6 +88,14 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert_extras_kept(redacted)
 
 
+def test_the_report_spans_whole_matches_but_judges_the_length_of_values(spark, tmp_path):
+    text = f'😀 Token = "{"0a" * 12}" password=short api_key:AKIA{"A" * 16}'
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:35,hex:11:35,assign:52:80,access:60:80"
+    expected = (1, 2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    assert tuple(queries.secret_spans(spark, str(tmp_path)).first()) == expected
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert secret_scan.scan(docs, secret_scan.calibrate(docs)).collect() == []
