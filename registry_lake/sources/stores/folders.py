@@ -17,6 +17,7 @@ from registry_lake.sources.stores.base import Entry, Span, Store
 INTERNAL_FOLDER = ".registry-lake"
 
 _NO_SUCH_OBJECT = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
+_BLOCK_DEVICES = "/sys/dev/block"
 
 
 def is_path(key: str | None) -> bool:
@@ -43,6 +44,9 @@ class FolderStore(Store):
         self._base = posixpath.join(top, folder).rstrip("/")
         self._drafts = f"{self._base}/{INTERNAL_FOLDER}/drafts-{uuid.uuid4().hex}"
         self._has_drafts = False
+        if self._is_mounted and _is_on_own_disk(self._base):
+            # With no latency to hide, threads only queue for locks. A caller's own choice stays.
+            vars(self).setdefault("concurrency", 1)
         return self
 
     def __exit__(self, *_: object) -> None:
@@ -141,5 +145,13 @@ class FolderStore(Store):
         self._files.move(draft, target)
 
 
+def _is_on_own_disk(path: str) -> bool:
+    """Whether a path is known to lie on a disk of this machine, and not across a network."""
+    if not (os.path.isdir(_BLOCK_DEVICES) and os.path.exists(path)):
+        return False
+    device = os.stat(path).st_dev
+    return os.path.exists(f"{_BLOCK_DEVICES}/{os.major(device)}:{os.minor(device)}")
+
+
 def _entry(key: str, info: fs.FileInfo) -> Entry:
     return Entry(key, info.size, info.mtime_ns // 1000) if info.is_file else Entry(key)

@@ -53,15 +53,33 @@ class ScratchFolders(FolderStore):
                 self._files.delete_file(self._path(key))
         return True
 
-    def top_folders(self) -> Iterator[str]:
-        """The folders directly below the root."""
-        return (entry.key for entry, is_folder in self._children("") if is_folder)
-
-    def remove_folder(self, name: str) -> None:
-        """Remove a folder and all that is in it."""
-        if self._is_folder(name):
-            with suppress(FileNotFoundError):
-                self._files.delete_dir(f"{self._base}/{name}")
+    def discard(self, name: str) -> Iterator[str]:
+        """Remove a file or a small folder. Of a large one, yield names for other tasks to remove.
+
+        A name is a path below the root. A folder's ends in a slash, and the root's is empty. The
+        root and the large folders are only emptied.
+        """
+        with suppress(FileNotFoundError):
+            if name and not name.endswith("/"):
+                self._files.delete_file(f"{self._base}/{name}")
+            elif name and self._is_small(name):
+                self._files.delete_dir(f"{self._base}/{name[:-1]}")
+            else:
+                for entry, is_folder in self._named(f"{self._base}/{name}", name):
+                    yield f"{entry.key}/" if is_folder else entry.key
+
+    def _is_small(self, folder: str) -> bool:
+        """Whether a folder holds no more names, at any depth, than one scan takes."""
+        allowance, pending = self.names_per_scan, [folder]
+        while pending:
+            name = pending.pop()
+            for entry, is_folder in self._named(f"{self._base}/{name}", name):
+                allowance -= 1
+                if allowance < 0:
+                    return False
+                if is_folder:
+                    pending.append(f"{entry.key}/")
+        return True
 
     def _path(self, key: str | None) -> str | None:
         if key is None:

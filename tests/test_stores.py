@@ -1,6 +1,8 @@
 """Listing in spans, requests in flight, and keys that no path can stand for."""
 
+import os
 from functools import partial
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -8,12 +10,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from registry_lake.sources.buckets import Bucket, ScratchBucket
-from registry_lake.sources.stores import tasks
+from registry_lake.sources.stores import folders, tasks
 from registry_lake.sources.stores.base import Span
 from registry_lake.sources.stores.folders import FolderStore
 from registry_lake.sources.stores.s3 import S3Store
+from registry_lake.sources.stores.scratch import ScratchFolders
 from tests.support.object_store import MODIFIED, PAGE_KEYS, FakeClient
-from tests.support.rows import columns, tuples, write_files
+from tests.support.rows import columns, read_files, tuples, write_files
 
 ODD_KEYS = ["x/", "a//b", "x", "x/y", "x/y/z", "/", "../up", "é" * 300, ".registry-lake/aside/61"]
 LAKE = dict.fromkeys(
@@ -27,6 +30,12 @@ def object_store(contents, together=1):
     return S3Store("s3://made-up/lake", 2 * PAGE_KEYS, client)
 
 
+def scratch_folders(root):
+    store = ScratchFolders(SimpleNamespace(folder=f"file://{root}"))
+    store.names_per_scan = 5
+    return store
+
+
 def waves(store, prefix):
     """For each wave of a listing, the keys that each of its scans found."""
     spans, found = store.spans(prefix), []
@@ -115,3 +124,31 @@ def test_a_scratch_bucket_takes_any_key(spark):
         assert listed("é" * 100) == {"é" * 300}
         bucket.remove(columns(spark, object_key=["x", "x/y"])).collect()
         assert listed("x") == {"x/", "x/y/z"}
+
+
+def test_no_request_discards_a_whole_large_folder(tmp_path):
+    keys = [f"{folder}{n}" for folder in ("", "flat/", "one/deep/") for n in range(12)]
+    write_files(tmp_path, dict.fromkeys([*keys, "small/a", "small/b/c"], b"x"))
+    with scratch_folders(tmp_path) as store:
+        pending = [""]
+        while pending:
+            name, before = pending.pop(), len(read_files(tmp_path))
+            handed_on = sorted(store.discard(name))
+            assert before - len(read_files(tmp_path)) <= store.names_per_scan
+            assert sorted(store.discard(name)) == handed_on
+            pending += handed_on
+    assert sorted(path.name for path in tmp_path.rglob("*")) == ["deep", "flat", "one"]
+
+
+def test_only_a_machines_own_disk_is_used_without_threads(tmp_path, monkeypatch):
+    def in_flight(**chosen):
+        store = FolderStore(f"file://{tmp_path}")
+        vars(store).update(chosen)
+        with store:
+            return store.concurrency
+
+    monkeypatch.setattr(folders, "_BLOCK_DEVICES", str(tmp_path))
+    assert in_flight() == FolderStore.concurrency > 1
+    device = tmp_path.stat().st_dev
+    (tmp_path / f"{os.major(device)}:{os.minor(device)}").touch()
+    assert (in_flight(), in_flight(concurrency=4)) == (1, 4)
