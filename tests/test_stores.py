@@ -152,3 +152,16 @@ def test_only_a_machines_own_disk_is_used_without_threads(tmp_path, monkeypatch)
     device = tmp_path.stat().st_dev
     (tmp_path / f"{os.major(device)}:{os.minor(device)}").touch()
     assert (in_flight(), in_flight(concurrency=4)) == (1, 4)
+
+
+def test_one_file_is_enough_to_find_a_folder(tmp_path):
+    with FolderStore(f"file://{write_files(tmp_path, LAKE)}") as store:
+        spans = store.scan_for_folders(Span(""))
+        found = [entry.key for span in spans for entry in store.scan_for_folders(span)]
+    assert sorted(map(os.path.dirname, found)) == sorted(set(map(os.path.dirname, LAKE)))
+
+
+def test_folders_of_objects_that_were_set_aside_are_all_found(spark):
+    objects = columns(spark, object_key=ODD_KEYS, content=[b""] * len(ODD_KEYS))
+    with ScratchBucket.holding(objects) as bucket:
+        assert tuples(bucket.folders()) == [("",), ("..",), (".registry-lake",), ("a",), ("x",)]
