@@ -95,8 +95,16 @@ def raise_on_error(outcomes: DataFrame, done: str) -> None:
 
 def _spread(rows: DataFrame, *columns: str) -> DataFrame:
     # The number is explicit because keys are small: by size alone, Spark would merge millions of
-    # requests into a few tasks.
-    return rows.repartition(parallelism(rows.sparkSession), *(columns or ["object_key"]))
+    # requests into a few tasks. It would also drop a shuffle by the very keys that the rows were
+    # just grouped by, and that number with it; hence their hash.
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*columns or ["object_key"]))
+
+
+def _in_ranges(rows: DataFrame, column: str) -> DataFrame:
+    # A small folder's files go to one task, one after the other, so the disk is not visited at
+    # random. The rows are read twice, the first time to draw the bounds.
+    ranges = rows.repartitionByRange(parallelism(rows.sparkSession), column)
+    return ranges.sortWithinPartitions(column)
 
 
 def _tuned(spark: SparkSession, store: Store) -> Store:
@@ -254,7 +262,8 @@ class ScratchBucket(Bucket):
     def holding(cls, objects: DataFrame) -> ScratchBucket:
         """A scratch bucket with one object for each ``(object_key, content)``, whatever its key."""
         bucket = cls(objects.sparkSession)
-        raise_on_error(bucket.write(_spread(objects.select("object_key", "content"))), "restored")
+        in_order = _in_ranges(objects.select("object_key", "content"), "object_key")
+        raise_on_error(bucket.write(in_order), "restored")
         return bucket
 
     def private_folder(self, name: str) -> str:
@@ -281,7 +290,7 @@ class ScratchBucket(Bucket):
             left = scratch.checkpoint(handed_on)
             if left.isEmpty():
                 return
-            names = _spread(left, "name")
+            names = _in_ranges(left, "name")
 
 
 class TableBucket:
@@ -313,7 +322,8 @@ class TableBucket:
         found = candidates.join(requests, "object_key", "left_semi")
         # Content is never broadcast: it compresses so well that its stored size says little.
         contents = found.select("object_key", "content", "error").hint("merge")
-        return _spread(requests).join(contents, "object_key", "left")
+        by_key = requests.repartition(parallelism(requests.sparkSession), "object_key")
+        return by_key.join(contents, "object_key", "left")
 
     def read_where(self, condition: Column) -> DataFrame:
         """A filter on the scan."""

@@ -44,6 +44,7 @@ class FolderStore(Store):
         self._base = posixpath.join(top, folder).rstrip("/")
         self._drafts = f"{self._base}/{INTERNAL_FOLDER}/drafts-{uuid.uuid4().hex}"
         self._has_drafts = False
+        self._last_made: str | None = None
         if self._is_mounted and _is_on_own_disk(self._base):
             # With no latency to hide, threads only queue for locks. A caller's own choice stays.
             vars(self).setdefault("concurrency", 1)
@@ -152,7 +153,10 @@ class FolderStore(Store):
         self._publish(draft, target, key)
 
     def _publish(self, draft: str, target: str, key: str) -> None:
-        self._files.create_dir(posixpath.dirname(target))
+        folder = posixpath.dirname(target)
+        if folder != self._last_made:
+            self._files.create_dir(folder)
+            self._last_made = folder
         self._files.move(draft, target)
 
 

@@ -5,6 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from registry_lake.jobs import uploads
+from registry_lake.session import parallelism
 from registry_lake.sources import locations
 from registry_lake.sources.buckets import Bucket, ScratchBucket
 from tests.support.rows import columns, frame, read_files, tuples, upload, write_files
@@ -67,6 +68,11 @@ def test_reading_tells_missing_from_empty_and_matches_keys_exactly(spark, bucket
     assert result.where("error IS NOT NULL").isEmpty()
 
 
+def test_reads_of_keys_that_were_made_distinct_use_every_task(spark, bucket):
+    wanted = spark.range(999).select(F.col("id").cast("string").alias("object_key")).distinct()
+    assert bucket.read(wanted).rdd.getNumPartitions() == parallelism(spark)
+
+
 def test_a_read_error_is_reported_and_stops_nothing(spark, bucket, root):
     (root / "loop").symlink_to(root / "loop")
     result = bucket.read(columns(spark, object_key=["loop", "a/1.txt"]))

@@ -3,6 +3,7 @@
 import os
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -165,3 +166,14 @@ def test_folders_of_objects_that_were_set_aside_are_all_found(spark):
     objects = columns(spark, object_key=ODD_KEYS, content=[b""] * len(ODD_KEYS))
     with ScratchBucket.holding(objects) as bucket:
         assert tuples(bucket.folders()) == [("",), ("..",), (".registry-lake",), ("a",), ("x",)]
+
+
+def test_a_folder_is_made_once_for_a_run_of_its_files(tmp_path):
+    contents = dict.fromkeys(["a/1", "a/2", "a/3", "b/1", "b/2"], b"x")
+    with FolderStore(f"file://{tmp_path}") as store:
+        store._files = files = Mock(wraps=store._files)
+        for key, content in contents.items():
+            store.write(key, content, "text/plain")
+    made = [call.args[0] for call in files.create_dir.call_args_list]
+    assert made[1:] == [f"{tmp_path}/a", f"{tmp_path}/b"]
+    assert read_files(tmp_path) == contents
