@@ -4,6 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from registry_lake import scratch
 from registry_lake.jobs import uploads
 from registry_lake.session import parallelism
 from registry_lake.sources import locations
@@ -139,6 +140,14 @@ def test_a_scratch_bucket_is_discarded_after_its_block_and_no_other(spark):
     assert read_files(kept.root) == CONTENTS
 
 
+def test_tasks_leave_no_file_of_a_scratch_bucket_for_the_session_to_remove(spark, monkeypatch):
+    monkeypatch.setattr(scratch.Workspace, "__exit__", lambda *_: None)
+    objects = columns(spark, object_key=[*CONTENTS], content=[*CONTENTS.values()])
+    with ScratchBucket.holding(objects) as copy:
+        assert read_files(copy.root) == CONTENTS
+    assert locations.exists(spark, copy.root) and read_files(copy.root) == {}
+
+
 def test_an_ocr_output_replaces_its_own_object_only(spark, bucket, root, tmp_path):
     write_files(root, {"linked/linked_ocr_a.json": b"old"})
     batch = frame(spark, "ocr_uploads", upload(1, "a", body="ñ"), upload(2, "a", body=None))
