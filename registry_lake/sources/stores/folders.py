@@ -29,8 +29,8 @@ def is_path(key: str | None) -> bool:
 class FolderStore(Store):
     """Each key is a path. One that would name another file, or leave the root, is refused.
 
-    A file system gives a folder's names to one reader only. They are streamed, and their subfolders
-    and sizes are left to other tasks.
+    A file system gives a folder's names to one reader only. They are streamed, and past the first
+    few thousand, their subfolders and sizes are left to other tasks.
     """
 
     def __enter__(self) -> FolderStore:
@@ -61,7 +61,7 @@ class FolderStore(Store):
             for entry, is_folder in self._children(pending.pop()):
                 allowance -= 1
                 if not is_folder:
-                    yield entry
+                    yield self._measured(entry) if allowance > 0 else entry
                 elif allowance > 0:
                     pending.append(f"{entry.key}/")
                 else:
@@ -85,6 +85,11 @@ class FolderStore(Store):
         info = self._info(path) if path else None
         return _entry(key, info) if info and info.is_file else None
 
+    def _measured(self, entry: Entry) -> Entry:
+        if entry.size is not None:
+            return entry
+        return _entry(entry.key, self._info(f"{self._base}/{entry.key}"))
+
     def _children(self, prefix: str) -> Iterator[tuple[Entry, bool]]:
         """What starts with the prefix and lies directly in its folder, and if that is a folder."""
         parent, slash, _ = prefix.rpartition("/")

@@ -177,3 +177,9 @@ def test_a_folder_is_made_once_for_a_run_of_its_files(tmp_path):
     made = [call.args[0] for call in files.create_dir.call_args_list]
     assert made[1:] == [f"{tmp_path}/a", f"{tmp_path}/b"]
     assert read_files(tmp_path) == contents
+
+
+def test_a_scan_measures_small_folders_and_hands_on_the_sizes_of_large_ones(tmp_path):
+    with FolderStore(f"file://{write_files(tmp_path, LAKE)}", names_per_scan=20) as store:
+        assert list(store.scan(Span("00000007/"))) == [store.stat("00000007/metadata.json")]
+        assert [entry.size for entry in store.scan(Span("documents/"))] == [1] * 19 + [None] * 581
