@@ -157,6 +157,19 @@ def test_an_ocr_output_replaces_its_own_object_only(spark, bucket, root, tmp_pat
     assert tuples(outcome.failures) == [(2, "a", "no_body")]
 
 
+def test_the_outputs_to_replace_are_looked_up_by_every_task(spark, bucket, tmp_path, monkeypatch):
+    widths, stat = [], bucket.stat
+
+    def watched(requests):
+        widths.append(stat(requests).rdd.getNumPartitions())
+        return stat(requests)
+
+    monkeypatch.setattr(bucket, "stat", watched)
+    batch = frame(spark, "ocr_uploads", *(upload(n, str(n), body="{}") for n in range(40)))
+    uploads.store_outputs(bucket, batch.repartition(2), str(tmp_path / "reports"))
+    assert widths == [parallelism(spark)]
+
+
 def test_the_last_accepted_upload_is_stored_and_the_rest_are_listed(spark, tmp_path):
     # The bytes are made-up stand-ins for PDFs.
     batch = frame(
