@@ -1,6 +1,7 @@
 """Listing in spans, requests in flight, and keys that no path can stand for."""
 
 import os
+import threading
 from functools import partial
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -183,3 +184,36 @@ def test_a_scan_measures_small_folders_and_hands_on_the_sizes_of_large_ones(tmp_
     with FolderStore(f"file://{write_files(tmp_path, LAKE)}", names_per_scan=20) as store:
         assert list(store.scan(Span("00000007/"))) == [store.stat("00000007/metadata.json")]
         assert [entry.size for entry in store.scan(Span("documents/"))] == [1] * 19 + [None] * 581
+
+
+def only_in_threads(monkeypatch, action):
+    """Make a scratch store's method fail unless its task has handed it to a thread."""
+    request = getattr(ScratchFolders, action)
+
+    def checked(store, name):
+        if not threading.current_thread().name.startswith("ThreadPoolExecutor"):
+            raise RuntimeError("one request at a time")
+        return request(store, name)
+
+    monkeypatch.setattr(ScratchFolders, action, checked)
+
+
+def test_a_scratch_bucket_is_discarded_by_threads_on_any_disk(spark, monkeypatch):
+    only_in_threads(monkeypatch, "discard")
+    objects = columns(spark, object_key=[*LAKE], content=[*LAKE.values()])
+    with ScratchBucket.holding(objects) as bucket:
+        assert read_files(bucket.root) == LAKE
+    assert read_files(bucket.root) == {}
+
+
+def test_runs_of_requests_go_together_and_keep_their_order(tmp_path):
+    store = scratch_folders(tmp_path).for_removing()
+    all_threads = threading.Barrier(store.concurrency, timeout=30)
+
+    def echo(_, number):
+        all_threads.wait()
+        return [(number,)]
+
+    asked = pa.record_batch({"n": range(store.concurrency * (store.run_length + 2))})
+    (answers,) = tasks.expand_rows([asked], store=store, expand=echo, schema=asked.schema)
+    assert answers == asked
