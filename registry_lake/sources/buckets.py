@@ -272,7 +272,8 @@ class ScratchBucket(Bucket):
 
     def remove(self, doomed: DataFrame) -> DataFrame:
         """Remove each ``object_key``; adds ``removed`` and ``error``."""
-        return self._extend(_spread(doomed), "remove", ["object_key"], "removed", BooleanType())
+        remover = self._remover()
+        return remover._extend(_spread(doomed), "remove", ["object_key"], "removed", BooleanType())
 
     def __enter__(self) -> ScratchBucket:
         return self

@@ -82,9 +82,12 @@ class FolderStore(Store):
 
     def stat(self, key: str | None) -> Entry | None:
         """The file at the key; a folder is no object."""
-        path = self._path(key)
-        info = self._info(path) if path else None
-        return _entry(key, info) if info and info.is_file else None
+        info = self._file(key)
+        return _entry(key, info) if info else None
+
+    def _file(self, key: str | None) -> fs.FileInfo | None:
+        info = self._info(f"{self._base}/{key}") if is_path(key) else None
+        return info if info and info.is_file else None
 
     def _measured(self, entry: Entry) -> Entry:
         if entry.size is not None:

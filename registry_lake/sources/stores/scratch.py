@@ -12,6 +12,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, suppress
 from typing import TYPE_CHECKING
 
+from pyarrow import fs
+
 from registry_lake.sources.stores import s3
 from registry_lake.sources.stores.base import Entry, Span
 from registry_lake.sources.stores.folders import INTERNAL_FOLDER, FolderStore, is_path
@@ -61,9 +63,9 @@ class ScratchFolders(FolderStore):
 
     def remove(self, key: str) -> bool:
         """Remove an object. One that is gone already counts, so a retried task reports the same."""
-        if self.stat(key):
+        if info := self._file(key):
             with suppress(FileNotFoundError):
-                self._files.delete_file(self._path(key))
+                self._files.delete_file(info.path)
         return True
 
     def discard(self, name: str) -> Iterator[str]:
@@ -102,6 +104,13 @@ class ScratchFolders(FolderStore):
                     pending.append(f"{entry.key}/")
         return True
 
+    def _file(self, key: str | None) -> fs.FileInfo | None:
+        # An object is never in both places, and nearly all lie at their key's path.
+        if (info := super()._file(key)) or key is None:
+            return info
+        info = self._info(self._aside_path(key))
+        return info if info.is_file else None
+
     def _path(self, key: str | None) -> str | None:
         if key is None:
             return None

@@ -217,3 +217,20 @@ def test_runs_of_requests_go_together_and_keep_their_order(tmp_path):
     asked = pa.record_batch({"n": range(store.concurrency * (store.run_length + 2))})
     (answers,) = tasks.expand_rows([asked], store=store, expand=echo, schema=asked.schema)
     assert answers == asked
+
+
+def test_objects_are_removed_by_threads_on_any_disk(spark, monkeypatch):
+    only_in_threads(monkeypatch, "remove")
+    objects = columns(spark, object_key=[*LAKE], content=[*LAKE.values()])
+    with ScratchBucket.holding(objects) as bucket:
+        removals = bucket.remove(objects.where("object_key LIKE '0%'"))
+        assert tuples(removals, "removed", "error") == [(True, None)] * 600
+        assert set(read_files(bucket.root)) == {key for key in LAKE if key.endswith(".pdf")}
+
+
+def test_one_look_finds_an_object_to_measure_or_remove(tmp_path):
+    with scratch_folders(write_files(tmp_path, {"a/1": b"one", "a/2": b""})) as store:
+        store._files = files = Mock(wraps=store._files)
+        assert (store.stat("a/1").size, store.remove("a/2")) == (3, True)
+    assert files.get_file_info.call_count == 2
+    assert read_files(tmp_path) == {"a/1": b"one"}
