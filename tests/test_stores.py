@@ -234,3 +234,23 @@ def test_one_look_finds_an_object_to_measure_or_remove(tmp_path):
         assert (store.stat("a/1").size, store.remove("a/2")) == (3, True)
     assert files.get_file_info.call_count == 2
     assert read_files(tmp_path) == {"a/1": b"one"}
+
+
+def test_a_scratch_bucket_is_restored_without_drafts(spark, monkeypatch):
+    def refuse(*_):
+        raise OSError("went by a draft")
+
+    monkeypatch.setattr(ScratchFolders, "_publish", refuse)
+    objects = columns(spark, object_key=[*LAKE], content=[*LAKE.values()])
+    with ScratchBucket.holding(objects) as bucket:
+        assert read_files(bucket.root) == LAKE
+
+
+def test_restoring_again_mends_half_a_file_and_keeps_each_key_once(tmp_path):
+    keys = ["cut/off", *ODD_KEYS]
+    store = scratch_folders(write_files(tmp_path, {"cut/off": b"cu"}))
+    with store:
+        for key in keys * 2:
+            store.restore(key, key.encode(), "text/plain")
+        assert [store.read(key).decode() for key in keys] == keys
+    assert sorted(key for wave in waves(store, "") for scan in wave for key in scan) == sorted(keys)
